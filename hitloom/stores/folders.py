@@ -1,0 +1,79 @@
+"""Folders on whatever file system the cluster shares, and working space within it."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries in the folder; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def create(self) -> "Folder":
+        """Make the folder and its parents, if they are missing."""
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+        return self
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder, so that all of its files appear at the target at once."""
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitloom-"))
+    return context.getCheckpointDir()
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, for a table that a lazy result will read."""
+    return f"{_shared_root(spark).rstrip('/')}/hitloom-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
+    folder = Folder(spark, fresh_path(spark, label)).create()
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._location, True)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once into a new shared table and read them from there.
+
+    Unlike a cache, the table survives lost executors, ends the lineage, and tells the planner its
+    true size, so that a join broadcasts it only if it is below the session's threshold.
+    """
+    path = path or fresh_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
