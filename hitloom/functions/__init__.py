@@ -1 +1 @@
-"""Native column expressions: ``Column`` in, ``Column`` out, and no Python on the executors."""
+"""Native expressions and aggregates. None of them runs Python on the executors."""

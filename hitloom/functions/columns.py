@@ -2,21 +2,17 @@
 
 import json
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**columns: Column) -> list[Column]:
-    """The columns under their keyword names, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of at least one condition."""
-    return reduce(and_, conditions)
+def named(**values: Column | str) -> list[Column]:
+    """Columns or SQL expressions under their keyword names, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in values.items()
+    ]
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object) -> Column:

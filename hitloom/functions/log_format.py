@@ -25,13 +25,16 @@ NO_REQUEST = "NULL"
 ABSENT = "-"
 
 
-def split_line(line: Column) -> Column:
-    """The raw parts of a log line, as an array in the order of ``LINE_GROUPS``."""
-    return capture_groups(line, LINE_PATTERN)
+def split_line(line: Column, *, strip: bool = True) -> Column:
+    """The raw parts of a log line, as an array in the order of ``LINE_GROUPS``.
+
+    With ``strip``, white space before the line is skipped. That after it is ignored like any other rest.
+    """
+    return capture_groups(line, rf"\s*{LINE_PATTERN}" if strip else LINE_PATTERN)
 
 
 def _part(parts: Column, name: str) -> Column:
-    return parts[LINE_GROUPS.index(name)]
+    return F.get(parts, LINE_GROUPS.index(name))
 
 
 def is_well_formed(parts: Column) -> Column:
@@ -45,7 +48,7 @@ def split_clock(parts: Column) -> Column:
 
 
 def _clock_part(clock: Column, name: str) -> Column:
-    return clock[CLOCK_GROUPS.index(name)]
+    return F.get(clock, CLOCK_GROUPS.index(name))
 
 
 def _clock_number(clock: Column, name: str) -> Column:
@@ -73,7 +76,7 @@ def record_fields(parts: Column, timestamp: Column) -> list[Column]:
     """The nine typed fields of a record. A size of ``-`` is 0, and one beyond 64 bits is null."""
 
     def request_part(name: str) -> Column:
-        return F.when(_part(parts, name) == "", NO_REQUEST).otherwise(_part(parts, name))
+        return F.coalesce(F.nullif(_part(parts, name), F.lit("")), F.lit(NO_REQUEST))
 
     size = _part(parts, "bytes")
     return named(
@@ -95,6 +98,10 @@ def log_record(line: Column) -> Column:
     This is the parser for use inside an expression. To parse and filter a whole table, prefer
     :func:`hitloom.operators.parsing.parse_lines`, which matches each line only once in any plan.
     """
-    parts = split_line(line)
-    timestamp = logged_time(parts, split_clock(parts))
-    return F.when(timestamp.isNotNull(), F.struct(*record_fields(parts, timestamp)))
+
+    def record(parts: Column) -> Column:
+        return F.struct(*record_fields(parts, logged_time(parts, split_clock(parts))))
+
+    # As the argument of a function, the line is split once and not again for each field.
+    candidates = F.transform(F.array(split_line(line)), record)
+    return F.get(F.filter(candidates, lambda fields: fields["timestamp"].isNotNull()), 0)

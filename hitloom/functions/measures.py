@@ -1,77 +1,62 @@
-"""Aggregates over request records, each under its usual column name."""
+"""What is measured over request records, as Spark SQL aggregates.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Pass them to :func:`hitloom.functions.columns.named`: ``grouped.agg(*named(hits=REQUESTS, **SIZES))``.
+"""
 
-from hitloom.functions.requests import is_error, is_success
+from hitloom.functions.requests import FIRST_ERROR_STATUS, FIRST_REDIRECT_STATUS
 
 # A percentile of n values is off by at most n / PERCENTILE_ACCURACY ranks.
 PERCENTILE_ACCURACY = 20_000
 
-_SUMMED_TALLIES = ("request_count", "sized_count", "total_bytes", "error_count", "success_count")
-TALLIES = (*_SUMMED_TALLIES, "timestamp")
+REQUESTS = "count(*)"
+ERRORS = f"count_if(status >= {FIRST_ERROR_STATUS})"
+SUCCESSES = f"count_if(status < {FIRST_REDIRECT_STATUS})"
+MEAN_BYTES = "avg(bytes)"
+TOTAL_BYTES = "sum(bytes)"
+EARLIEST_TIME = "min(timestamp)"
+LATEST_TIME = "max(timestamp)"
+# Exact. Spark shuffles by group and address for it, so a busy group is spread over all tasks.
+VISITORS = "count(DISTINCT ip)"
 
 
-def request_count() -> Column:
-    """The number of requests."""
-    return F.count("*").alias("request_count")
-
-
-def avg_bytes() -> Column:
-    """The mean of the known response sizes; null without any."""
-    return F.avg("bytes").alias("avg_bytes")
-
-
-def total_bytes() -> Column:
-    """The sum of the known response sizes; null without any."""
-    return F.sum("bytes").alias("total_bytes")
-
-
-def error_count() -> Column:
-    """The number of requests that failed."""
-    return F.count_if(is_error(F.col("status"))).alias("error_count")
-
-
-def success_count() -> Column:
-    """The number of requests that succeeded."""
-    return F.count_if(is_success(F.col("status"))).alias("success_count")
-
-
-def unique_visitors() -> Column:
-    """The exact number of different addresses.
-
-    Spark shuffles by group and address for this, so a busy group is spread over all tasks.
-    """
-    return F.count_distinct("ip").alias("unique_visitors")
-
-
-def percentiles(value: Column | str, **fractions: float) -> list[Column]:
+def percentiles(column: str, **fractions: float) -> dict[str, str]:
     """Named percentiles that share one mergeable sketch. Each is a value that occurs in the group."""
-    sketch = F.percentile_approx(value, list(fractions.values()), PERCENTILE_ACCURACY)
-    return [sketch[index].alias(name) for index, name in enumerate(fractions)]
-
-
-def tallies() -> list[Column]:
-    """Traffic totals in a form that :func:`merged_tallies` can combine across groups."""
-    return [
-        request_count(),
-        F.count("bytes").alias("sized_count"),
-        total_bytes(),
-        error_count(),
-        success_count(),
-        F.max("timestamp").alias("timestamp"),
-    ]
-
-
-def merged_tallies() -> list[Column]:
-    """The :func:`tallies` of several groups as one, with the mean size ``avg_bytes`` that they imply."""
-    return [
-        *(F.sum(name).alias(name) for name in _SUMMED_TALLIES),
-        F.max("timestamp").alias("timestamp"),
-        F.try_divide(F.sum("total_bytes"), F.sum("sized_count")).alias("avg_bytes"),
-    ]
-
-
-def error_rate() -> Column:
-    """The share of failed requests, from the columns ``error_count`` and ``request_count``."""
-    return F.try_divide("error_count", "request_count")
+    sketch = f"percentile_approx({column}, array({', '.join(map(str, fractions.values()))}), {PERCENTILE_ACCURACY})"
+    return {name: f"{sketch}[{index}]" for index, name in enumerate(fractions)}
+
+
+def sums(*columns: str) -> dict[str, str]:
+    """The sum of each column, under the column's own name."""
+    return {name: f"sum({name})" for name in columns}
+
+
+# The metric families, by output column.
+LOAD = {"request_count": REQUESTS, "avg_bytes": MEAN_BYTES, "total_bytes": TOTAL_BYTES, "error_count": ERRORS}
+TRAFFIC = {**LOAD, "success_count": SUCCESSES, "unique_visitors": VISITORS, "timestamp": LATEST_TIME}
+PATH = {"path_hits": REQUESTS, "path_avg_bytes": MEAN_BYTES, "path_errors": ERRORS}
+BROWSER = {"browser_requests": REQUESTS, "browser_avg_bytes": MEAN_BYTES}
+IP_CLASS = {"ip_requests": REQUESTS, "unique_ips": VISITORS}
+METHOD = {"method_count": REQUESTS, "method_avg_bytes": MEAN_BYTES}
+SIZES = {
+    **percentiles("bytes", p95_response_size=0.95, p99_response_size=0.99),
+    "max_response_size": "max(bytes)",
+    "min_response_size": "min(bytes)",
+}
+
+# Traffic in a form that can be combined across groups, and the aggregates that combine it.
+TALLIES = {
+    "request_count": REQUESTS,
+    "sized_count": "count(bytes)",
+    "total_bytes": TOTAL_BYTES,
+    "error_count": ERRORS,
+    "success_count": SUCCESSES,
+    "timestamp": LATEST_TIME,
+}
+MERGED_TALLIES = {
+    **sums("request_count", "sized_count", "total_bytes", "error_count", "success_count"),
+    "timestamp": LATEST_TIME,
+    "avg_bytes": "try_divide(sum(total_bytes), sum(sized_count))",
+}
+
+# Not an aggregate: the share of failed requests in a row that is aggregated already.
+ERROR_RATE = "try_divide(error_count, request_count)"

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.columns import first_match, holds
 from hitloom.functions.log_format import ABSENT
-from hitloom.functions.text import ascii_lower
+from hitloom.functions.text import ascii_lower, unicode_lower
 from hitloom.settings import BROWSER_RULES, INTERNAL_PREFIXES
 
 OTHER_BROWSER = "Other"
 INTERNAL = "Internal"
 EXTERNAL = "External"
 
+# Statuses below the first are successes, and those from the second on are errors.
+FIRST_REDIRECT_STATUS = 300
+FIRST_ERROR_STATUS = 400
+
 
 def without_query(url: Column) -> Column:
     """The text before the first ``?`` or ``#``."""
@@ -42,12 +46,12 @@ def ip_class(ip: Column, internal_prefixes: Iterable[str] = INTERNAL_PREFIXES) -
 
 def is_error(status: Column) -> Column:
     """Whether the status is 400 or more; false for null."""
-    return holds(status >= 400)
+    return holds(status >= FIRST_ERROR_STATUS)
 
 
 def is_success(status: Column) -> Column:
     """Whether the status is below 300; false for null. Redirects are neither success nor error."""
-    return holds(status < 300)
+    return holds(status < FIRST_REDIRECT_STATUS)
 
 
 def status_class(status: Column) -> Column:
@@ -70,4 +74,4 @@ def referrer_host(referrer: Column) -> Column:
 def path_terms(path: Column) -> Column:
     """The different words of a path: runs of letters, combining marks and digits, in lower case."""
     words = F.regexp_extract_all(path, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
-    return F.array_distinct(F.transform(words, F.lower))
+    return F.array_distinct(F.transform(words, unicode_lower))

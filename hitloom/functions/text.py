@@ -24,6 +24,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def unicode_lower(text: Column) -> Column:
+    """The text in lower case by Unicode's default rules; a plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text; each maximal ill-formed subpart becomes U+FFFD instead of raising an error."""
     return F.make_valid_utf8(payload.cast("string"))

@@ -1,11 +1,13 @@
 """Load a set of historical log files in one run."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators import metrics, parsing, trends
-from hitloom.session import persisted
+from hitloom.session import run_together
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.log_files import read_log_files
 from hitloom.stores import raw
@@ -22,35 +24,52 @@ METRIC_FAMILIES = {
 }
 
 
-def output_tables(spark: SparkSession, output: str) -> dict[str, ParquetTable]:
-    """The tables of a backfill by name; each is the folder of that name under ``output``."""
-    return {
-        "records": raw.record_table(spark, f"{output}/records"),
-        "rejects": raw.quarantine(spark, f"{output}/rejects"),
-        **{name: window_table(spark, f"{output}/{name}", schema) for name, (_, schema) in METRIC_FAMILIES.items()},
-        "windows": window_table(spark, f"{output}/windows", schemas.struct(schemas.WINDOW_SUMMARY, schemas.TRENDS)),
-    }
-
+class Backfill:
+    """The tables that a set of log files is loaded into, each a folder under ``output``.
 
-def backfill(
-    spark: SparkSession, log_files: str, output: str, settings: Settings = DEFAULTS, *, apply_offset: bool = False
-) -> dict[str, ParquetTable]:
-    """Parse log files into records and rejects, and fill the metric tables and the window overview.
+    * ``lines/outcome=parsed``: the raw records, by day and newest first.
+    * ``lines/outcome=no_match`` and ``lines/outcome=bad_time``: the quarantine, by reason.
+    * One table for each of the ``METRIC_FAMILIES``.
+    * ``windows``: each window's summary with its moving averages and spike flags.
 
-    Text is read and parsed once; the metrics then read only the columns that they need from the
-    stored records. Give each set of files its own ``output``: a rerun replaces what it wrote before.
+    Records and rejects are partitions of one table because a single write then sorts the lines
+    into both. The text is parsed once, and nothing has to be cached between two writes.
     """
-    tables = output_tables(spark, output)
-    inspected = parsing.inspect_lines(read_log_files(spark, log_files))
-    rejected_text = F.when(F.col("outcome") != parsing.PARSED, F.col("line"))
-    with persisted(inspected.withColumn("line", rejected_text)) as lines:
-        days = tables["records"].replace_partitions(parsing.accepted(lines, apply_offset=apply_offset)).partitions
-        tables["rejects"].replace_partitions(parsing.rejected(lines).hint("rebalance", "reason"))
-
-    records = tables["records"].read(days)
-    for name, (family, _) in METRIC_FAMILIES.items():
-        tables[name].replace_partitions(family(records, settings))
-
-    summary = tables["traffic"].read(days).join(tables["response_sizes"].read(days), ["window_start", "window_end"])
-    tables["windows"].replace_partitions(trends.with_trends(summary, settings))
-    return tables
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark = spark
+        line_schema = schemas.struct(schemas.STORED_RECORD, schemas.LINE, outcome=schemas.STRING)
+        by_outcome = {"outcome": F.col("outcome"), "day_bucket": F.to_date("timestamp")}
+        self._lines = ParquetTable(spark, f"{output}/lines", line_schema, by_outcome, raw.newest_first())
+        self.families = {
+            name: window_table(spark, f"{output}/{name}", schema) for name, (_, schema) in METRIC_FAMILIES.items()
+        }
+        self.windows = window_table(spark, f"{output}/windows", schemas.struct(schemas.WINDOW_SUMMARY, schemas.TRENDS))
+
+    def run(self, log_files: str, settings: Settings = DEFAULTS, *, apply_offset: bool = False) -> None:
+        """Parse the files under ``log_files`` and fill all tables. A rerun replaces the days that it covers."""
+        inspected = parsing.inspect_lines(read_log_files(self._spark, log_files), apply_offset=apply_offset)
+        outcome = F.col("outcome")
+        rejected_text = F.when(outcome != parsing.PARSED, F.col("line"))
+        self._lines.replace_partitions(inspected.where(outcome != parsing.BLANK).withColumn("line", rejected_text))
+
+        # Each family reads only its own columns of the stored records.
+        records = self.records()
+        run_together(self._spark, (partial(self._fill, name, records, settings) for name in METRIC_FAMILIES))
+
+        traffic, sizes = self.families["traffic"].read(), self.families["response_sizes"].read()
+        summary = traffic.join(sizes, ["window_start", "window_end"])
+        self.windows.replace_partitions(trends.with_trends(summary, settings))
+
+    def records(self) -> DataFrame:
+        """The stored records."""
+        return self._lines.read([parsing.PARSED]).select(*schemas.STORED_RECORD.names)
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines with their file and ``reason``."""
+        rejects = self._lines.read([parsing.NO_MATCH, parsing.BAD_TIME])
+        return rejects.select(*schemas.LINE.names, F.col("outcome").alias("reason"))
+
+    def _fill(self, name: str, records: DataFrame, settings: Settings) -> None:
+        family, _ = METRIC_FAMILIES[name]
+        self.families[name].replace_partitions(family(records, settings))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hitloom import schemas
-from hitloom.operators import raw_keys, report
+from hitloom.operators import metrics, raw_keys, report
 from hitloom.operators.json_records import to_json_bodies
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import document_store
@@ -13,13 +13,14 @@ from hitloom.stores.tables import Written
 
 def merge_records(records: DataFrame, store: str) -> Written:
     """Upsert received records into the raw store. Records without a full key are refused."""
-    return raw_store(records.sparkSession, store).merge(raw_keys.last_arrivals(records))
+    keyed = raw_keys.with_full_key(records)
+    return raw_store(records.sparkSession, store).merge(keyed, last_by=raw_keys.RECORD_ARRIVAL)
 
 
 def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULTS) -> Written:
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
-    documents = schemas.conform(report.report_with_window_trends(records, settings), schemas.DOCUMENT)
-    return document_store(records.sparkSession, store).merge(documents)
+    rows = report.with_window_trends(metrics.classify(records, settings), settings)
+    return document_store(records.sparkSession, store).merge(schemas.conform(rows, schemas.DOCUMENT))
 
 
 def export_json_lines(records: DataFrame, folder: str) -> None:

@@ -35,27 +35,27 @@ class DailyTraffic:
     """
 
     def __init__(self, spark: SparkSession, store: str, settings: Settings = DEFAULTS) -> None:
-        self._settings = settings
-        self._visits = ParquetTable(spark, f"{store}/visits", _VISITS, {**by_window_day(), "load_day": F.col("load_day")})
+        self._window = settings.window
+        by_load = {**by_window_day(), "load_day": F.col("load_day")}
+        self._visits = ParquetTable(spark, f"{store}/visits", _VISITS, by_load)
         self._windows = window_store(spark, f"{store}/windows", LOADED_TRAFFIC)
 
     def load(self, arrivals: DataFrame, load_day: date) -> Written:
         """Add the records that arrived on ``load_day``. Loads may be repeated, and come in any order."""
-        visits = with_window(arrivals, self._settings.window).groupBy("window_start", "ip").agg(*measures.tallies())
+        visits = with_window(arrivals, self._window).groupBy("window_start", "ip").agg(*named(**measures.TALLIES))
         days = self._visits.replace_partitions(visits.withColumn("load_day", F.lit(load_day))).partitions
+        if not days:
+            return Written(0)
+        traffic = named(
+            **measures.MERGED_TALLIES,
+            unique_visitors=measures.VISITORS,
+            load_count="count(DISTINCT load_day)",
+            last_load="max(load_day)",
+        )
         known = self._visits.read(days)
-        # At most one row for each window of the touched days, whatever the number of records.
         touched = known.where(F.col("load_day") == load_day).select("window_start").distinct()
-        windows = (
-            known.join(touched, "window_start", "left_semi")
-            .groupBy("window_start")
-            .agg(
-                *measures.merged_tallies(),
-                measures.unique_visitors(),
-                *named(load_count=F.count_distinct("load_day"), last_load=F.max("load_day")),
-            )
-        )
-        return self._windows.merge(with_window_end(windows, self._settings.window))
+        windows = known.join(touched, "window_start", "left_semi").groupBy("window_start").agg(*traffic)
+        return self._windows.merge(with_window_end(windows, self._window), partitions=days)
 
     def read(self) -> DataFrame:
         """One row per window, with the number of loads that had records for it and the latest of them."""

@@ -7,7 +7,7 @@ from hitloom.functions import measures, requests
 from hitloom.functions.columns import first_match, holds, named
 from hitloom.models.logistic import fit_score
 from hitloom.operators.raw_keys import with_full_key
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 
 def _behaviour() -> dict[str, Column]:
@@ -45,7 +45,7 @@ def score_clients(records: DataFrame, labels: DataFrame) -> DataFrame:
     clients = materialize(
         with_full_key(records)
         .groupBy("ip")
-        .agg(measures.request_count(), *named(**features))
+        .agg(*named(request_count=measures.REQUESTS, **features))
         .join(labels, "ip", "left")
         .withColumn("data_split", split)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import constant_table, named
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hitloom.functions import measures
 from hitloom.functions.columns import named, or_zero
 from hitloom.functions.times import HOUR, midnight
-from hitloom.operators.parsing import with_day_bucket
+from hitloom.operators.windows import with_day_bucket
 
 
 def forecast_last_day(records: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def forecast_last_day(records: DataFrame) -> DataFrame:
     days = (
         with_day_bucket(records)
         .groupBy("day_bucket", F.hour("timestamp").alias("hour"))
-        .agg(measures.request_count())
+        .agg(*named(request_count=measures.REQUESTS))
         .groupBy("day_bucket")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "request_count"))).alias("by_hour"))
     )

@@ -9,20 +9,17 @@ from hitloom.models.logistic import fit_score
 from hitloom.operators import metrics
 from hitloom.operators.trends import along_series
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
-
-def _signals() -> dict[str, Column]:
-    """What floods, outages and bulk downloads move, on a log scale, so that a difference is a factor."""
-    amounts = {
-        "requests": F.count("*"),
-        "requests_per_visitor": F.count("*") / (F.count_distinct("ip") + 1),
-        "errors": measures.error_count(),
-        "server_errors": F.count_if(F.col("status").between(500, 599)),
-        "bytes": F.sum(F.greatest("bytes", F.lit(0))),
-        "large_responses": F.count_if(F.col("bytes") > 1_000_000),
-    }
-    return {f"log_{name}": F.log1p(amount) for name, amount in amounts.items()}
+# What floods, outages and bulk downloads move.
+_SIGNALS = {
+    "requests": measures.REQUESTS,
+    "requests_per_visitor": f"{measures.REQUESTS} / ({measures.VISITORS} + 1)",
+    "errors": measures.ERRORS,
+    "server_errors": "count_if(status BETWEEN 500 AND 599)",
+    "bytes_sent": "sum(greatest(bytes, 0))",
+    "large_responses": "count_if(bytes > 1000000)",
+}
 
 
 def with_incident_label(windows: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -30,10 +27,11 @@ def with_incident_label(windows: DataFrame, incidents: DataFrame) -> DataFrame:
     day = F.col("window_start").cast("date")
     span = windows.agg(F.struct(*named(first=F.min(day), last=F.max(day)))).scalar()
     ends = [F.col(name).cast("date") for name in ("started_at", "ended_at")]
+    shared_days = {"first": F.greatest(F.least(*ends), "span.first"), "last": F.least(F.greatest(*ends), "span.last")}
     incident_days = (
-        incidents.where(F.col("ended_at").isNotNull())
+        incidents.where(F.isnotnull("ended_at"))
         .withColumn("span", span)
-        .withColumns({"first": F.greatest(F.least(*ends), "span.first"), "last": F.least(F.greatest(*ends), "span.last")})
+        .withColumns(shared_days)
         .where(F.col("first") <= F.col("last"))
         .select("started_at", "ended_at", F.explode(F.sequence("first", "last")).alias("incident_day"))
     )
@@ -51,7 +49,8 @@ def score_windows(
     A feature is how far a signal exceeds its median over the ``history`` windows before, so it
     needs nothing from the future and is as valid live. The last ``test_days`` dates are held out.
     """
-    signals = _signals()
+    # On a log scale a difference is a factor, so the features mean the same by day and by night.
+    signals = {name: f"log1p({amount})" for name, amount in _SIGNALS.items()}
 
     def excesses(ordered: WindowSpec) -> dict[str, Column]:
         def excess(name: str) -> Column:
@@ -61,7 +60,7 @@ def score_windows(
 
         return {f"excess_{name}": excess(name) for name in signals}
 
-    series = metrics.per_window(records, settings, (), measures.request_count(), *named(**signals))
+    series = metrics.per_window(records, {"request_count": measures.REQUESTS, **signals}, settings)
     windows = materialize(along_series(series, excesses, history))
     day = F.col("window_start").cast("date").alias("day")
     held_out = [row.day for row in windows.select(day).distinct().orderBy(F.desc("day")).take(test_days)]

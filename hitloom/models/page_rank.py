@@ -1,93 +1,107 @@
-"""Rank a site's pages by how visitors move between them (Page et al., "The PageRank Citation Ranking")."""
+"""Rank a site's pages by how visitors move between them (Page et al., "The PageRank Citation Ranking").
+
+A walker follows one of the current page's moves, or else jumps to any page. A jump forgets the
+past, so a page's share of the time is proportional to the visits that it gets if one walker starts
+on every page and each stops at its first jump. Counting those visits needs no global sum between
+steps, so many steps run in one Spark job, with one shuffle each.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions import requests
-from hitloom.functions.columns import named
-from hitloom.stores.folders import materialize, working_folder
+from hitloom.functions import measures, requests
+from hitloom.functions.columns import floor_div, named
+from hitloom.workspace import materialize, working_folder
 
-# The id of an extra node that all jumps pass through.
-_HUB = -1
+# After this many steps the walkers are written out, which ends the lineage, and the error is checked.
+_STEPS_PER_JOB = 12
 
 
 def page_moves(records: DataFrame, site: str) -> DataFrame:
     """The number of successful ``moves`` from each ``source`` page of the site to another ``target`` page."""
-    source, target = F.col("source"), F.col("target")
-    ends = named(source=requests.path_after(F.col("referrer"), f"{site}/"), target=requests.path_after(F.col("url"), "/"))
+    source, target = requests.path_after(F.col("referrer"), f"{site}/"), requests.path_after(F.col("url"), "/")
     return (
-        records.where(F.col("timestamp").isNotNull() & requests.is_success(F.col("status")))
-        .select(*ends)
-        .where((source != target) & ~source.contains(".") & ~target.contains("."))
-        .groupBy(source, target)
-        .agg(F.count("*").alias("moves"))
+        records.where(F.isnotnull("timestamp") & requests.is_success(F.col("status")))
+        .select(*named(source=source, target=target))
+        .where("source != target AND NOT contains(source, '.') AND NOT contains(target, '.')")
+        .groupBy("source", "target")
+        .agg(*named(moves=measures.REQUESTS))
     )
 
 
 def rank_pages(
-    moves: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    steps_per_job: int = 8,
-    max_jobs: int = 50,
-    links_per_slice: int = 1_000_000,
+    moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_slice: int = 1_000_000
 ) -> DataFrame:
-    """Each page's moves and ``importance``, the long-run share of time that a random walker spends there."""
+    """Each page's moves and ``importance``, the long-run share of time that the walker spends there.
+
+    Args:
+        moves: The result of :func:`page_moves`.
+        damping: The chance that the walker follows a move, where there is one.
+        tolerance: A bound on the sum of the errors of all importances.
+        links_per_slice: The links of a page that has more are cut into slices for several tasks.
+    """
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError(f"damping must lie between 0 and 1 and tolerance above 0, got {damping} and {tolerance}")
     with working_folder(moves.sparkSession, "page-rank") as folder:
-        moves = materialize(moves, (folder / "moves").path)
-        pages = materialize(_numbered_pages(moves, links_per_slice))
-        page_count = pages.count()
-        links = materialize(_links(moves, pages, page_count, damping, links_per_slice), (folder / "links").path)
-
-        shares = pages.select("node", "slices", F.lit(1 / max(page_count, 1)).alias("share"))
-        for job in range(max_jobs):
-            before = shares
-            for _ in range(steps_per_job):
-                shares = _step(shares, links)
-            shares = materialize(shares, (folder / f"shares-{job}").path)
-            change = shares.unionByName(before.withColumn("share", -F.col("share"))).groupBy("node").agg(F.sum("share").alias("d")).agg(F.sum(F.abs("d"))).first()[0]
-            if not change or change < tolerance:
-                break
-        shares = materialize(shares.where(F.col("node") != _HUB))
-    importance = F.col("share") / shares.agg(F.sum("share")).scalar()
-    return pages.join(shares, "node").select("path", "moves_in", "moves_out", importance.alias("importance"))
-
-
-def _numbered_pages(moves: DataFrame, links_per_slice: int) -> DataFrame:
-    ends = F.array(
-        F.struct(*named(path=F.col("source"), moves_in=F.lit(0), moves_out=F.col("moves"))),
-        F.struct(*named(path=F.col("target"), moves_in=F.col("moves"), moves_out=F.lit(0))),
-    )
-    slices = (F.count_if(F.col("moves_out") > 0) / links_per_slice).cast("int") + 1
-    return (
-        moves.select(F.inline(ends))
-        .groupBy("path")
-        .agg(*named(moves_in=F.sum("moves_in"), moves_out=F.sum("moves_out"), slices=slices))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+        moves = materialize(moves, f"{folder}/moves")
+        pages = materialize(_pages(moves, links_per_slice), f"{folder}/pages")
+        links = materialize(_links(moves, pages, damping), f"{folder}/links")
+        is_sliced = not pages.where("slices > 1").isEmpty()
+
+        walk = pages.select("path", "slices", *named(walkers=F.lit(1.0), visits=F.lit(0.0)))
+        error, jobs = float("inf"), 0
+        while error > tolerance:
+            for _ in range(_STEPS_PER_JOB):
+                walk = _step(walk, links, is_sliced)
+            jobs += 1
+            walk = materialize(walk, f"{folder}/walk-{jobs}")
+            importance, error = _estimate(walk, damping)
+        return materialize(pages.join(importance, "path").drop("slices"))
 
 
-def _links(moves: DataFrame, pages: DataFrame, page_count: int, damping: float, links_per_slice: int) -> DataFrame:
-    end = F.struct("node", "slices")
-    hub = F.struct(*named(node=F.lit(_HUB).cast("bigint"), slices=F.lit(page_count // links_per_slice + 1)))
+def _pages(moves: DataFrame, links_per_slice: int) -> DataFrame:
+    ends = moves.selectExpr("stack(2, source, 0L, moves, target, moves, 0L) AS (path, moves_in, moves_out)")
+    slices = floor_div(F.count_if(F.col("moves_out") > 0), links_per_slice) + 1
+    return ends.groupBy("path").agg(*named(**measures.sums("moves_in", "moves_out"), slices=slices))
+
+
+def _links(moves: DataFrame, pages: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move. A page also links to itself, without a chance, to carry its own counts."""
+    chance = damping * F.col("moves") / F.col("moves_out")
     followed = (
-        moves.join(pages.select(*named(source=F.col("path"), tail=end), "moves_out"), "source")
-        .join(pages.select(*named(target=F.col("path"), head=end)), "target")
-        .select("tail", "head", (damping * F.col("moves") / F.col("moves_out")).alias("chance"))
-    )
-    jump_chance = F.when(F.col("moves_out") > 0, 1 - damping).otherwise(1.0)
-    jumps = pages.select(*named(tail=end, head=hub, chance=jump_chance))
-    landings = pages.select(*named(tail=hub, head=end, chance=F.lit(0.5 / max(page_count, 1))))
-    rest = pages.limit(1).select(*named(tail=hub, head=hub, chance=F.lit(0.5)))
-    return followed.unionByName(jumps).unionByName(landings).unionByName(rest).select(
-        "tail.node", F.pmod(F.hash("head.node"), F.col("tail.slices")).alias("slice"), "head", "chance"
+        moves.withColumnRenamed("source", "path")
+        .join(pages, "path")
+        .select("path", "target", *named(slice="pmod(hash(target), slices)", chance=chance))
     )
+    return followed.unionByName(pages.select("path", *named(target="path", slice="0L")), allowMissingColumns=True)
 
 
-def _step(shares: DataFrame, links: DataFrame) -> DataFrame:
+def _step(walk: DataFrame, links: DataFrame, is_sliced: bool) -> DataFrame:
+    """Count each page's ``walkers`` among its ``visits``, and move them along its links."""
+    key = ["path"]
+    if is_sliced:
+        walk, key = walk.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice"), ["path", "slice"]
+    own = {"slices": "slices", "visits": "visits + walkers", "walkers_before": "walkers"}
+    carried = {name: f"max({value}) FILTER (WHERE chance IS NULL)" for name, value in own.items()}
     return (
-        shares.select("node", "share", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-        .join(links, ["node", "slice"])
-        .groupBy("head.node", "head.slices")
-        .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        links.join(walk.hint("shuffle_hash"), key)
+        .groupBy(*named(path="target"))
+        .agg(*named(**carried, walkers="coalesce(sum(walkers * chance), 0)"))
     )
+
+
+def _estimate(walk: DataFrame, damping: float) -> tuple[DataFrame, float]:
+    """The importances if the walkers kept their present proportions, and a bound on the total error.
+
+    The walkers settle into fixed proportions long before the last has jumped. From then on they
+    only dwindle by the same factor at each step, and their future visits are a geometric series.
+    """
+    visits, walkers, before = walk.agg(*named(**measures.sums("visits", "walkers", "walkers_before"))).first()
+    if not walkers:
+        return walk.select("path", *named(importance=F.col("visits") / (visits or 1.0))), 0.0
+    survival = walkers / before
+    all_visits = visits + walkers / (1 - survival)
+    (unsettled,) = walk.agg(F.sum(F.abs(F.col("walkers") - F.col("walkers_before") * survival))).first()
+    importance = (F.col("visits") + F.col("walkers") / (1 - survival)) / all_visits
+    error = 2 * damping * unsettled / ((1 - damping) * (1 - survival) * all_visits)
+    return walk.select("path", *named(importance=importance)), error

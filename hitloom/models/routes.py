@@ -13,13 +13,15 @@ from hitloom.functions import measures
 from hitloom.functions.columns import named
 from hitloom.functions.text import ascii_lower
 from hitloom.operators.content import with_day_and_path
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 ID = "{id}"
 SLUG = "{slug}"
 
 # A number, a UUID or a long hexadecimal hash, alone or before a file extension.
-_ID_SHAPE = r"\A(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=[a-f]*[0-9])[0-9a-f]{12,})(?=\.[a-z0-9]+\z|\z)"
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_HASH = "(?=[a-f]*[0-9])[0-9a-f]{12,}"
+_ID_SHAPE = rf"\A(?:[0-9]+|{_UUID}|{_HASH})(?=\.[a-z0-9]+\z|\z)"
 _EXTENSION = r"(?<=.)\.[a-z][a-z0-9]{0,4}\z"
 
 
@@ -66,11 +68,12 @@ def _fold(segment: Column, index: Column) -> Column:
 
 def template_summary(records: DataFrame, max_literals: int = 8) -> DataFrame:
     """Each learned template with its number of paths, its traffic and its most requested path."""
-    paths = with_day_and_path(records.where(F.col("url").isNotNull())).groupBy("path").agg(*measures.tallies())
+    requests = with_day_and_path(records.where(F.isnotnull("url")))
+    paths = requests.groupBy("path").agg(*named(**measures.TALLIES))
     busiest = F.min(F.struct(-F.col("request_count"), "path"))["path"]
     return (
         with_templates(paths, max_literals)
         .groupBy("template")
-        .agg(*named(path_count=F.count("*"), example_path=busiest), *measures.merged_tallies())
+        .agg(*named(path_count="count(*)", example_path=busiest, **measures.MERGED_TALLIES))
         .select("template", "path_count", "request_count", "error_count", "avg_bytes", "example_path")
     )

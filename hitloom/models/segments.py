@@ -9,26 +9,20 @@ from hitloom.functions import measures, requests
 from hitloom.functions.columns import named
 from hitloom.operators.raw_keys import with_full_key
 from hitloom.session import persisted
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 FEATURES = ("error_share", "direct_share", "url_variety")
 
 
 def client_profiles(records: DataFrame) -> DataFrame:
     """For each client, the shares of its requests that failed, had no referrer, and asked for a new URL."""
-    count = F.count("*")
-    return (
-        with_full_key(records)
-        .groupBy("ip")
-        .agg(
-            measures.request_count(),
-            *named(
-                error_share=measures.error_count() / count,
-                direct_share=F.count_if(requests.is_direct(F.col("referrer"))) / count,
-                url_variety=F.count_distinct("url") / count,
-            ),
-        )
-    )
+    counts = {
+        "error_share": F.expr(measures.ERRORS),
+        "direct_share": F.count_if(requests.is_direct(F.col("referrer"))),
+        "url_variety": F.count_distinct("url"),
+    }
+    shares = {name: count / F.count("*") for name, count in counts.items()}
+    return with_full_key(records).groupBy("ip").agg(*named(request_count=measures.REQUESTS, **shares))
 
 
 def segment_clients(records: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -50,5 +44,5 @@ def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
 
-    choices = (F.struct(*named(distance=distance(centre), number=F.lit(number))) for number, centre in enumerate(centres))
+    choices = (F.struct(*named(distance=distance(centre), number=F.lit(n))) for n, centre in enumerate(centres))
     return F.array_min(F.array(*choices))["number"]

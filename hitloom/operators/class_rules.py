@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions import measures, requests
+from hitloom.functions import requests
 from hitloom.functions.columns import first_match, named
+from hitloom.functions.measures import MEAN_BYTES, REQUESTS, VISITORS
 from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
 
@@ -87,5 +88,5 @@ def by_custom_class(records: DataFrame, rules: DataFrame, settings: Settings = D
         with_classes(with_window(records, settings.window), rules)
         .select("window_start", "ip", "bytes", F.inline(F.array(*classes)))
         .groupBy("window_start", "field_name", "class_name")
-        .agg(measures.request_count(), measures.avg_bytes(), measures.unique_visitors().alias("unique_ips"))
+        .agg(*named(request_count=REQUESTS, avg_bytes=MEAN_BYTES, unique_ips=VISITORS))
     )

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from hitloom.functions import measures, requests
 from hitloom.functions.columns import named, or_zero
+from hitloom.functions.measures import EARLIEST_TIME, ERRORS, LATEST_TIME, MEAN_BYTES, REQUESTS, VISITORS
 from hitloom.operators.ordering import top_per_group
-from hitloom.operators.parsing import with_day_bucket
+from hitloom.operators.windows import with_day_bucket
 from hitloom.settings import DEFAULTS, Settings
+from hitloom.workspace import materialize
 
 MISSING_STATUSES = (404, 410)
 
@@ -18,48 +20,46 @@ def with_day_and_path(records: DataFrame) -> DataFrame:
 
 
 def top_paths(records: DataFrame, top: int = 20) -> DataFrame:
-    """Each day's most requested paths; ties go to the lower path."""
-    paths = (
-        with_day_and_path(records.where(F.col("url").isNotNull()))
-        .groupBy("day_bucket", "path")
-        .agg(
-            measures.request_count().alias("path_hits"),
-            measures.error_count().alias("path_errors"),
-            measures.avg_bytes().alias("path_avg_bytes"),
-            measures.unique_visitors(),
-        )
-    )
-    return top_per_group(paths, ["day_bucket"], [F.desc("path_hits"), "path"], top, "path_rank").select(
-        "day_bucket", "path_rank", "path", "path_hits", "path_errors", "path_avg_bytes", "unique_visitors"
+    """Each day's most requested paths; ties go to the lower path.
+
+    Counting every path's visitors would shuffle nearly every request. So the paths are ranked
+    first, and a second pass counts the visitors of the winners alone.
+    """
+    key = ["day_bucket", "path"]
+    hits = with_day_and_path(records.where(F.isnotnull("url")))
+    paths = hits.groupBy(*key).agg(*named(path_hits=REQUESTS))
+    winners = top_per_group(paths, ["day_bucket"], [F.desc("path_hits"), "path"], top, "path_rank")
+    return (
+        hits.join(materialize(winners), key)
+        .groupBy("day_bucket", "path_rank", "path", "path_hits")
+        .agg(*named(path_errors=ERRORS, path_avg_bytes=MEAN_BYTES, unique_visitors=VISITORS))
     )
 
 
 def size_percentiles(records: DataFrame) -> DataFrame:
     """The median, tail and greatest response size of every path, over the requests with a size."""
+    percentiles = measures.percentiles("bytes", p50_response_size=0.5, p95_response_size=0.95, p99_response_size=0.99)
     return (
-        with_day_and_path(records.where(F.col("bytes").isNotNull()))
+        with_day_and_path(records.where(F.isnotnull("bytes")))
         .groupBy("path")
-        .agg(
-            F.count("*").alias("sized_requests"),
-            *measures.percentiles("bytes", p50_response_size=0.5, p95_response_size=0.95, p99_response_size=0.99),
-            F.max("bytes").alias("max_response_size"),
-        )
+        .agg(*named(sized_requests=REQUESTS, **percentiles, max_response_size="max(bytes)"))
     )
 
 
 def crawler_load(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The part that bots have in the daily traffic of each site section, a path's first segment."""
     is_bot = requests.browser_type(F.col("user_agent"), settings.browser_rules) == "Bot"
+    totals = named(
+        request_count=REQUESTS,
+        bot_requests=F.count_if(is_bot),
+        total_bytes=or_zero(F.sum("bytes")),
+        bot_bytes=or_zero(F.sum(F.when(is_bot, F.col("bytes")))),
+    )
     return (
         with_day_and_path(records)
         .groupBy("day_bucket", F.substring_index("path", "/", 1).alias("site_section"))
-        .agg(
-            measures.request_count(),
-            F.count_if(is_bot).alias("bot_requests"),
-            or_zero(F.sum("bytes")).alias("total_bytes"),
-            or_zero(F.sum(F.when(is_bot, F.col("bytes")))).alias("bot_bytes"),
-        )
-        .withColumn("bot_share", F.col("bot_requests") / F.col("request_count"))
+        .agg(*totals)
+        .withColumn("bot_share", F.try_divide("bot_requests", "request_count"))
     )
 
 
@@ -68,10 +68,10 @@ def term_index(records: DataFrame) -> DataFrame:
     return (
         with_day_and_path(records)
         .groupBy("path")
-        .agg(measures.request_count(), measures.error_count())
+        .agg(*named(hit_count=REQUESTS, error_count=ERRORS))
         .withColumn("term", F.explode(requests.path_terms(F.col("path"))))
         .groupBy("term")
-        .agg(*named(path_count=F.count("*"), hit_count=F.sum("request_count"), error_count=F.sum("error_count")))
+        .agg(*named(path_count="count(*)", **measures.sums("hit_count", "error_count")))
     )
 
 
@@ -80,20 +80,16 @@ def by_referrer_host(records: DataFrame) -> DataFrame:
     return (
         with_day_bucket(records)
         .groupBy("day_bucket", requests.referrer_host(F.col("referrer")).alias("referrer_host"))
-        .agg(measures.request_count(), measures.error_count(), measures.unique_visitors())
+        .agg(*named(request_count=REQUESTS, error_count=ERRORS, unique_visitors=VISITORS))
     )
 
 
 def broken_links(records: DataFrame) -> DataFrame:
     """The pairs of referring page and missing path, with how often and when they were followed."""
     referrer = F.col("referrer")
-    followed = F.col("status").isin(*MISSING_STATUSES) & F.col("url").isNotNull() & ~requests.is_direct(referrer)
+    followed = F.col("status").isin(*MISSING_STATUSES) & F.isnotnull("url") & ~requests.is_direct(referrer)
     return (
         with_day_and_path(records.where(followed))
         .groupBy(requests.without_query(referrer).alias("source_page"), "path")
-        .agg(
-            measures.request_count().alias("hit_count"),
-            measures.unique_visitors(),
-            *named(first_seen=F.min("timestamp"), last_seen=F.max("timestamp")),
-        )
+        .agg(*named(hit_count=REQUESTS, unique_visitors=VISITORS, first_seen=EARLIEST_TIME, last_seen=LATEST_TIME))
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hitloom.functions import measures
 from hitloom.functions.columns import named, or_zero
 from hitloom.functions.requests import status_class
-from hitloom.functions.times import DAY, midnight, steps_between
+from hitloom.functions.times import DAY, HOUR, midnight, steps_between
 from hitloom.operators.trends import along_series
-from hitloom.operators.windows import with_hour
+from hitloom.operators.windows import with_hour, with_window
 from hitloom.settings import DEFAULTS, Settings
 
 
@@ -17,23 +17,25 @@ def rollup(records: DataFrame) -> DataFrame:
 
     Visitors can't be summed, so each grain is built from the finer one while still split by address.
     """
+    merged = named(**measures.MERGED_TALLIES)
 
     def totals(by_visitor: DataFrame, grain: str, *period: str) -> DataFrame:
-        merged = by_visitor.groupBy(*period).agg(*measures.merged_tallies(), F.count("ip").alias("visitors"))
-        return merged.select(
+        periods = by_visitor.groupBy(*period).agg(*merged, *named(unique_visitors="count(ip)"))
+        return periods.select(
             F.lit(grain).alias("grain"),
             *period,
             or_zero("request_count").alias("request_count"),
             "avg_bytes",
             "total_bytes",
             "error_count",
-            *named(error_rate=measures.error_rate(), unique_visitors=F.col("visitors")),
+            *named(error_rate=measures.ERROR_RATE),
+            "unique_visitors",
         )
 
-    hourly = with_hour(records).groupBy(F.col("hour_start").alias("period_start"), "ip").agg(*measures.tallies())
-    day = midnight(F.col("period_start")).alias("period_start")
-    daily = hourly.groupBy(day, "ip").agg(*measures.merged_tallies())
-    overall = daily.groupBy("ip").agg(*measures.merged_tallies())
+    hours = with_window(records, HOUR, name="period_start")
+    hourly = hours.groupBy("period_start", "ip").agg(*named(**measures.TALLIES))
+    daily = hourly.groupBy(midnight(F.col("period_start")).alias("period_start"), "ip").agg(*merged)
+    overall = daily.groupBy("ip").agg(*merged)
     return (
         totals(hourly, "hour", "period_start")
         .unionByName(totals(daily, "day", "period_start"))

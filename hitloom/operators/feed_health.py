@@ -27,7 +27,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             *(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_lines") for outcome in outcomes),
-            *named(first_time=F.min("timestamp"), last_time=F.max("timestamp")),
+            *named(first_time=measures.EARLIEST_TIME, last_time=measures.LATEST_TIME),
         )
     )
 
@@ -38,26 +38,26 @@ def quality_profile(records: DataFrame) -> DataFrame:
     slots = {schemas.STRING: "text", schemas.INT: "number", schemas.LONG: "number", schemas.TIME: "time"}
 
     def entry(field: StructField) -> Column:
-        values = dict.fromkeys(slots.values(), F.lit(None)) | {slots[field.dataType]: F.col(field.name)}
-        return F.struct(*named(field_name=F.lit(field.name), **values))
+        values = dict.fromkeys(slots.values(), "NULL") | {slots[field.dataType]: field.name}
+        return F.struct(*named(field_name=f"'{field.name}'", **values))
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
-    is_null = F.col("text").isNull() & F.col("number").isNull() & F.col("time").isNull()
-    arrival_day = F.col("received_at").cast("date").alias("arrival_day")
+    is_null = F.isnull("text") & F.isnull("number") & F.isnull("time")
+    profile = named(
+        row_count=F.sum("count"),
+        null_count=rows_where(is_null),
+        empty_count=rows_where(F.col("text") == ""),
+        placeholder_count=rows_where(F.col("text").isin(log_format.NO_REQUEST, log_format.ABSENT)),
+        distinct_count=F.count_if(~is_null),
+    )
     return (
-        records.select(arrival_day, F.inline(F.array(*map(entry, schemas.RECORD))))
+        records.select(F.to_date("received_at").alias("arrival_day"), F.inline(F.array(*map(entry, schemas.RECORD))))
         .groupBy("arrival_day", "field_name", "text", "number", "time")
         .count()
         .groupBy("arrival_day", "field_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            rows_where(is_null).alias("null_count"),
-            rows_where(F.col("text") == "").alias("empty_count"),
-            rows_where(F.col("text").isin(log_format.NO_REQUEST, log_format.ABSENT)).alias("placeholder_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-        )
+        .agg(*profile)
     )
 
 
@@ -97,37 +97,31 @@ def lateness_audit(records: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     arrivals = records.where(time.isNotNull()).select("received_at", "record_id", time)
     marked = with_running_max(arrivals, "timestamp", ["received_at", "record_id"], "high_mark")
     closes_at = F.col("window_start") + F.lit(settings.window) + allowance
-    return (
-        with_window(marked, settings.window)
-        .groupBy("window_start")
-        .agg(
-            measures.request_count(),
-            F.count_if(high_mark > time).alias("out_of_order_count"),
-            F.count_if(high_mark - time > allowance).alias("late_count"),
-            F.count_if(high_mark >= closes_at).alias("after_close_count"),
-            F.max(steps_between(time, high_mark, timedelta(seconds=1))).alias("max_lateness_seconds"),
-        )
+    counts = named(
+        request_count=measures.REQUESTS,
+        out_of_order_count=F.count_if(high_mark > time),
+        late_count=F.count_if(high_mark - time > allowance),
+        after_close_count=F.count_if(high_mark >= closes_at),
+        max_lateness_seconds=F.max(steps_between(time, high_mark, timedelta(seconds=1))),
     )
+    return with_window(marked, settings.window).groupBy("window_start").agg(*counts)
 
 
 def ingest_lag(records: DataFrame) -> DataFrame:
     """The distribution of milliseconds from request to arrival, for each hour of arrival."""
     lag_micros = steps_between(F.col("timestamp"), F.col("received_at"), timedelta(microseconds=1))
-    return (
-        with_hour(records.where(F.col("timestamp").isNotNull()), time="received_at")
-        .withColumn("lag_ms", floor_div(lag_micros, 1000))
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(F.col("lag_ms") > 10 * 60 * 1000).alias("over_ten_minutes"),
-            *measures.percentiles("lag_ms", p50_lag_ms=0.5, p95_lag_ms=0.95, p99_lag_ms=0.99),
-            F.max("lag_ms").alias("max_lag_ms"),
-        )
+    distribution = named(
+        record_count=measures.REQUESTS,
+        over_ten_minutes="count_if(lag_ms > 10 * 60 * 1000)",
+        **measures.percentiles("lag_ms", p50_lag_ms=0.5, p95_lag_ms=0.95, p99_lag_ms=0.99),
+        max_lag_ms="max(lag_ms)",
     )
+    arrivals = with_hour(records.where(F.isnotnull("timestamp")), time="received_at")
+    return arrivals.withColumn("lag_ms", floor_div(lag_micros, 1000)).groupBy("hour_start").agg(*distribution)
 
 
 def combined_traffic(feeds: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Traffic over the records of several named feeds, with a ``<name>_requests`` count for each."""
     tagged = (schemas.conform(rows, schemas.RECORD).withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-    per_feed = [F.count_if(F.col("feed") == name).alias(f"{name}_requests") for name in feeds]
-    return metrics.traffic(reduce(DataFrame.unionByName, tagged), settings, extra=per_feed)
+    per_feed = {f"{name}_requests": F.count_if(F.col("feed") == name) for name in feeds}
+    return metrics.per_window(reduce(DataFrame.unionByName, tagged), {**measures.TRAFFIC, **per_feed}, settings)

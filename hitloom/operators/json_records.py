@@ -6,7 +6,8 @@ from pyspark.sql import types as T
 
 from hitloom import schemas
 from hitloom.functions.times import parse_iso_time
-from hitloom.operators.parsing import with_computed, with_day_bucket
+from hitloom.operators.parsing import with_computed
+from hitloom.operators.windows import with_day_bucket
 
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

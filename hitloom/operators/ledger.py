@@ -1,51 +1,36 @@
 """Bookkeeping for the batches of a topic."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.functions.columns import named, or_zero
-from hitloom.operators import metrics
+from hitloom.functions.columns import named
+from hitloom.functions.measures import EARLIEST_TIME, LATEST_TIME
+from hitloom.operators.metrics import DIMENSIONS
+from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
 
-LEDGER = schemas.struct(
-    batch_id=schemas.LONG,
-    message_count=schemas.LONG,
-    record_count=schemas.LONG,
-    rejected_count=schemas.LONG,
-    window_count=schemas.LONG,
-    report_rows=schemas.LONG,
-    first_time=schemas.TIME,
-    last_time=schemas.TIME,
-)
 
-
-def batch_ledger(inspected: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row for each ``batch_id`` of inspected messages, among which rejects have no time.
+def batch_ledger(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row for each ``batch_id`` of messages with their dimensions, among which rejects have no time.
 
     The size of the wide report is the product of its dimensions' sizes; the report isn't built.
     """
-    counts = inspected.groupBy("batch_id").agg(
-        *named(
-            message_count=F.count("*"),
-            record_count=F.count("timestamp"),
-            rejected_count=F.count_if(F.col("timestamp").isNull()),
-            first_time=F.min("timestamp"),
-            last_time=F.max("timestamp"),
-        )
+    counts = named(
+        message_count="count(*)",
+        record_count="count(timestamp)",
+        rejected_count="count_if(timestamp IS NULL)",
+        first_time=EARLIEST_TIME,
+        last_time=LATEST_TIME,
     )
-    paths, browsers, classes, methods = (F.count_if(F.col("dimension") == name) for name in metrics.DIMENSIONS)
+    combinations = " * ".join(f"count_if(dimension = '{name}')" for name in DIMENSIONS)
     reports = (
-        metrics.classify(inspected, settings)
-        .unpivot(["batch_id", "window_start"], list(metrics.DIMENSIONS), "dimension", "value")
+        with_window(messages, settings.window)
+        .unpivot(["batch_id", "window_start"], list(DIMENSIONS), "dimension", "value")
         .distinct()
         .groupBy("batch_id", "window_start")
-        .agg((paths * browsers * classes * methods).alias("rows"))
+        .agg(*named(combinations=combinations))
         .groupBy("batch_id")
-        .agg(*named(window_count=F.count("*"), report_rows=F.sum("rows")))
-    )
-    return (
-        counts.join(reports, "batch_id", "left")
-        .withColumns({name: or_zero(name) for name in ("window_count", "report_rows")})
-        .select(*LEDGER.names)
+        .agg(*named(window_count="count(*)", report_rows="sum(combinations)"))
     )
+    ledger = messages.groupBy("batch_id").agg(*counts).join(reports, "batch_id", "left")
+    return ledger.fillna(0, ["window_count", "report_rows"]).select(*schemas.LEDGER.names)

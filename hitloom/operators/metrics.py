@@ -4,136 +4,90 @@ Every function takes records and ignores those without a time. A window without
 row. ``by`` names further columns to keep apart, such as a server or a batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions import measures, requests
+from hitloom.functions.columns import named
 from hitloom.operators.windows import with_window, with_window_end
 from hitloom.settings import DEFAULTS, Settings
 
 DIMENSIONS = ("path", "browser_type", "ip_class", "method")
 
 
-def dimensions(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """A record's value in each of the ``DIMENSIONS``."""
-    return {
-        "path": requests.url_path(F.col("url")),
-        "browser_type": requests.browser_type(F.col("user_agent"), settings.browser_rules),
-        "ip_class": requests.ip_class(F.col("ip"), settings.internal_prefixes),
-        "method": F.col("method"),
-    }
+def dimension(name: str, settings: Settings = DEFAULTS) -> Column:
+    """A record's value in one of the ``DIMENSIONS``."""
+    match name:
+        case "path":
+            return requests.url_path(F.col("url"))
+        case "browser_type":
+            return requests.browser_type(F.col("user_agent"), settings.browser_rules)
+        case "ip_class":
+            return requests.ip_class(F.col("ip"), settings.internal_prefixes)
+        case "method":
+            return F.col("method")
+    raise ValueError(f"dimension must be one of {DIMENSIONS}, got {name!r}")
 
 
-def classify(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``window_start`` and the ``DIMENSIONS``; those that a query doesn't use cost nothing."""
-    return with_window(records, settings.window).withColumns(dimensions(settings))
+def with_dimensions(
+    records: DataFrame, settings: Settings = DEFAULTS, dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """Add the ``dimensions`` to all records, also to those without a time."""
+    return records.withColumns({name: dimension(name, settings) for name in dimensions})
+
+
+def classify(records: DataFrame, settings: Settings = DEFAULTS, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Add the ``dimensions`` and ``window_start``."""
+    return with_window(with_dimensions(records, settings, dimensions), settings.window)
 
 
 def per_window(
-    records: DataFrame, settings: Settings, by: Sequence[str], *aggregates: Column, **split_by: Column
+    records: DataFrame,
+    aggregates: Mapping[str, Column | str],
+    settings: Settings = DEFAULTS,
+    by: Sequence[str] = (),
+    dimensions: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate records by ``by``, window and the named expressions in ``split_by``."""
-    keys = [*by, "window_start", *(value.alias(name) for name, value in split_by.items())]
-    grouped = with_window(records, settings.window).groupBy(*keys)
-    return with_window_end(grouped.agg(*aggregates), settings.window)
+    """The named ``aggregates`` for each value of ``by``, window and combination of the ``dimensions``."""
+    grouped = classify(records, settings, dimensions).groupBy(*by, "window_start", *dimensions)
+    return with_window_end(grouped.agg(*named(**aggregates)), settings.window)
 
 
-def traffic(
-    records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Requests, bytes, errors, successes, visitors, the latest event time and any ``extra`` aggregates."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count(),
-        measures.avg_bytes(),
-        measures.total_bytes(),
-        measures.error_count(),
-        measures.success_count(),
-        measures.unique_visitors(),
-        F.max("timestamp").alias("timestamp"),
-        *extra,
-    )
+def traffic(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Requests, bytes, errors, successes, visitors and the latest event time."""
+    return per_window(records, measures.TRAFFIC, settings, by)
 
 
 def load(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """The part of :func:`traffic` that trends need. It has no distinct count, so streams can keep it."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count(),
-        measures.avg_bytes(),
-        measures.total_bytes(),
-        measures.error_count(),
-    )
+    return per_window(records, measures.LOAD, settings, by)
 
 
 def by_path(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """Hits, mean size and errors per URL path."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count().alias("path_hits"),
-        measures.avg_bytes().alias("path_avg_bytes"),
-        measures.error_count().alias("path_errors"),
-        path=requests.url_path(F.col("url")),
-    )
+    return per_window(records, measures.PATH, settings, by, ["path"])
 
 
 def by_browser(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """Requests and mean size per browser class."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count().alias("browser_requests"),
-        measures.avg_bytes().alias("browser_avg_bytes"),
-        browser_type=requests.browser_type(F.col("user_agent"), settings.browser_rules),
-    )
+    return per_window(records, measures.BROWSER, settings, by, ["browser_type"])
 
 
-def by_ip_class(
-    records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Requests, different addresses and any ``extra`` aggregates per network class."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count().alias("ip_requests"),
-        measures.unique_visitors().alias("unique_ips"),
-        *extra,
-        ip_class=requests.ip_class(F.col("ip"), settings.internal_prefixes),
-    )
+def by_ip_class(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Requests and different addresses per network class."""
+    return per_window(records, measures.IP_CLASS, settings, by, ["ip_class"])
 
 
 def by_method(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """Requests and mean size per HTTP method."""
-    return per_window(
-        records,
-        settings,
-        by,
-        measures.request_count().alias("method_count"),
-        measures.avg_bytes().alias("method_avg_bytes"),
-        method=F.col("method"),
-    )
+    return per_window(records, measures.METHOD, settings, by, ["method"])
 
 
 def response_sizes(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """The 95th and 99th percentile and the extremes of response size."""
-    return per_window(
-        records,
-        settings,
-        by,
-        *measures.percentiles("bytes", p95_response_size=0.95, p99_response_size=0.99),
-        F.max("bytes").alias("max_response_size"),
-        F.min("bytes").alias("min_response_size"),
-    )
+    return per_window(records, measures.SIZES, settings, by)
 
 
 def window_summary(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +102,10 @@ def window_summary(records: DataFrame, settings: Settings = DEFAULTS, by: Sequen
 
 def joint_breakdown(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Additive measures for the combinations of the four dimensions that really occurred."""
-    return (
-        classify(records, settings)
-        .groupBy("window_start", *DIMENSIONS)
-        .agg(measures.request_count(), measures.total_bytes(), measures.error_count(), measures.success_count())
+    additive = named(
+        request_count=measures.REQUESTS,
+        total_bytes=measures.TOTAL_BYTES,
+        error_count=measures.ERRORS,
+        success_count=measures.SUCCESSES,
     )
+    return classify(records, settings).groupBy("window_start", *DIMENSIONS).agg(*additive)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 
 def top_per_group(

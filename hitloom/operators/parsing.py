@@ -8,6 +8,7 @@ from hitloom.functions import log_format
 from hitloom.functions.columns import first_match, holds, named
 from hitloom.functions.text import decode_utf8, strip
 from hitloom.functions.times import to_utc
+from hitloom.operators.windows import with_day_bucket
 
 # What can become of a line.
 BLANK = "blank"
@@ -25,38 +26,28 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def inspect_lines(lines: DataFrame, *, strip_lines: bool = True) -> DataFrame:
+def inspect_lines(lines: DataFrame, *, strip_lines: bool = True, apply_offset: bool = False) -> DataFrame:
     """Add to every ``line`` its ``outcome``, its record fields and its ``offset_minutes``.
 
     The outcome is one of ``parsed``, ``blank``, ``no_match`` and ``bad_time``. The other added
-    columns mean something only on parsed lines; ``timestamp`` is null on all others.
+    columns mean something only on parsed lines; ``timestamp`` is null on all others. It is the
+    wall-clock time as logged, unless ``apply_offset`` turns it into UTC.
     """
-    text = strip(F.col("line")) if strip_lines else F.col("line")
-    parts, clock, time = F.col("_parts"), F.col("_clock"), F.col("_time")
-    split = with_computed(lines, "_parts", log_format.split_line(text))
+    line, parts, clock, time = F.col("line"), F.col("_parts"), F.col("_clock"), F.col("_time")
+    split = with_computed(lines, "_parts", log_format.split_line(line, strip=strip_lines))
     split = with_computed(split, "_clock", log_format.split_clock(parts))
     split = with_computed(split, "_time", log_format.logged_time(parts, clock))
     outcome = first_match(
-        [(time.isNotNull(), PARSED), (log_format.is_well_formed(parts), BAD_TIME), (text == "", BLANK)],
+        [(F.isnotnull(time), PARSED), (log_format.is_well_formed(parts), BAD_TIME), (strip(line) == "", BLANK)],
         default=NO_MATCH,
     )
-    return split.select(
-        *lines.columns,
-        *log_format.record_fields(parts, time),
-        *named(offset_minutes=log_format.offset_minutes(clock), outcome=outcome),
-    )
-
-
-def with_day_bucket(records: DataFrame) -> DataFrame:
-    """The records that have a time, with ``day_bucket``, the date they are filed under."""
-    time = F.col("timestamp")
-    return records.where(time.isNotNull()).withColumn("day_bucket", time.cast("date"))
+    offset = log_format.offset_minutes(clock)
+    fields = log_format.record_fields(parts, to_utc(time, offset) if apply_offset else time)
+    return split.select(*lines.columns, *fields, *named(offset_minutes=offset, outcome=outcome))
 
 
-def accepted(inspected: DataFrame, *, apply_offset: bool = False) -> DataFrame:
-    """The records among inspected lines. ``apply_offset`` turns their wall-clock times into UTC."""
-    if apply_offset:
-        inspected = inspected.withColumn("timestamp", to_utc(F.col("timestamp"), F.col("offset_minutes")))
+def accepted(inspected: DataFrame) -> DataFrame:
+    """The records among inspected lines, with their ``day_bucket``."""
     return with_day_bucket(inspected).drop("line", "offset_minutes", "outcome")
 
 
@@ -74,7 +65,7 @@ def parse_lines(lines: DataFrame, *, apply_offset: bool = False) -> DataFrame:
 
     Other columns, such as a line number, pass through.
     """
-    return accepted(inspect_lines(lines), apply_offset=apply_offset)
+    return accepted(inspect_lines(lines, apply_offset=apply_offset))
 
 
 def non_blank_lines(lines: DataFrame) -> DataFrame:
@@ -91,11 +82,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ).drop("payload")
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
+def inspect_messages(messages: DataFrame, *, apply_offset: bool = False) -> DataFrame:
     """:func:`inspect_lines` for topic messages. Stripping is the shipper's task, so none is done."""
-    return inspect_lines(decode_messages(messages).drop("was_repaired"), strip_lines=False)
+    lines = messages.withColumn("line", decode_utf8(F.col("payload"))).drop("payload")
+    return inspect_lines(lines, strip_lines=False, apply_offset=apply_offset)
 
 
 def parse_messages(messages: DataFrame, *, apply_offset: bool = False) -> DataFrame:
     """Replace ``payload`` by the record fields and ``day_bucket``, dropping unusable messages."""
-    return accepted(inspect_messages(messages), apply_offset=apply_offset)
+    return accepted(inspect_messages(messages, apply_offset=apply_offset))

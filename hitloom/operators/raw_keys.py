@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.functions import measures
 from hitloom.functions.columns import named, or_zero
+from hitloom.functions.measures import ERRORS, REQUESTS, TOTAL_BYTES
 from hitloom.functions.requests import is_error
 from hitloom.operators.ordering import latest_per_key
-from hitloom.operators.parsing import with_day_bucket
+from hitloom.operators.windows import with_day_bucket
 
-RAW_KEY = ("day_bucket", "timestamp", "ip")
+# The time comes first because Spark's sort settles most comparisons on the first column alone.
+RAW_KEY = ("timestamp", "ip", "day_bucket")
 RECORD_ARRIVAL = ("received_at", "record_id")
 
 
 def with_full_key(records: DataFrame) -> DataFrame:
     """The records that have both a time and an address, with their ``day_bucket``."""
-    return with_day_bucket(records).where(F.col("ip").isNotNull())
+    return with_day_bucket(records).where(F.isnotnull("ip"))
 
 
 def last_arrivals(records: DataFrame) -> DataFrame:
@@ -30,45 +31,38 @@ def last_arrivals(records: DataFrame) -> DataFrame:
 
 def key_collisions(records: DataFrame) -> DataFrame:
     """For each day, the records, bytes and errors that the key overwrites. Replayed copies count once."""
-    distinct = with_full_key(records).select("timestamp", "ip", *RECORD_ARRIVAL, "status", "bytes").distinct()
-    keys = distinct.groupBy("timestamp", "ip").agg(
-        measures.request_count(),
-        measures.total_bytes(),
-        measures.error_count(),
-        F.max(F.struct(*RECORD_ARRIVAL, "status", "bytes")).alias("survivor"),
+    survivor = F.max(F.struct(*RECORD_ARRIVAL, "status", "bytes"))
+    keys = (
+        with_full_key(records)
+        .select(*RAW_KEY, *RECORD_ARRIVAL, "status", "bytes")
+        .distinct()
+        .groupBy(*RAW_KEY)
+        .agg(*named(records=REQUESTS, total_bytes=TOTAL_BYTES, errors=ERRORS, survivor=survivor))
     )
-    records_of_key = F.col("request_count")
-    return (
-        with_day_bucket(keys)
-        .groupBy("day_bucket")
-        .agg(
-            *named(
-                record_count=F.sum(records_of_key),
-                key_count=F.count("*"),
-                collided_keys=F.count_if(records_of_key > 1),
-                lost_records=F.sum(records_of_key - 1),
-                lost_bytes=F.sum(or_zero("total_bytes") - or_zero("survivor.bytes")),
-                lost_errors=F.sum(F.col("error_count") - is_error(F.col("survivor.status")).cast("int")),
-            )
-        )
+    losses = named(
+        record_count="sum(records)",
+        key_count="count(*)",
+        collided_keys="count_if(records > 1)",
+        lost_records="sum(records - 1)",
+        lost_bytes=F.sum(or_zero("total_bytes") - or_zero("survivor.bytes")),
+        lost_errors=F.sum("errors") - F.count_if(is_error(F.col("survivor.status"))),
     )
+    return keys.groupBy("day_bucket").agg(*losses)
 
 
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """For each day, the keys that only the feed or only the store has, and those that agree or differ."""
     values = F.struct(*(name for name in schemas.RECORD.names if name not in RAW_KEY))
-    fed, kept = F.col("fed"), F.col("kept")
+    verdicts = named(
+        only_in_feed="count_if(kept IS NULL)",
+        only_in_store="count_if(fed IS NULL)",
+        equal_rows="count_if(fed = kept)",
+        different_rows="count_if(fed != kept)",
+    )
     return (
         last_arrivals(records)
         .select(*RAW_KEY, values.alias("fed"))
         .join(stored.select(*RAW_KEY, values.alias("kept")), list(RAW_KEY), "full")
         .groupBy("day_bucket")
-        .agg(
-            *named(
-                only_in_feed=F.count_if(kept.isNull()),
-                only_in_store=F.count_if(fed.isNull()),
-                equal_rows=F.count_if(fed == kept),
-                different_rows=F.count_if(fed != kept),
-            )
-        )
+        .agg(*verdicts)
     )

@@ -5,19 +5,20 @@ methods, whether or not they occurred together. Summing a measure over the repor
 overcounts; :func:`hitloom.operators.metrics.joint_breakdown` is the table that can be summed.
 
 The report is many times larger than its parts. Everything, trends included, is worked out on the
-parts, and they are multiplied in the last stage, so report rows are never shuffled or sorted.
+parts, and they are multiplied in the last stage, so report rows are never shuffled.
+
+All functions take the rows of :func:`hitloom.operators.metrics.classify`.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions import measures
-from hitloom.functions.columns import all_of, first_match, floor_div
-from hitloom.operators import metrics
+from hitloom.functions.columns import first_match, named
 from hitloom.operators.metrics import DIMENSIONS
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.trends import with_trends
@@ -26,125 +27,128 @@ from hitloom.settings import DEFAULTS, Settings
 
 REPORT_KEY = ("window_start", *DIMENSIONS)
 
-
-def _sorted_list(*columns: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*columns)))
-
-
-def window_profiles(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
-    """Each window's summary, with its browser and network breakdowns as arrays.
-
-    The arrays hold one element per class, so the rules bound their length. An address belongs to
-    one network class, so a single distinct count serves both the classes and the window.
-    """
-    key = [*by, "window_start"]
-    traffic = (
-        metrics.by_ip_class(records, settings, by, extra=measures.tallies())
-        .groupBy(*key)
-        .agg(
-            *measures.merged_tallies(),
-            F.sum("unique_ips").alias("unique_visitors"),
-            _sorted_list("ip_class", "ip_requests", "unique_ips").alias("ip_classes"),
-        )
-    )
-    browsers = (
-        metrics.by_browser(records, settings, by)
-        .groupBy(*key)
-        .agg(_sorted_list("browser_type", "browser_requests", "browser_avg_bytes").alias("browsers"))
-    )
-    sizes = metrics.response_sizes(records, settings, by).drop("window_end")
-    profiles = with_window_end(traffic.join(sizes, key).join(browsers, key), settings.window)
-    return profiles.select(*by, *schemas.WINDOW_PROFILE.names)
-
-
-def fan_out(profiles: DataFrame, paths: DataFrame, methods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Multiply window profiles by their path and method rows. Extra profile columns are kept."""
-    key = [*by, "window_start"]
-    tasks = profiles.sparkSession.sparkContext.defaultParallelism
-    # The shuffle gives this side a stage of its own. Adaptive execution then knows its real size,
-    # broadcasts it if it is small, and otherwise splits the paths of a busy window over many tasks.
-    shared = profiles.join(methods.drop("window_end"), key).repartition(tasks, *key, "method")
-    return (
-        paths.drop("window_end")
-        .join(shared, key)
-        .select("*", F.inline("browsers"))
-        .select("*", F.inline("ip_classes"))
-    )
+_BREAKDOWNS = {
+    "path": measures.PATH,
+    "browser_type": measures.BROWSER,
+    "ip_class": measures.IP_CLASS,
+    "method": measures.METHOD,
+}
 
 
-def wide_report(records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+def wide_report(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """The 26-column report."""
-    paths, methods = metrics.by_path(records, settings, by), metrics.by_method(records, settings, by)
-    rows = fan_out(window_profiles(records, settings, by), paths, methods, by)
-    return rows.select(*by, *schemas.REPORT.names)
+    parts = _Parts(classified, settings, by)
+    return parts.fan_out(parts.profiles()).select(*by, *schemas.REPORT.names)
 
 
-def report_with_window_trends(
-    records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+def with_window_trends(
+    classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), history: DataFrame | None = None
 ) -> DataFrame:
-    """The 32-column report, in which all rows of a window share its averages and flags."""
-    paths, methods = metrics.by_path(records, settings, by), metrics.by_method(records, settings, by)
-    profiles = with_trends(window_profiles(records, settings, by), settings, by)
-    return fan_out(profiles, paths, methods, by).select(*by, *schemas.TRENDED_REPORT.names)
+    """The 32-column report, in which all rows of a window share its averages and flags.
 
+    ``history`` holds the classified requests of other windows, which count in the averages but get no rows.
+    """
+    parts = _Parts(classified, settings, by)
+    series = parts.profiles()
+    if history is not None:
+        series = _stack(series, history.groupBy(*parts.key).agg(*named(**measures.LOAD)))
+    return parts.fan_out(with_trends(series, settings, by)).select(*by, *schemas.TRENDED_REPORT.names)
 
-def report_with_row_trends(
-    records: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), *, first_rows_only: bool = False
-) -> DataFrame:
+
+def with_row_trends(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """The 32-column report with averages that slide over its rows, in the order of ``REPORT_KEY``.
 
     The smoothed measures are equal on all rows of a window. So only its first ``frame`` rows can
     differ in their averages, and all further rows repeat the last of those. The averages are
     taken over these leading rows alone and looked up during the fan-out.
-
-    ``first_rows_only`` keeps one row per window, and saves the work for the others.
     """
-    key = [*by, "window_start"]
-    paths, methods = metrics.by_path(records, settings, by), metrics.by_method(records, settings, by)
-    leading = _leading_rows(window_profiles(records, settings, by), paths, methods, key, settings.frame)
-    entry = F.struct("_position", "_values", *schemas.TRENDS.names)
+    parts = _Parts(classified, settings, by)
+    entry = F.struct("_position", *DIMENSIONS, *schemas.TRENDS.names)
     profiles = (
-        with_trends(leading, settings, by, then_by=["_position"])
-        .withColumn("_leading", F.sort_array(F.collect_list(entry).over(Window.partitionBy(*key))))
-        .where(F.col("_position") == 0)
-        .select(*by, *schemas.WINDOW_PROFILE.names, "_leading")
+        parts.leading_rows()
+        .withColumn("_leading", F.sort_array(F.collect_list(entry).over(Window.partitionBy(*parts.key))))
+        .where("_position = 0")
+        .select(*by, *schemas.WINDOW_SUMMARY.names, "browser_type_list", "ip_class_list", "_leading")
     )
-
-    def is_row(position: int) -> Column:
-        values = F.get("_leading", position)["_values"]
-        return all_of(F.col(name).eqNullSafe(values[name]) for name in DIMENSIONS)
-
-    rows = fan_out(profiles, paths, methods, by)
-    if first_rows_only:
-        rows = rows.where(is_row(0))
     last = settings.frame - 1
-    own_entry = F.get("_leading", first_match(((is_row(position), position) for position in range(last)), last))
-    return rows.withColumn("_own", own_entry).select(
-        *by, *schemas.REPORT.names, *(f"_own.{name}" for name in schemas.TRENDS.names)
-    )
-
+    is_leading = (" AND ".join(f"{name} <=> get(_leading, {n}).{name}" for name in DIMENSIONS) for n in range(last))
+    position = first_match(((F.expr(test), n) for n, test in enumerate(is_leading)), last)
+    trends = named(**{name: f"get(_leading, _position).{name}" for name in schemas.TRENDS.names})
+    return parts.fan_out(profiles).withColumn("_position", position).select(*by, *schemas.REPORT.names, *trends)
+
+
+def first_rows(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Each window's first row of :func:`with_row_trends`, without building the others."""
+    leading = _Parts(classified, settings, by).leading_rows()
+    return leading.where("_position = 0").select(*by, *schemas.TRENDED_REPORT.names)
+
+
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+class _Parts:
+    """The small tables that a report is multiplied from. Each reads only its own columns of the requests."""
+
+    def __init__(self, classified: DataFrame, settings: Settings, by: Sequence[str]) -> None:
+        self._classified, self._settings, self._by = classified, settings, by
+        self.key = [*by, "window_start"]
+        self._paths = self._aggregate(measures.PATH, "path")
+        self._methods = self._aggregate(measures.METHOD, "method")
+
+    def _aggregate(self, aggregates: Mapping[str, str], *dimensions: str) -> DataFrame:
+        return self._classified.groupBy(*self.key, *dimensions).agg(*named(**aggregates))
+
+    def profiles(self, **shortlists: DataFrame) -> DataFrame:
+        """Each window's summary, with a sorted ``<dimension>_list`` of its browser and network classes.
+
+        The rules bound the length of these lists. Paths and methods have no such bound, so they are
+        listed only as far as ``shortlists`` gives a few rows for each window. An address belongs to
+        one network class, so a single distinct count serves both the classes and the window.
+        """
+        breakdowns = {
+            "ip_class": self._aggregate({**measures.IP_CLASS, **measures.TALLIES}, "ip_class"),
+            "browser_type": self._aggregate(measures.BROWSER, "browser_type"),
+            **shortlists,
+        }
+        entries = (rows.withColumn(name, F.struct(name, *_BREAKDOWNS[name])) for name, rows in breakdowns.items())
+        gathered = named(
+            **measures.MERGED_TALLIES,
+            unique_visitors="sum(unique_ips)",
+            **{name: f"max({name})" for name in measures.SIZES},
+            **{f"{name}_list": f"sort_array(collect_list({name}))" for name in breakdowns},
+        )
+        profiles = _stack(self._aggregate(measures.SIZES), *entries).groupBy(*self.key).agg(*gathered)
+        return with_window_end(profiles, self._settings.window)
+
+    def fan_out(self, profiles: DataFrame) -> DataFrame:
+        """Multiply window profiles by their paths, methods and classes. Extra profile columns are kept."""
+        tasks = profiles.sparkSession.sparkContext.defaultParallelism
+        # The shuffle gives this side a stage of its own. Adaptive execution then knows its real size,
+        # broadcasts it if it is small, and otherwise splits the paths of a busy window over many tasks.
+        shared = profiles.join(self._methods, self.key).repartition(tasks, "method", *self.key)
+        return (
+            self._paths.join(shared, self.key)
+            .select("*", F.inline("browser_type_list"))
+            .select("*", F.inline("ip_class_list"))
+        )
 
-def _leading_rows(
-    profiles: DataFrame, paths: DataFrame, methods: DataFrame, key: Sequence[str], count: int
-) -> DataFrame:
-    """A profile for each of a window's first ``count`` report rows, with ``_position`` and ``_values``."""
-
-    def lowest(breakdown: DataFrame, dimension: str, name: str) -> DataFrame:
-        first = top_per_group(breakdown, key, [dimension], count, "_rank")
-        return first.groupBy(*key).agg(_sorted_list(dimension).alias(name))
-
-    choices = dict(zip(DIMENSIONS, ("_paths", "browsers", "ip_classes", "_methods")))
-    sizes = [F.size(array) for array in choices.values()]
-    # Rows count up like an odometer: the last dimension turns fastest.
-    values = []
-    for index, (dimension, array) in enumerate(choices.items()):
-        turns = floor_div(F.col("_position"), math.prod(sizes[index + 1 :]))
-        values.append(F.get(array, (turns % sizes[index]).cast("int"))[dimension].alias(dimension))
-    positions = F.sequence(F.lit(0), F.least(math.prod(sizes), F.lit(count)) - 1)
-    return (
-        profiles.join(lowest(paths, "path", "_paths"), key)
-        .join(lowest(methods, "method", "_methods"), key)
-        .withColumn("_position", F.explode(positions))
-        .withColumn("_values", F.struct(*values))
-        .drop("_paths", "_methods")
-    )
+    def leading_rows(self) -> DataFrame:
+        """Each window's first ``frame`` report rows, with their ``_position`` and their trends over rows."""
+        frame = self._settings.frame
+        profiles = self.profiles(
+            path=top_per_group(self._paths, self.key, ["path"], frame, "_rank"),
+            method=top_per_group(self._methods, self.key, ["method"], frame, "_rank"),
+        )
+        # Rows count up like an odometer: the last dimension turns fastest.
+        wheels, rows_per_turn = {}, "1"
+        for name in reversed(DIMENSIONS):
+            wheels[f"_{name}"] = f"{name}_list[int(_position div ({rows_per_turn})) % size({name}_list)]"
+            rows_per_turn += f" * size({name}_list)"
+        rows = (
+            profiles.selectExpr("*", f"explode(sequence(0, least({rows_per_turn}, {frame}) - 1)) AS _position")
+            .select("*", *named(**wheels))
+            .select("*", *(f"{wheel}.*" for wheel in wheels))
+            .drop(*wheels, "path_list", "method_list")
+        )
+        return with_trends(rows, self._settings, self._by, then_by=["_position"])

@@ -9,7 +9,7 @@ from hitloom.functions.times import midnight
 from hitloom.operators import metrics, trends
 from hitloom.operators.ordering import top_per_group
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.stores.folders import materialize
+from hitloom.workspace import materialize
 
 
 def alert_states(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,17 +49,14 @@ def _join_touching(runs: DataFrame, within: Column | None = None) -> DataFrame:
         runs, scope = runs.withColumn("_within", within), ["kind", "_within"]
     in_time = Window.partitionBy(*scope).orderBy("episode_start")
     continues = holds(F.lag("episode_end").over(in_time) == F.col("episode_start"))
-    sums = ("window_count", "request_count", "error_count", "total_bytes")
-    return (
-        runs.withColumn("_episode", F.count_if(~continues).over(in_time))
-        .groupBy(*scope, "_episode")
-        .agg(
-            *named(episode_start=F.min("episode_start"), episode_end=F.max("episode_end")),
-            *(F.sum(name).alias(name) for name in sums),
-            F.max("peak_requests").alias("peak_requests"),
-        )
-        .drop("_within", "_episode")
+    joined = named(
+        episode_start="min(episode_start)",
+        episode_end="max(episode_end)",
+        **measures.sums("window_count", "request_count", "error_count", "total_bytes"),
+        peak_requests="max(peak_requests)",
     )
+    numbered = runs.withColumn("_episode", F.count_if(~continues).over(in_time))
+    return numbered.groupBy(*scope, "_episode").agg(*joined).drop("_within", "_episode")
 
 
 def _spiking(records: DataFrame, kind: str, total: str, settings: Settings) -> DataFrame:
@@ -79,7 +76,7 @@ def clients_behind_traffic_spikes(records: DataFrame, settings: Settings = DEFAU
         _spiking(records, "traffic", "request_count", settings)
         .where(F.col("ip").isNotNull())
         .groupBy("window_start", "_total", "ip")
-        .agg(measures.request_count().alias("client_requests"))
+        .agg(*named(client_requests=measures.REQUESTS))
     )
     ranked = top_per_group(clients, ["window_start"], [F.desc("client_requests"), "ip"], top, "client_rank")
     share = (F.col("client_requests") / F.col("_total")).alias("request_share")
@@ -91,7 +88,7 @@ def paths_behind_error_spikes(records: DataFrame, settings: Settings = DEFAULTS,
     paths = (
         _spiking(records, "error", "error_count", settings)
         .groupBy("window_start", "_total", "path")
-        .agg(*named(path_hits=measures.request_count(), path_errors=measures.error_count()))
+        .agg(*named(path_hits=measures.REQUESTS, path_errors=measures.ERRORS))
         .where(F.col("path_errors") > 0)
     )
     ranked = top_per_group(paths, ["window_start"], [F.desc("path_errors"), "path"], top, "path_rank")

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from hitloom.functions import measures
 from hitloom.functions.columns import holds
 from hitloom.operators import metrics
-from hitloom.operators.ordering import latest_per_key, with_lookback
+from hitloom.operators.ordering import with_lookback
 from hitloom.settings import DEFAULTS, Settings
 
 SPIKE_KINDS = ("traffic", "error", "bandwidth")
 
+# Each moving average and what it smooths.
+_SMOOTHED = {"avg_requests_ma3": "request_count", "avg_bytes_ma3": "avg_bytes", "error_rate_ma3": measures.ERROR_RATE}
+
 
 def along_series(
     series: DataFrame,
@@ -24,25 +27,19 @@ def along_series(
     by: Sequence[str] = (),
     then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add columns that look up to ``depth`` rows back in time, with each day in a task of its own."""
-    day = F.col("window_start").cast("date")
-    return with_lookback(series, columns, depth=depth, order=["window_start", *then_by], blocks=[day], by=by)
+    """Add columns that look up to ``depth`` rows back in time.
+
+    A series grows with time but not with traffic, so the values of ``by`` balance the tasks.
+    A single series is cut into days instead.
+    """
+    blocks = [] if by else [F.to_date("window_start")]
+    return with_lookback(series, columns, depth=depth, order=["window_start", *then_by], blocks=blocks, by=by)
 
 
 def _frame(series: WindowSpec, settings: Settings) -> WindowSpec:
     return series.rowsBetween(1 - settings.frame, Window.currentRow)
 
 
-def _averages(series: WindowSpec, settings: Settings) -> dict[str, Column]:
-    frame = _frame(series, settings)
-    smoothed = {
-        "avg_requests_ma3": F.col("request_count"),
-        "avg_bytes_ma3": F.col("avg_bytes"),
-        "error_rate_ma3": measures.error_rate(),
-    }
-    return {name: F.avg(value).over(frame) for name, value in smoothed.items()}
-
-
 def with_moving_averages(
     series: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), then_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,7 +47,12 @@ def with_moving_averages(
 
     ``by`` keeps several series apart; ``then_by`` orders rows that share a window.
     """
-    return along_series(series, lambda ordered: _averages(ordered, settings), settings.frame - 1, by, then_by)
+
+    def averages(ordered: WindowSpec) -> dict[str, Column]:
+        frame = _frame(ordered, settings)
+        return {name: F.avg(F.expr(value)).over(frame) for name, value in _SMOOTHED.items()}
+
+    return along_series(series, averages, settings.frame - 1, by, then_by)
 
 
 def spike_tests(settings: Settings = DEFAULTS) -> dict[str, tuple[Column, Column]]:
@@ -59,9 +61,10 @@ def spike_tests(settings: Settings = DEFAULTS) -> dict[str, tuple[Column, Column
     The bandwidth test compares a window's total with the mean size of one response, so it fires
     for most busy windows. :func:`bandwidth_against_previous` is the selective alternative.
     """
+    usual_requests = F.col("avg_requests_ma3")
     return {
-        "traffic": (F.col("request_count"), F.col("avg_requests_ma3") * settings.traffic_factor),
-        "error": (F.col("error_count"), F.col("avg_requests_ma3") * settings.error_factor),
+        "traffic": (F.col("request_count"), usual_requests * settings.traffic_factor),
+        "error": (F.col("error_count"), usual_requests * settings.error_factor),
         "bandwidth": (F.col("total_bytes"), F.col("avg_bytes_ma3") * settings.bandwidth_factor),
     }
 
@@ -86,26 +89,6 @@ def flagged_windows(records: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return with_trends(metrics.load(records, settings), settings)
 
 
-def revised_trends(changed: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows to write when some windows of a stored series change, with fresh trends.
-
-    These are the changed windows and the later ones whose frame holds one of them. ``stored``
-    need not be the whole series, but must reach a frame's length to both sides of every change.
-    """
-    candidates = (
-        stored.select(*changed.columns)
-        .withColumn("_changed", F.lit(False))
-        .unionByName(changed.withColumn("_changed", F.lit(True)))
-    )
-    series = latest_per_key(candidates, ["window_start"], ["_changed"])
-
-    def columns(ordered: WindowSpec) -> dict[str, Column]:
-        return {**_averages(ordered, settings), "_stale": F.max("_changed").over(_frame(ordered, settings))}
-
-    revised = along_series(series, columns, settings.frame - 1).where("_stale")
-    return with_spike_flags(revised.drop("_changed", "_stale"), settings)
-
-
 def bandwidth_against_previous(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag windows whose bytes far exceed ``baseline_bytes``, the mean total of the windows before."""
 

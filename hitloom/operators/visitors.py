@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions import measures, requests
 from hitloom.functions.columns import holds, named, or_zero
+from hitloom.functions.measures import ERRORS, REQUESTS, TOTAL_BYTES
 from hitloom.functions.times import HOUR
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.raw_keys import with_full_key
@@ -26,7 +27,7 @@ def top_clients(records: DataFrame, settings: Settings = DEFAULTS, top: int = 20
     clients = (
         with_full_key(records)
         .groupBy("day_bucket", "ip")
-        .agg(or_zero(F.sum("bytes")).alias("total_bytes"), measures.request_count(), measures.error_count())
+        .agg(*named(total_bytes=or_zero(F.sum("bytes")), request_count=REQUESTS, error_count=ERRORS))
     )
     network = requests.ip_class(F.col("ip"), settings.internal_prefixes).alias("ip_class")
     return top_per_group(clients, ["day_bucket"], [F.desc("total_bytes"), "ip"], top, "client_rank").select(
@@ -41,48 +42,40 @@ def sessions(records: DataFrame, silence: timedelta = timedelta(minutes=30)) ->
     first. Even the busiest address then has only 48 rows a day to be put in order.
     """
     request = F.struct("timestamp", "record_id", "url")
+    totals = {"request_count": REQUESTS, "error_count": ERRORS, "total_bytes": TOTAL_BYTES}
     slots = (
         with_window(with_full_key(records), silence, name="slot")
         .groupBy("ip", "slot")
-        .agg(
-            *named(first=F.min(request), last=F.max(request)),
-            measures.request_count(),
-            measures.error_count(),
-            measures.total_bytes(),
-        )
+        .agg(*named(opening=F.min(request), closing=F.max(request), **totals))
     )
     in_time = Window.partitionBy("ip").orderBy("slot")
-    follows_silence = holds(F.col("first.timestamp") - F.lag("last.timestamp").over(in_time) > F.lit(silence))
-    first, last = F.min("first"), F.max("last")
-    return (
-        slots.withColumn("session", F.count_if(follows_silence).over(in_time))
-        .groupBy("ip", "session")
-        .agg(
-            *named(session_start=first["timestamp"], session_end=last["timestamp"]),
-            *(F.sum(name).alias(name) for name in ("request_count", "error_count", "total_bytes")),
-            *named(entry_url=first["url"], exit_url=last["url"]),
-        )
-        .drop("session")
+    follows_silence = holds(F.col("opening.timestamp") - F.lag("closing.timestamp").over(in_time) > F.lit(silence))
+    visit = named(
+        session_start="min(opening).timestamp",
+        session_end="max(closing).timestamp",
+        **measures.sums(*totals),
+        entry_url="min(opening).url",
+        exit_url="max(closing).url",
     )
+    numbered = slots.withColumn("session", F.count_if(follows_silence).over(in_time))
+    return numbered.groupBy("ip", "session").agg(*visit).drop("session")
 
 
 def new_and_returning(records: DataFrame) -> DataFrame:
     """Each day's visitors, split by whether they came on any earlier day, and on the day before."""
-    day, last_visit = F.col("day_bucket"), F.col("last_visit")
+    counts = named(
+        unique_visitors="count(*)",
+        new_visitors="count_if(last_visit IS NULL)",
+        returning_visitors="count(last_visit)",
+        retained_visitors="count_if(datediff(day_bucket, last_visit) = 1)",
+    )
     return (
         with_full_key(records)
-        .select("ip", day)
+        .select("ip", "day_bucket")
         .distinct()
-        .withColumn("last_visit", F.lag(day).over(Window.partitionBy("ip").orderBy(day)))
-        .groupBy(day)
-        .agg(
-            *named(
-                unique_visitors=F.count("*"),
-                new_visitors=F.count_if(last_visit.isNull()),
-                returning_visitors=F.count(last_visit),
-                retained_visitors=F.count_if(F.datediff(day, last_visit) == 1),
-            )
-        )
+        .withColumn("last_visit", F.lag("day_bucket").over(Window.partitionBy("ip").orderBy("day_bucket")))
+        .groupBy("day_bucket")
+        .agg(*counts)
     )
 
 
@@ -96,32 +89,32 @@ def heavy_hitters(records: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     bucket_bits = (16 * one_in).bit_length()
     pairs = (
-        with_full_key(records.where(F.col("url").isNotNull()))
+        with_full_key(records.where(F.isnotnull("url")))
         .select("ip", requests.url_path(F.col("url")).alias("path"))
         .withColumn("bucket", F.shiftrightunsigned(F.xxhash64("ip", "path"), 64 - bucket_bits))
     )
-    is_heavy = F.col("count") * one_in > F.col("total")
-    buckets = pairs.groupBy("bucket").count()
+    is_heavy = F.col("hits") * one_in > F.col("total")
+    buckets = pairs.groupBy("bucket").agg(*named(hits=REQUESTS))
     # Fewer than ``one_in`` buckets can each hold more than that share, which bounds the broadcast.
-    heavy_buckets = buckets.withColumn("total", buckets.agg(F.sum("count")).scalar()).where(is_heavy)
+    heavy_buckets = buckets.withColumn("total", buckets.agg(F.sum("hits")).scalar()).where(is_heavy)
     return (
-        pairs.join(F.broadcast(heavy_buckets.drop("count")), "bucket")
+        pairs.join(F.broadcast(heavy_buckets.drop("hits")), "bucket")
         .groupBy("ip", "path", "total")
-        .count()
+        .agg(*named(hits=REQUESTS))
         .where(is_heavy)
-        .select("ip", "path", F.col("count").alias("hits"))
+        .drop("total")
     )
 
 
 def visitor_sketch() -> Column:
     """An aggregate that sketches the different addresses. Hashing first makes the empty text count too."""
-    return F.hll_sketch_agg(F.when(F.col("ip").isNotNull(), F.xxhash64("ip")), SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(F.isnotnull("ip"), F.xxhash64("ip")), SKETCH_BITS)
 
 
 def hourly_sketches(records: DataFrame) -> DataFrame:
     """Each hour's requests and ``visitor_sketch``, a small summary that merges with any other."""
     hours = with_hour(records).groupBy("hour_start")
-    return hours.agg(measures.request_count(), visitor_sketch().alias("visitor_sketch"))
+    return hours.agg(*named(request_count=REQUESTS, visitor_sketch=visitor_sketch()))
 
 
 def rolling_estimates(sketches: DataFrame, hours: int = 24) -> DataFrame:
@@ -135,5 +128,5 @@ def rolling_estimates(sketches: DataFrame, hours: int = 24) -> DataFrame:
             F.max(F.when(own, F.hll_sketch_estimate("visitor_sketch"))).alias("approx_visitors_1h"),
             F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch")).alias(f"approx_visitors_{hours}h"),
         )
-        .where(F.col("request_count").isNotNull())
+        .where(F.isnotnull("request_count"))
     )

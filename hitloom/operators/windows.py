@@ -12,7 +12,7 @@ def with_window(
     rows: DataFrame, length: timedelta, *, time: str = "timestamp", name: str = "window_start"
 ) -> DataFrame:
     """The rows that have a time, with the start of the clock-aligned window that it falls in."""
-    return rows.where(F.col(time).isNotNull()).withColumn(name, F.window(time, duration_text(length)).start)
+    return rows.where(F.isnotnull(time)).withColumn(name, F.window(time, duration_text(length)).start)
 
 
 def with_hour(rows: DataFrame, *, time: str = "timestamp") -> DataFrame:
@@ -20,9 +20,14 @@ def with_hour(rows: DataFrame, *, time: str = "timestamp") -> DataFrame:
     return with_window(rows, HOUR, time=time, name="hour_start")
 
 
+def with_day_bucket(records: DataFrame) -> DataFrame:
+    """The records that have a time, with ``day_bucket``, the date they are filed under."""
+    return records.where(F.isnotnull("timestamp")).withColumn("day_bucket", F.to_date("timestamp"))
+
+
 def with_window_end(rows: DataFrame, length: timedelta) -> DataFrame:
     """Put ``window_end`` after ``window_start``. Adding it last keeps it out of the shuffles."""
     columns = rows.columns
     cut = columns.index("window_start") + 1
-    window_end = (F.col("window_start") + F.lit(length)).alias("window_end")
+    window_end = F.expr(f"window_start + INTERVAL {duration_text(length)} AS window_end")
     return rows.select(*columns[:cut], window_end, *columns[cut:])

@@ -1,12 +1,11 @@
 """What dashboards show beside the five-minute metrics: longer periods, content and visitors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitloom.operators import content, dashboards, metrics, visitors
 from hitloom.sources.dataset import read_records
-from hitloom.stores.folders import fresh_path
-from hitloom.stores.tables import ParquetTable
+from hitloom.stores.metrics import sketch_table
+from hitloom.workspace import fresh_path
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +80,6 @@ def heavy_hitter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a visitor sketch per hour, and estimate each hour's and its trailing day's visitors from them."""
-    sketches = visitors.hourly_sketches(read_records(spark, data_dir))
-    by_day = {"day_bucket": F.col("hour_start").cast("date")}
-    table = ParquetTable(spark, fresh_path(spark, "visitor-sketches"), sketches.schema, by_day)
-    table.replace_partitions(sketches)
-    return visitors.rolling_estimates(table.read())
+    sketches = sketch_table(spark, fresh_path(spark, "visitor-sketches"))
+    sketches.replace_partitions(visitors.hourly_sketches(read_records(spark, data_dir)))
+    return visitors.rolling_estimates(sketches.read())

@@ -7,8 +7,8 @@ from hitloom.functions.times import to_utc
 from hitloom.jobs.bulk_loads import export_json_lines
 from hitloom.operators import feed_health, json_records, parsing
 from hitloom.sources.dataset import read_records, read_table
-from hitloom.stores.folders import fresh_path
 from hitloom.stores.raw import quarantine
+from hitloom.workspace import fresh_path
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.columns import named
 from hitloom.functions.requests import is_error, is_success
-from hitloom.operators import class_rules, metrics, parsing, report
+from hitloom.operators import class_rules, metrics, report
+from hitloom.operators.windows import with_day_bucket
 from hitloom.sources.dataset import read_records, read_table
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's window, day, path, browser class, network class and outcome."""
-    classified = metrics.classify(parsing.with_day_bucket(read_records(spark, data_dir)))
+    classified = metrics.classify(with_day_bucket(read_records(spark, data_dir)))
     outcome = named(is_error=is_error(F.col("status")), is_success=is_success(F.col("status")))
     return classified.select("record_id", "window_start", "day_bucket", "path", "browser_type", "ip_class", *outcome)
 
@@ -53,7 +54,7 @@ def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26-column report with all six metric families side by side."""
-    return report.wide_report(read_records(spark, data_dir))
+    return report.wide_report(metrics.classify(read_records(spark, data_dir)))
 
 
 def joint_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.jobs import backfill, bulk_loads, daily_load, rebuild
-from hitloom.operators import parsing, raw_keys
+from hitloom.operators import raw_keys
+from hitloom.operators.windows import with_day_bucket
 from hitloom.sources.dataset import read_records, read_table
 from hitloom.sources.log_files import write_log_files
 from hitloom.stores import raw
-from hitloom.stores.folders import fresh_path, working_folder
 from hitloom.stores.metrics import document_store
 from hitloom.stores.tables import ParquetTable
+from hitloom.workspace import fresh_path, working_folder
 
 
 def latest_request_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +57,16 @@ def metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lines to text files, backfill from those, and return the window overview."""
+    job = backfill.Backfill(spark, fresh_path(spark, "backfill"))
     with working_folder(spark, "restored-logs") as folder:
-        log_files = (folder / "logs").path
-        write_log_files(read_table(spark, data_dir, "access_lines"), log_files)
-        return backfill.backfill(spark, log_files, fresh_path(spark, "backfill"))["windows"].read()
+        write_log_files(read_table(spark, data_dir, "access_lines"), f"{folder}/logs")
+        job.run(f"{folder}/logs")
+    return job.windows.read()
 
 
 def rebuild_metrics_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild traffic and trends from the raw store in two runs, and return the metrics store."""
-    stored = parsing.with_day_bucket(read_table(spark, data_dir, "raw_logs"))
+    stored = with_day_bucket(read_table(spark, data_dir, "raw_logs"))
     path = fresh_path(spark, "rebuilt-metrics")
     first_day, last_day = stored.agg(F.min("day_bucket"), F.max("day_bucket")).first()
     if first_day is not None:
@@ -81,7 +83,7 @@ def refresh_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = records.select("ip", "timestamp", "status", "bytes").schema
     with working_folder(spark, "arrivals") as folder:
         # Splitting the feed once spares each load a scan of all of it.
-        arrivals = ParquetTable(spark, folder.path, needed, {"arrival_day": F.col("received_at").cast("date")})
+        arrivals = ParquetTable(spark, folder, needed, {"arrival_day": F.to_date("received_at")})
         for day in arrivals.append(records).partitions:
             traffic.load(arrivals.read([day]), date.fromisoformat(day))
     return traffic.read()

@@ -1,117 +1,144 @@
-"""The streaming jobs, run over a replay of a dataset's feed. Each returns the store that it leaves."""
+"""The streaming jobs, run over a replay of a dataset's feed. Each returns the store that it leaves.
 
-from collections.abc import Iterator
+The feed arrives in instalments. After each one the job is started, works off what is new and
+stops, so every query here also resumes from its checkpoint.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from hitloom import schemas
 from hitloom.functions.text import decode_utf8
-from hitloom.functions.times import HOUR
-from hitloom.operators.parsing import parse_messages
-from hitloom.sources.dataset import read_table
+from hitloom.sources.dataset import read_records, read_table
 from hitloom.sources.replay import Replay
-from hitloom.sources.topics import FolderTopic, open_topic
+from hitloom.sources.topics import FolderTopic, stream_records
 from hitloom.stores import raw
-from hitloom.stores.folders import fresh_path, working_folder
 from hitloom.streaming import aggregates, alerts, application, batch_reports, live_report, raw_writers, shipper, traffic
 from hitloom.streaming.runtime import Pace
+from hitloom.workspace import fresh_path, working_folder
+
+# A state partition costs a store and checkpoint files of its own. It is worth that from the first
+# number of rows on, if a core is free for it, and it is needed from the second.
+_FEW_ROWS_PER_PARTITION = 50_000
+_MANY_ROWS_PER_PARTITION = 10_000_000
 
-# The column that gives the order in which each feed's rows arrived.
-_ARRIVAL = {"log_messages": "broker_time", "log_records": "received_at", "access_lines": "line_id"}
+# An instalment spans hours and many batches, so a replay files its results in coarse folders.
+_REPORT_PERIOD = timedelta(hours=6)
+_BATCH_FOLDERS = 12
 
 
 @contextmanager
-def _replaying(
-    spark: SparkSession, data_dir: str, feed: str, order: Column | None = None
-) -> Iterator[tuple[Replay, str, Pace]]:
-    """A replay of the feed, a checkpoint that lasts as long, and the pace of one batch per instalment."""
-    pace = Pace(interval=timedelta(0), max_rows=None, state_partitions=spark.sparkContext.defaultParallelism)
-    with working_folder(spark, "replay") as folder:
-        order = F.col(_ARRIVAL[feed]) if order is None else order
-        yield Replay(read_table(spark, data_dir, feed), order, folder), (folder / "checkpoint").path, pace
+def _replaying(rows: DataFrame, order: Column) -> Iterator[tuple[Replay, str, Pace]]:
+    """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
+    with working_folder(rows.sparkSession, "replay") as folder:
+        replay = Replay(rows, order, folder)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(1 + replay.row_count // _FEW_ROWS_PER_PARTITION, cores)
+        partitions = max(worthwhile, replay.row_count // _MANY_ROWS_PER_PARTITION)
+        yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, state_partitions=partitions)
+
+
+def _consume_topic(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str, **options: object
+) -> None:
+    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
+        for _ in replay.deliveries():
+            start(spark, replay.inbox, store, checkpoint, pace, **options).awaitTermination()
+
+
+def _analyse_batches(spark: SparkSession, data_dir: str, analysis: batch_reports.BatchAnalysis) -> str:
+    store, default = fresh_path(spark, "batches"), batch_reports.DEFAULT_BATCHING
+    with _replaying(read_table(spark, data_dir, "log_messages"), default.batch_id()) as (replay, checkpoint, pace):
+        batching = batch_reports.Batching(per_folder=1 + replay.row_count // (default.offsets * _BATCH_FOLDERS))
+        for _ in replay.deliveries():
+            analysis.start(spark, replay.inbox, store, checkpoint, pace, batching=batching).awaitTermination()
+    return store
+
+
+def _consume_records(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *fields: str) -> str:
+    store = fresh_path(spark, "stream")
+    records = read_records(spark, data_dir).select("received_at", *fields)
+    with _replaying(records, F.col("received_at")) as (replay, checkpoint, pace):
+        stream = replay.stream()
+        for _ in replay.deliveries():
+            start(stream, store, checkpoint, pace).awaitTermination()
+    return store
 
 
 def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the log files' lines to a topic, and return the published messages as text."""
-    topic = f"{fresh_path(spark, 'topic')}/{shipper.DEFAULT_TOPIC}"
-    with _replaying(spark, data_dir, "access_lines") as (replay, checkpoint, pace):
-        replay.play(shipper.start_shipper(spark, replay.inbox.path, topic, checkpoint, pace, numbered=True))
+    topic = f"{fresh_path(spark, 'topics')}/{shipper.DEFAULT_TOPIC}"
+    with _replaying(read_table(spark, data_dir, "access_lines"), F.col("line_id")) as (replay, checkpoint, pace):
+        for _ in replay.deliveries():
+            shipper.start_shipper(spark, replay.inbox, topic, checkpoint, pace, numbered=True).awaitTermination()
     text = (decode_utf8(F.col(name)).alias(name) for name in ("msg_key", "payload"))
     return FolderTopic(spark, topic).read().select("line_id", "topic", *text)
 
 
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report of each batch of 10,000 offsets on its own, with averages over its rows."""
-    store = fresh_path(spark, "batch-reports")
-    with _replaying(spark, data_dir, "log_messages", batch_reports.batch_of_message()) as (replay, checkpoint, pace):
-        replay.play(batch_reports.start_batch_reports(spark, replay.inbox.path, store, checkpoint, pace))
-    return batch_reports.batch_reports(spark, store).read()
+    return batch_reports.REPORTS.read(spark, _analyse_batches(spark, data_dir, batch_reports.REPORTS))
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that results when batch reports are written under their windows' latest event times."""
-    store = fresh_path(spark, "index")
-    with _replaying(spark, data_dir, "log_messages", batch_reports.batch_of_message()) as (replay, checkpoint, pace):
-        replay.play(batch_reports.start_index_documents(spark, replay.inbox.path, store, checkpoint, pace))
-    return batch_reports.read_index(spark, store)
+    return batch_reports.read_index(spark, _analyse_batches(spark, data_dir, batch_reports.INDEX))
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of 10,000 offsets: messages read, records parsed and rejected, and report rows."""
-    store = fresh_path(spark, "ledger")
-    with _replaying(spark, data_dir, "log_messages", batch_reports.batch_of_message()) as (replay, checkpoint, pace):
-        replay.play(batch_reports.start_ledger(spark, replay.inbox.path, store, checkpoint, pace))
-    return batch_reports.ledger(spark, store).read()
+    return batch_reports.LEDGER.read(spark, _analyse_batches(spark, data_dir, batch_reports.LEDGER))
 
 
 def stream_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report over whole windows, with averages and flags, kept current as the topic is consumed."""
     store = fresh_path(spark, "live-report")
-    with _replaying(spark, data_dir, "log_messages") as (replay, checkpoint, pace):
-        replay.play(live_report.start_live_report(spark, replay.inbox.path, store, checkpoint, pace, period=HOUR))
+    _consume_topic(spark, data_dir, live_report.start_live_report, store, period=_REPORT_PERIOD)
     return live_report.LiveReport(spark, store).read()
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the raw store after the topic's records were written to it under its primary key."""
-    path = fresh_path(spark, "raw-store")
-    store = raw.raw_store(spark, path)
-    store.merge(read_table(spark, data_dir, "raw_logs"))
-    with _replaying(spark, data_dir, "log_messages") as (replay, checkpoint, pace):
-        replay.play(raw_writers.start_raw_upsert(spark, replay.inbox.path, path, checkpoint, pace))
-    return store.read()
+    store = fresh_path(spark, "raw-store")
+    raw.raw_store(spark, store).merge(read_table(spark, data_dir, "raw_logs"))
+    _consume_topic(spark, data_dir, raw_writers.start_raw_upsert, store)
+    return raw.raw_store(spark, store).read()
 
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of every request in the topic, filed by day."""
     store = fresh_path(spark, "archive")
-    with _replaying(spark, data_dir, "log_messages") as (replay, checkpoint, pace):
-        replay.play(raw_writers.start_raw_archive(spark, replay.inbox.path, store, checkpoint, pace))
+    _consume_topic(spark, data_dir, raw_writers.start_raw_archive, store)
     return raw.archive(spark, store).read()
 
 
 def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the console, the archive and the metrics together, and return the two stores' daily totals."""
     store = fresh_path(spark, "application")
-    with _replaying(spark, data_dir, "log_messages") as (replay, checkpoint, pace):
-        replay.play(*application.start_application(spark, replay.inbox.path, store, checkpoint, pace))
+    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
+        for _ in replay.deliveries():
+            application.run_application(spark, replay.inbox, store, checkpoint, pace)
     return application.daily_agreement(spark, store)
 
 
 def stream_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the log files to a topic, consume it, and return the spike alerts that stand at the end."""
     store = fresh_path(spark, "alerts")
-    with _replaying(spark, data_dir, "access_lines") as (replay, checkpoint, pace), working_folder(spark, "topic") as topics:
-        topic = (topics / shipper.DEFAULT_TOPIC).path
-        records = parse_messages(open_topic(spark, topic).stream())
-        replay.play(
-            shipper.start_shipper(spark, replay.inbox.path, topic, f"{checkpoint}/shipper", pace, numbered=True),
-            alerts.start_spike_alerts(records, store, f"{checkpoint}/consumer", pace),
-        )
+    with (
+        _replaying(read_table(spark, data_dir, "access_lines"), F.col("line_id")) as (replay, checkpoint, pace),
+        working_folder(spark, "topics") as topics,
+    ):
+        topic, shipped, consumed = f"{topics}/{shipper.DEFAULT_TOPIC}", f"{checkpoint}/shipper", f"{checkpoint}/alerts"
+        records = stream_records(spark, topic)
+        for _ in replay.deliveries():
+            shipper.start_shipper(spark, replay.inbox, topic, shipped, pace, numbered=True).awaitTermination()
+            alerts.start_spike_alerts(records, store, consumed, pace).awaitTermination()
     return alerts.standing_alerts(spark, store)
 
 
@@ -129,69 +156,51 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     def fail(batch_id: int) -> None:
         raise DrillFailure(f"batch {batch_id} is stored but will not be committed")
 
-    with _replaying(spark, data_dir, "log_messages") as (replay, checkpoint, pace):
-        records = parse_messages(open_topic(spark, replay.inbox.path).stream())
-        until_drained = replace(pace, interval=None)
-
-        replay.deliver_next()
-        traffic.start_running_traffic(records, store, checkpoint, until_drained).awaitTermination()
-
-        replay.deliver_next()
-        try:
-            traffic.start_running_traffic(records, store, checkpoint, until_drained, after_write=fail).awaitTermination()
-        except StreamingQueryException as error:
-            if DrillFailure.__name__ not in str(error):
-                raise
-
-        while replay.deliver_next():
-            pass
-        traffic.start_running_traffic(records, store, checkpoint, until_drained).awaitTermination()
+    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
+        records, deliveries = stream_records(spark, replay.inbox), replay.deliveries()
+        for after_write in (None, fail, None):
+            next(deliveries, None)
+            query = traffic.start_running_traffic(records, store, checkpoint, pace, after_write=after_write)
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                if DrillFailure.__name__ not in str(error):
+                    raise
     return traffic.traffic_store(spark, store).read()
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic of each window, emitted once when its ten-minute allowance for late records has passed."""
-    store = fresh_path(spark, "closed-windows")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(traffic.start_closed_windows(replay.stream(), store, checkpoint, pace))
+    store = _consume_records(spark, data_dir, traffic.start_closed_windows, "timestamp", "ip", "status", "bytes")
     return traffic.closed_window_table(spark, store).read()
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record feed with every record once, however often it was delivered."""
-    store = fresh_path(spark, "distinct-feed")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(raw_writers.start_drop_replays(replay.stream(), store, checkpoint, pace))
+    store = _consume_records(spark, data_dir, raw_writers.start_drop_replays, "record_id", *schemas.RECORD.names)
     return raw_writers.distinct_feed(spark, store).read()
 
 
 def stream_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path, browser, network and method breakdowns of each window, in one long table."""
-    store = fresh_path(spark, "breakdowns")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(aggregates.start_breakdowns(replay.stream(), store, checkpoint, pace))
+    fields = ("timestamp", "ip", "method", "url", "status", "bytes", "user_agent")
+    store = _consume_records(spark, data_dir, aggregates.start_breakdowns, *fields)
     return aggregates.breakdown_store(spark, store).read()
 
 
 def stream_sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error rate over fifteen minutes, at every five-minute mark."""
-    store = fresh_path(spark, "error-rate")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(aggregates.start_sliding_error_rate(replay.stream(), store, checkpoint, pace))
+    store = _consume_records(spark, data_dir, aggregates.start_sliding_error_rate, "timestamp", "status")
     return aggregates.error_rate_store(spark, store).read()
 
 
 def stream_client_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that sent more than twenty requests within a five-minute window."""
-    store = fresh_path(spark, "client-alerts")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(aggregates.start_client_rate_alerts(replay.stream(), store, checkpoint, pace))
+    store = _consume_records(spark, data_dir, aggregates.start_client_rate_alerts, "timestamp", "ip", "status")
     return aggregates.client_alert_store(spark, store).read()
 
 
 def stream_visitor_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors per window and network class, from state that doesn't grow with the visitors."""
-    store = fresh_path(spark, "visitor-estimates")
-    with _replaying(spark, data_dir, "log_records") as (replay, checkpoint, pace):
-        replay.play(aggregates.start_visitor_estimates(replay.stream(), store, checkpoint, pace))
+    store = _consume_records(spark, data_dir, aggregates.start_visitor_estimates, "timestamp", "ip")
     return aggregates.visitor_estimate_store(spark, store).read()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom import schemas
-from hitloom.functions import measures
+from hitloom.functions.columns import named
+from hitloom.functions.measures import ERROR_RATE
 from hitloom.operators import metrics, report, spikes, trends
 from hitloom.sources.dataset import read_records
 
@@ -14,7 +15,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start",
         "request_count",
         "avg_bytes",
-        measures.error_rate().alias("error_rate"),
+        *named(error_rate=ERROR_RATE),
         "avg_requests_ma3",
         "avg_bytes_ma3",
         "error_rate_ma3",
@@ -28,7 +29,7 @@ def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_row_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages and flags that slide over the wide report's rows instead of over windows."""
-    rows = report.report_with_row_trends(read_records(spark, data_dir))
+    rows = report.with_row_trends(metrics.classify(read_records(spark, data_dir)))
     return rows.select(*report.REPORT_KEY, *schemas.TRENDS.names)
 
 

@@ -42,10 +42,13 @@ RECORD = struct(
     referrer=STRING,
     user_agent=STRING,
 )
-MEASURED_FIELDS = T.StructType([field for field in RECORD if field.name not in ("protocol", "referrer")])
 RECEIVED_RECORD = struct(struct(record_id=LONG), RECORD, received_at=TIME)
 STORED_RECORD = struct(RECORD, day_bucket=DATE)
 ARCHIVED_RECORD = struct(struct(msg_partition=LONG, msg_offset=LONG), STORED_RECORD)
+# All that the report needs of a request, at a fraction of a record's size.
+CLASSIFIED_REQUEST = struct(
+    timestamp=TIME, ip=STRING, status=INT, bytes=LONG, path=STRING, browser_type=STRING, ip_class=STRING, method=STRING
+)
 
 # Feeds
 
@@ -66,20 +69,12 @@ CLASS_RULE = struct(rule_id=LONG, field_name=STRING, needle=STRING, class_name=S
 # Metrics
 
 _BOUNDS = struct(window_start=TIME, window_end=TIME)
-_TRAFFIC = struct(
-    request_count=LONG,
-    avg_bytes=DOUBLE,
-    total_bytes=LONG,
-    error_count=LONG,
-    success_count=LONG,
-    unique_visitors=LONG,
-)
+_LOAD = struct(request_count=LONG, avg_bytes=DOUBLE, total_bytes=LONG, error_count=LONG)
+_TRAFFIC = struct(_LOAD, success_count=LONG, unique_visitors=LONG)
 _PATH = struct(path=STRING, path_hits=LONG, path_avg_bytes=DOUBLE, path_errors=LONG)
 _BROWSER = struct(browser_type=STRING, browser_requests=LONG, browser_avg_bytes=DOUBLE)
 _IP_CLASS = struct(ip_class=STRING, ip_requests=LONG, unique_ips=LONG)
-_SIZES = struct(
-    p95_response_size=LONG, p99_response_size=LONG, max_response_size=LONG, min_response_size=LONG
-)
+_SIZES = struct(p95_response_size=LONG, p99_response_size=LONG, max_response_size=LONG, min_response_size=LONG)
 _METHOD = struct(method=STRING, method_count=LONG, method_avg_bytes=DOUBLE)
 
 TRENDS = struct(
@@ -90,6 +85,7 @@ TRENDS = struct(
     is_error_spike=BOOLEAN,
     is_bandwidth_spike=BOOLEAN,
 )
+LOAD = struct(_BOUNDS, _LOAD)
 TRAFFIC = struct(_BOUNDS, _TRAFFIC, timestamp=TIME)
 PATH_METRICS = struct(_BOUNDS, _PATH)
 BROWSER_METRICS = struct(_BOUNDS, _BROWSER)
@@ -97,7 +93,7 @@ IP_CLASS_METRICS = struct(_BOUNDS, _IP_CLASS)
 RESPONSE_SIZES = struct(_BOUNDS, _SIZES)
 METHOD_METRICS = struct(_BOUNDS, _METHOD)
 WINDOW_SUMMARY = struct(TRAFFIC, _SIZES)
-WINDOW_PROFILE = struct(WINDOW_SUMMARY, browsers=T.ArrayType(_BROWSER), ip_classes=T.ArrayType(_IP_CLASS))
+HOURLY_SKETCH = struct(hour_start=TIME, request_count=LONG, visitor_sketch=BINARY)
 
 REPORT = struct(struct(timestamp=TIME), _BOUNDS, _TRAFFIC, _PATH, _BROWSER, _IP_CLASS, _SIZES, _METHOD)
 TRENDED_REPORT = struct(REPORT, TRENDS)
@@ -111,3 +107,24 @@ def _document_type(field: T.StructField) -> T.DataType:
 
 # The search index holds counts and averages in 32 bits; only amounts of bytes keep 64.
 DOCUMENT = struct(**{field.name: _document_type(field) for field in TRENDED_REPORT})
+
+# What the streaming jobs keep
+
+BREAKDOWN = struct(
+    window_start=TIME, dimension=STRING, dimension_value=STRING, request_count=LONG, avg_bytes=DOUBLE, error_count=LONG
+)
+ERROR_RATE = struct(_BOUNDS, request_count=LONG, error_count=LONG, error_rate=DOUBLE)
+VISITOR_ESTIMATE = struct(window_start=TIME, ip_class=STRING, ip_requests=LONG, approx_unique_ips=LONG)
+CLIENT_ALERT = struct(window_start=TIME, ip=STRING, ip_class=STRING, request_count=LONG, error_count=LONG)
+SPIKE_ALERT = struct(_BOUNDS, kind=STRING, observed=LONG, threshold=DOUBLE, is_standing=BOOLEAN)
+BATCH_REPORT = struct(struct(batch_id=LONG), TRENDED_REPORT)
+LEDGER = struct(
+    batch_id=LONG,
+    message_count=LONG,
+    record_count=LONG,
+    rejected_count=LONG,
+    window_count=LONG,
+    report_rows=LONG,
+    first_time=TIME,
+    last_time=TIME,
+)

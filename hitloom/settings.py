@@ -18,21 +18,26 @@ class Settings:
     Attributes:
         window: Length of a metrics window. It must divide a day, since stores file windows by day.
         lateness: How long after its end a window waits for records, where windows close at all.
+        horizon: How long after its end a running aggregate remembers a window. Records for a window
+            that it has forgotten are ignored. ``None`` remembers all, so state grows with the stream.
         frame: Number of entries in a moving average, the current one included. The output columns
             keep the suffix ``_ma3`` whatever the frame, because dashboards bind to their names.
         traffic_factor: Requests above this multiple of the average requests are a traffic spike.
         error_factor: Errors above this multiple of the average requests are an error spike.
         bandwidth_factor: Bytes above this multiple of their baseline are a bandwidth spike.
+        client_limit: Requests of one client in one window above this number raise an alert.
         browser_rules: Ordered pairs of agent substring and browser class.
         internal_prefixes: Address prefixes of internal networks.
     """
 
     window: timedelta = timedelta(minutes=5)
     lateness: timedelta = timedelta(minutes=10)
+    horizon: timedelta | None = None
     frame: int = 3
     traffic_factor: float = 2.0
     error_factor: float = 0.1
     bandwidth_factor: float = 3.0
+    client_limit: int = 20
     browser_rules: tuple[tuple[str, str], ...] = BROWSER_RULES
     internal_prefixes: tuple[str, ...] = INTERNAL_PREFIXES
 

@@ -1,12 +1,13 @@
 """Play a stored table back as a stream, to reprocess history with the jobs that handle live data."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.functions.columns import first_match
 from hitloom.sources.topics import ROWS_PER_FILE, stream_folder
-from hitloom.stores.folders import Folder
+from hitloom.workspace import Folder
 
 
 class Replay:
@@ -22,42 +23,31 @@ class Replay:
         instalments: How many to make; there are fewer if ``order`` has too few different values.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, folder: Folder, instalments: int = 3) -> None:
+    def __init__(self, rows: DataFrame, order: Column, folder: str, instalments: int = 3) -> None:
         self._schema = rows.schema
-        self._waiting = folder / "waiting"
-        self.inbox = (folder / "inbox").create()
+        self._folder = Folder(rows.sparkSession, folder)
+        self._folder.create("inbox")
+        self.inbox = f"{folder}/inbox"
 
-        fractions = [(number + 1) / instalments for number in range(instalments)]
-        count, cuts = rows.agg(F.count("*"), F.percentile_approx(order, fractions, 100).cast("array<string>")).first()
+        quantiles = F.percentile_approx(order, [(number + 1) / instalments for number in range(instalments)], 100)
+        self.row_count, cuts = rows.agg(F.count("*"), quantiles.cast("array<string>")).first()
         order_type = rows.select(order).schema[0].dataType
         cases = ((order <= F.lit(cut).cast(order_type), number) for number, cut in enumerate(cuts or []))
         files = instalments * rows.sparkSession.sparkContext.defaultParallelism
         (
             rows.withColumn("instalment", first_match(cases, instalments - 1))
-            .write.option("maxRecordsPerFile", max(ROWS_PER_FILE, count // files))
-            .parquet(self._waiting.path, partitionBy="instalment")
+            .write.option("maxRecordsPerFile", max(ROWS_PER_FILE, self.row_count // files))
+            .parquet(f"{folder}/waiting", partitionBy="instalment")
         )
         names = (f"instalment={number}" for number in range(instalments))
-        self._pending = [name for name in names if (self._waiting / name).exists()]
+        self._pending = [name for name in names if self._folder.exists(f"waiting/{name}")]
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        return stream_folder(self.inbox.spark, self.inbox.path, self._schema)
-
-    def deliver_next(self) -> bool:
-        """Let the next instalment appear in the inbox, all files at once. False if none was left."""
-        if not self._pending:
-            return False
-        name = self._pending.pop(0)
-        (self._waiting / name).move_to(self.inbox / name)
-        return True
-
-    def play(self, *queries: StreamingQuery) -> None:
-        """Deliver what is left, letting the queries, in turn, finish each instalment; then stop them."""
-        try:
-            while self.deliver_next():
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
+        return stream_folder(self._folder.spark, self.inbox, self._schema)
+
+    def deliveries(self) -> Iterator[int]:
+        """Let one instalment after the other appear in the inbox, and pause after each with its number."""
+        for number, name in enumerate(self._pending):
+            self._folder.rename(f"waiting/{name}", f"inbox/{name}")
+            yield number

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.times import from_instant
+from hitloom.operators.parsing import parse_messages
 from hitloom.stores.connectors import send
 from hitloom.stores.tables import ParquetTable, Written
 
@@ -83,7 +84,7 @@ class FolderTopic:
         Each writing task acts as a topic partition. Offsets rise within it, and leap between batches.
         """
         # A batch's folder appears whole. Writing it again would show consumers new file names.
-        if (self._table.folder / f"batch={batch_id}").exists():
+        if self._table.folder.exists(f"batch={batch_id}"):
             return Written(0)
         row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         envelope = {
@@ -106,3 +107,8 @@ def open_topic(spark: SparkSession, location: str) -> KafkaTopic | FolderTopic:
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"))
     return FolderTopic(spark, location)
+
+
+def stream_records(spark: SparkSession, location: str, max_rows: int | None = None) -> DataFrame:
+    """The topic's messages as a stream of records, without those that can't be parsed."""
+    return parse_messages(open_topic(spark, location).stream(max_rows))

@@ -1,22 +1,17 @@
 """The stores of per-window metrics, filed by the day that a window starts on."""
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom import schemas
 from hitloom.operators.metrics import DIMENSIONS
-from hitloom.operators.trends import revised_trends
-from hitloom.settings import Settings
 from hitloom.stores.tables import KeyedTable, ParquetTable
 
 
 def by_window_day() -> dict[str, Column]:
     """The partitioning of window tables."""
-    return {"day_bucket": F.col("window_start").cast("date")}
+    return {"day_bucket": F.to_date("window_start")}
 
 
 def window_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
@@ -34,19 +29,6 @@ def document_store(spark: SparkSession, path: str) -> KeyedTable:
     return window_store(spark, path, schemas.DOCUMENT, *DIMENSIONS)
 
 
-def with_neighbouring_days(days: Iterable[str], stored: list[str], reach: int) -> set[str]:
-    """``days``, and for each the ``reach`` nearest days on either side among the sorted ``stored``."""
-    wanted = set(days)
-    for day in list(wanted):
-        wanted.update(stored[max(bisect_left(stored, day) - reach, 0) : bisect_right(stored, day) + reach])
-    return wanted
-
-
-def revise_series(series: KeyedTable, changed: DataFrame, days: Iterable[str], settings: Settings) -> DataFrame:
-    """The rows to upsert into a stored series with trends, now that windows on ``days`` have changed.
-
-    A stored day has at least one window, so a few days to either side hold every frame that
-    matters, however long the gaps between them. No other day is read.
-    """
-    context = series.read(with_neighbouring_days(days, series.partitions(), settings.frame - 1))
-    return revised_trends(changed, context, settings)
+def sketch_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Each hour's requests and visitor sketch, from which visitors of any span can be estimated."""
+    return ParquetTable(spark, path, schemas.HOURLY_SKETCH, {"day_bucket": F.to_date("hour_start")})

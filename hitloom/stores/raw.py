@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.operators.raw_keys import RAW_KEY
-from hitloom.stores.folders import materialize
-from hitloom.stores.tables import KeyedTable, ParquetTable, Written
+from hitloom.stores.tables import BatchedTable, KeyedTable, ParquetTable, Written
+from hitloom.workspace import materialize
 
 # Of two messages with one key, the one that reached the broker last wins.
 MESSAGE_ARRIVAL = schemas.struct(broker_time=schemas.TIME, msg_partition=schemas.LONG, msg_offset=schemas.LONG)
@@ -17,24 +17,24 @@ def _by_day() -> dict[str, Column]:
     return {"day_bucket": F.col("day_bucket")}
 
 
-def _newest_first() -> list[Column]:
+def newest_first() -> list[Column]:
+    """The order of a day's requests in a store."""
     return [F.desc("timestamp"), F.asc("ip")]
 
 
 def raw_store(spark: SparkSession, path: str) -> KeyedTable:
     """One request per day, time and address. Each file is sorted newest first."""
-    return KeyedTable(spark, path, schemas.STORED_RECORD, _by_day(), RAW_KEY, MESSAGE_ARRIVAL, _newest_first())
+    return KeyedTable(spark, path, schemas.STORED_RECORD, _by_day(), RAW_KEY, MESSAGE_ARRIVAL, newest_first())
 
 
 def record_table(spark: SparkSession, path: str) -> ParquetTable:
     """Requests by day without any key, so none overwrites another. Each file is sorted newest first."""
-    return ParquetTable(spark, path, schemas.STORED_RECORD, _by_day(), _newest_first())
+    return ParquetTable(spark, path, schemas.STORED_RECORD, _by_day(), newest_first())
 
 
-def archive(spark: SparkSession, path: str) -> ParquetTable:
-    """Every request from a topic. Within a day, each micro-batch owns a folder that a retry replaces."""
-    levels = {**_by_day(), "micro_batch": F.col("micro_batch")}
-    return ParquetTable(spark, path, schemas.ARCHIVED_RECORD, levels)
+def archive(spark: SparkSession, path: str) -> BatchedTable:
+    """Every request from a topic, by day."""
+    return BatchedTable(spark, path, schemas.ARCHIVED_RECORD, _by_day())
 
 
 def quarantine(spark: SparkSession, path: str) -> ParquetTable:
@@ -47,7 +47,7 @@ def write_clustered(table: ParquetTable, records: DataFrame) -> Written:
 
     A day is cut into ranges, so a busy day is written, and later read, by many tasks.
     """
-    return table.replace_partitions(records.repartitionByRange("day_bucket", *_newest_first()))
+    return table.replace_partitions(records.repartitionByRange("day_bucket", *newest_first()))
 
 
 def read_numbered(table: ParquetTable, days: list[str] | None = None) -> DataFrame:
@@ -60,11 +60,9 @@ def read_numbered(table: ParquetTable, days: list[str] | None = None) -> DataFra
     if not rows.inputFiles():
         return rows.withColumn("day_position", F.lit(None).cast("bigint"))
     rows = rows.select("*", *named(_file=F.col("_metadata.file_name"), _index=F.col("_metadata.row_index")))
-    is_first = F.col("_index") == 0
-    files = rows.groupBy("day_bucket", "_file").agg(
-        F.count("*").alias("_rows"), *(F.max(F.when(is_first, F.col(name))).alias(name) for name in ("timestamp", "ip"))
-    )
-    so_far = Window.partitionBy("day_bucket").orderBy(*_newest_first())
+    first_row = {name: f"max({name}) FILTER (WHERE _index = 0)" for name in ("timestamp", "ip")}
+    files = rows.groupBy("day_bucket", "_file").agg(*named(_rows="count(*)", **first_row))
+    so_far = Window.partitionBy("day_bucket").orderBy(*newest_first())
     offsets = files.select("day_bucket", "_file", (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"))
     position = (F.col("_before") + F.col("_index") + 1).alias("day_position")
     return rows.join(materialize(offsets), ["day_bucket", "_file"]).select(*table.schema.names, position)

@@ -4,6 +4,7 @@ A table has one writer at a time. Files become visible only when a Spark job com
 executors and retried tasks leave no trace.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom import schemas
+from hitloom.functions.columns import named
 from hitloom.operators.ordering import latest_per_key
-from hitloom.stores.folders import Folder
+from hitloom.workspace import Folder
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,14 @@ class Written:
     partitions: tuple[str, ...] = ()
 
 
+def with_neighbours(partitions: Iterable[str], stored: list[str], *, before: int = 0, after: int = 0) -> set[str]:
+    """``partitions`` and, for each, the nearest few ``before`` and ``after`` it among the sorted ``stored``."""
+    wanted = set(partitions)
+    for value in list(wanted):
+        wanted.update(stored[max(bisect_left(stored, value) - before, 0) : bisect_right(stored, value) + after])
+    return wanted
+
+
 class ParquetTable:
     """A folder of Parquet files with a declared schema.
 
@@ -47,32 +57,29 @@ class ParquetTable:
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.partition_by = dict(partition_by)
-        self.sort_by = sort_by
+        self._partition_by = dict(partition_by)
+        self._sort_by = sort_by
         self._top_level = next(iter(partition_by))
 
-    def partition_of_row(self) -> Column:
-        """The expression that gives a row's partition."""
-        return self.partition_by[self._top_level].cast("string")
-
     def partitions(self) -> list[str]:
         """The stored partitions, sorted as text. No file is opened."""
         prefix = f"{self._top_level}="
         return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows would be written to."""
+        values = rows.select(self._partition_by[self._top_level].alias("value")).distinct()
+        return [value for (value,) in values.selectExpr("string(value)").collect()]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
-        spark = self.folder.spark
-        if partitions is None:
-            wanted = [self.folder]
-        else:
-            wanted = [self.folder / f"{self._top_level}={value}" for value in sorted(set(partitions))]
-        paths = [folder.path for folder in wanted if folder.exists()]
+        spark, root = self.folder.spark, self.folder.path
+        entries = [""] if partitions is None else [f"{self._top_level}={value}" for value in sorted(set(partitions))]
+        paths = [f"{root}/{entry}" for entry in entries if self.folder.exists(entry)]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return spark.range(0).select(*nulls).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+            nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema}
+            return spark.range(0).select(*named(**nulls)).limit(0)
+        return spark.read.schema(self.schema).option("basePath", root).parquet(*paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -83,19 +90,30 @@ class ParquetTable:
         return self._write(rows, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        levels = list(self.partition_by)
+        levels = list(self._partition_by)
         seen = Observation()
         (
-            rows.withColumns(self.partition_by)
+            rows.withColumns(self._partition_by)
             .select(*dict.fromkeys([*self.schema.names, *levels]))
-            .observe(seen, F.count("*").alias("rows"), F.collect_set(self._top_level).alias("partitions"))
-            .sortWithinPartitions(*levels, *self.sort_by)
+            .observe(seen, *named(row_count="count(*)", partitions=f"collect_set({self._top_level})"))
+            .sortWithinPartitions(*levels, *self._sort_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, partitionBy=levels)
         )
         observed = seen.get
-        return Written(observed["rows"], tuple(sorted(map(str, observed["partitions"]))))
+        return Written(observed["row_count"], tuple(sorted(map(str, observed["partitions"]))))
+
+
+class BatchedTable(ParquetTable):
+    """A table that a stream adds to. In each partition a micro-batch owns a folder, which a retry replaces."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Mapping[str, Column]) -> None:
+        super().__init__(spark, path, schema, {**partition_by, "micro_batch": F.col("micro_batch")})
+
+    def add(self, rows: DataFrame, batch_id: int) -> Written:
+        """Write one micro-batch."""
+        return self.replace_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
 
 
 class KeyedTable:
@@ -124,45 +142,39 @@ class KeyedTable:
         schema: StructType,
         partition_by: Mapping[str, Column],
         key: Sequence[str],
-        precedence: StructType = StructType(),
+        precedence: StructType | None = None,
         sort_by: Sequence[Column | str] = (),
     ) -> None:
         self.schema = schema
-        self.key = list(key)
-        self._recency = schemas.struct(precedence, **{self._BATCH: schemas.LONG})
+        self._key = list(key)
+        self._recency = schemas.struct(precedence or StructType(), **{self._BATCH: schemas.LONG})
         self.files = ParquetTable(spark, path, schemas.struct(schema, self._recency), partition_by, sort_by)
 
-    def partitions(self) -> list[str]:
-        """The stored partitions, sorted as text."""
-        return self.files.partitions()
-
     def read(self, partitions: Iterable[str] | None = None, *, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a micro-batch that may be running again."""
         return self._current(partitions, before_batch).select(*self.schema.names)
 
-    def read_upserted(self, partitions: Iterable[str], batch_id: int) -> DataFrame:
-        """The rows that one micro-batch upserted, once for each time that it ran."""
-        return self.files.read(partitions).where(F.col(self._BATCH) == batch_id).select(*self.schema.names)
-
     def read_compacted(self) -> DataFrame:
         """The current rows by a plain scan. Valid only if no upsert awaits compaction."""
         return self.files.read().select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> Written:
         """Write one micro-batch. Ids must not fall, and running a batch again changes nothing."""
-        return self.files.append(rows.withColumn(self._BATCH, F.lit(batch_id).cast("bigint")))
-
-    def merge(self, rows: DataFrame) -> Written:
-        """Write rows with distinct keys by rewriting their partitions, and leave those compacted."""
-        blanks = {field.name: F.lit(None).cast(field.dataType) for field in self._recency}
-        incoming = rows.select(*self.schema.names).withColumns(blanks)
-        stored = set(self.partitions())
-        overlap = stored and stored.intersection(self._partitions_of(incoming))
-        if overlap:
-            kept = self._current(overlap, None).withColumn(self._BATCH, blanks[self._BATCH])
-            both = kept.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
-            incoming = latest_per_key(both, self.key, ["_is_new"])
-        return self.files.replace_partitions(incoming)
+        return self.files.append(self._stamped(rows, batch_id))
+
+    def merge(self, rows: DataFrame, *, last_by: Sequence[str] = (), partitions: Sequence[str] = ()) -> Written:
+        """Write rows by rewriting their partitions, and leave those compacted.
+
+        The rows must have distinct keys, unless ``last_by`` names columns in which the greatest wins.
+        A caller that knows all of the rows' ``partitions`` saves a pass over the rows by naming them.
+        """
+        stored = set(self.files.partitions())
+        overlap = stored and stored.intersection(partitions or self.files.partitions_of(rows))
+        incoming = rows.select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
+        merged = incoming.unionByName(self.files.read(overlap), allowMissingColumns=True)
+        if overlap or last_by:
+            merged = latest_per_key(merged, self._key, ["_is_new", *last_by, *self._recency.names])
+        return self.files.replace_partitions(self._stamped(merged, None))
 
     def compact(self, *, before_batch: int | None = None) -> Written:
         """Rewrite the partitions that hold upserts, dropping the rows that were replaced.
@@ -171,18 +183,18 @@ class KeyedTable:
         """
         batch = F.col(self._BATCH)
         is_settled = batch.isNotNull() if before_batch is None else batch < before_batch
-        pending = self._partitions_of(self.files.read().where(is_settled))
+        pending = self.files.partitions_of(self.files.read().where(is_settled))
         if not pending:
             return Written(0)
-        settled = self._current(pending, before_batch).withColumn(self._BATCH, F.lit(None).cast("bigint"))
+        settled = self._stamped(self._current(pending, before_batch), None)
         recent = self.files.read(pending).where(batch.isNotNull() & ~is_settled)
         return self.files.replace_partitions(settled.unionByName(recent))
 
+    def _stamped(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        return rows.withColumn(self._BATCH, F.lit(batch_id).cast("bigint"))
+
     def _current(self, partitions: Iterable[str] | None, before_batch: int | None) -> DataFrame:
-        rows, batch = self.files.read(partitions), F.col(self._BATCH)
+        rows = self.files.read(partitions)
         if before_batch is not None:
-            rows = rows.where(batch.isNull() | (batch < before_batch))
-        return latest_per_key(rows, self.key, self._recency.names)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [value for (value,) in rows.select(self.files.partition_of_row()).distinct().collect()]
+            rows = rows.where(F.isnull(self._BATCH) | (F.col(self._BATCH) < before_batch))
+        return latest_per_key(rows, self._key, self._recency.names)

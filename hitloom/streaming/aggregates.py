@@ -1,8 +1,8 @@
 """Running aggregates over a stream of records, held in Spark's state store.
 
 A batch costs what it brings: it updates the state of its own keys and upserts just those rows.
-By default a record counts however late it is, so no state is ever released. Pass ``horizon`` to
-forget windows, and ignore their records, once they are that far behind the latest event time.
+By default a record counts however late it is, so no state is ever released. Set
+``Settings.horizon`` to bound the state of a job that runs without end.
 """
 
 from datetime import timedelta
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.functions import measures, requests
 from hitloom.functions.columns import named
+from hitloom.functions.measures import ERROR_RATE, ERRORS, MEAN_BYTES, REQUESTS
 from hitloom.functions.times import duration_text, from_instant, to_instant
-from hitloom.operators import metrics
+from hitloom.operators.metrics import DIMENSIONS, dimension
 from hitloom.operators.visitors import visitor_sketch
-from hitloom.schemas import DOUBLE, LONG, STRING, TIME
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import window_store
 from hitloom.stores.tables import KeyedTable
@@ -28,7 +27,7 @@ def with_event_window(
     records: DataFrame, length: timedelta, horizon: timedelta | None, slide: timedelta | None = None
 ) -> DataFrame:
     """The records that have a time, with a ``window`` whose state Spark releases after ``horizon``."""
-    timed = records.where(F.col("timestamp").isNotNull()).withColumn("event_time", to_instant(F.col("timestamp")))
+    timed = records.where(F.isnotnull("timestamp")).withColumn("event_time", to_instant(F.col("timestamp")))
     if horizon is not None:
         timed = timed.withWatermark("event_time", duration_text(horizon))
     return timed.withColumn("window", F.window("event_time", duration_text(length), duration_text(slide or length)))
@@ -41,30 +40,19 @@ def window_bounds() -> dict[str, Column]:
 
 def breakdown_store(spark: SparkSession, store: str) -> KeyedTable:
     """The output of :func:`start_breakdowns`."""
-    schema = schemas.struct(
-        window_start=TIME, dimension=STRING, dimension_value=STRING, request_count=LONG, avg_bytes=DOUBLE, error_count=LONG
-    )
-    return window_store(spark, store, schema, "dimension", "dimension_value")
+    return window_store(spark, store, schemas.BREAKDOWN, "dimension", "dimension_value")
 
 
 def start_breakdowns(
-    records: DataFrame,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    horizon: timedelta | None = None,
+    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep the path, browser, network and method breakdowns in one long table, without any fan-out."""
-    pairs = (
-        F.struct(*named(dimension=F.lit(name), dimension_value=value))
-        for name, value in metrics.dimensions(settings).items()
-    )
+    pairs = (F.struct(*named(dimension=F.lit(name), dimension_value=dimension(name, settings))) for name in DIMENSIONS)
     breakdowns = (
-        with_event_window(records, settings.window, horizon)
+        with_event_window(records, settings.window, settings.horizon)
         .select("window", "status", "bytes", F.inline(F.array(*pairs)))
         .groupBy("window", "dimension", "dimension_value")
-        .agg(measures.request_count(), measures.avg_bytes(), measures.error_count())
+        .agg(*named(request_count=REQUESTS, avg_bytes=MEAN_BYTES, error_count=ERRORS))
         .withColumns(window_bounds())
     )
     return start_upserts("breakdowns", breakdowns, breakdown_store(records.sparkSession, store), checkpoint, pace)
@@ -72,74 +60,54 @@ def start_breakdowns(
 
 def error_rate_store(spark: SparkSession, store: str) -> KeyedTable:
     """The output of :func:`start_sliding_error_rate`."""
-    schema = schemas.struct(window_start=TIME, window_end=TIME, request_count=LONG, error_count=LONG, error_rate=DOUBLE)
-    return window_store(spark, store, schema)
+    return window_store(spark, store, schemas.ERROR_RATE)
 
 
 def start_sliding_error_rate(
-    records: DataFrame,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    horizon: timedelta | None = None,
+    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep the error rate over spans of ``settings.frame`` windows, as a ratio of sums, at every window."""
     rates = (
-        with_event_window(records, settings.window * settings.frame, horizon, slide=settings.window)
+        with_event_window(records, settings.window * settings.frame, settings.horizon, slide=settings.window)
         .groupBy("window")
-        .agg(measures.request_count(), measures.error_count())
-        .withColumns({**window_bounds(), "error_rate": measures.error_rate()})
+        .agg(*named(request_count=REQUESTS, error_count=ERRORS))
+        .withColumns({**window_bounds(), "error_rate": F.expr(ERROR_RATE)})
     )
     return start_upserts("error rate", rates, error_rate_store(records.sparkSession, store), checkpoint, pace)
 
 
 def client_alert_store(spark: SparkSession, store: str) -> KeyedTable:
     """The output of :func:`start_client_rate_alerts`."""
-    schema = schemas.struct(window_start=TIME, ip=STRING, ip_class=STRING, request_count=LONG, error_count=LONG)
-    return window_store(spark, store, schema, "ip")
+    return window_store(spark, store, schemas.CLIENT_ALERT, "ip")
 
 
 def start_client_rate_alerts(
-    records: DataFrame,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    horizon: timedelta | None = None,
-    limit: int = 20,
+    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Raise an alert as soon as a client exceeds ``limit`` requests in a window, and keep it current."""
-    network = requests.ip_class(F.col("ip"), settings.internal_prefixes)
+    """Raise an alert as soon as a client exceeds ``settings.client_limit`` in a window, and keep it current."""
     alerts = (
-        with_event_window(records.where(F.col("ip").isNotNull()), settings.window, horizon)
+        with_event_window(records.where(F.isnotnull("ip")), settings.window, settings.horizon)
         .groupBy("window", "ip")
-        .agg(measures.request_count(), measures.error_count())
-        .where(F.col("request_count") > limit)
-        .withColumns({**window_bounds(), "ip_class": network})
+        .agg(*named(request_count=REQUESTS, error_count=ERRORS))
+        .where(F.col("request_count") > settings.client_limit)
+        .withColumns({**window_bounds(), "ip_class": dimension("ip_class", settings)})
     )
     return start_upserts("client alerts", alerts, client_alert_store(records.sparkSession, store), checkpoint, pace)
 
 
 def visitor_estimate_store(spark: SparkSession, store: str) -> KeyedTable:
     """The output of :func:`start_visitor_estimates`."""
-    schema = schemas.struct(window_start=TIME, ip_class=STRING, ip_requests=LONG, approx_unique_ips=LONG)
-    return window_store(spark, store, schema, "ip_class")
+    return window_store(spark, store, schemas.VISITOR_ESTIMATE, "ip_class")
 
 
 def start_visitor_estimates(
-    records: DataFrame,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    horizon: timedelta | None = None,
+    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Estimate different addresses per window and network class. The state of each is one small sketch."""
     estimates = (
-        with_event_window(records, settings.window, horizon)
-        .groupBy("window", requests.ip_class(F.col("ip"), settings.internal_prefixes).alias("ip_class"))
-        .agg(*named(ip_requests=measures.request_count(), approx_unique_ips=F.hll_sketch_estimate(visitor_sketch())))
+        with_event_window(records, settings.window, settings.horizon)
+        .groupBy("window", dimension("ip_class", settings).alias("ip_class"))
+        .agg(*named(ip_requests=REQUESTS, approx_unique_ips=F.hll_sketch_estimate(visitor_sketch())))
         .withColumns(window_bounds())
     )
     table = visitor_estimate_store(records.sparkSession, store)

@@ -1,23 +1,21 @@
 """A table of spike alerts that later records can correct or withdraw."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.operators import metrics, spikes
-from hitloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIME
-from hitloom.session import persisted
+from hitloom.functions import measures
+from hitloom.functions.columns import named
+from hitloom.operators import spikes, trends
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.stores.metrics import revise_series, window_store
-from hitloom.stores.tables import KeyedTable, Written
+from hitloom.stores.metrics import by_window_day, window_store, window_table
+from hitloom.stores.tables import ParquetTable, Written, with_neighbours
+from hitloom.streaming.aggregates import window_bounds, with_event_window
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
 
-_ALERT = schemas.struct(window_start=TIME, window_end=TIME, kind=STRING, observed=LONG, threshold=DOUBLE, is_standing=BOOLEAN)
 
-
-def _alert_table(spark: SparkSession, store: str) -> KeyedTable:
-    return window_store(spark, f"{store}/alerts", _ALERT, "kind")
+def _alert_table(spark: SparkSession, store: str) -> ParquetTable:
+    return window_table(spark, f"{store}/alerts", schemas.SPIKE_ALERT)
 
 
 def standing_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -33,16 +31,24 @@ def start_spike_alerts(
     Servers deliver the same hours at different times, so a window can look like a spike until the
     rest of its neighbours' lines come. Its alert is then overwritten as no longer standing.
     """
-    spark = records.sparkSession
-    load = metrics.load(records, settings)
-    series = window_store(spark, f"{store}/windows", schemas.struct(load.schema, schemas.TRENDS))
-    alerts = _alert_table(spark, store)
-
-    def write(batch: DataFrame, batch_id: int) -> Written:
-        with persisted(batch) as changed:
-            days = changed.agg(F.collect_set(series.files.partition_of_row())).first()[0]
-            revised_days = upsert_batch(series, revise_series(series, changed, days, settings), batch_id, pace).partitions
-        revised = series.read_upserted(revised_days, batch_id)
-        return upsert_batch(alerts, spikes.alert_states(revised, settings), batch_id, pace)
-
+    series = window_store(records.sparkSession, f"{store}/windows", schemas.LOAD)
+    alerts = _alert_table(records.sparkSession, store)
+
+    def write(changed: DataFrame, batch_id: int) -> Written:
+        changed_days = upsert_batch(series, changed, batch_id, pace).partitions
+        if not changed_days:
+            return Written(0)
+        # A stored day has at least one window, so this many days hold a frame, however long the gaps.
+        reach, stored_days = settings.frame - 1, series.files.partitions()
+        stale_days = with_neighbours(changed_days, stored_days, after=reach)
+        flagged = trends.with_trends(series.read(with_neighbours(stale_days, stored_days, before=reach)), settings)
+        is_stale = by_window_day()["day_bucket"].cast("string").isin(stale_days)
+        return alerts.replace_partitions(spikes.alert_states(flagged.where(is_stale), settings))
+
+    load = (
+        with_event_window(records, settings.window, settings.horizon)
+        .groupBy("window")
+        .agg(*named(**measures.LOAD))
+        .withColumns(window_bounds())
+    )
     return start_batches("spike alerts", load, write, checkpoint, pace, output_mode="update", own_store=store)

@@ -1,39 +1,43 @@
 """The whole consumer in one call: console, archive and traffic metrics from one parsed stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
 from hitloom.functions.columns import named
-from hitloom.operators.parsing import parse_messages
-from hitloom.session import persisted
+from hitloom.functions.measures import REQUESTS, TOTAL_BYTES
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.sources.topics import open_topic
+from hitloom.sources.topics import stream_records
 from hitloom.stores import raw
+from hitloom.stores.metrics import by_window_day
 from hitloom.stores.tables import Written
-from hitloom.streaming.raw_writers import archive_batch
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, await_all, start, start_batches
 from hitloom.streaming.traffic import start_running_traffic, traffic_store
 
 
-def start_console(records: DataFrame, checkpoint: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
-    """Print the first rows of each micro-batch, to watch a stream without storing anything."""
-    return start(records.sparkSession, records.writeStream.format("console"), checkpoint, pace)
+def start_console(spark: SparkSession, topic: str, checkpoint: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
+    """Print the first records of each micro-batch, to watch a topic without storing anything."""
+    records = stream_records(spark, topic, pace.max_rows).select(*schemas.STORED_RECORD.names)
+    # Spark's console sink would collect the whole batch in order to print its first rows.
+    return start(spark, records.writeStream.foreachBatch(lambda batch, _: batch.show()), checkpoint, pace)
 
 
 def start_application(
-    spark: SparkSession, topic: str, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    topic: str,
+    store: str,
+    checkpoint: str,
+    pace: Pace = DEFAULT_PACE,
+    settings: Settings = DEFAULTS,
 ) -> list[StreamingQuery]:
     """Start all sinks: one query shows and archives the records, and one keeps the traffic's state."""
-    records = parse_messages(open_topic(spark, topic).stream(pace.max_rows)).select(*schemas.ARCHIVED_RECORD.names)
+    records = stream_records(spark, topic, pace.max_rows).select(*schemas.ARCHIVED_RECORD.names)
     archive = raw.archive(spark, f"{store}/raw")
 
     def show_and_archive(batch: DataFrame, batch_id: int) -> Written:
-        with persisted(batch):
-            written = archive_batch(archive, batch, batch_id)
-            batch.show()
-        return written
+        # Showing parses only the rows that it prints, so the batch needs no cache.
+        batch.show()
+        return archive.add(batch, batch_id)
 
     rows = start_batches("archive", records, show_and_archive, f"{checkpoint}/raw", pace, own_store=f"{store}/raw")
     try:
@@ -44,7 +48,12 @@ def start_application(
 
 
 def run_application(
-    spark: SparkSession, topic: str, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    topic: str,
+    store: str,
+    checkpoint: str,
+    pace: Pace = DEFAULT_PACE,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Start all sinks and wait for them. If any fails, the others are stopped and its error is raised."""
     await_all(start_application(spark, topic, store, checkpoint, pace, settings))
@@ -53,12 +62,12 @@ def run_application(
 def daily_agreement(spark: SparkSession, store: str) -> DataFrame:
     """Each day's totals in the archive and in the metrics; they agree once both have caught up."""
     archived = raw.archive(spark, f"{store}/raw").read().groupBy("day_bucket")
-    measured = traffic_store(spark, f"{store}/traffic").read().groupBy(F.col("window_start").cast("date").alias("day_bucket"))
+    measured = traffic_store(spark, f"{store}/traffic").read().groupBy(*named(**by_window_day()))
+    raw_totals = named(raw_rows=REQUESTS, raw_bytes=TOTAL_BYTES)
     metric_totals = named(
-        window_count=F.count("*"),
-        metric_requests=F.sum("request_count"),
-        metric_bytes=F.sum("total_bytes"),
-        metric_errors=F.sum("error_count"),
+        window_count="count(*)",
+        metric_requests="sum(request_count)",
+        metric_bytes="sum(total_bytes)",
+        metric_errors="sum(error_count)",
     )
-    raw_totals = named(raw_rows=F.count("*"), raw_bytes=F.sum("bytes"))
     return archived.agg(*raw_totals).join(measured.agg(*metric_totals), "day_bucket", "full")

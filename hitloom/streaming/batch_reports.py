@@ -7,133 +7,129 @@ they come, and each batch that gained some is analysed again in full.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitloom import schemas
 from hitloom.functions.columns import floor_div
-from hitloom.operators import parsing, report
-from hitloom.operators.ledger import LEDGER, batch_ledger
+from hitloom.operators import metrics, parsing, report
+from hitloom.operators.ledger import batch_ledger
 from hitloom.operators.ordering import latest_per_key
+from hitloom.operators.windows import with_window
+from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.sources.topics import open_topic
+from hitloom.sources.topics import open_topic, stream_records
 from hitloom.stores.connectors import SearchIndex
-from hitloom.stores.tables import ParquetTable, Written
-from hitloom.session import persisted
+from hitloom.stores.tables import BatchedTable, ParquetTable, Written
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
 
-OFFSETS_PER_BATCH = 10_000
 
-_BATCH = schemas.struct(batch_id=schemas.LONG)
+@dataclass(frozen=True)
+class Batching:
+    """How a topic is cut into batches, and how those are filed. It must stay the same for a store's life.
 
+    Attributes:
+        offsets: The length of a batch's range of offsets.
+        per_folder: How many successive batches are filed, and so analysed again, together. Raise it
+            where a micro-batch spans many batches, so that it doesn't write as many small folders.
+    """
 
-def batch_of_message(offsets_per_batch: int = OFFSETS_PER_BATCH) -> F.Column:
-    """The batch that a message belongs to."""
-    return floor_div(F.col("msg_offset"), offsets_per_batch)
+    offsets: int = 10_000
+    per_folder: int = 1
 
+    def batch_id(self) -> Column:
+        """The batch that a message belongs to."""
+        return floor_div(F.col("msg_offset"), self.offsets)
 
-def _results(spark: SparkSession, store: str, schema: StructType) -> ParquetTable:
-    return ParquetTable(spark, f"{store}/results", schema, {"batch_id": F.col("batch_id")})
+    def folders(self) -> dict[str, Column]:
+        """The partitioning of tables with a ``batch_id``."""
+        return {"batches": floor_div(F.col("batch_id"), self.per_folder)}
 
 
-def _start(
-    job: str,
-    topic: str,
-    store: str,
-    checkpoint: str,
-    pace: Pace,
-    offsets_per_batch: int,
-    analyse: Callable[[DataFrame], DataFrame],
-    results: ParquetTable,
-) -> StreamingQuery:
-    spark = results.folder.spark
-    levels = {"batch_id": batch_of_message(offsets_per_batch), "micro_batch": F.col("micro_batch")}
-    filed = ParquetTable(spark, f"{store}/messages", schemas.struct(_BATCH, schemas.MEASURED_FIELDS), levels)
+DEFAULT_BATCHING = Batching()
 
-    def write(messages: DataFrame, micro_batch: int) -> Written:
-        batches = filed.replace_partitions(messages.withColumn("micro_batch", F.lit(micro_batch))).partitions
-        return results.replace_partitions(analyse(filed.read(batches)))
 
-    messages = parsing.inspect_messages(open_topic(spark, topic).stream(pace.max_rows))
-    return start_batches(job, messages, write, checkpoint, pace, own_store=store)
+@dataclass(frozen=True)
+class BatchAnalysis:
+    """A job that keeps a result for each batch of the topic.
 
+    Attributes:
+        name: What the job is called in the log.
+        schema: The columns of its results, ``batch_id`` among them.
+        analyse: Turns the messages of whole batches, with their dimensions, into results.
+            Messages that couldn't be parsed are there too, without a time.
+    """
 
-def batch_reports(spark: SparkSession, store: str) -> ParquetTable:
-    """The output of :func:`start_batch_reports`: ``batch_id`` and the 32 report columns."""
-    return _results(spark, store, schemas.struct(_BATCH, schemas.TRENDED_REPORT))
+    name: str
+    schema: StructType
+    analyse: Callable[[DataFrame, Settings], DataFrame]
 
+    def start(
+        self,
+        spark: SparkSession,
+        topic: str,
+        store: str,
+        checkpoint: str,
+        pace: Pace = DEFAULT_PACE,
+        settings: Settings = DEFAULTS,
+        batching: Batching = DEFAULT_BATCHING,
+    ) -> StreamingQuery:
+        """Keep the results at ``store`` current with the topic."""
+        kept = schemas.struct(schemas.CLASSIFIED_REQUEST, batch_id=schemas.LONG)
+        filed = BatchedTable(spark, f"{store}/messages", kept, batching.folders())
+        results = self._results(spark, store, batching)
 
-def start_batch_reports(
-    spark: SparkSession,
-    topic: str,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    offsets_per_batch: int = OFFSETS_PER_BATCH,
-) -> StreamingQuery:
-    """Store each batch's wide report, with averages that slide over its rows and start afresh."""
+        def write(messages: DataFrame, micro_batch: int) -> Written:
+            touched = filed.add(messages, micro_batch).partitions
+            return results.replace_partitions(self.analyse(filed.read(touched), settings)) if touched else Written(0)
 
-    def analyse(messages: DataFrame) -> DataFrame:
-        return report.report_with_row_trends(messages, settings, ["batch_id"])
+        inspected = parsing.inspect_messages(open_topic(spark, topic).stream(pace.max_rows))
+        stream = metrics.with_dimensions(inspected, settings).withColumn("batch_id", batching.batch_id())
+        return start_batches(self.name, stream.select(*kept.names), write, checkpoint, pace, own_store=store)
 
-    results = batch_reports(spark, store)
-    return _start("batch reports", topic, store, checkpoint, pace, offsets_per_batch, analyse, results)
+    def read(self, spark: SparkSession, store: str) -> DataFrame:
+        """The results of all batches so far."""
+        return self._results(spark, store, DEFAULT_BATCHING).read()
 
+    def _results(self, spark: SparkSession, store: str, batching: Batching) -> ParquetTable:
+        return ParquetTable(spark, f"{store}/results", self.schema, batching.folders())
 
-def read_index(spark: SparkSession, store: str) -> DataFrame:
-    """The documents that :func:`start_index_documents` has left: for each id, that of the highest batch."""
-    return latest_per_key(batch_reports(spark, store).read(), ["timestamp"], ["batch_id"]).drop("batch_id")
 
+def _reports(messages: DataFrame, settings: Settings) -> DataFrame:
+    return report.with_row_trends(with_window(messages, settings.window), settings, by=["batch_id"])
 
-def start_index_documents(
-    spark: SparkSession,
-    topic: str,
-    store: str,
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    settings: Settings = DEFAULTS,
-    offsets_per_batch: int = OFFSETS_PER_BATCH,
-) -> StreamingQuery:
-    """Keep a table like a search index whose document id is a window's latest event time in a batch.
 
-    All report rows of a window share that id and only one can survive, so only the first is built.
-    """
+def _first_report_rows(messages: DataFrame, settings: Settings) -> DataFrame:
+    return report.first_rows(with_window(messages, settings.window), settings, by=["batch_id"])
+
 
-    def analyse(messages: DataFrame) -> DataFrame:
-        return report.report_with_row_trends(messages, settings, ["batch_id"], first_rows_only=True)
+# Each batch's wide report, with averages that slide over its rows and start afresh.
+REPORTS = BatchAnalysis("batch reports", schemas.BATCH_REPORT, _reports)
 
-    results = batch_reports(spark, store)
-    return _start("index documents", topic, store, checkpoint, pace, offsets_per_batch, analyse, results)
+# Stands in for a search index whose document id is a window's latest event time within a batch.
+# All report rows of a window share that id and only one can survive, so only the first is built.
+INDEX = BatchAnalysis("index documents", schemas.BATCH_REPORT, _first_report_rows)
 
+# One row per batch: messages read, records parsed and rejected, and report rows due.
+LEDGER = BatchAnalysis("ledger", schemas.LEDGER, batch_ledger)
 
-def ledger(spark: SparkSession, store: str) -> ParquetTable:
-    """The output of :func:`start_ledger`."""
-    return _results(spark, store, LEDGER)
+
+def read_index(spark: SparkSession, store: str) -> DataFrame:
+    """The documents that ``INDEX`` has upserted: for each id, that of the highest batch."""
+    return latest_per_key(INDEX.read(spark, store), ["timestamp"], ["batch_id"]).drop("batch_id")
 
 
-def start_ledger(
+def start_search_feed(
     spark: SparkSession,
     topic: str,
-    store: str,
+    index: str,
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
-    offsets_per_batch: int = OFFSETS_PER_BATCH,
-) -> StreamingQuery:
-    """Keep one row per batch: messages read, records parsed and rejected, and report rows due."""
-
-    def analyse(messages: DataFrame) -> DataFrame:
-        return batch_ledger(messages, settings)
-
-    return _start("ledger", topic, store, checkpoint, pace, offsets_per_batch, analyse, ledger(spark, store))
-
-
-def start_search_feed(
-    spark: SparkSession, topic: str, index: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Send each micro-batch's report to the search index at an ``elasticsearch://`` location.
 
@@ -143,9 +139,8 @@ def start_search_feed(
     target = SearchIndex(index)
 
     def write(batch: DataFrame, batch_id: int) -> Written:
-        with persisted(batch.withColumn("batch_id", F.lit(batch_id))) as records:
-            rows = report.report_with_row_trends(records, settings, ["batch_id"])
-            return target.write(rows, ("batch_id", *report.REPORT_KEY))
+        with persisted(batch.withColumn("batch_id", F.lit(batch_id))) as requests:
+            return target.write(_reports(requests, settings), ("batch_id", *report.REPORT_KEY))
 
-    records = parsing.parse_messages(open_topic(spark, topic).stream(pace.max_rows))
-    return start_batches("search feed", records.select(*schemas.MEASURED_FIELDS.names), write, checkpoint, pace)
+    stream = metrics.with_dimensions(stream_records(spark, topic, pace.max_rows), settings)
+    return start_batches("search feed", stream.select(*schemas.CLASSIFIED_REQUEST.names), write, checkpoint, pace)

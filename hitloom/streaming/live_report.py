@@ -3,34 +3,31 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
 from hitloom.functions.times import DAY, period_label
 from hitloom.operators import metrics, report
-from hitloom.operators.parsing import parse_messages
+from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.sources.topics import open_topic
-from hitloom.stores.metrics import revise_series, window_store
-from hitloom.stores.tables import ParquetTable, Written
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
+from hitloom.sources.topics import stream_records
+from hitloom.stores.tables import BatchedTable, ParquetTable, Written, with_neighbours
+from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
 
 
 class LiveReport:
     """A store of the 32-column report, with averages and flags taken over windows.
 
     One new record changes every report row of its window, and the trends on those of the next
-    windows. Exact visitors and percentiles can't be updated from totals either. So the store keeps
-    three tables, and a micro-batch reads and writes only the periods that it affects:
-
-    * ``records``: the measured fields of all records so far, by period.
-    * ``profiles``: one row per window with its summary and trends.
-    * ``report``: the report rows, by period.
+    windows. Exact visitors and percentiles can't be updated from totals either. So beside the
+    table ``report`` the store keeps the table ``requests``, with the few fields that the report
+    needs. Both are filed by period, and a micro-batch reads and replaces only the periods that it
+    affects. Readers of the report need no merge: each key is stored once.
 
     Args:
         period: The unit that is recomputed and replaced; by default one window. A multiple of
             that gives fewer and larger files where batches span hours or traffic is light.
+            It must stay the same for the life of a store.
     """
 
     def __init__(
@@ -40,35 +37,30 @@ class LiveReport:
         if period % settings.window or DAY % period:
             raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
-        by_arrival = {"period": period_label("timestamp", period), "micro_batch": F.col("micro_batch")}
-        self._records = ParquetTable(spark, f"{store}/records", schemas.MEASURED_FIELDS, by_arrival)
-        self._profiles = window_store(spark, f"{store}/profiles", schemas.struct(schemas.WINDOW_PROFILE, schemas.TRENDS))
-        by_period = {"period": period_label("window_start", period)}
+        by_period = {"period": period_label("timestamp", period)}
+        self._requests = BatchedTable(spark, f"{store}/requests", schemas.CLASSIFIED_REQUEST, by_period)
         self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, by_period)
 
-    def add(self, records: DataFrame, batch_id: int, pace: Pace = DEFAULT_PACE) -> Written:
-        """Take in a micro-batch of records. Each step can be repeated, so a failure anywhere is safe."""
-        touched = self._records.replace_partitions(records.withColumn("micro_batch", F.lit(batch_id))).partitions
+    def add(self, requests: DataFrame, batch_id: int) -> Written:
+        """Take in a micro-batch of requests with their dimensions. Both of its writes can be repeated."""
+        touched = self._requests.add(requests, batch_id).partitions
         if not touched:
             return Written(0)
-        profiles = report.window_profiles(self._records.read(touched), self._settings)
-        days = {label.partition("T")[0] for label in touched}
-        revised = revise_series(self._profiles, profiles, days, self._settings)
-        revised_days = upsert_batch(self._profiles, revised, batch_id, pace).partitions
-
-        period = self._report.partition_of_row()
-        just_revised = self._profiles.read_upserted(revised_days, batch_id)
-        stale = just_revised.agg(F.collect_set(period)).first()[0]
-        known = self._records.read(stale)
-        rows = report.fan_out(
-            self._profiles.read(revised_days), metrics.by_path(known, self._settings), metrics.by_method(known, self._settings)
-        )
+        # A stored period has at least one window, so this many periods hold a frame, however long the gaps.
+        reach, stored = self._settings.frame - 1, self._requests.partitions()
+        stale = with_neighbours(touched, stored, after=reach)
+        earlier = with_neighbours(stale, stored, before=reach) - stale
+        history = self._classified(earlier) if earlier else None
+        rows = report.with_window_trends(self._classified(stale), self._settings, history=history)
         return self._report.replace_partitions(rows)
 
     def read(self) -> DataFrame:
         """The report over all records so far."""
         return self._report.read()
 
+    def _classified(self, periods: set[str]) -> DataFrame:
+        return with_window(self._requests.read(periods), self._settings.window)
+
 
 def start_live_report(
     spark: SparkSession,
@@ -80,12 +72,7 @@ def start_live_report(
     period: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the :class:`LiveReport` at ``store`` current with the topic."""
+    records = stream_records(spark, topic, pace.max_rows)
+    requests = metrics.with_dimensions(records, settings).select(*schemas.CLASSIFIED_REQUEST.names)
     live = LiveReport(spark, store, settings, period)
-    return start_batches(
-        "live report",
-        parse_messages(open_topic(spark, topic).stream(pace.max_rows)).select(*schemas.MEASURED_FIELDS.names),
-        lambda records, batch_id: live.add(records, batch_id, pace),
-        checkpoint,
-        pace,
-        own_store=store,
-    )
+    return start_batches("live report", requests, live.add, checkpoint, pace, own_store=store)

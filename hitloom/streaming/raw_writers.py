@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
 from hitloom.operators.ordering import latest_per_key
-from hitloom.operators.parsing import parse_messages
 from hitloom.operators.raw_keys import RAW_KEY
-from hitloom.sources.topics import open_topic
+from hitloom.sources.topics import stream_records
 from hitloom.stores import raw
 from hitloom.stores.connectors import CassandraTable
 from hitloom.stores.tables import ParquetTable, Written
@@ -34,33 +33,20 @@ def start_raw_upsert(
         # The rows carry their arrival, by which the store itself picks the winner: no shuffle here.
         return upsert_batch(raw.raw_store(spark, store), records, batch_id, pace)
 
-    records = parse_messages(open_topic(spark, topic).stream(pace.max_rows))
-    return start_batches("raw store", records, write, checkpoint, pace)
-
-
-def archive_batch(archive: ParquetTable, records: DataFrame, batch_id: int) -> Written:
-    """Write a micro-batch of records to the archive, each under its own day."""
-    return archive.replace_partitions(records.withColumn("micro_batch", F.lit(batch_id)))
+    return start_batches("raw store", stream_records(spark, topic, pace.max_rows), write, checkpoint, pace)
 
 
 def start_raw_archive(
     spark: SparkSession, topic: str, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
-    """Append every record of the topic to an archive that loses nothing to key collisions."""
-    archive = raw.archive(spark, store)
-    return start_batches(
-        "archive",
-        parse_messages(open_topic(spark, topic).stream(pace.max_rows)),
-        lambda records, batch_id: archive_batch(archive, records, batch_id),
-        checkpoint,
-        pace,
-        own_store=store,
-    )
+    """Append every record of the topic, under its own day, to an archive that has no key to collide on."""
+    records = stream_records(spark, topic, pace.max_rows)
+    return start_batches("archive", records, raw.archive(spark, store).add, checkpoint, pace, own_store=store)
 
 
 def distinct_feed(spark: SparkSession, store: str) -> ParquetTable:
     """The output of :func:`start_drop_replays`: received records by day of arrival."""
-    by_arrival = {"arrival_day": F.col("received_at").cast("date")}
+    by_arrival = {"arrival_day": F.to_date("received_at")}
     return ParquetTable(spark, store, schemas.RECEIVED_RECORD, by_arrival, sort_by=["record_id"])
 
 
@@ -72,11 +58,12 @@ def start_drop_replays(records: DataFrame, store: str, checkpoint: str, pace: Pa
     a batch only checks its own arrival days, and within them its own range of ids.
     """
     output = distinct_feed(records.sparkSession, store)
-    record_id = F.col("record_id")
 
     def write(batch: DataFrame, batch_id: int) -> Written:
-        days, lowest, highest = batch.agg(F.collect_set(output.partition_of_row()), F.min(record_id), F.max(record_id)).first()
-        seen = output.read(days).where(record_id.between(lowest, highest)).select(record_id)
-        return output.append(latest_per_key(batch, ["record_id"], ["received_at"]).join(seen, "record_id", "left_anti"))
+        extent = batch.agg(F.collect_set(F.to_date("received_at")), F.min("record_id"), F.max("record_id"))
+        days, lowest, highest = extent.first()
+        seen = output.read(map(str, days)).where(F.col("record_id").between(lowest, highest))
+        first_copies = latest_per_key(batch, ["record_id"], ["received_at"])
+        return output.append(first_copies.join(seen.select("record_id"), "record_id", "left_anti"))
 
     return start_batches("distinct feed", records, write, checkpoint, pace)

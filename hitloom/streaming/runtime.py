@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitloom.functions.times import duration_text
 from hitloom.session import session_options
-from hitloom.stores.folders import Folder
 from hitloom.stores.tables import KeyedTable, Written
+from hitloom.workspace import Folder
 
 log = logging.getLogger(__name__)
 
@@ -47,19 +47,22 @@ class Pace:
     state_partitions: int | None = None
     compact_every: int = 360
 
+    def trigger(self) -> dict[str, bool | str]:
+        """The arguments for ``DataStreamWriter.trigger``."""
+        return {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
+
 
 DEFAULT_PACE = Pace()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query that saves its progress in ``checkpoint``, or resume from the progress there."""
-    trigger = {"availableNow": True} if pace.interval is None else {"processingTime": duration_text(pace.interval)}
     options = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     if pace.state_partitions:
         options["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     # A query copies the session's options when it starts.
     with session_options(spark, options):
-        return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
+        return writer.option("checkpointLocation", str(checkpoint)).trigger(**pace.trigger()).start()
 
 
 def start_batches(
@@ -78,7 +81,7 @@ def start_batches(
     checkpoint, which would mix old and new rows, so that combination is refused.
     """
     spark = stream.sparkSession
-    if own_store and Folder(spark, own_store).names() and not (Folder(spark, checkpoint) / "offsets").names():
+    if own_store and Folder(spark, own_store).names() and not Folder(spark, f"{checkpoint}/offsets").names():
         raise ValueError(f"{own_store} was not written from {checkpoint}: use its own checkpoint or a new store")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,6 @@ and address instead, which spreads over all tasks.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from hitloom.functions.columns import named, or_zero
 from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import by_window_day, window_store
-from hitloom.stores.tables import KeyedTable, ParquetTable, Written
+from hitloom.stores.tables import BatchedTable, KeyedTable, Written
 from hitloom.streaming.aggregates import window_bounds, with_event_window
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
 
@@ -34,7 +33,6 @@ def start_running_traffic(
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
-    horizon: timedelta | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Keep every window's traffic current as its records arrive, in any order.
@@ -42,31 +40,26 @@ def start_running_traffic(
     The state has a row with each window's totals and one for each of its addresses. A batch emits
     the rows that it changed; the addresses first seen in it are added to the stored visitor count.
 
-    Args:
-        horizon: If given, windows further behind the latest event time are forgotten.
-        after_write: Called with a batch's id once it is stored, before its progress is saved.
+    ``after_write`` is called with a batch's id once it is stored and before its progress is saved,
+    for example to notify the store's readers. If it raises, the batch fails and will run again.
     """
     table = traffic_store(records.sparkSession, store)
-    # On a stream this is the time of the micro-batch, which the checkpoint keeps for a rerun.
-    batch_time = F.current_timestamp()
-    # Null stands for the window as a whole.
-    subjects = F.array_distinct(F.array(F.lit(None), "ip"))
     changes = (
-        with_event_window(records, settings.window, horizon)
-        .withColumn("batch_time", batch_time)
-        .withColumn("visitor", F.explode(subjects))
+        with_event_window(records, settings.window, settings.horizon)
+        # On a stream this is the time of the micro-batch, which the checkpoint keeps for a rerun.
+        .withColumn("batch_time", F.current_timestamp())
+        # Null stands for the window as a whole.
+        .withColumn("visitor", F.explode(F.array_distinct(F.array(F.lit(None), "ip"))))
         .groupBy("window", "visitor")
-        .agg(*measures.tallies(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .withColumns(window_bounds())
+        .agg(*named(**measures.TALLIES, is_new="min(batch_time) = max(batch_time)"))
     )
 
     def write(changed: DataFrame, batch_id: int) -> Written:
         with persisted(_changed_windows(changed)) as windows:
-            days = windows.agg(F.collect_set(table.files.partition_of_row())).first()[0]
-            earlier = table.read(days, before_batch=batch_id).select("window_start", "unique_visitors")
+            earlier = table.read(table.files.partitions_of(windows), before_batch=batch_id)
+            current = windows.join(earlier.select("window_start", "unique_visitors"), "window_start", "left")
             visitors = or_zero("unique_visitors") + F.col("new_visitors")
-            current = windows.join(earlier, "window_start", "left").withColumn("unique_visitors", visitors)
-            written = upsert_batch(table, current, batch_id, pace)
+            written = upsert_batch(table, current.withColumn("unique_visitors", visitors), batch_id, pace)
         if after_write:
             after_write(batch_id)
         return written
@@ -75,17 +68,18 @@ def start_running_traffic(
 
 
 def _changed_windows(changed: DataFrame) -> DataFrame:
-    is_total = F.col("visitor").isNull()
+    window_totals = {name: f"if(visitor IS NULL, {name}, NULL)" for name in measures.TALLIES}
     return (
-        changed.withColumns({name: F.when(is_total, F.col(name)) for name in measures.TALLIES})
-        .groupBy("window_start", "window_end")
-        .agg(*measures.merged_tallies(), F.count_if(~is_total & F.col("is_new")).alias("new_visitors"))
+        changed.select("window", "visitor", "is_new", *named(**window_totals))
+        .groupBy("window")
+        .agg(*named(**measures.MERGED_TALLIES, new_visitors="count_if(is_new AND visitor IS NOT NULL)"))
+        .withColumns(window_bounds())
     )
 
 
-def closed_window_table(spark: SparkSession, store: str) -> ParquetTable:
+def closed_window_table(spark: SparkSession, store: str) -> BatchedTable:
     """The output of :func:`start_closed_windows`."""
-    return ParquetTable(spark, store, schemas.TRAFFIC, {**by_window_day(), "micro_batch": F.col("micro_batch")})
+    return BatchedTable(spark, store, schemas.TRAFFIC, by_window_day())
 
 
 def start_closed_windows(
@@ -95,17 +89,13 @@ def start_closed_windows(
 
     Only open windows are held in state. A record that arrives after its window was emitted is dropped.
     """
-    table = closed_window_table(records.sparkSession, store)
     closed = (
         with_event_window(records, settings.window, settings.lateness)
         .groupBy("window", "ip")
-        .agg(*measures.tallies())
+        .agg(*named(**measures.TALLIES))
         .groupBy("window")
-        .agg(*measures.merged_tallies(), *named(unique_visitors=F.count("ip")))
+        .agg(*named(**measures.MERGED_TALLIES, unique_visitors="count(ip)"))
         .withColumns(window_bounds())
     )
-
-    def write(windows: DataFrame, batch_id: int) -> Written:
-        return table.replace_partitions(windows.withColumn("micro_batch", F.lit(batch_id)))
-
-    return start_batches("closed windows", closed, write, checkpoint, pace, own_store=store)
+    table = closed_window_table(records.sparkSession, store)
+    return start_batches("closed windows", closed, table.add, checkpoint, pace, own_store=store)

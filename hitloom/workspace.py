@@ -15,31 +15,34 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._files.exists(self._location)
+    def exists(self, entry: str = "") -> bool:
+        """Whether the folder exists, or the named entry in it."""
+        return self._files.exists(self._entry(entry))
 
     def names(self) -> list[str]:
         """The sorted names of the entries in the folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The listing crosses from the JVM as one text, instead of in several calls per entry.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = apache.commons.lang3.StringUtils.join(paths, "\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def create(self, entry: str = "") -> None:
+        """Make the folder, or the named folder in it, with any missing parents."""
+        if not self._files.mkdirs(self._entry(entry)):
+            raise OSError(f"could not create {self.path}/{entry}")
 
-    def create(self) -> "Folder":
-        """Make the folder and its parents, if they are missing."""
-        if not self._files.mkdirs(self._location):
-            raise OSError(f"could not create {self.path}")
-        return self
+    def rename(self, entry: str, new_entry: str) -> None:
+        """Give an entry another place within the folder."""
+        if not self._files.rename(self._entry(entry), self._entry(new_entry)):
+            raise OSError(f"could not rename {entry} to {new_entry} in {self.path}")
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename the folder, so that all of its files appear at the target at once."""
-        if not self._files.rename(self._location, target._location):
-            raise OSError(f"could not move {self.path} to {target.path}")
+    def _entry(self, name: str):
+        return self._location.suffix(f"/{name}")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -59,11 +62,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
-    folder = Folder(spark, fresh_path(spark, label)).create()
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """The path of a new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
+    folder = Folder(spark, fresh_path(spark, label))
+    folder.create()
     try:
-        yield folder
+        yield folder.path
     finally:
         folder._files.delete(folder._location, True)
 
