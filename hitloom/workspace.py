@@ -25,11 +25,7 @@ class Folder:
         """The sorted names of the entries in the folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        # The listing crosses from the JVM as one text, instead of in several calls per entry.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
-        listing = apache.commons.lang3.StringUtils.join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
     def create(self, entry: str = "") -> None:
         """Make the folder, or the named folder in it, with any missing parents."""
