@@ -4,21 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import named
-from hitloom.functions.text import ascii_lower, capture_groups
+from hitloom.functions.text import capture_groups, rewrite_start
 from hitloom.functions.times import parse_iso_time
 
 # The start of a log line, and the names of its groups. Anything after the agent is ignored.
 LINE_PATTERN = r'(\S+) - - \[(.*?)\] "(?:(\S+) (\S+) (\S+))?" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
 LINE_GROUPS = ("ip", "time", "method", "url", "protocol", "status", "bytes", "referrer", "user_agent")
 
-# The bracketed time, as in 29/Feb/2024:23:12:06 +0330. Padding and the offset are optional.
-CLOCK_PATTERN = (
-    r"\s*([0-9]{1,2})/([A-Za-z]{3})/(?!0000)([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])(?!\S)"
-    r"(?:\s+([+-])([0-9]{2})([0-5][0-9])(?!\S))?"
-)
-CLOCK_GROUPS = ("day", "month", "year", "hour", "minute", "second", "sign", "zone_hours", "zone_minutes")
+# The bracketed time, as in 29/Feb/2024:23:12:06 +0330. Padding is optional, and so is the offset,
+# which is at most 18 hours.
+CLOCK_PATTERN = r"\s*([0-9]{1,2})/([A-Za-z]{3})/(?!0000)([0-9]{4}):([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?!\S)"
+OFFSET_PATTERN = r"\s+(?<offset>[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800))(?!\S)"
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-MAX_OFFSET_MINUTES = 18 * 60
 
 # What stands for method, URL and protocol of an empty request, and for an absent size or header.
 NO_REQUEST = "NULL"
@@ -42,34 +39,28 @@ def is_well_formed(parts: Column) -> Column:
     return _part(parts, "ip") != ""
 
 
-def split_clock(parts: Column) -> Column:
-    """The raw parts of a line's time, as an array in the order of ``CLOCK_GROUPS``."""
-    return capture_groups(_part(parts, "time"), CLOCK_PATTERN)
-
-
-def _clock_part(clock: Column, name: str) -> Column:
-    return F.get(clock, CLOCK_GROUPS.index(name))
-
-
-def _clock_number(clock: Column, name: str) -> Column:
-    return F.nullif(_clock_part(clock, name), F.lit("")).cast("int")
+def clock_text(parts: Column) -> Column:
+    """A line's time rearranged as in ``2024-Feb-29 23:12:06``; mere punctuation if it has another form."""
+    return rewrite_start(_part(parts, "time"), CLOCK_PATTERN, "$3-$2-$1 $4")
 
 
 def logged_time(parts: Column, clock: Column) -> Column:
     """The wall-clock time of a line, ignoring its offset, or else its ISO 8601 time in UTC.
 
-    It is null if the time is unreadable or impossible, such as 31 February.
+    ``clock`` is the line's :func:`clock_text`. The result is null if the time is unreadable or
+    impossible, such as 31 February.
     """
-    month = F.find_in_set(ascii_lower(_clock_part(clock, "month")), F.lit(MONTHS))
-    year, *rest = (_clock_number(clock, name) for name in ("year", "day", "hour", "minute", "second"))
-    return F.coalesce(F.try_make_timestamp_ntz(year, month, *rest), parse_iso_time(_part(parts, "time")))
+    month_at, month_length = 6, 3
+    month = F.find_in_set(F.lower(F.substring(clock, month_at, month_length)), F.lit(MONTHS))
+    in_digits = F.overlay(clock, month.cast("string"), month_at, month_length)
+    return F.coalesce(in_digits.try_cast("timestamp_ntz"), parse_iso_time(_part(parts, "time")))
 
 
-def offset_minutes(clock: Column) -> Column:
+def offset_minutes(parts: Column) -> Column:
     """The UTC offset that :func:`logged_time` ignored; null if the line has no valid one."""
-    minutes = _clock_number(clock, "zone_hours") * 60 + _clock_number(clock, "zone_minutes")
-    sign = F.when(_clock_part(clock, "sign") == "-", -1).otherwise(1)
-    return F.when(minutes <= MAX_OFFSET_MINUTES, sign * minutes)
+    offset = rewrite_start(_part(parts, "time"), CLOCK_PATTERN + OFFSET_PATTERN, "${offset}")
+    hhmm = F.nullif(offset, F.lit("")).cast("int")
+    return (hhmm / 100).cast("int") * 60 + hhmm % 100
 
 
 def record_fields(parts: Column, timestamp: Column) -> list[Column]:
@@ -100,7 +91,7 @@ def log_record(line: Column) -> Column:
     """
 
     def record(parts: Column) -> Column:
-        return F.struct(*record_fields(parts, logged_time(parts, split_clock(parts))))
+        return F.struct(*record_fields(parts, logged_time(parts, clock_text(parts))))
 
     # As the argument of a function, the line is split once and not again for each field.
     candidates = F.transform(F.array(split_line(line)), record)

@@ -34,13 +34,20 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def rewrite_start(text: Column, pattern: str, template: str) -> Column:
+    """``template`` filled with the groups of ``pattern``, which is matched at the start of the text.
+
+    In the pattern, ``\\s`` is Unicode white space and the dot excludes only the line feed.
+    Groups that took no part are empty, as are all groups when the text doesn't match.
+    """
+    return F.regexp_replace(text, rf"(?Ud)\A(?:{pattern})?(?s:.*)", template)
+
+
 def capture_groups(text: Column, pattern: str) -> Column:
-    """All groups of ``pattern``, matched once at the start of the text, as an array.
+    """All groups of ``pattern`` as an array, matched as in :func:`rewrite_start`.
 
     ``regexp_extract`` would run the match again for each group. Here one match joins the groups
     with line feeds and a split takes them apart, so no group may be able to match a line feed.
-    In the pattern, ``\\s`` is Unicode white space and the dot excludes only the line feed.
-    Groups that took no part are empty, as are all groups when the text doesn't match.
     """
     groups = "\n".join(f"${number + 1}" for number in range(re.compile(pattern).groups))
-    return F.split(F.regexp_replace(text, rf"(?Ud)\A(?:{pattern})?(?s:.*)", groups), "\n")
+    return F.split(rewrite_start(text, pattern, groups), "\n")

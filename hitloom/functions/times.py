@@ -17,6 +17,8 @@ ISO_TIME = (
     r"(?:([T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?)"
     r"(?:Z|([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?)?\z"
 )
+# Its most common case, which needs one match and no arithmetic.
+_PLAIN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def duration_text(length: timedelta) -> str:
@@ -71,4 +73,5 @@ def parse_iso_time(text: Column) -> Column:
     local_time = F.regexp_replace(text, ISO_TIME, "$1$2").try_cast("timestamp_ntz")
     hours = F.regexp_replace(text, ISO_TIME, r"$3\0$4").cast("int")
     minutes = F.regexp_replace(text, ISO_TIME, r"$3\0$5").cast("int")
-    return F.when(text.rlike(ISO_TIME), to_utc(local_time, hours * 60 + minutes))
+    plain = F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz"))
+    return plain.when(text.rlike(ISO_TIME), to_utc(local_time, hours * 60 + minutes))

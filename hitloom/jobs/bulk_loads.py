@@ -19,7 +19,7 @@ def merge_records(records: DataFrame, store: str) -> Written:
 
 def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULTS) -> Written:
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
-    rows = report.with_window_trends(metrics.classify(records, settings), settings)
+    rows = report.with_window_trends(report.parts_of(metrics.classify(records, settings), settings))
     return document_store(records.sparkSession, store).merge(schemas.conform(rows, schemas.DOCUMENT))
 
 

@@ -13,17 +13,7 @@ from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import by_window_day, window_store
 from hitloom.stores.tables import ParquetTable, Written
 
-_VISITS = schemas.struct(
-    window_start=schemas.TIME,
-    ip=schemas.STRING,
-    request_count=schemas.LONG,
-    sized_count=schemas.LONG,
-    total_bytes=schemas.LONG,
-    error_count=schemas.LONG,
-    success_count=schemas.LONG,
-    timestamp=schemas.TIME,
-    load_day=schemas.DATE,
-)
+_VISITS = schemas.struct(schemas.SUMS, window_start=schemas.TIME, ip=schemas.STRING, load_day=schemas.DATE)
 LOADED_TRAFFIC = schemas.struct(schemas.TRAFFIC, load_count=schemas.LONG, last_load=schemas.DATE)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions import requests
 from hitloom.functions.columns import first_match, named
-from hitloom.functions.measures import MEAN_BYTES, REQUESTS, VISITORS
+from hitloom.functions.measures import REQUESTS, VISITORS
 from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
 
@@ -82,11 +82,19 @@ def _classify_by_join(records: DataFrame, rules: DataFrame, field: _RuledField)
 
 
 def by_custom_class(records: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Requests, mean size and different addresses per window, ruled field and class."""
+    """Requests, mean size and different addresses per window, ruled field and class.
+
+    Trying every rule costs far more than counting, so a client's requests are summed up first.
+    """
+    clients = (
+        with_window(records, settings.window)
+        .groupBy("window_start", "ip", "user_agent")
+        .agg(*named(requests=REQUESTS, sized="count(bytes)", sent="sum(double(bytes))"))
+    )
     classes = (F.struct(*named(field_name=F.lit(f.name), class_name=F.col(f.class_column))) for f in _FIELDS)
     return (
-        with_classes(with_window(records, settings.window), rules)
-        .select("window_start", "ip", "bytes", F.inline(F.array(*classes)))
+        with_classes(clients, rules)
+        .select("*", F.inline(F.array(*classes)))
         .groupBy("window_start", "field_name", "class_name")
-        .agg(*named(request_count=REQUESTS, avg_bytes=MEAN_BYTES, unique_ips=VISITORS))
+        .agg(*named(request_count="sum(requests)", avg_bytes="try_divide(sum(sent), sum(sized))", unique_ips=VISITORS))
     )

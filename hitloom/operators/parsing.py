@@ -35,13 +35,13 @@ def inspect_lines(lines: DataFrame, *, strip_lines: bool = True, apply_offset: b
     """
     line, parts, clock, time = F.col("line"), F.col("_parts"), F.col("_clock"), F.col("_time")
     split = with_computed(lines, "_parts", log_format.split_line(line, strip=strip_lines))
-    split = with_computed(split, "_clock", log_format.split_clock(parts))
+    split = with_computed(split, "_clock", log_format.clock_text(parts))
     split = with_computed(split, "_time", log_format.logged_time(parts, clock))
     outcome = first_match(
         [(F.isnotnull(time), PARSED), (log_format.is_well_formed(parts), BAD_TIME), (strip(line) == "", BLANK)],
         default=NO_MATCH,
     )
-    offset = log_format.offset_minutes(clock)
+    offset = log_format.offset_minutes(parts)
     fields = log_format.record_fields(parts, to_utc(time, offset) if apply_offset else time)
     return split.select(*lines.columns, *fields, *named(offset_minutes=offset, outcome=outcome))
 

@@ -6,11 +6,10 @@ overcounts; :func:`hitloom.operators.metrics.joint_breakdown` is the table that
 
 The report is many times larger than its parts. Everything, trends included, is worked out on the
 parts, and they are multiplied in the last stage, so report rows are never shuffled.
-
-All functions take the rows of :func:`hitloom.operators.metrics.classify`.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +26,7 @@ from hitloom.settings import DEFAULTS, Settings
 
 REPORT_KEY = ("window_start", *DIMENSIONS)
 
+_TOTALS = {**measures.LOAD, "success_count": measures.SUCCESSES, "timestamp": measures.LATEST_TIME, **measures.SIZES}
 _BREAKDOWNS = {
     "path": measures.PATH,
     "browser_type": measures.BROWSER,
@@ -35,120 +35,149 @@ _BREAKDOWNS = {
 }
 
 
-def wide_report(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Parts:
+    """The small tables that a report is multiplied from.
+
+    Attributes:
+        totals: One row for each window.
+        breakdowns: For each of the four dimensions, one row for each window and value.
+        settings: How the windows were cut, and how they are judged.
+        by: Further key columns of all tables, which keep several reports apart.
+    """
+
+    totals: DataFrame
+    breakdowns: Mapping[str, DataFrame]
+    settings: Settings = DEFAULTS
+    by: Sequence[str] = ()
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a window."""
+        return [*self.by, "window_start"]
+
+
+def parts_of(
+    classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), *, trends_only: bool = False
+) -> Parts:
+    """The parts of the report over the rows of :func:`hitloom.operators.metrics.classify`.
+
+    Each part reads only its own columns of the requests. With ``trends_only``, the measures that
+    trends don't need are left out, which spares the percentile sketches and the count of visitors.
+    """
+    key = [*by, "window_start"]
+    # Joins would add this filter to some uses of a part only, and Spark shares none but equal plans.
+    requests = classified.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+
+    def breakdown(dimension: str) -> DataFrame:
+        if trends_only:
+            return requests.select(*key, dimension).distinct()
+        return requests.groupBy(*key, dimension).agg(*named(**_BREAKDOWNS[dimension]))
+
+    totals = requests.groupBy(*key).agg(*named(**(measures.LOAD if trends_only else _TOTALS)))
+    return Parts(totals, {name: breakdown(name) for name in DIMENSIONS}, settings, by)
+
+
+def wide_report(parts: Parts) -> DataFrame:
     """The 26-column report."""
-    parts = _Parts(classified, settings, by)
-    return parts.fan_out(parts.profiles()).select(*by, *schemas.REPORT.names)
+    return _in_report_order(_fan_out(parts, _profiles(parts)), parts)
 
 
-def with_window_trends(
-    classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), history: DataFrame | None = None
-) -> DataFrame:
+def with_window_trends(parts: Parts, history: DataFrame | None = None) -> DataFrame:
     """The 32-column report, in which all rows of a window share its averages and flags.
 
-    ``history`` holds the classified requests of other windows, which count in the averages but get no rows.
+    ``history`` holds the totals of other windows, which count in the averages but get no rows.
     """
-    parts = _Parts(classified, settings, by)
-    series = parts.profiles()
-    if history is not None:
-        series = _stack(series, history.groupBy(*parts.key).agg(*named(**measures.LOAD)))
-    return parts.fan_out(with_trends(series, settings, by)).select(*by, *schemas.TRENDED_REPORT.names)
+    series = _profiles(parts) if history is None else _stack(_profiles(parts), history)
+    return _in_report_order(_fan_out(parts, with_trends(series, parts.settings, parts.by)), parts)
 
 
-def with_row_trends(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+def with_row_trends(parts: Parts) -> DataFrame:
     """The 32-column report with averages that slide over its rows, in the order of ``REPORT_KEY``.
 
     The smoothed measures are equal on all rows of a window. So only its first ``frame`` rows can
     differ in their averages, and all further rows repeat the last of those. The averages are
     taken over these leading rows alone and looked up during the fan-out.
     """
-    parts = _Parts(classified, settings, by)
     entry = F.struct("_position", *DIMENSIONS, *schemas.TRENDS.names)
     profiles = (
-        parts.leading_rows()
+        _leading_rows(parts)
+        .withColumns({name: F.col(f"_{name}.{name}") for name in DIMENSIONS})
         .withColumn("_leading", F.sort_array(F.collect_list(entry).over(Window.partitionBy(*parts.key))))
         .where("_position = 0")
-        .select(*by, *schemas.WINDOW_SUMMARY.names, "browser_type_list", "ip_class_list", "_leading")
+        .drop("_position", *DIMENSIONS, *schemas.TRENDS.names)
     )
-    last = settings.frame - 1
+    last = parts.settings.frame - 1
     is_leading = (" AND ".join(f"{name} <=> get(_leading, {n}).{name}" for name in DIMENSIONS) for n in range(last))
     position = first_match(((F.expr(test), n) for n, test in enumerate(is_leading)), last)
     trends = named(**{name: f"get(_leading, _position).{name}" for name in schemas.TRENDS.names})
-    return parts.fan_out(profiles).withColumn("_position", position).select(*by, *schemas.REPORT.names, *trends)
+    return _in_report_order(_fan_out(parts, profiles).withColumn("_position", position).select("*", *trends), parts)
 
 
-def first_rows(classified: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+def first_rows(parts: Parts) -> DataFrame:
     """Each window's first row of :func:`with_row_trends`, without building the others."""
-    leading = _Parts(classified, settings, by).leading_rows()
-    return leading.where("_position = 0").select(*by, *schemas.TRENDED_REPORT.names)
+    first = _leading_rows(parts).where("_position = 0")
+    return _in_report_order(first.select("*", *(f"_{name}.*" for name in DIMENSIONS)), parts)
+
+
+def _in_report_order(rows: DataFrame, parts: Parts) -> DataFrame:
+    present = set(rows.columns)
+    return rows.select(*parts.by, *(name for name in schemas.TRENDED_REPORT.names if name in present))
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-class _Parts:
-    """The small tables that a report is multiplied from. Each reads only its own columns of the requests."""
-
-    def __init__(self, classified: DataFrame, settings: Settings, by: Sequence[str]) -> None:
-        self._classified, self._settings, self._by = classified, settings, by
-        self.key = [*by, "window_start"]
-        self._paths = self._aggregate(measures.PATH, "path")
-        self._methods = self._aggregate(measures.METHOD, "method")
-
-    def _aggregate(self, aggregates: Mapping[str, str], *dimensions: str) -> DataFrame:
-        return self._classified.groupBy(*self.key, *dimensions).agg(*named(**aggregates))
-
-    def profiles(self, **shortlists: DataFrame) -> DataFrame:
-        """Each window's summary, with a sorted ``<dimension>_list`` of its browser and network classes.
-
-        The rules bound the length of these lists. Paths and methods have no such bound, so they are
-        listed only as far as ``shortlists`` gives a few rows for each window. An address belongs to
-        one network class, so a single distinct count serves both the classes and the window.
-        """
-        breakdowns = {
-            "ip_class": self._aggregate({**measures.IP_CLASS, **measures.TALLIES}, "ip_class"),
-            "browser_type": self._aggregate(measures.BROWSER, "browser_type"),
-            **shortlists,
-        }
-        entries = (rows.withColumn(name, F.struct(name, *_BREAKDOWNS[name])) for name, rows in breakdowns.items())
-        gathered = named(
-            **measures.MERGED_TALLIES,
-            unique_visitors="sum(unique_ips)",
-            **{name: f"max({name})" for name in measures.SIZES},
-            **{f"{name}_list": f"sort_array(collect_list({name}))" for name in breakdowns},
-        )
-        profiles = _stack(self._aggregate(measures.SIZES), *entries).groupBy(*self.key).agg(*gathered)
-        return with_window_end(profiles, self._settings.window)
-
-    def fan_out(self, profiles: DataFrame) -> DataFrame:
-        """Multiply window profiles by their paths, methods and classes. Extra profile columns are kept."""
-        tasks = profiles.sparkSession.sparkContext.defaultParallelism
-        # The shuffle gives this side a stage of its own. Adaptive execution then knows its real size,
-        # broadcasts it if it is small, and otherwise splits the paths of a busy window over many tasks.
-        shared = profiles.join(self._methods, self.key).repartition(tasks, "method", *self.key)
-        return (
-            self._paths.join(shared, self.key)
-            .select("*", F.inline("browser_type_list"))
-            .select("*", F.inline("ip_class_list"))
-        )
-
-    def leading_rows(self) -> DataFrame:
-        """Each window's first ``frame`` report rows, with their ``_position`` and their trends over rows."""
-        frame = self._settings.frame
-        profiles = self.profiles(
-            path=top_per_group(self._paths, self.key, ["path"], frame, "_rank"),
-            method=top_per_group(self._methods, self.key, ["method"], frame, "_rank"),
-        )
-        # Rows count up like an odometer: the last dimension turns fastest.
-        wheels, rows_per_turn = {}, "1"
-        for name in reversed(DIMENSIONS):
-            wheels[f"_{name}"] = f"{name}_list[int(_position div ({rows_per_turn})) % size({name}_list)]"
-            rows_per_turn += f" * size({name}_list)"
-        rows = (
-            profiles.selectExpr("*", f"explode(sequence(0, least({rows_per_turn}, {frame}) - 1)) AS _position")
-            .select("*", *named(**wheels))
-            .select("*", *(f"{wheel}.*" for wheel in wheels))
-            .drop(*wheels, "path_list", "method_list")
-        )
-        return with_trends(rows, self._settings, self._by, then_by=["_position"])
+def _profiles(parts: Parts, **shortlists: DataFrame) -> DataFrame:
+    """Each window's totals, with a sorted ``<dimension>_list`` of its browser and network classes.
+
+    The rules bound the length of these lists. Paths and methods have no such bound, so they are
+    listed only as far as ``shortlists`` gives a few rows for each window.
+    """
+
+    def values(rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in parts.key]
+
+    listed = {name: parts.breakdowns[name] for name in ("browser_type", "ip_class")} | shortlists
+    entries = (rows.select(*parts.key, F.struct(*values(rows)).alias(name)) for name, rows in listed.items())
+    gathered = {name: f"max({name})" for name in values(parts.totals)}
+    gathered |= {f"{name}_list": f"sort_array(collect_list({name}))" for name in listed}
+    if "unique_ips" in listed["ip_class"].columns:
+        # An address belongs to one network class, so one distinct count serves classes and window.
+        gathered["unique_visitors"] = "sum(ip_class.unique_ips)"
+    profiles = _stack(parts.totals, *entries).groupBy(*parts.key).agg(*named(**gathered))
+    return with_window_end(profiles, parts.settings.window)
+
+
+def _fan_out(parts: Parts, profiles: DataFrame) -> DataFrame:
+    """Multiply window profiles by their paths, methods and classes."""
+    tasks = profiles.sparkSession.sparkContext.defaultParallelism
+    # The shuffle gives this side a stage of its own. Adaptive execution then knows its real size,
+    # broadcasts it if it is small, and otherwise splits the paths of a busy window over many tasks.
+    shared = profiles.join(parts.breakdowns["method"], parts.key).repartition(tasks, "method", *parts.key)
+    rows = parts.breakdowns["path"].join(shared, parts.key)
+    return rows.select("*", F.inline("browser_type_list"), F.inline("ip_class_list"))
+
+
+def _leading_rows(parts: Parts) -> DataFrame:
+    """The profile of each window, once for each of its first ``frame`` report rows.
+
+    A row has its ``_position``, its entry of each breakdown as ``_<dimension>``, and its trends over rows.
+    """
+    frame = parts.settings.frame
+    shortlists = {
+        name: top_per_group(parts.breakdowns[name], parts.key, [name], frame, "_rank").drop("_rank")
+        for name in ("path", "method")
+    }
+    # Rows count up like an odometer: the last dimension turns fastest.
+    wheels, rows_per_turn = {}, "1"
+    for name in reversed(DIMENSIONS):
+        wheels[f"_{name}"] = f"{name}_list[int(_position div ({rows_per_turn})) % size({name}_list)]"
+        rows_per_turn += f" * size({name}_list)"
+    rows = (
+        _profiles(parts, **shortlists)
+        .selectExpr("*", f"explode(sequence(0, least({rows_per_turn}, {frame}) - 1)) AS _position")
+        .select("*", *named(**wheels))
+    )
+    return with_trends(rows, parts.settings, parts.by, then_by=["_position"])

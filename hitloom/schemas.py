@@ -93,6 +93,10 @@ IP_CLASS_METRICS = struct(_BOUNDS, _IP_CLASS)
 RESPONSE_SIZES = struct(_BOUNDS, _SIZES)
 METHOD_METRICS = struct(_BOUNDS, _METHOD)
 WINDOW_SUMMARY = struct(TRAFFIC, _SIZES)
+SUMS = struct(
+    request_count=LONG, sized_count=LONG, total_bytes=LONG, error_count=LONG, success_count=LONG, timestamp=TIME
+)
+TALLY = struct(struct(window_start=TIME, facet=STRING, text=STRING, size=LONG), SUMS)
 HOURLY_SKETCH = struct(hour_start=TIME, request_count=LONG, visitor_sketch=BINARY)
 
 REPORT = struct(struct(timestamp=TIME), _BOUNDS, _TRAFFIC, _PATH, _BROWSER, _IP_CLASS, _SIZES, _METHOD)

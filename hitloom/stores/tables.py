@@ -108,8 +108,15 @@ class ParquetTable:
 class BatchedTable(ParquetTable):
     """A table that a stream adds to. In each partition a micro-batch owns a folder, which a retry replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Mapping[str, Column]) -> None:
-        super().__init__(spark, path, schema, {**partition_by, "micro_batch": F.col("micro_batch")})
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Mapping[str, Column],
+        sort_by: Sequence[Column | str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, {**partition_by, "micro_batch": F.col("micro_batch")}, sort_by)
 
     def add(self, rows: DataFrame, batch_id: int) -> Written:
         """Write one micro-batch."""

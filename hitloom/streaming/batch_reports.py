@@ -99,12 +99,16 @@ class BatchAnalysis:
         return ParquetTable(spark, f"{store}/results", self.schema, batching.folders())
 
 
+def _report_parts(messages: DataFrame, settings: Settings) -> report.Parts:
+    return report.parts_of(with_window(messages, settings.window), settings, by=["batch_id"])
+
+
 def _reports(messages: DataFrame, settings: Settings) -> DataFrame:
-    return report.with_row_trends(with_window(messages, settings.window), settings, by=["batch_id"])
+    return report.with_row_trends(_report_parts(messages, settings))
 
 
 def _first_report_rows(messages: DataFrame, settings: Settings) -> DataFrame:
-    return report.first_rows(with_window(messages, settings.window), settings, by=["batch_id"])
+    return report.first_rows(_report_parts(messages, settings))
 
 
 # Each batch's wide report, with averages that slide over its rows and start afresh.

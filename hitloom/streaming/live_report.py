@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
 from hitloom.functions.times import DAY, period_label
-from hitloom.operators import metrics, report
-from hitloom.operators.windows import with_window
+from hitloom.operators import report, tallies
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
 from hitloom.stores.tables import BatchedTable, ParquetTable, Written, with_neighbours
@@ -19,10 +18,10 @@ class LiveReport:
     """A store of the 32-column report, with averages and flags taken over windows.
 
     One new record changes every report row of its window, and the trends on those of the next
-    windows. Exact visitors and percentiles can't be updated from totals either. So beside the
-    table ``report`` the store keeps the table ``requests``, with the few fields that the report
-    needs. Both are filed by period, and a micro-batch reads and replaces only the periods that it
-    affects. Readers of the report need no merge: each key is stored once.
+    windows. So beside the table ``report`` the store keeps each micro-batch's ``tallies``, from
+    which a window can be reported again without reading any record twice. Both tables are filed by
+    period, and a micro-batch reads and replaces only the periods that it affects. Readers of the
+    report need no merge: each key is stored once.
 
     Args:
         period: The unit that is recomputed and replaced; by default one window. A multiple of
@@ -38,29 +37,26 @@ class LiveReport:
             raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
         by_period = {"period": period_label("timestamp", period)}
-        self._requests = BatchedTable(spark, f"{store}/requests", schemas.CLASSIFIED_REQUEST, by_period)
+        self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, by_period, sort_by=["facet"])
         self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, by_period)
 
-    def add(self, requests: DataFrame, batch_id: int) -> Written:
-        """Take in a micro-batch of requests with their dimensions. Both of its writes can be repeated."""
-        touched = self._requests.add(requests, batch_id).partitions
+    def add(self, records: DataFrame, batch_id: int) -> Written:
+        """Take in a micro-batch of records. Both of its writes can be repeated."""
+        touched = self._tallies.add(tallies.tally(records, self._settings), batch_id).partitions
         if not touched:
             return Written(0)
         # A stored period has at least one window, so this many periods hold a frame, however long the gaps.
-        reach, stored = self._settings.frame - 1, self._requests.partitions()
+        reach, stored = self._settings.frame - 1, self._tallies.partitions()
         stale = with_neighbours(touched, stored, after=reach)
         earlier = with_neighbours(stale, stored, before=reach) - stale
-        history = self._classified(earlier) if earlier else None
-        rows = report.with_window_trends(self._classified(stale), self._settings, history=history)
-        return self._report.replace_partitions(rows)
+        parts = tallies.report_parts(self._tallies.read(stale), self._settings)
+        history = tallies.window_totals(self._tallies.read(earlier)) if earlier else None
+        return self._report.replace_partitions(report.with_window_trends(parts, history))
 
     def read(self) -> DataFrame:
         """The report over all records so far."""
         return self._report.read()
 
-    def _classified(self, periods: set[str]) -> DataFrame:
-        return with_window(self._requests.read(periods), self._settings.window)
-
 
 def start_live_report(
     spark: SparkSession,
@@ -72,7 +68,5 @@ def start_live_report(
     period: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the :class:`LiveReport` at ``store`` current with the topic."""
-    records = stream_records(spark, topic, pace.max_rows)
-    requests = metrics.with_dimensions(records, settings).select(*schemas.CLASSIFIED_REQUEST.names)
-    live = LiveReport(spark, store, settings, period)
-    return start_batches("live report", requests, live.add, checkpoint, pace, own_store=store)
+    records, live = stream_records(spark, topic, pace.max_rows), LiveReport(spark, store, settings, period)
+    return start_batches("live report", records, live.add, checkpoint, pace, own_store=store)

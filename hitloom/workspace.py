@@ -25,7 +25,11 @@ class Folder:
         """The sorted names of the entries in the folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        # The listing crosses from the JVM as one text, instead of in several calls per entry.
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create(self, entry: str = "") -> None:
         """Make the folder, or the named folder in it, with any missing parents."""
