@@ -1,13 +1,15 @@
-"""Bulk writes of a table of records: into the raw store, the document store and JSON-lines files."""
+"""Bulk moves of records: into the raw store and the document store, and to and from JSON-lines files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators import metrics, raw_keys, report
-from hitloom.operators.json_records import to_json_bodies
+from hitloom.operators.json_records import from_json_bodies, to_json_bodies
 from hitloom.settings import DEFAULTS, Settings
+from hitloom.sources.log_files import read_log_files
 from hitloom.stores.metrics import document_store
-from hitloom.stores.raw import raw_store
+from hitloom.stores.raw import raw_store, record_table
 from hitloom.stores.tables import Written
 
 
@@ -26,3 +28,9 @@ def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULT
 def export_json_lines(records: DataFrame, folder: str) -> None:
     """Write the records that have a time as JSON-lines files into a new folder."""
     to_json_bodies(records).select("body").write.text(folder, lineSep="\n")
+
+
+def import_json_lines(spark: SparkSession, folder: str, table: str) -> Written:
+    """Load the readable bodies of JSON-lines files into a record table, replacing the days that they cover."""
+    bodies = read_log_files(spark, folder).select(F.col("line").alias("body"))
+    return record_table(spark, table).replace_partitions(from_json_bodies(bodies))

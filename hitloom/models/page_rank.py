@@ -59,6 +59,21 @@ def rank_pages(
         return materialize(pages.join(importance, "path").drop("slices"))
 
 
+def failure_impact(records: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The pages of :func:`rank_pages` that had errors, with the ``impact`` of those: importance times error rate.
+
+    It is the share of all the walker's steps that end in an error on that page.
+    """
+    failing = (
+        records.where(F.isnotnull("timestamp"))
+        .groupBy(requests.path_after(F.col("url"), "/").alias("path"))
+        .agg(*named(request_count=measures.REQUESTS, error_count=measures.ERRORS))
+        .where("error_count > 0")
+    )
+    impact = named(error_rate=measures.ERROR_RATE, impact=f"importance * {measures.ERROR_RATE}")
+    return failing.join(ranked.select("path", "importance"), "path").select("*", *impact)
+
+
 def _pages(moves: DataFrame, links_per_slice: int) -> DataFrame:
     ends = moves.selectExpr("stack(2, source, 0L, moves, target, moves, 0L) AS (path, moves_in, moves_out)")
     slices = floor_div(F.count_if(F.col("moves_out") > 0), links_per_slice) + 1

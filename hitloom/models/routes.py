@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from hitloom.functions import measures
 from hitloom.functions.columns import named
 from hitloom.functions.text import ascii_lower
+from hitloom.operators import metrics
 from hitloom.operators.content import with_day_and_path
+from hitloom.settings import DEFAULTS, Settings
 from hitloom.workspace import materialize
 
 ID = "{id}"
@@ -77,3 +79,17 @@ def template_summary(records: DataFrame, max_literals: int = 8) -> DataFrame:
         .agg(*named(path_count="count(*)", example_path=busiest, **measures.MERGED_TALLIES))
         .select("template", "path_count", "request_count", "error_count", "avg_bytes", "example_path")
     )
+
+
+def by_template(records: DataFrame, settings: Settings = DEFAULTS, max_literals: int = 8) -> DataFrame:
+    """The traffic of each learned template in each window: the path metrics without their long tail."""
+    requests = metrics.classify(records.where(F.isnotnull("url")), settings, ["path"])
+    templates = with_templates(requests.select("path").distinct(), max_literals)
+    return (
+        requests.groupBy("window_start", "path")
+        .agg(*named(**measures.TALLIES))
+        .join(templates, "path")
+        .groupBy("window_start", "template")
+        .agg(*named(path_count="count(*)", **measures.MERGED_TALLIES))
+        .select("window_start", "template", "path_count", "request_count", "error_count", "avg_bytes")
+    )

@@ -33,11 +33,13 @@ def segment_clients(records: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     clients = materialize(client_profiles(records))
     points = clients.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
     with persisted(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)) as vectors:
-        if vectors.isEmpty():
-            return clients.withColumn("segment_id", F.lit(0))
-        model = KMeans(k=segments, weightCol="weight", seed=seed, tol=1e-3).fit(vectors)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return clients.withColumn("segment_id", _nearest(centres))
+        # With no more points than segments, each point is the centre of its own.
+        centres = [point.features.toArray() for point in vectors.take(segments + 1)]
+        if len(centres) > segments:
+            means = KMeans(k=segments, weightCol="weight", seed=seed, tol=1e-3, solver="row")
+            centres = means.fit(vectors).clusterCenters()
+    segment = _nearest(sorted(centre.tolist() for centre in centres)) if centres else F.lit(0)
+    return clients.withColumn("segment_id", segment)
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -21,16 +21,10 @@ def rollup(records: DataFrame) -> DataFrame:
 
     def totals(by_visitor: DataFrame, grain: str, *period: str) -> DataFrame:
         periods = by_visitor.groupBy(*period).agg(*merged, *named(unique_visitors="count(ip)"))
-        return periods.select(
-            F.lit(grain).alias("grain"),
-            *period,
-            or_zero("request_count").alias("request_count"),
-            "avg_bytes",
-            "total_bytes",
-            "error_count",
-            *named(error_rate=measures.ERROR_RATE),
-            "unique_visitors",
-        )
+        # The overall row exists even without records, and its sums of counts are then null.
+        counted = periods.fillna(0, ["request_count", "error_count"])
+        error_rate = named(error_rate=measures.ERROR_RATE)
+        return counted.select(F.lit(grain).alias("grain"), *period, *measures.LOAD, *error_rate, "unique_visitors")
 
     hours = with_window(records, HOUR, name="period_start")
     hourly = hours.groupBy("period_start", "ip").agg(*named(**measures.TALLIES))

@@ -6,17 +6,25 @@ from hitloom.models import automated_clients, baseline, forecast, incidents, pag
 from hitloom.operators import metrics
 from hitloom.sources.dataset import read_records, read_table
 
+# The site that the dataset's logs come from; referrers on it are moves between its own pages.
+SITE = "https://shop.example"
+
 
 def clipped_traffic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal traffic for each hour of the day, found by setting spikes aside again and again."""
     return baseline.clipped_baseline(metrics.load(read_records(spark, data_dir)))
 
 
-def page_importance(spark: SparkSession, data_dir: str, site: str = "https://shop.example") -> DataFrame:
+def page_importance(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
     """The site's pages ranked by how visitors move between them, to show which failures matter most."""
     return page_rank.rank_pages(page_rank.page_moves(read_records(spark, data_dir), site))
 
 
+def failing_page_impact(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
+    """The pages that return errors, weighted by their importance, to decide which to repair first."""
+    return page_rank.failure_impact(read_records(spark, data_dir), page_importance(spark, data_dir, site))
+
+
 def automated_client_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client scored for being a crawler or script, learned from the labelled ones."""
     return automated_clients.score_clients(read_records(spark, data_dir), read_table(spark, data_dir, "client_labels"))
@@ -40,3 +48,8 @@ def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's routes, learned by folding ids and slugs together, each with its traffic."""
     return routes.template_summary(read_records(spark, data_dir))
+
+
+def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, errors and mean size per learned route in each five minutes."""
+    return routes.by_template(read_records(spark, data_dir))

@@ -42,6 +42,16 @@ class CassandraTable:
             "table": table,
         }
 
+    def definition(self) -> str:
+        """The CQL statement that creates the table, derived from the record schema."""
+        cql_types = {schemas.STRING: "text", schemas.TIME: "timestamp"}
+        columns = (f"{f.name} {cql_types.get(f.dataType, f.dataType.simpleString())}" for f in schemas.STORED_RECORD)
+        return (
+            f"CREATE TABLE IF NOT EXISTS {self._options['keyspace']}.{self._options['table']} "
+            f"({', '.join(columns)}, PRIMARY KEY ((day_bucket), timestamp, ip)) "
+            "WITH CLUSTERING ORDER BY (timestamp DESC, ip ASC);"
+        )
+
     def write(self, records: DataFrame) -> Written:
         """Upsert records with distinct keys."""
         return send(records.select(*schemas.STORED_RECORD.names), "org.apache.spark.sql.cassandra", self._options)
@@ -65,9 +75,8 @@ class SearchIndex:
         """Index report rows as documents; a later one replaces an earlier one with the same ``key``."""
         # A digest, because paths can be longer than the longest id that the index accepts.
         identity = F.sha2(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}), 256)
-        documents = schemas.conform(
-            report_rows.withColumn("document_id", identity), schemas.struct(schemas.DOCUMENT, document_id=schemas.STRING)
-        )
+        identified = schemas.struct(schemas.DOCUMENT, document_id=schemas.STRING)
+        documents = schemas.conform(report_rows.withColumn("document_id", identity), identified)
         by_id = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id"}
         return send(documents, "org.elasticsearch.spark.sql", {**self._options, **by_id})
 

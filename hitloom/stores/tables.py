@@ -25,6 +25,10 @@ class Written:
     rows: int
     partitions: tuple[str, ...] = ()
 
+    def __str__(self) -> str:
+        ends = dict.fromkeys(self.partitions[:1] + self.partitions[-1:])
+        return f"{self.rows} rows written" + (f" under {' to '.join(ends)}" if ends else "")
+
 
 def with_neighbours(partitions: Iterable[str], stored: list[str], *, before: int = 0, after: int = 0) -> set[str]:
     """``partitions`` and, for each, the nearest few ``before`` and ``after`` it among the sorted ``stored``."""

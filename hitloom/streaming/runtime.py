@@ -90,7 +90,7 @@ def start_batches(
         except Exception:
             log.error("%s: batch %d failed", job, batch_id)
             raise
-        log.info("%s: batch %d succeeded with %d rows written", job, batch_id, written.rows)
+        log.info("%s: batch %d succeeded, %s", job, batch_id, written)
 
     return start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(run_batch), checkpoint, pace)
 

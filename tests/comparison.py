@@ -1,26 +1,12 @@
 """Compare a Spark result with a DuckDB statement over the same dataset."""
 
 import importlib
-import inspect
 from pathlib import Path
 
 import duckdb
 
 from hitloom.sources.dataset import TABLES
 
-AREAS = ("ingest", "metrics", "trends", "dashboards", "stores", "models", "streams")
-
-
-def all_queries():
-    """Every ready-made query by name."""
-    modules = [importlib.import_module(f"hitloom.plans.{area}") for area in AREAS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def statement_for(query):
     """The SQL that stands beside a query, or None."""

@@ -4,13 +4,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hitloom.sources.dataset import TABLES
+from tests import awkward_data
+from tests.builders import write_parquet
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("hitloom-tests")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with an offset and daylight saving, since no result may depend on the session's zone.
@@ -31,3 +35,20 @@ def spark(tmp_path_factory):
 def data_dir():
     """A dataset of twenty thousand records with all the dirt of real feeds."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """The dataset of :mod:`tests.awkward_data`."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_data.write_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A dataset whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in TABLES.items():
+        write_parquet(folder / f"{name}.parquet", schema, [])
+    return str(folder)
