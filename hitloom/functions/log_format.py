@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import named
-from hitloom.functions.text import capture_groups, rewrite_start
+from hitloom.functions.text import ascii_lower, capture_groups, rewrite_start
 from hitloom.functions.times import parse_iso_time
 
 # The start of a log line, and the names of its groups. Anything after the agent is ignored.
@@ -51,7 +51,7 @@ def logged_time(parts: Column, clock: Column) -> Column:
     impossible, such as 31 February.
     """
     month_at, month_length = 6, 3
-    month = F.find_in_set(F.lower(F.substring(clock, month_at, month_length)), F.lit(MONTHS))
+    month = F.find_in_set(ascii_lower(F.substring(clock, month_at, month_length)), F.lit(MONTHS))
     in_digits = F.overlay(clock, month.cast("string"), month_at, month_length)
     return F.coalesce(in_digits.try_cast("timestamp_ntz"), parse_iso_time(_part(parts, "time")))
 

@@ -55,9 +55,9 @@ def midnight(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 
 
-def period_label(time: Column | str, length: timedelta) -> Column:
-    """The start of a time's clock-aligned period as text that fits a folder name: ``2024-02-29T23-10-00``."""
-    return F.translate(F.window(time, duration_text(length)).start.cast("string"), " :", "T-")
+def period_start(time: Column | str, length: timedelta) -> Column:
+    """The start of the clock-aligned period that a time falls in."""
+    return F.window(time, duration_text(length)).start
 
 
 def to_utc(local_time: Column, offset_minutes: Column) -> Column:

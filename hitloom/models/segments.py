@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hitloom.functions import measures, requests
 from hitloom.functions.columns import named
 from hitloom.operators.raw_keys import with_full_key
-from hitloom.session import persisted
-from hitloom.workspace import materialize
+from hitloom.workspace import materialize, working_folder
 
 FEATURES = ("error_share", "direct_share", "url_variety")
 
@@ -31,15 +30,15 @@ def segment_clients(records: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     Many clients have the same shares, so the model is fitted to the different points, with weights.
     """
     clients = materialize(client_profiles(records))
-    points = clients.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
-    with persisted(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)) as vectors:
+    with working_folder(records.sparkSession, "segments") as folder:
+        points = materialize(clients.groupBy(*FEATURES).agg(F.count("*").alias("weight")), f"{folder}/points")
         # With no more points than segments, each point is the centre of its own.
-        centres = [point.features.toArray() for point in vectors.take(segments + 1)]
+        centres = [list(point) for point in points.select(*FEATURES).take(segments + 1)]
         if len(centres) > segments:
-            means = KMeans(k=segments, weightCol="weight", seed=seed, tol=1e-3, solver="row")
-            centres = means.fit(vectors).clusterCenters()
-    segment = _nearest(sorted(centre.tolist() for centre in centres)) if centres else F.lit(0)
-    return clients.withColumn("segment_id", segment)
+            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
+            model = KMeans(k=segments, weightCol="weight", seed=seed, tol=1e-3, solver="row").fit(vectors)
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+    return clients.withColumn("segment_id", _nearest(sorted(centres)) if centres else F.lit(0))
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.times import HOUR, duration_text
+from hitloom.functions.times import HOUR, duration_text, period_start
 
 
 def with_window(
     rows: DataFrame, length: timedelta, *, time: str = "timestamp", name: str = "window_start"
 ) -> DataFrame:
     """The rows that have a time, with the start of the clock-aligned window that it falls in."""
-    return rows.where(F.isnotnull(time)).withColumn(name, F.window(time, duration_text(length)).start)
+    return rows.where(F.isnotnull(time)).withColumn(name, period_start(time, length))
 
 
 def with_hour(rows: DataFrame, *, time: str = "timestamp") -> DataFrame:

@@ -9,6 +9,19 @@ from hitloom.functions.columns import first_match
 from hitloom.sources.topics import ROWS_PER_FILE, stream_folder
 from hitloom.workspace import Folder
 
+# The table is cut at some of this many quantiles.
+_QUANTILES = 100
+
+
+def _cuts(quantiles: list[str], instalments: int) -> list[str]:
+    """The last value of each instalment but the final one. No instalment is empty, even if most rows tie."""
+    rises = {place for place in range(len(quantiles) - 1) if quantiles[place] != quantiles[place + 1]}
+    chosen: set[int] = set()
+    for number in range(1, min(instalments, len(rises) + 1)):
+        ideal = number * _QUANTILES / instalments
+        chosen.add(min((abs(place - ideal), place) for place in rises - chosen)[1])
+    return [quantiles[place] for place in sorted(chosen)]
+
 
 class Replay:
     """Delivers a table's rows, unchanged, to the folder ``inbox`` in a few instalments.
@@ -29,13 +42,14 @@ class Replay:
         self._folder.create("inbox")
         self.inbox = f"{folder}/inbox"
 
-        quantiles = F.percentile_approx(order, [(number + 1) / instalments for number in range(instalments)], 100)
-        self.row_count, cuts = rows.agg(F.count("*"), quantiles.cast("array<string>")).first()
-        order_type = rows.select(order).schema[0].dataType
-        cases = ((order <= F.lit(cut).cast(order_type), number) for number, cut in enumerate(cuts or []))
+        shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES + 1))})")
+        as_text = F.percentile_approx(order, shares, _QUANTILES).cast("array<string>")
+        self.row_count, quantiles = rows.agg(F.count("*"), as_text).first()
+        cuts, order_type = _cuts(quantiles or [], instalments), rows.select(order).schema[0].dataType
+        cases = ((order <= F.lit(cut).cast(order_type), number) for number, cut in enumerate(cuts))
         files = instalments * rows.sparkSession.sparkContext.defaultParallelism
         (
-            rows.withColumn("instalment", first_match(cases, instalments - 1))
+            rows.withColumn("instalment", first_match(cases, len(cuts)))
             .write.option("maxRecordsPerFile", max(ROWS_PER_FILE, self.row_count // files))
             .parquet(f"{folder}/waiting", partitionBy="instalment")
         )

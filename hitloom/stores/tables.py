@@ -7,6 +7,7 @@ executors and retried tasks leave no trace.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from hitloom.functions.columns import named
 from hitloom.operators.ordering import latest_per_key
 from hitloom.workspace import Folder
 
+# After a shuffle by key, every task writes a file into every partition. With more partitions than
+# this, a second shuffle is cheaper than all those small files.
+MAX_PARTITIONS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Written:
@@ -47,7 +52,7 @@ class ParquetTable:
         schema: The columns that are written and read.
         partition_by: Folder levels, as names with the expression that gives their value. A level
             that isn't in ``schema`` is hidden from readers. Methods that take or return partitions
-            mean the values of the first level as text, which must need no escaping in a path.
+            mean the values of the first level as text.
         sort_by: The order of rows within a file.
     """
 
@@ -67,8 +72,7 @@ class ParquetTable:
 
     def partitions(self) -> list[str]:
         """The stored partitions, sorted as text. No file is opened."""
-        prefix = f"{self._top_level}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        return sorted(self._folder_names())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows would be written to."""
@@ -76,10 +80,13 @@ class ParquetTable:
         return [value for (value,) in values.selectExpr("string(value)").collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case no other folder is even listed."""
+        """All rows, or those of some partitions, in which case the others' files aren't even listed."""
         spark, root = self.folder.spark, self.folder.path
-        entries = [""] if partitions is None else [f"{self._top_level}={value}" for value in sorted(set(partitions))]
-        paths = [f"{root}/{entry}" for entry in entries if self.folder.exists(entry)]
+        if partitions is None:
+            paths = [root] if self.folder.exists() else []
+        else:
+            wanted = set(partitions)
+            paths = [f"{root}/{name}" for value, name in self._folder_names().items() if value in wanted]
         if not paths:
             nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema}
             return spark.range(0).select(*named(**nulls)).limit(0)
@@ -89,24 +96,33 @@ class ParquetTable:
         """Add rows."""
         return self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> Written:
-        """Replace the innermost partitions that the rows fall in, and keep all others."""
-        return self._write(rows, "overwrite")
+    def replace_partitions(self, rows: DataFrame, *, regroup: bool = False) -> Written:
+        """Replace the innermost partitions that the rows fall in, and keep all others.
+
+        ``regroup`` shuffles the rows into few, large files. A large partition is still split over many tasks.
+        """
+        return self._write(rows, "overwrite", regroup)
+
+    def _folder_names(self) -> dict[str, str]:
+        prefix = f"{self._top_level}="
+        return {unquote(name.removeprefix(prefix)): name for name in self.folder.names() if name.startswith(prefix)}
 
-    def _write(self, rows: DataFrame, mode: str) -> Written:
+    def _write(self, rows: DataFrame, mode: str, regroup: bool = False) -> Written:
         levels = list(self._partition_by)
+        filed = rows.withColumns(self._partition_by).select(*dict.fromkeys([*self.schema.names, *levels]))
+        if regroup:
+            filed = filed.hint("rebalance", *levels)
         seen = Observation()
+        summary = named(row_count="count(*)", partitions=f"CAST(collect_set({self._top_level}) AS array<string>)")
         (
-            rows.withColumns(self._partition_by)
-            .select(*dict.fromkeys([*self.schema.names, *levels]))
-            .observe(seen, *named(row_count="count(*)", partitions=f"collect_set({self._top_level})"))
+            filed.observe(seen, *summary)
             .sortWithinPartitions(*levels, *self._sort_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, partitionBy=levels)
         )
         observed = seen.get
-        return Written(observed["row_count"], tuple(sorted(map(str, observed["partitions"]))))
+        return Written(observed["row_count"], tuple(sorted(observed["partitions"])))
 
 
 class BatchedTable(ParquetTable):
@@ -179,13 +195,14 @@ class KeyedTable:
         The rows must have distinct keys, unless ``last_by`` names columns in which the greatest wins.
         A caller that knows all of the rows' ``partitions`` saves a pass over the rows by naming them.
         """
-        stored = set(self.files.partitions())
-        overlap = stored and stored.intersection(partitions or self.files.partitions_of(rows))
         incoming = rows.select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
-        merged = incoming.unionByName(self.files.read(overlap), allowMissingColumns=True)
-        if overlap or last_by:
+        has_rivals = bool(last_by or self.files.partitions())
+        touched = (partitions or self.files.partitions_of(rows)) if has_rivals else []
+        merged = incoming.unionByName(self.files.read(touched), allowMissingColumns=True)
+        if has_rivals:
             merged = latest_per_key(merged, self._key, ["_is_new", *last_by, *self._recency.names])
-        return self.files.replace_partitions(self._stamped(merged, None))
+        is_scattered = len(touched) > MAX_PARTITIONS_PER_TASK
+        return self.files.replace_partitions(self._stamped(merged, None), regroup=is_scattered)
 
     def compact(self, *, before_batch: int | None = None) -> Written:
         """Rewrite the partitions that hold upserts, dropping the rows that were replaced.

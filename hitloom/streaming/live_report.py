@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.functions.times import DAY, period_label
+from hitloom.functions.times import DAY, period_start
 from hitloom.operators import report, tallies
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
@@ -36,7 +36,7 @@ class LiveReport:
         if period % settings.window or DAY % period:
             raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
-        by_period = {"period": period_label("timestamp", period)}
+        by_period = {"period": period_start("timestamp", period)}
         self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, by_period, sort_by=["facet"])
         self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, by_period)
 

@@ -55,6 +55,13 @@ def test_merge_replaces_whole_rows_and_leaves_other_partitions_alone(spark, tmp_
     assert files_under(tmp_path / "table" / "shelf=2") == untouched
 
 
+def test_load_over_many_partitions_leaves_no_swarm_of_small_files(spark, tmp_path, keyed):
+    load = spark.range(4000).selectExpr("id % 40 AS shelf", "string(id) AS name", "id AS amount")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert keyed.merge(load.withColumn("version", F.lit(1)), last_by=["version"]).rows == 4000
+    assert len(files_under(tmp_path / "table")) == 40
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, keyed):
     keyed.merge(stock(spark, (1, "a", 1)))
     failing = spark.range(4).selectExpr("1L AS shelf", "string(id) AS name", "if(id < 3, id, raise_error('')) amount")

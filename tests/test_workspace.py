@@ -54,3 +54,9 @@ def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     assert [len(rows) for rows in delivered] == pytest.approx([300, 600, 900], abs=30)
     assert all(rows == everything[: len(rows)] and len(rows) % 3 == 0 for rows in delivered)
     assert delivered[-1] == everything
+
+
+def test_replay_has_all_its_instalments_although_most_rows_tie(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("CASE id WHEN 0 THEN 1 WHEN 999 THEN 3 ELSE 2 END AS arrival")
+    replay, inbox = Replay(rows, F.col("arrival"), str(tmp_path)), spark.read.option("recursiveFileLookup", "true")
+    assert [inbox.parquet(replay.inbox).count() for _ in replay.deliveries()] == [1, 999, 1000]
