@@ -6,6 +6,7 @@ from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, timedelta
+from inspect import signature
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,7 @@ def _read(args: Namespace) -> None:
 
 
 def _backfill(args: Namespace) -> None:
-    """Load historical log files into raw, quarantine and metric tables."""
+    """Load a whole set of log files into raw, quarantine and metric tables."""
     Backfill(_session(args), args.store).run(args.logs, _chosen(DEFAULTS, args), apply_offset=args.apply_offset)
 
 
@@ -128,13 +129,15 @@ def _export_json(args: Namespace) -> None:
 
 
 def _import_json(args: Namespace) -> None:
-    """Load JSON-lines files into a table of records by day."""
+    """Load JSON-lines files into a table of records, replacing the days that they cover."""
     bulk_loads.import_json_lines(_session(args), args.folder, args.store)
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    _deliver(QUERIES[args.name](_session(args), args.dataset), args)
+    query = QUERIES[args.name]
+    options = {"site": args.site} if "site" in args and "site" in signature(query).parameters else {}
+    _deliver(query(_session(args), args.dataset, **options), args)
 
 
 def _list(_: Namespace) -> None:
@@ -168,6 +171,7 @@ _ARGUMENTS = {
     "dataset": {"help": "folder with one <table>.parquet for each input table"},
     **dict.fromkeys(("day", "first_day", "last_day"), {"type": date.fromisoformat, "help": "YYYY-MM-DD"}),
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
+    "--site": {"help": "scheme and host of the logged site, for the queries that rank pages"},
     "--key": {"default": shipper.DEFAULT_KEY, "help": "message key; an empty one spreads lines over partitions"},
     "--apply-offset": {"action": "store_true", "default": False, "help": "convert logged times to UTC"},
     "--interval": {"type": _duration, "help": "time between micro-batches, such as 10s"},
@@ -203,7 +207,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "load-day": (_load_day, "records store day --window"),
     "export-json": (_export_json, "records folder"),
     "import-json": (_import_json, "folder store"),
-    "query": (_query, "name dataset --output"),
+    "query": (_query, "name dataset --output --site"),
     "list": (_list, ""),
     "index-mapping": (_index_mapping, ""),
     "table-definition": (_table_definition, "table"),

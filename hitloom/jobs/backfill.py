@@ -47,7 +47,11 @@ class Backfill:
         self.windows = window_table(spark, f"{output}/windows", schemas.struct(schemas.WINDOW_SUMMARY, schemas.TRENDS))
 
     def run(self, log_files: str, settings: Settings = DEFAULTS, *, apply_offset: bool = False) -> None:
-        """Parse the files under ``log_files`` and fill all tables. A rerun replaces the days that it covers."""
+        """Parse the files under ``log_files`` and fill all tables.
+
+        A run replaces the quarantine and every day that it has a record for, so give it all files
+        of the set again, not just the new ones.
+        """
         inspected = parsing.inspect_lines(read_log_files(self._spark, log_files), apply_offset=apply_offset)
         outcome = F.col("outcome")
         rejected_text = F.when(outcome != parsing.PARSED, F.col("line"))

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions import measures
 from hitloom.functions.columns import named
+from hitloom.functions.times import DAY
 from hitloom.operators.windows import with_window, with_window_end
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import by_window_day, window_store
 from hitloom.stores.tables import ParquetTable, Written
 
+# Up to this many touched windows are sent to every task, which spares a shuffle by window.
+_MAX_BROADCAST_WINDOWS = 1_000_000
+
 _VISITS = schemas.struct(schemas.SUMS, window_start=schemas.TIME, ip=schemas.STRING, load_day=schemas.DATE)
 LOADED_TRAFFIC = schemas.struct(schemas.TRAFFIC, load_count=schemas.LONG, last_load=schemas.DATE)
 
@@ -44,6 +48,8 @@ class DailyTraffic:
         )
         known = self._visits.read(days)
         touched = known.where(F.col("load_day") == load_day).select("window_start").distinct()
+        if len(days) * (DAY // self._window) <= _MAX_BROADCAST_WINDOWS:
+            touched = F.broadcast(touched)
         windows = known.join(touched, "window_start", "left_semi").groupBy("window_start").agg(*traffic)
         return self._windows.merge(with_window_end(windows, self._window), partitions=days)
 

@@ -1,9 +1,10 @@
 """Learn route templates such as ``product/{id}/{slug}`` from raw paths.
 
 A site has few routes but unboundedly many paths, so metrics by template stay few and readable.
-Segments are folded in two ways. Numbers and hashes are recognised by their shape. Names are
-recognised by their variety: if many different segments follow the same start in paths of the same
-depth, that position is a parameter. All learning runs on the different paths, not on the requests.
+Segments are folded in two ways. Numbers and hashes are recognised by their look, which gives a
+path's shape. Names are recognised by their variety: if many different segments follow the same
+start in paths of the same depth, that position is a parameter. This is learned from the different
+shapes, not from the requests.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,54 +14,53 @@ from hitloom.functions import measures
 from hitloom.functions.columns import named
 from hitloom.functions.text import ascii_lower
 from hitloom.operators import metrics
-from hitloom.operators.content import with_day_and_path
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.workspace import materialize
 
 ID = "{id}"
 SLUG = "{slug}"
 
-# A number, a UUID or a long hexadecimal hash, alone or before a file extension.
+# A whole segment that is a number, a UUID or a long hexadecimal hash, but for a file extension.
 _UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _HASH = "(?=[a-f]*[0-9])[0-9a-f]{12,}"
-_ID_SHAPE = rf"\A(?:[0-9]+|{_UUID}|{_HASH})(?=\.[a-z0-9]+\z|\z)"
+_ID_SEGMENT = rf"(?<![^/])(?:[0-9]+|{_UUID}|{_HASH})(?=(?:\.[a-z0-9]+)?(?:/|\z))"
 _EXTENSION = r"(?<=.)\.[a-z][a-z0-9]{0,4}\z"
 
+_TRAFFIC = ("path_count", "request_count", "error_count", "avg_bytes")
 
-def _segments(path: Column) -> Column:
-    """A path's segments in lower case, without a closing slash, and with ids folded."""
-    segments = F.split(F.rtrim(ascii_lower(path), F.lit("/")), "/")
-    return F.transform(segments, lambda segment: F.regexp_replace(segment, _ID_SHAPE, ID))
 
-
-def _positions(routes: DataFrame) -> DataFrame:
-    """One row for each literal segment below a site section, with the ``context`` that it stands in."""
-    index, segments = F.col("index"), F.col("segments")
-    return (
-        routes.select(segments, F.posexplode(segments).alias("index", "segment"))
-        .where((index > 0) & ~F.col("segment").startswith(ID) & ~F.col("segment").startswith(SLUG))
-        .withColumn("context", F.xxhash64(F.size(segments), F.array_join(F.slice(segments, 1, index), "/")))
-    )
+def path_shape(path: Column) -> Column:
+    """A path in lower case, without slashes at its ends, and with its ids folded."""
+    return F.regexp_replace(F.btrim(ascii_lower(path), F.lit("/")), _ID_SEGMENT, ID)
 
 
-def with_templates(paths: DataFrame, max_literals: int = 8) -> DataFrame:
-    """Add ``template`` to a table with one row per ``path``.
+def learn_templates(shapes: DataFrame, max_literals: int = 8) -> DataFrame:
+    """The ``template`` of each different ``shape`` in a table.
 
     A position stays literal while it has at most ``max_literals`` different segments. A folded
     file name keeps its extension. Folding one position can reveal the variety of a deeper one, as in
     ``users/{slug}/posts/{slug}``, so passes repeat until nothing is left to fold.
     """
-    routes = materialize(paths.withColumn("segments", _segments(F.col("path"))))
+    routes = shapes.select("shape").distinct().withColumn("segments", F.split("shape", "/"))
     while True:
-        positions = _positions(routes.select("segments").distinct())
+        positions = _positions(routes)
         variety = positions.groupBy("context").agg(F.count_distinct("segment").alias("variety"))
         parameters = materialize(variety.where(F.col("variety") > max_literals).select("context"))
         if parameters.isEmpty():
-            return routes.withColumn("template", F.array_join("segments", "/")).drop("segments")
-        folds = positions.join(parameters, "context").groupBy("segments").agg(F.collect_list("index").alias("folded"))
-        routes = materialize(
-            routes.join(folds, "segments", "left").withColumn("segments", F.transform("segments", _fold)).drop("folded")
-        )
+            return routes.select("shape", F.array_join("segments", "/").alias("template"))
+        folds = positions.join(parameters, "context").groupBy("shape").agg(F.collect_list("index").alias("folded"))
+        folded = routes.join(folds, "shape", "left").select("shape", F.transform("segments", _fold).alias("segments"))
+        routes = materialize(folded)
+
+
+def _positions(routes: DataFrame) -> DataFrame:
+    """One row for each literal segment below a site section, with the ``context`` that it stands in."""
+    index, segments = F.col("index"), F.col("segments")
+    return (
+        routes.select("*", F.posexplode(segments).alias("index", "segment"))
+        .where((index > 0) & ~F.col("segment").startswith(ID) & ~F.col("segment").startswith(SLUG))
+        .withColumn("context", F.xxhash64(F.size(segments), F.array_join(F.slice(segments, 1, index), "/")))
+    )
 
 
 def _fold(segment: Column, index: Column) -> Column:
@@ -70,26 +70,23 @@ def _fold(segment: Column, index: Column) -> Column:
 
 def template_summary(records: DataFrame, max_literals: int = 8) -> DataFrame:
     """Each learned template with its number of paths, its traffic and its most requested path."""
-    requests = with_day_and_path(records.where(F.isnotnull("url")))
-    paths = requests.groupBy("path").agg(*named(**measures.TALLIES))
-    busiest = F.min(F.struct(-F.col("request_count"), "path"))["path"]
-    return (
-        with_templates(paths, max_literals)
-        .groupBy("template")
-        .agg(*named(path_count="count(*)", example_path=busiest, **measures.MERGED_TALLIES))
-        .select("template", "path_count", "request_count", "error_count", "avg_bytes", "example_path")
-    )
+    templates = _template_traffic(records, DEFAULTS, max_literals)
+    return templates.select("template", *_TRAFFIC, F.col("busiest.path").alias("example_path"))
 
 
 def by_template(records: DataFrame, settings: Settings = DEFAULTS, max_literals: int = 8) -> DataFrame:
     """The traffic of each learned template in each window: the path metrics without their long tail."""
-    requests = metrics.classify(records.where(F.isnotnull("url")), settings, ["path"])
-    templates = with_templates(requests.select("path").distinct(), max_literals)
-    return (
-        requests.groupBy("window_start", "path")
-        .agg(*named(**measures.TALLIES))
-        .join(templates, "path")
-        .groupBy("window_start", "template")
-        .agg(*named(path_count="count(*)", **measures.MERGED_TALLIES))
-        .select("window_start", "template", "path_count", "request_count", "error_count", "avg_bytes")
+    templates = _template_traffic(records, settings, max_literals, "window_start")
+    return templates.select("window_start", "template", *_TRAFFIC)
+
+
+def _template_traffic(records: DataFrame, settings: Settings, max_literals: int, *by: str) -> DataFrame:
+    merged = named(**measures.MERGED_TALLIES, path_count="sum(path_count)", busiest="min(busiest)")
+    paths = (
+        metrics.classify(records.where(F.isnotnull("url")), settings, ["path"])
+        .groupBy(*by, "path")
+        .agg(*named(**measures.TALLIES, path_count="1", busiest=f"struct(-{measures.REQUESTS} AS rank, path)"))
     )
+    # A route with millions of ids is one shape, so nothing below meets a hot key.
+    shapes = materialize(paths.groupBy(*by, path_shape(F.col("path")).alias("shape")).agg(*merged))
+    return shapes.join(learn_templates(shapes, max_literals), "shape").groupBy(*by, "template").agg(*merged)

@@ -61,7 +61,7 @@ def quality_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = 18) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: int = 13) -> DataFrame:
     """The runs of offsets that are missing between neighbouring messages of a topic partition.
 
     A partition can hold most of the topic, so it is scanned in blocks of ``2 ** block_bits`` offsets.

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hitloom.session import task_count
 from hitloom.workspace import materialize
 
 
@@ -83,7 +84,8 @@ def with_running_max(rows: DataFrame, value: str, order: Sequence[str], name: st
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn("_within", F.max(value).over(so_far))
+        ranged.repartitionById(task_count(rows.sparkSession), "_range")
+        .withColumn("_within", F.max(value).over(so_far))
         .join(F.broadcast(carried), "_range")
         .select(*rows.columns, F.greatest("_within", "_carried").alias(name))
     )

@@ -22,10 +22,14 @@ from hitloom.operators.metrics import DIMENSIONS
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.trends import with_trends
 from hitloom.operators.windows import with_window_end
+from hitloom.session import task_count
 from hitloom.settings import DEFAULTS, Settings
 
 REPORT_KEY = ("window_start", *DIMENSIONS)
 
+# The fan-out is cut into at least about this many slices of equal traffic.
+_MIN_SLICES = 1024
+
 _TOTALS = {**measures.LOAD, "success_count": measures.SUCCESSES, "timestamp": measures.LATEST_TIME, **measures.SIZES}
 _BREAKDOWNS = {
     "path": measures.PATH,
@@ -151,13 +155,28 @@ def _profiles(parts: Parts, **shortlists: DataFrame) -> DataFrame:
 
 
 def _fan_out(parts: Parts, profiles: DataFrame) -> DataFrame:
-    """Multiply window profiles by their paths, methods and classes."""
-    tasks = profiles.sparkSession.sparkContext.defaultParallelism
-    # The shuffle gives this side a stage of its own. Adaptive execution then knows its real size,
-    # broadcasts it if it is small, and otherwise splits the paths of a busy window over many tasks.
-    shared = profiles.join(parts.breakdowns["method"], parts.key).repartition(tasks, "method", *parts.key)
-    rows = parts.breakdowns["path"].join(shared, parts.key)
-    return rows.select("*", F.inline("browser_type_list"), F.inline("ip_class_list"))
+    """Multiply window profiles by their paths, methods and classes.
+
+    One window may have most of the paths. So the paths of a busy window are cut into slices, in
+    proportion to its share of the requests, and each slice meets its own copy of the profile.
+    """
+    tasks, key = task_count(profiles.sparkSession), [*parts.key, "_slice"]
+    share = F.col("request_count") / parts.totals.agg(F.sum("request_count")).scalar()
+    slices = F.ceil(share * max(_MIN_SLICES, 4 * tasks)).alias("_slices")
+    # Fewer windows than there are slices can fill more than one, which bounds the broadcast.
+    busy = F.broadcast(parts.totals.select(*parts.key, slices).where("_slices > 1"))
+
+    def sliced(rows: DataFrame, choice: str) -> DataFrame:
+        return rows.join(busy, parts.key, "left").fillna({"_slices": 1}).selectExpr("*", f"{choice} AS _slice")
+
+    paths = sliced(parts.breakdowns["path"], "pmod(xxhash64(path), _slices)")
+    copies = (
+        sliced(profiles.join(parts.breakdowns["method"], parts.key), "explode(sequence(0L, _slices - 1))")
+        # Left to itself, Spark would size the tasks by what they read, a small part of what they emit.
+        .repartition(tasks, *key)
+        .select("*", F.inline("ip_class_list"))
+    )
+    return paths.join(copies.hint("merge"), key).select("*", F.inline("browser_type_list"))
 
 
 def _leading_rows(parts: Parts) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a stage that Spark can't size: one per core, or the shuffle partitions if more were asked for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions read, and release them afterwards. Lost blocks are recomputed."""

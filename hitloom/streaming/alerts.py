@@ -26,7 +26,7 @@ def standing_alerts(spark: SparkSession, store: str) -> DataFrame:
 def start_spike_alerts(
     records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Judge windows as their records arrive, and judge them again when they or their baseline change.
+    """Test windows as their records arrive, and test them again when they or their baseline change.
 
     Servers deliver the same hours at different times, so a window can look like a spike until the
     rest of its neighbours' lines come. Its alert is then overwritten as no longer standing.

@@ -30,7 +30,11 @@ def start_application(
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
 ) -> list[StreamingQuery]:
-    """Start all sinks: one query shows and archives the records, and one keeps the traffic's state."""
+    """Start all sinks: one query shows and archives the records, and one keeps the traffic's state.
+
+    Each query parses the topic for itself. A single query could not hold state beside the raw
+    rows, and would have to read all earlier visitors of its windows again in every batch.
+    """
     records = stream_records(spark, topic, pace.max_rows).select(*schemas.ARCHIVED_RECORD.names)
     archive = raw.archive(spark, f"{store}/raw")
 

@@ -92,7 +92,8 @@ def start_batches(
             raise
         log.info("%s: batch %d succeeded, %s", job, batch_id, written)
 
-    return start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(run_batch), checkpoint, pace)
+    writer = stream.writeStream.queryName(f"{job} at {checkpoint}").outputMode(output_mode).foreachBatch(run_batch)
+    return start(spark, writer, checkpoint, pace)
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int, pace: Pace) -> Written:

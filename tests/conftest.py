@@ -45,6 +45,12 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def dataset(request):
+    """Each of the two datasets that have rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """A dataset whose tables have no rows."""

@@ -34,7 +34,11 @@ TEXT_CASES = {
         **dict.fromkeys(["", "-", None], "(direct)"),
         **dict.fromkeys(["example.com", "http:///a", "android-app://a", " http://a"], "(invalid)"),
     },
-    requests.path_terms: {"Red-shoes/RED_42.html": ["red", "shoes", "42", "html"], "CAFE\u0301": ["cafe\u0301"], "": []},
+    requests.path_terms: {
+        "Red-shoes/RED_42.html": ["red", "shoes", "42", "html"],
+        "CAFE\u0301/CAFÉ": ["cafe\u0301", "café"],
+        "": [],
+    },
 }
 STATUS_CASES = {
     requests.is_success: {0: True, 101: True, 299: True, 300: False, None: False},
@@ -51,9 +55,7 @@ def test_classifier(spark, function):
     assert dict(inputs.select("value", function(F.col("value"))).collect()) == cases
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-def test_rules_too_many_to_inline_give_the_same_classes(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
-    clients, rules = read_records(spark, folder).select("ip", "user_agent"), read_table(spark, folder, "class_rules")
+def test_rules_too_many_to_inline_give_the_same_classes(spark, dataset):
+    clients, rules = read_records(spark, dataset).select("ip", "user_agent"), read_table(spark, dataset, "class_rules")
     inlined, joined = class_rules.with_classes(clients, rules), class_rules.with_classes(clients, rules, 0)
     assert values(joined, *inlined.columns) == values(inlined)

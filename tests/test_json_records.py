@@ -61,16 +61,14 @@ def test_unreadable_body_is_dropped(imported, body):
     assert body not in imported
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-def test_exported_bodies_hold_all_fields_in_order(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_exported_bodies_hold_all_fields_in_order(spark, dataset):
     expected = [
         (row.record_id, [(name, row[name]) for name in schemas.RECORD.names])
-        for row in read_records(spark, folder).where("timestamp IS NOT NULL").orderBy("record_id").collect()
+        for row in read_records(spark, dataset).where("timestamp IS NOT NULL").orderBy("record_id").collect()
     ]
     for _, members in expected:
         members[1] = ("timestamp", f"{members[1][1]:%Y-%m-%d %H:%M:%S}")
-    exported = values(ingest.export_json_records(spark, folder))
+    exported = values(ingest.export_json_records(spark, dataset))
     assert [(record_id, list(json.loads(body).items())) for record_id, body in exported] == expected
 
 

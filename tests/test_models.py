@@ -1,6 +1,7 @@
 """Analyses that iterate or learn, against brute force or held-out labels."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean, pstdev
@@ -39,9 +40,14 @@ def stationary_shares(moves):
     return dict(zip(pages, np.linalg.solve(np.eye(len(pages)) - following.T, np.full(len(pages), 0.15 / len(pages)))))
 
 
-def test_page_importance_solves_the_walk(spark, data_dir):
-    moves = values(page_rank.page_moves(read_records(spark, data_dir), "https://shop.example"))
-    ranked = dict(values(models.page_importance(spark, data_dir), "path", "importance"))
+def test_page_importance_solves_the_walk(spark, dataset):
+    steps = Counter()
+    for row in read_records(spark, dataset).dropna(subset=["timestamp", "status", "url", "referrer"]).collect():
+        ends = re.match(r"https://shop\.example/([^?#]*)", row.referrer), re.match("/([^?#]*)", row.url)
+        if row.status < 300 and all(ends):
+            steps[ends[0][1], ends[1][1]] += 1
+    moves = [(a, b, count) for (a, b), count in steps.items() if a != b and "." not in a + b]
+    ranked = dict(values(models.page_importance(spark, dataset), "path", "importance"))
     assert ranked == pytest.approx(stationary_shares(moves), rel=1e-7)
 
 
@@ -87,13 +93,19 @@ def clip(counts):
         kept = {start: count for start, count in kept.items() if start not in dropped}
 
 
-def test_baseline_equals_clipping_by_hand(spark, data_dir):
+def test_baseline_equals_clipping_by_hand(spark, dataset):
     hours = defaultdict(Counter)
-    for time in filter(None, values(read_records(spark, data_dir), "timestamp")):
+    for time in filter(None, values(read_records(spark, dataset), "timestamp")):
         hours[time.hour][time - (time - at("00:00")) % WINDOW] += 1
-    actual = {row[0]: row[1:] for row in values(models.clipped_traffic_baseline(spark, data_dir))}
+    actual = {row[0]: row[1:] for row in values(models.clipped_traffic_baseline(spark, dataset))}
     assert actual == {start: result for counts in hours.values() for start, result in clip(counts).items()}
-    assert max(result[-1] or 0 for result in actual.values()) > 1
+
+
+def test_large_spike_hides_a_smaller_one_for_one_pass(spark):
+    counts = [100_000, 500] + [10] * 20
+    rows = [{"window_start": at("00:00") + timedelta(days=n), "request_count": count} for n, count in enumerate(counts)]
+    clipped = values(baseline.clipped_baseline(table(spark, schemas.LOAD, rows)))
+    assert [row[1:] for row in clipped[:3]] == [(100_000, 10, 0, 1), (500, 10, 0, 2), (10, 10, 0, None)]
 
 
 def test_window_exactly_three_deviations_away_is_kept(spark):
@@ -189,6 +201,21 @@ def test_segments_explain_most_of_the_differences_between_clients(spark, data_di
     assert clients.groupby(list(segments.FEATURES)).segment_id.nunique().max() == 1
 
 
+def test_client_profiles_equal_counting_by_hand(spark, awkward_dir):
+    clients = defaultdict(list)
+    for row in read_records(spark, awkward_dir).dropna(subset=["ip", "timestamp"]).collect():
+        clients[row.ip].append(row)
+
+    def profile(rows):
+        errors = sum((row.status or 0) >= 400 for row in rows)
+        direct = sum(row.referrer in (None, "", "-") for row in rows)
+        urls = len({row.url for row in rows} - {None})
+        return len(rows), errors / len(rows), direct / len(rows), urls / len(rows)
+
+    actual = {row[0]: row[1:-1] for row in values(models.client_segments(spark, awkward_dir))}
+    assert actual == {ip: profile(rows) for ip, rows in clients.items()}
+
+
 def test_fewer_kinds_of_client_than_segments(spark):
     scanner = [request(ip="c", status=404, url=None), request(ip="c", referrer="x")]
     clients = segments.segment_clients(records(spark, [request(ip="a"), request(ip="b"), *scanner]))

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from hitloom.operators import metrics, report
 from hitloom.plans.catalog import QUERIES
+from tests.builders import values
 
 # For lazy queries, the most scans of the input that a run may need.
 SCANS = {
@@ -16,11 +19,22 @@ SCANS = {
     "dashboard_rollup": 1,
     "visitor_sessions": 1,
     "custom_class_metrics": 1,
-    "wide_report": 5,
-    "report_row_trends": 5,
+    # One for each of the five parts, and one of the times alone that finds the busy windows.
+    "wide_report": 6,
+    "report_row_trends": 6,
 }
 
 
+def final_lines(plan):
+    """The lines of an explained plan, without the first drafts of the query and its subqueries."""
+    draft_depth = float("inf")
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else float("inf")
+            yield line
+
+
 @pytest.fixture
 def plan_of(spark, awkward_dir, capsys):
     """The plan that a query ended up with after adaptive execution."""
@@ -29,7 +43,7 @@ def plan_of(spark, awkward_dir, capsys):
         result = QUERIES[name](spark, awkward_dir)
         result.collect()
         result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return "\n".join(final_lines(capsys.readouterr().out))
 
     return final_plan
 
@@ -59,3 +73,14 @@ def test_each_line_is_matched_once(plan_of):
 @pytest.mark.parametrize("name", ["latest_request_per_key", "top_clients_per_day"])
 def test_hot_group_is_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(name))
+
+
+def test_window_with_most_of_the_paths_is_fanned_out_by_all_tasks(spark):
+    requests = spark.range(30_000).selectExpr(
+        "timestamp_ntz'2024-01-01' + if(id < 20000, 0, id % 100) * INTERVAL 5 MINUTES AS timestamp",
+        "'/' || least(id, 20000) AS url",
+        *("'GET' AS method", "'a' AS ip", "'b' AS user_agent", "200 AS status", "id AS bytes"),
+    )
+    rows = report.wide_report(report.parts_of(metrics.classify(requests)))
+    per_task = values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == 20_100 and max(per_task) < 5_000

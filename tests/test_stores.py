@@ -130,7 +130,8 @@ def test_days_can_be_rebuilt_in_any_order(spark, tmp_path):
     new_year, next_day = date(2024, 1, 1), date(2024, 1, 2)
     for days in [(next_day, next_day), (new_year, new_year), (date(2023, 1, 1), date(2023, 12, 31)), (new_year,) * 2]:
         rebuild.rebuild_days(stored, tmp_path, *days)
-    assert values(rebuild.trended_traffic_table(spark, tmp_path).read()) == values(trends.with_trends(metrics.traffic(stored)))
+    in_one_run = trends.with_trends(metrics.traffic(stored))
+    assert values(rebuild.trended_traffic_table(spark, tmp_path).read()) == values(in_one_run)
 
 
 def test_daily_loads_correct_old_windows_and_can_be_repeated(spark, tmp_path):

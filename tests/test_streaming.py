@@ -140,19 +140,17 @@ def test_window_closes_ten_minutes_after_its_end_and_leaves_the_state(spark, tmp
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 2
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-def test_closed_windows_miss_nothing_but_stragglers(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_closed_windows_miss_nothing_but_stragglers(spark, dataset):
     closing = f"""
         SELECT *, max(timestamp) OVER (ORDER BY received_at, record_id) < window_end + INTERVAL 10 MINUTE AS is_timely
         FROM ({shared_sql.REQUESTS}) QUALIFY max(timestamp) OVER () >= window_end + INTERVAL 10 MINUTE"""
 
     def traffic(requests):
-        rows = connect(folder).sql(shared_sql.per_window(shared_sql.TRAFFIC_MEASURES, requests)).fetchall()
+        rows = connect(dataset).sql(shared_sql.per_window(shared_sql.TRAFFIC_MEASURES, requests)).fetchall()
         return {row[0]: row for row in rows}
 
     whole, timely = traffic(closing), traffic(f"FROM ({closing}) WHERE is_timely")
-    emitted = values(streams.stream_closed_windows(spark, folder))
+    emitted = values(streams.stream_closed_windows(spark, dataset))
     starts = [row[0] for row in emitted]
     assert len(starts) == len(set(starts)) and set(timely) <= set(starts) <= set(whole)
     for start, end, count, *measures in emitted:

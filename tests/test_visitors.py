@@ -42,26 +42,22 @@ def test_sketches_of_many_visitors_merge_without_counting_any_twice(spark):
     assert_good_estimates(rolling, [40_000, 60_000, 60_000])
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-def test_rolling_estimates_are_close_to_exact_counts(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
-    exact = connect(folder).sql("""
+def test_rolling_estimates_are_close_to_exact_counts(spark, dataset):
+    exact = connect(dataset).sql("""
         WITH hits AS (SELECT date_trunc('hour', timestamp) AS start, ip FROM log_records WHERE timestamp IS NOT NULL)
         SELECT start, count(*), count(DISTINCT ip),
             (SELECT count(DISTINCT ip) FROM hits WHERE start BETWEEN own.start - INTERVAL 23 HOUR AND own.start)
         FROM hits own GROUP BY start ORDER BY start""")
     expected = list(zip(*exact.fetchall()))
-    actual = list(zip(*values(dashboards.approx_rolling_visitors(spark, folder))))
+    actual = list(zip(*values(dashboards.approx_rolling_visitors(spark, dataset))))
     assert actual[:2] == expected[:2]
     assert_good_estimates(actual[2], expected[2])
     assert_good_estimates(actual[3], expected[3])
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-def test_streamed_estimates_are_close_to_exact_counts(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_streamed_estimates_are_close_to_exact_counts(spark, dataset):
     statement = shared_sql.per_window(shared_sql.IP_CLASS_MEASURES, key="window_start")
-    expected = list(zip(*sorted(connect(folder).sql(statement).fetchall())))
-    actual = list(zip(*values(streams.stream_visitor_estimates(spark, folder))))
+    expected = list(zip(*sorted(connect(dataset).sql(statement).fetchall())))
+    actual = list(zip(*values(streams.stream_visitor_estimates(spark, dataset))))
     assert actual[:3] == expected[:3]
     assert_good_estimates(actual[3], expected[3])
