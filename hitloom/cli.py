@@ -41,7 +41,9 @@ def _chosen(defaults: _Choices, args: Namespace) -> _Choices:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return SparkSession.builder.appName(f"hitloom {args.command}").config("spark.ui.enabled", args.ui).getOrCreate()
+    # Recording a call site for every expression would slow down the planning of each micro-batch.
+    options = {"spark.ui.enabled": args.ui, "spark.python.sql.dataFrameDebugging.enabled": False}
+    return SparkSession.builder.appName(f"hitloom {args.command}").config(map=options).getOrCreate()
 
 
 def _records(args: Namespace) -> DataFrame:

@@ -55,4 +55,4 @@ class DailyTraffic:
 
     def read(self) -> DataFrame:
         """One row per window, with the number of loads that had records for it and the latest of them."""
-        return self._windows.read_compacted()
+        return self._windows.read()

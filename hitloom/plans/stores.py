@@ -38,7 +38,7 @@ def merge_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = raw.raw_store(spark, path)
     store.merge(read_table(spark, data_dir, "raw_logs"))
     bulk_loads.merge_records(read_records(spark, data_dir), path)
-    return store.read_compacted()
+    return store.read()
 
 
 def raw_logs_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the full report as search documents, and return the document store."""
     path = fresh_path(spark, "documents")
     bulk_loads.merge_documents(read_records(spark, data_dir), path)
-    return document_store(spark, path).read_compacted()
+    return document_store(spark, path).read()
 
 
 def backfill_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

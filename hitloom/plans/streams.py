@@ -7,6 +7,7 @@ stops, so every query here also resumes from its checkpoint.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
+from hitloom.functions.columns import or_zero
 from hitloom.functions.text import decode_utf8
+from hitloom.functions.times import DAY
 from hitloom.sources.dataset import read_records, read_table
 from hitloom.sources.replay import Replay
 from hitloom.sources.topics import FolderTopic, stream_records
@@ -34,10 +37,10 @@ _BATCH_FOLDERS = 12
 
 
 @contextmanager
-def _replaying(rows: DataFrame, order: Column) -> Iterator[tuple[Replay, str, Pace]]:
+def _replaying(rows: DataFrame, order: Column, instalments: int = 3) -> Iterator[tuple[Replay, str, Pace]]:
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
-        replay = Replay(rows, order, folder)
+        replay = Replay(rows, order, folder, instalments)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(1 + replay.row_count // _FEW_ROWS_PER_PARTITION, cores)
         partitions = max(worthwhile, replay.row_count // _MANY_ROWS_PER_PARTITION)
@@ -53,9 +56,12 @@ def _consume_topic(
 
 
 def _analyse_batches(spark: SparkSession, data_dir: str, analysis: batch_reports.BatchAnalysis) -> str:
-    store, default = fresh_path(spark, "batches"), batch_reports.DEFAULT_BATCHING
-    with _replaying(read_table(spark, data_dir, "log_messages"), default.batch_id()) as (replay, checkpoint, pace):
-        batching = batch_reports.Batching(per_folder=1 + replay.row_count // (default.offsets * _BATCH_FOLDERS))
+    """One job analyses any number of batches side by side, so the topic is delivered in just two halves."""
+    store, messages = fresh_path(spark, "batches"), read_table(spark, data_dir, "log_messages")
+    batch_id = batch_reports.DEFAULT_BATCHING.batch_id()
+    (span,) = messages.agg(or_zero(F.max(batch_id) - F.min(batch_id))).first()
+    batching = batch_reports.Batching(per_folder=1 + span // _BATCH_FOLDERS)
+    with _replaying(messages, batch_id, instalments=2) as (replay, checkpoint, pace):
         for _ in replay.deliveries():
             analysis.start(spark, replay.inbox, store, checkpoint, pace, batching=batching).awaitTermination()
     return store
@@ -177,7 +183,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record feed with every record once, however often it was delivered."""
-    store = _consume_records(spark, data_dir, raw_writers.start_drop_replays, "record_id", *schemas.RECORD.names)
+    start = partial(raw_writers.start_drop_replays, period=DAY)
+    store = _consume_records(spark, data_dir, start, "record_id", *schemas.RECORD.names)
     return raw_writers.distinct_feed(spark, store).read()
 
 

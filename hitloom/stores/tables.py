@@ -177,14 +177,16 @@ class KeyedTable:
         self._recency = schemas.struct(precedence or StructType(), **{self._BATCH: schemas.LONG})
         self.files = ParquetTable(spark, path, schemas.struct(schema, self._recency), partition_by, sort_by)
 
-    def read(self, partitions: Iterable[str] | None = None, *, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a micro-batch that may be running again."""
+    def read(self) -> DataFrame:
+        """The current rows. Only the partitions that await compaction are shuffled; the others are just scanned."""
+        pending = self._partitions_where(F.isnotnull(self._BATCH))
+        compacted = self.files.read(set(self.files.partitions()) - set(pending))
+        return compacted.unionByName(self._current(pending, None)).select(*self.schema.names)
+
+    def read_partitions(self, partitions: Iterable[str], *, before_batch: int | None = None) -> DataFrame:
+        """The rows of some partitions: as they are, or as they stood before a micro-batch that may run again."""
         return self._current(partitions, before_batch).select(*self.schema.names)
 
-    def read_compacted(self) -> DataFrame:
-        """The current rows by a plain scan. Valid only if no upsert awaits compaction."""
-        return self.files.read().select(*self.schema.names)
-
     def upsert(self, rows: DataFrame, batch_id: int) -> Written:
         """Write one micro-batch. Ids must not fall, and running a batch again changes nothing."""
         return self.files.append(self._stamped(rows, batch_id))
@@ -211,17 +213,21 @@ class KeyedTable:
         """
         batch = F.col(self._BATCH)
         is_settled = batch.isNotNull() if before_batch is None else batch < before_batch
-        pending = self.files.partitions_of(self.files.read().where(is_settled))
+        pending = self._partitions_where(is_settled)
         if not pending:
             return Written(0)
         settled = self._stamped(self._current(pending, before_batch), None)
         recent = self.files.read(pending).where(batch.isNotNull() & ~is_settled)
         return self.files.replace_partitions(settled.unionByName(recent))
 
+    def _partitions_where(self, condition: Column) -> list[str]:
+        # Parquet's statistics rule out compacted files, so only their footers are read.
+        return self.files.partitions_of(self.files.read().where(condition))
+
     def _stamped(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
         return rows.withColumn(self._BATCH, F.lit(batch_id).cast("bigint"))
 
-    def _current(self, partitions: Iterable[str] | None, before_batch: int | None) -> DataFrame:
+    def _current(self, partitions: Iterable[str], before_batch: int | None) -> DataFrame:
         rows = self.files.read(partitions)
         if before_batch is not None:
             rows = rows.where(F.isnull(self._BATCH) | (F.col(self._BATCH) < before_batch))

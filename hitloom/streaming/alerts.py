@@ -41,7 +41,8 @@ def start_spike_alerts(
         # A stored day has at least one window, so this many days hold a frame, however long the gaps.
         reach, stored_days = settings.frame - 1, series.files.partitions()
         stale_days = with_neighbours(changed_days, stored_days, after=reach)
-        flagged = trends.with_trends(series.read(with_neighbours(stale_days, stored_days, before=reach)), settings)
+        windows = series.read_partitions(with_neighbours(stale_days, stored_days, before=reach))
+        flagged = trends.with_trends(windows, settings)
         is_stale = by_window_day()["day_bucket"].cast("string").isin(stale_days)
         return alerts.replace_partitions(spikes.alert_states(flagged.where(is_stale), settings))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
+from hitloom.functions.times import HOUR, period_start
 from hitloom.operators.ordering import latest_per_key
 from hitloom.operators.raw_keys import RAW_KEY
 from hitloom.sources.topics import stream_records
@@ -44,25 +45,31 @@ def start_raw_archive(
     return start_batches("archive", records, raw.archive(spark, store).add, checkpoint, pace, own_store=store)
 
 
-def distinct_feed(spark: SparkSession, store: str) -> ParquetTable:
-    """The output of :func:`start_drop_replays`: received records by day of arrival."""
-    by_arrival = {"arrival_day": F.to_date("received_at")}
+def distinct_feed(spark: SparkSession, store: str, period: timedelta = HOUR) -> ParquetTable:
+    """The output of :func:`start_drop_replays`: received records, filed by their period of arrival."""
+    by_arrival = {"arrival": period_start("received_at", period)}
     return ParquetTable(spark, store, schemas.RECEIVED_RECORD, by_arrival, sort_by=["record_id"])
 
 
-def start_drop_replays(records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
+def start_drop_replays(
+    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, period: timedelta = HOUR
+) -> StreamingQuery:
     """Pass on the first copy of each ``record_id`` in a stream of received records.
 
     The output itself is the memory of what was seen, so there is no state that would grow without
     end, and no horizon after which a copy slips through. Copies agree in their arrival time, so
-    a batch only checks its own arrival days, and within them its own range of ids.
+    a batch only checks its own periods of arrival, and within them its own range of ids.
+    The ``period`` must stay the same for the life of a store.
     """
-    output = distinct_feed(records.sparkSession, store)
+    output = distinct_feed(records.sparkSession, store, period)
 
     def write(batch: DataFrame, batch_id: int) -> Written:
-        extent = batch.agg(F.collect_set(F.to_date("received_at")), F.min("record_id"), F.max("record_id"))
-        days, lowest, highest = extent.first()
-        seen = output.read(map(str, days)).where(F.col("record_id").between(lowest, highest))
+        arrivals = batch.groupBy(period_start("received_at", period).alias("arrival"))
+        extents = arrivals.agg(F.min("record_id"), F.max("record_id")).collect()
+        if not extents:
+            return Written(0)
+        periods, lowest, highest = zip(*extents)
+        seen = output.read(map(str, periods)).where(F.col("record_id").between(min(lowest), max(highest)))
         first_copies = latest_per_key(batch, ["record_id"], ["received_at"])
         return output.append(first_copies.join(seen.select("record_id"), "record_id", "left_anti"))
 

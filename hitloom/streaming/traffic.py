@@ -56,7 +56,7 @@ def start_running_traffic(
 
     def write(changed: DataFrame, batch_id: int) -> Written:
         with persisted(_changed_windows(changed)) as windows:
-            earlier = table.read(table.files.partitions_of(windows), before_batch=batch_id)
+            earlier = table.read_partitions(table.files.partitions_of(windows), before_batch=batch_id)
             current = windows.join(earlier.select("window_start", "unique_visitors"), "window_start", "left")
             visitors = or_zero("unique_visitors") + F.col("new_visitors")
             written = upsert_batch(table, current.withColumn("unique_visitors", visitors), batch_id, pace)

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB statement over the same dataset."""
+"""Compare a result with a DuckDB statement over the same dataset."""
 
 import importlib
 from pathlib import Path
@@ -23,9 +23,9 @@ def connect(data_dir):
 
 
 def assert_matches_sql(result, statement, data_dir):
-    """The same column names and types, and bit for bit the same rows, as often, in any order."""
+    """The Arrow table has the same column names and types, and bit for bit the same rows, in any order."""
     database = connect(data_dir)
-    database.from_arrow(result.toArrow()).create("actual")
+    database.from_arrow(result).create("actual")
     database.execute(f"CREATE TABLE expected AS {statement}")
     actual, expected = database.table("actual"), database.table("expected")
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))

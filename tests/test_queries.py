@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, and against inputs without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hitloom.plans.catalog import QUERIES
@@ -8,13 +10,27 @@ from tests.comparison import assert_matches_sql, statement_for
 WITH_SQL = [name for name, query in QUERIES.items() if statement_for(query)]
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures of the selected tests' results. Small queries leave most cores idle, so a few run at once."""
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["data"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    query, folder = QUERIES[name], request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, folder), statement_for(query), folder)
+def test_query_matches_its_sql(results, request, name, data):
+    assert_matches_sql(results[name, data].result(), statement_for(QUERIES[name]), request.getfixturevalue(data))
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_query_without_sql_gives_no_rows_for_none(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_sql_gives_no_rows_for_none(results, name, data):
+    assert results[name, data].result().num_rows == 0

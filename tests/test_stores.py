@@ -51,7 +51,7 @@ def test_merge_replaces_whole_rows_and_leaves_other_partitions_alone(spark, tmp_
     keyed.merge(stock(spark, (1, "a", 1), (1, None, 2), (1, "kept", 3), (2, "a", 4)))
     untouched = files_under(tmp_path / "table" / "shelf=2")
     keyed.merge(stock(spark, (1, "a", None), (1, None, 5)))
-    assert values(keyed.read_compacted()) == [(1, None, 5), (1, "a", None), (1, "kept", 3), (2, "a", 4)]
+    assert values(keyed.files.read(), *SCHEMA.names) == [(1, None, 5), (1, "a", None), (1, "kept", 3), (2, "a", 4)]
     assert files_under(tmp_path / "table" / "shelf=2") == untouched
 
 
@@ -76,9 +76,15 @@ def test_compaction_keeps_the_current_rows_and_the_open_batch(spark, keyed):
     current = [(1, "a", 2), (1, "from 0", 0), (1, "from 1", 0), (1, "from 2", 0)]
     keyed.compact(before_batch=2)
     assert values(keyed.read()) == current
-    assert values(keyed.read(before_batch=2)) == [(1, "a", 1), (1, "from 0", 0), (1, "from 1", 0)]
+    assert values(keyed.read_partitions(["1"], before_batch=2)) == [(1, "a", 1), (1, "from 0", 0), (1, "from 1", 0)]
     keyed.compact()
-    assert values(keyed.read_compacted()) == current
+    assert values(keyed.files.read(), *SCHEMA.names) == current
+
+
+def test_reader_sees_compacted_and_upserted_partitions_together(spark, keyed):
+    keyed.merge(stock(spark, (1, "a", 1), (2, "a", 1), (2, "b", 1)))
+    keyed.upsert(stock(spark, (2, "a", 2), (3, "a", 2)), 0)
+    assert values(keyed.read()) == [(1, "a", 1), (2, "a", 2), (2, "b", 1), (3, "a", 2)]
 
 
 def test_day_cut_into_many_files_is_numbered_through(spark, data_dir, tmp_path):
@@ -105,7 +111,7 @@ def test_documents_written_twice_are_stored_once(spark, tmp_path):
     requests = records(spark, [request(url=None), request(method=None)])
     for _ in range(2):
         bulk_loads.merge_documents(requests, tmp_path)
-    stored = document_store(spark, tmp_path).read_compacted()
+    stored = document_store(spark, tmp_path).files.read()
     assert values(stored, "path", "method") == [(None, None), (None, "GET"), ("a", None), ("a", "GET")]
 
 

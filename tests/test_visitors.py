@@ -1,7 +1,5 @@
 """Sessions, heavy hitters, and the accuracy of visitor estimates."""
 
-import pytest
-
 from hitloom.operators import visitors
 from hitloom.plans import dashboards, shared_sql, streams
 from tests.builders import at, records, request, values
