@@ -179,6 +179,7 @@ _ARGUMENTS = {
     "--interval": {"type": _duration, "help": "time between micro-batches, such as 10s"},
     "--once": {"dest": "interval", "action": "store_const", "const": None, "help": "take what is there, then stop"},
     "--max-rows": {"type": int, "help": "most messages in a micro-batch; 0 for no limit"},
+    "--period": {"type": _duration, "help": "time per folder of report and drop-replays; fixed by the first write"},
     "--state-partitions": {"type": int, "help": "tasks that share the state; fixed by the first start"},
     "--window": {"type": _duration, "help": "length of a window (default 5m)"},
     "--frame": {"type": int, "help": "windows in a moving average (default 3)"},
@@ -191,21 +192,21 @@ _ARGUMENTS = {
 }
 
 _PACING = "--interval --once --max-rows"
-_JUDGING = "--window --frame --traffic-factor --error-factor --bandwidth-factor"
+_TRENDS = "--window --frame --traffic-factor --error-factor --bandwidth-factor"
 _STATE = "--state-partitions --horizon"
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "ship": (_ship, "logs topic checkpoint --key --interval --once"),
     "run": (_run, f"topic store checkpoint {_PACING} --window {_STATE}"),
-    "stream": (_stream, f"job topic store checkpoint {_PACING} {_JUDGING} {_STATE} --lateness --client-limit"),
-    "feed-search": (_feed_search, f"topic index checkpoint {_PACING} {_JUDGING}"),
+    "stream": (_stream, f"job topic store checkpoint {_PACING} {_TRENDS} {_STATE} --period --lateness --client-limit"),
+    "feed-search": (_feed_search, f"topic index checkpoint {_PACING} {_TRENDS}"),
     "watch": (_watch, f"topic checkpoint {_PACING}"),
     "read": (_read, "job store --output"),
-    "backfill": (_backfill, f"logs store --apply-offset {_JUDGING}"),
+    "backfill": (_backfill, f"logs store --apply-offset {_TRENDS}"),
     "merge": (_merge, "records store"),
     "compact": (_compact, "store"),
-    "documents": (_documents, f"records store {_JUDGING}"),
-    "rebuild": (_rebuild, f"raw_store store first_day last_day {_JUDGING}"),
+    "documents": (_documents, f"records store {_TRENDS}"),
+    "rebuild": (_rebuild, f"raw_store store first_day last_day {_TRENDS}"),
     "load-day": (_load_day, "records store day --window"),
     "export-json": (_export_json, "records folder"),
     "import-json": (_import_json, "folder store"),

@@ -7,7 +7,6 @@ stops, so every query here also resumes from its checkpoint.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,22 +36,24 @@ _BATCH_FOLDERS = 12
 
 
 @contextmanager
-def _replaying(rows: DataFrame, order: Column, instalments: int = 3) -> Iterator[tuple[Replay, str, Pace]]:
+def _replaying(
+    rows: DataFrame, order: Column, instalments: int = 3, period: timedelta = DAY
+) -> Iterator[tuple[Replay, str, Pace]]:
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
         replay = Replay(rows, order, folder, instalments)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(1 + replay.row_count // _FEW_ROWS_PER_PARTITION, cores)
         partitions = max(worthwhile, replay.row_count // _MANY_ROWS_PER_PARTITION)
-        yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, state_partitions=partitions)
+        pace = Pace(interval=None, max_rows=None, state_partitions=partitions, period=period)
+        yield replay, f"{folder}/checkpoint", pace
 
 
-def _consume_topic(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str, **options: object
-) -> None:
-    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
+def _consume_topic(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str) -> None:
+    messages = read_table(spark, data_dir, "log_messages")
+    with _replaying(messages, F.col("broker_time"), period=_REPORT_PERIOD) as (replay, checkpoint, pace):
         for _ in replay.deliveries():
-            start(spark, replay.inbox, store, checkpoint, pace, **options).awaitTermination()
+            start(spark, replay.inbox, store, checkpoint, pace).awaitTermination()
 
 
 def _analyse_batches(spark: SparkSession, data_dir: str, analysis: batch_reports.BatchAnalysis) -> str:
@@ -105,7 +106,7 @@ def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report over whole windows, with averages and flags, kept current as the topic is consumed."""
     store = fresh_path(spark, "live-report")
-    _consume_topic(spark, data_dir, live_report.start_live_report, store, period=_REPORT_PERIOD)
+    _consume_topic(spark, data_dir, live_report.start_live_report, store)
     return live_report.LiveReport(spark, store).read()
 
 
@@ -183,8 +184,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record feed with every record once, however often it was delivered."""
-    start = partial(raw_writers.start_drop_replays, period=DAY)
-    store = _consume_records(spark, data_dir, start, "record_id", *schemas.RECORD.names)
+    store = _consume_records(spark, data_dir, raw_writers.start_drop_replays, "record_id", *schemas.RECORD.names)
     return raw_writers.distinct_feed(spark, store).read()
 
 

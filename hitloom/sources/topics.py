@@ -13,8 +13,8 @@ from hitloom.operators.parsing import parse_messages
 from hitloom.stores.connectors import send
 from hitloom.stores.tables import ParquetTable, Written
 
-# A file stream can only be capped in whole files. Caps in rows assume files of this size.
-ROWS_PER_FILE = 10_000
+# A file stream is capped by size, in whole files. Caps in rows assume this size of a compressed request.
+BYTES_PER_ROW = 40
 
 # The low bits of ``monotonically_increasing_id`` that count the rows of one task.
 _ROW_BITS = 33
@@ -25,7 +25,7 @@ def stream_folder(
 ) -> DataFrame:
     """The rows of Parquet files as they appear anywhere under a folder, oldest file first."""
     if max_rows:
-        options["maxFilesPerTrigger"] = str(max(max_rows // ROWS_PER_FILE, 1))
+        options["maxBytesPerTrigger"] = str(max_rows * BYTES_PER_ROW)
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
 
 

@@ -7,6 +7,7 @@ executors and retried tasks leave no trace.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from hitloom import schemas
 from hitloom.functions.columns import named
+from hitloom.functions.times import period_start
 from hitloom.operators.ordering import latest_per_key
 from hitloom.workspace import Folder
 
@@ -35,6 +37,11 @@ class Written:
         return f"{self.rows} rows written" + (f" under {' to '.join(ends)}" if ends else "")
 
 
+def by_period(time: str, length: timedelta) -> dict[str, Column]:
+    """A partitioning by clock-aligned periods. Its name holds the length, so a table refuses any other."""
+    return {f"period_{length.total_seconds():.0f}s": period_start(time, length)}
+
+
 def with_neighbours(partitions: Iterable[str], stored: list[str], *, before: int = 0, after: int = 0) -> set[str]:
     """``partitions`` and, for each, the nearest few ``before`` and ``after`` it among the sorted ``stored``."""
     wanted = set(partitions)
@@ -109,6 +116,9 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = False) -> Written:
         levels = list(self._partition_by)
+        stored_levels = {name.partition("=")[0] for name in self.folder.names() if "=" in name}
+        if others := stored_levels - {self._top_level}:
+            raise ValueError(f"{self.folder.path} is partitioned by {min(others)}, not by {self._top_level}")
         filed = rows.withColumns(self._partition_by).select(*dict.fromkeys([*self.schema.names, *levels]))
         if regroup:
             filed = filed.hint("rebalance", *levels)

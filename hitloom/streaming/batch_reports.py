@@ -30,7 +30,7 @@ from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
 
 @dataclass(frozen=True)
 class Batching:
-    """How a topic is cut into batches, and how those are filed. It must stay the same for a store's life.
+    """How a topic is cut into batches, and how those are filed. The first write fixes it in the store.
 
     Attributes:
         offsets: The length of a batch's range of offsets.
@@ -47,7 +47,7 @@ class Batching:
 
     def folders(self) -> dict[str, Column]:
         """The partitioning of tables with a ``batch_id``."""
-        return {"batches": floor_div(F.col("batch_id"), self.per_folder)}
+        return {f"batches_{self.per_folder}x{self.offsets}": floor_div(F.col("batch_id"), self.per_folder)}
 
 
 DEFAULT_BATCHING = Batching()

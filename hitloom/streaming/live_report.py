@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.functions.times import DAY, period_start
+from hitloom.functions.times import DAY
 from hitloom.operators import report, tallies
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
-from hitloom.stores.tables import BatchedTable, ParquetTable, Written, with_neighbours
+from hitloom.stores.tables import BatchedTable, ParquetTable, Written, by_period, with_neighbours
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
 
 
@@ -24,9 +24,7 @@ class LiveReport:
     report need no merge: each key is stored once.
 
     Args:
-        period: The unit that is recomputed and replaced; by default one window. A multiple of
-            that gives fewer and larger files where batches span hours or traffic is light.
-            It must stay the same for the life of a store.
+        period: The unit that is recomputed and replaced: one window by default, or a multiple of it.
     """
 
     def __init__(
@@ -36,9 +34,9 @@ class LiveReport:
         if period % settings.window or DAY % period:
             raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
-        by_period = {"period": period_start("timestamp", period)}
-        self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, by_period, sort_by=["facet"])
-        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, by_period)
+        folders = by_period("timestamp", period)
+        self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, folders, sort_by=["facet"])
+        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, folders)
 
     def add(self, records: DataFrame, batch_id: int) -> Written:
         """Take in a micro-batch of records. Both of its writes can be repeated."""
@@ -65,8 +63,7 @@ def start_live_report(
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
-    period: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the :class:`LiveReport` at ``store`` current with the topic."""
-    records, live = stream_records(spark, topic, pace.max_rows), LiveReport(spark, store, settings, period)
+    records, live = stream_records(spark, topic, pace.max_rows), LiveReport(spark, store, settings, pace.period)
     return start_batches("live report", records, live.add, checkpoint, pace, own_store=store)

@@ -13,7 +13,7 @@ from hitloom.operators.raw_keys import RAW_KEY
 from hitloom.sources.topics import stream_records
 from hitloom.stores import raw
 from hitloom.stores.connectors import CassandraTable
-from hitloom.stores.tables import ParquetTable, Written
+from hitloom.stores.tables import ParquetTable, Written, by_period
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
 
 # Compacting the raw store rewrites whole days of requests, so it is done about once a day.
@@ -47,20 +47,17 @@ def start_raw_archive(
 
 def distinct_feed(spark: SparkSession, store: str, period: timedelta = HOUR) -> ParquetTable:
     """The output of :func:`start_drop_replays`: received records, filed by their period of arrival."""
-    by_arrival = {"arrival": period_start("received_at", period)}
-    return ParquetTable(spark, store, schemas.RECEIVED_RECORD, by_arrival, sort_by=["record_id"])
+    return ParquetTable(spark, store, schemas.RECEIVED_RECORD, by_period("received_at", period), sort_by=["record_id"])
 
 
-def start_drop_replays(
-    records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE, period: timedelta = HOUR
-) -> StreamingQuery:
+def start_drop_replays(records: DataFrame, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
     """Pass on the first copy of each ``record_id`` in a stream of received records.
 
     The output itself is the memory of what was seen, so there is no state that would grow without
     end, and no horizon after which a copy slips through. Copies agree in their arrival time, so
     a batch only checks its own periods of arrival, and within them its own range of ids.
-    The ``period`` must stay the same for the life of a store.
     """
+    period = pace.period or HOUR
     output = distinct_feed(records.sparkSession, store, period)
 
     def write(batch: DataFrame, batch_id: int) -> Written:

@@ -32,20 +32,25 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into micro-batches.
+    """How a stream is cut into micro-batches, and how their work is spread and filed.
 
     Attributes:
         interval: Time between batches. With ``None`` the job takes what is there and then stops.
-        max_rows: The most messages or records in a batch, or ``None`` for no limit.
+        max_rows: The most messages or records in a batch, or ``None`` for no limit. A folder is
+            read in whole files, so there the limit is only approximate.
         state_partitions: Tasks that share a job's state; by default the session's shuffle
             partitions. The first start fixes the number in the checkpoint.
         compact_every: Batches between compactions of a store that is written by key.
+        period: The span of time in one folder, for the jobs that read or replace whole folders in
+            every batch; ``None`` leaves it to the job. A longer one gives fewer and larger files
+            where batches span hours or traffic is light. The first write fixes it in the store.
     """
 
     interval: timedelta | None = timedelta(seconds=10)
     max_rows: int | None = 10_000
     state_partitions: int | None = None
     compact_every: int = 360
+    period: timedelta | None = None
 
     def trigger(self) -> dict[str, bool | str]:
         """The arguments for ``DataStreamWriter.trigger``."""

@@ -13,8 +13,9 @@ from hitloom.sources.topics import FolderTopic
 from hitloom.stores import raw
 from hitloom.streaming import application, shipper
 from hitloom.streaming.catalog import STREAM_JOBS
+from hitloom.streaming.live_report import LiveReport
 from hitloom.streaming.runtime import Pace
-from tests.builders import at, deliver, log_line, message, request, values
+from tests.builders import at, deliver, log_line, message, records, request, values
 from tests.comparison import connect
 
 ONCE = Pace(interval=None, max_rows=None, state_partitions=2)
@@ -169,7 +170,7 @@ def test_horizon_bounds_the_state_of_a_running_aggregate(spark, tmp_path):
 
 
 def test_timed_job_caps_and_logs_its_batches(spark, tmp_path, caplog):
-    consumer = Consumer(spark, tmp_path, "archive", pace=Pace(interval=timedelta(seconds=1)))
+    consumer = Consumer(spark, tmp_path, "archive", pace=Pace(interval=timedelta(seconds=1), max_rows=2))
     consumer.publish(log_line(), log_line())
     consumer.publish(log_line())
     with caplog.at_level(logging.INFO, "hitloom"):
@@ -190,6 +191,13 @@ def test_store_is_refused_to_another_checkpoint(spark, tmp_path):
         consumer.start()
 
 
+def test_store_is_refused_to_another_period(spark, tmp_path):
+    (tmp_path / "store" / "tallies" / "period_300s=2024-01-01 00%3A00%3A00").mkdir(parents=True)
+    hourly = LiveReport(spark, str(tmp_path / "store"), period=timedelta(hours=1))
+    with pytest.raises(ValueError, match="partitioned by period_300s, not by period_3600s"):
+        hourly.add(records(spark, [request()]), 0)
+
+
 def test_failing_sink_stops_the_application_and_a_restart_catches_up(spark, tmp_path, monkeypatch, capsys, caplog):
     def refuse(*_):
         raise OSError("disk full")
