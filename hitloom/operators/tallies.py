@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions import measures
-from hitloom.functions.columns import named
+from hitloom.functions.columns import named, or_zero
 from hitloom.operators import metrics
 from hitloom.operators.report import Parts
 from hitloom.settings import DEFAULTS, Settings
@@ -17,6 +17,9 @@ from hitloom.settings import DEFAULTS, Settings
 _TEXT_FACETS = ("path", "browser_type", "method", "ip")
 _SIZE_FACET = "bytes"
 
+# Sizes are ranked in bands of this many bytes.
+_BAND_WIDTH = 4096
+
 _REQUESTS = measures.MERGED_TALLIES["request_count"]
 _ERRORS = measures.MERGED_TALLIES["error_count"]
 _MEAN_BYTES = measures.MERGED_TALLIES["avg_bytes"]
@@ -63,16 +66,24 @@ def _facet(tallies: DataFrame, name: str) -> DataFrame:
 def _totals_with_sizes(tallies: DataFrame) -> DataFrame:
     """Each window's totals with exact percentiles, read off its histogram of sizes.
 
-    One task sorts a window's histogram, which stays small however busy the window is: serving
-    n different sizes takes at least n * (n - 1) / 2 bytes, so a terabyte has under 1.5 million.
+    A size's rank is its rank within its band plus the counts of all lower bands, so no task has to
+    sort the whole histogram of a busy window.
     """
-    histogram = _facet(tallies, _SIZE_FACET).groupBy("window_start", "bytes").agg(*named(**measures.MERGED_TALLIES))
-    by_size = Window.partitionBy("window_start").orderBy("bytes")
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = {"last_rank": F.sum("sized_count").over(by_size), "all_ranks": F.sum("sized_count").over(whole)}
+    histogram = _facet(tallies, _SIZE_FACET).selectExpr("*", f"coalesce(bytes div {_BAND_WIDTH}, 0) AS band")
+    count, in_window = F.sum("sized_count"), Window.partitionBy("window_start")
+    lower_bands = in_window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = named(below=or_zero(F.sum(count).over(lower_bands)), all_ranks=F.sum(count).over(in_window))
+    bands = histogram.groupBy("window_start", "band").agg(*offsets)
+    reaches = "(below + within) * 100 >= all_ranks * {}"
     sizes = named(
-        **{f"p{n}_response_size": f"min(bytes) FILTER (WHERE last_rank * 100 >= all_ranks * {n})" for n in (95, 99)},
+        p95_response_size=f"min(bytes) FILTER (WHERE {reaches.format(95)})",
+        p99_response_size=f"min(bytes) FILTER (WHERE {reaches.format(99)})",
         max_response_size="max(bytes)",
         min_response_size="min(bytes)",
     )
-    return histogram.withColumns(ranks).groupBy("window_start").agg(*named(**measures.MERGED_TALLIES), *sizes)
+    return (
+        histogram.withColumn("within", count.over(Window.partitionBy("window_start", "band").orderBy("bytes")))
+        .join(bands, ["window_start", "band"])
+        .groupBy("window_start")
+        .agg(*named(**measures.MERGED_TALLIES), *sizes)
+    )

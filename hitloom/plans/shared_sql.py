@@ -25,7 +25,7 @@ TRENDS = "avg_requests_ma3, avg_bytes_ma3, error_rate_ma3, is_traffic_spike, is_
 
 
 def percentile(value: str, percent: int) -> str:
-    """The value at ascending rank ceil(percent / 100 * n)."""
+    """The value at ascending rank ceil(percent / 100 * n). Spark's sketch gives just that for n below 10,000."""
     return f"list_sort(list({value}) FILTER ({value} IS NOT NULL))[({percent} * count({value}) + 99) // 100]"
 
 

@@ -1,6 +1,7 @@
 """The wide report, from requests and from tallies."""
 
 from itertools import product
+from math import ceil
 from statistics import fmean
 
 import pytest
@@ -59,6 +60,15 @@ def test_tallies_of_any_batches_combine_to_the_same_report(spark, awkward_dir):
     assert values(from_tallies) == values(report.wide_report(parts(requests)))
 
 
+def test_percentiles_from_tallies_are_exact_across_bands_and_batches(spark):
+    sizes = [None, -5000, -1, 0, 4095, 4096] * 5 + [n * n for n in range(270)]
+    batches = [tallies.tally(records(spark, [request(bytes=size) for size in sizes[n::2]])) for n in (0, 1)]
+    totals = tallies.report_parts(batches[0].unionByName(batches[1])).totals
+    ranked = sorted(size for size in sizes if size is not None)
+    expected = (len(sizes), *(ranked[ceil(share * len(ranked)) - 1] for share in (0.95, 0.99)))
+    assert values(totals, "request_count", "p95_response_size", "p99_response_size") == [expected]
+
+
 def test_percentiles_of_a_busy_window_stay_within_a_ten_thousandth(spark):
     count = 400_000
     sizes = spark.range(count, numPartitions=8).selectExpr(
