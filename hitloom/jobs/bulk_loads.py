@@ -21,8 +21,11 @@ def merge_records(records: DataFrame, store: str) -> Written:
 
 def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULTS) -> Written:
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
-    rows = report.with_window_trends(report.parts_of(metrics.classify(records, settings), settings))
-    return document_store(records.sparkSession, store).merge(schemas.conform(rows, schemas.DOCUMENT))
+    classified, documents = metrics.classify(records, settings), document_store(records.sparkSession, store)
+    rows = schemas.conform(report.with_window_trends(report.parts_of(classified, settings)), schemas.DOCUMENT)
+    # The requests tell far more cheaply than their report which stored days have to be rewritten.
+    days = documents.files.partitions_of(classified) if documents.files.partitions() else []
+    return documents.merge(rows, partitions=days)
 
 
 def export_json_lines(records: DataFrame, folder: str) -> None:

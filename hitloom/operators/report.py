@@ -170,12 +170,9 @@ def _fan_out(parts: Parts, profiles: DataFrame) -> DataFrame:
         return rows.join(busy, parts.key, "left").fillna({"_slices": 1}).selectExpr("*", f"{choice} AS _slice")
 
     paths = sliced(parts.breakdowns["path"], "pmod(xxhash64(path), _slices)")
-    copies = (
-        sliced(profiles.join(parts.breakdowns["method"], parts.key), "explode(sequence(0L, _slices - 1))")
-        # Left to itself, Spark would size the tasks by what they read, a small part of what they emit.
-        .repartition(tasks, *key)
-        .select("*", F.inline("ip_class_list"))
-    )
+    methods = sliced(parts.breakdowns["method"], "explode(sequence(0L, _slices - 1))")
+    # Left to itself, Spark would size the tasks by what they read, a small part of what they emit.
+    copies = profiles.join(methods, parts.key).repartition(tasks, *key).select("*", F.inline("ip_class_list"))
     return paths.join(copies.hint("merge"), key).select("*", F.inline("browser_type_list"))
 
 

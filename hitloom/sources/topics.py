@@ -1,6 +1,6 @@
 """The log topic: on Kafka, or as a folder of Parquet files where there is no broker."""
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +30,29 @@ def stream_folder(
 
 
 class KafkaTopic:
-    """A topic on Kafka. It needs the ``spark-sql-kafka-0-10`` package on the class path."""
+    """The topic at ``kafka://host:port[,host:port]/name``. It needs the ``spark-sql-kafka-0-10`` package.
 
-    def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
-        self._spark, self._servers, self.name = spark, servers, name
+    A query adds connector options, as in ``kafka://broker:9093/logs?kafka.security.protocol=SSL``.
+    """
+
+    SCHEME = "kafka://"
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        address = urlsplit(location)
+        self._spark = spark
+        self._options = {"kafka.bootstrap.servers": address.netloc, **dict(parse_qsl(address.query))}
+        self.name = address.path.strip("/")
 
     def stream(self, max_rows: int | None = None) -> DataFrame:
         """The messages from the earliest offset on. Offsets that the broker has lost are skipped."""
         options = {
-            "kafka.bootstrap.servers": self._servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             # Splits offset ranges, so that one busy topic partition is still read by many tasks.
             "minPartitions": self._spark.sparkContext.defaultParallelism,
             **({"maxOffsetsPerTrigger": max_rows} if max_rows else {}),
+            **self._options,
         }
         messages = self._spark.readStream.format("kafka").options(**options).load()
         return messages.select(
@@ -60,7 +68,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch_id: int) -> Written:
         """Send ``msg_key`` and ``payload``. Delivery is at least once: a retried batch is sent again."""
-        options = {"kafka.bootstrap.servers": self._servers, "topic": self.name}
+        options = {"topic": self.name, **self._options}
         return send(messages.select(*named(key=F.col("msg_key"), value=F.col("payload"))), "kafka", options)
 
 
@@ -102,11 +110,8 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, location: str) -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://host:port[,host:port]/name``; any other location is a folder."""
-    address = urlsplit(str(location))
-    if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
-    return FolderTopic(spark, location)
+    """The topic at a ``kafka://`` location; any other location is a folder."""
+    return KafkaTopic(spark, location) if str(location).startswith(KafkaTopic.SCHEME) else FolderTopic(spark, location)
 
 
 def stream_records(spark: SparkSession, location: str, max_rows: int | None = None) -> DataFrame:

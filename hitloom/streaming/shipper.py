@@ -11,6 +11,7 @@ from hitloom.sources.log_files import stream_log_files
 from hitloom.sources.topics import FolderTopic, open_topic, stream_folder
 from hitloom.streaming.runtime import Pace, start_batches
 
+# The topic's usual name, and the key that its messages usually carry.
 DEFAULT_TOPIC = "logs-topic"
 DEFAULT_KEY = "log"
 

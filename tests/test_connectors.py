@@ -49,11 +49,13 @@ def test_broker_is_read_from_the_earliest_offset_despite_lost_ones(spark, monkey
     )
     monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: options.update(given) or reader)
     monkeypatch.setattr(DataStreamReader, "load", lambda reader: from_broker)
-    messages = open_topic(spark, "kafka://a.example:9092,b.example:9092/logs").stream(max_rows=500)
+    location = "kafka://a.example:9092,b.example:9092/logs?kafka.security.protocol=SSL"
+    messages = open_topic(spark, location).stream(max_rows=500)
     assert messages.schema.simpleString() == schemas.MESSAGE.simpleString()
     assert values(messages) == [(7, 2, "logs", b"k", b"v", at("10:00"))]
     assert options == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "logs",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
