@@ -14,7 +14,7 @@ from hitloom.functions.columns import floor_div, named
 from hitloom.workspace import materialize, working_folder
 
 # After this many steps the walkers are written out, which ends the lineage, and the error is checked.
-_STEPS_PER_JOB = 12
+_STEPS_PER_JOB = 10
 
 
 def page_moves(records: DataFrame, site: str) -> DataFrame:
