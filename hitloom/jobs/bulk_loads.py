@@ -12,6 +12,8 @@ from hitloom.stores.metrics import document_store
 from hitloom.stores.raw import raw_store, record_table
 from hitloom.stores.tables import Written
 
+_FILED_DOCUMENT = schemas.struct(schemas.DOCUMENT, day_bucket=schemas.DATE)
+
 
 def merge_records(records: DataFrame, store: str) -> Written:
     """Upsert received records into the raw store. Records without a full key are refused."""
@@ -22,10 +24,10 @@ def merge_records(records: DataFrame, store: str) -> Written:
 def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULTS) -> Written:
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
     classified, documents = metrics.classify(records, settings), document_store(records.sparkSession, store)
-    rows = schemas.conform(report.with_window_trends(report.parts_of(classified, settings)), schemas.DOCUMENT)
+    rows = report.with_window_trends(report.parts_of(classified, settings), filed_by=documents.files.partition_by)
     # The requests tell far more cheaply than their report which stored days have to be rewritten.
     days = documents.files.partitions_of(classified) if documents.files.partitions() else []
-    return documents.merge(rows, partitions=days)
+    return documents.merge(schemas.conform(rows, _FILED_DOCUMENT), partitions=days)
 
 
 def export_json_lines(records: DataFrame, folder: str) -> None:

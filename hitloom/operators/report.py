@@ -6,13 +6,16 @@ overcounts; :func:`hitloom.operators.metrics.joint_breakdown` is the table that
 
 The report is many times larger than its parts. Everything, trends included, is worked out on the
 parts, and they are multiplied in the last stage, so report rows are never shuffled.
+
+Nor need they be sorted for a partitioned write. Given a table's partitioning as ``filed_by``, a
+report has those columns too, and each task emits its rows in their order.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
@@ -25,6 +28,8 @@ from hitloom.operators.windows import with_window_end
 from hitloom.session import task_count
 from hitloom.settings import DEFAULTS, Settings
 
+Partitioning = Mapping[str, Column]
+
 REPORT_KEY = ("window_start", *DIMENSIONS)
 
 # The fan-out is cut into at least about this many slices of equal traffic.
@@ -84,19 +89,22 @@ def parts_of(
 
 def wide_report(parts: Parts) -> DataFrame:
     """The 26-column report."""
-    return _in_report_order(_fan_out(parts, _profiles(parts)), parts)
+    return _report_columns(_fan_out(parts, _profiles(parts), {}), *parts.by)
 
 
-def with_window_trends(parts: Parts, history: DataFrame | None = None) -> DataFrame:
+def with_window_trends(
+    parts: Parts, history: DataFrame | None = None, filed_by: Partitioning | None = None
+) -> DataFrame:
     """The 32-column report, in which all rows of a window share its averages and flags.
 
     ``history`` holds the totals of other windows, which count in the averages but get no rows.
     """
     series = _profiles(parts) if history is None else _stack(_profiles(parts), history)
-    return _in_report_order(_fan_out(parts, with_trends(series, parts.settings, parts.by)), parts)
+    rows = _fan_out(parts, with_trends(series, parts.settings, parts.by), filed_by or {})
+    return _report_columns(rows, *(filed_by or {}), *parts.by)
 
 
-def with_row_trends(parts: Parts) -> DataFrame:
+def with_row_trends(parts: Parts, filed_by: Partitioning | None = None) -> DataFrame:
     """The 32-column report with averages that slide over its rows, in the order of ``REPORT_KEY``.
 
     The smoothed measures are equal on all rows of a window. So only its first ``frame`` rows can
@@ -115,18 +123,19 @@ def with_row_trends(parts: Parts) -> DataFrame:
     is_leading = (" AND ".join(f"{name} <=> get(_leading, {n}).{name}" for name in DIMENSIONS) for n in range(last))
     position = first_match(((F.expr(test), n) for n, test in enumerate(is_leading)), last)
     trends = named(**{name: f"get(_leading, _position).{name}" for name in schemas.TRENDS.names})
-    return _in_report_order(_fan_out(parts, profiles).withColumn("_position", position).select("*", *trends), parts)
+    rows = _fan_out(parts, profiles, filed_by or {}).withColumn("_position", position).select("*", *trends)
+    return _report_columns(rows, *(filed_by or {}), *parts.by)
 
 
 def first_rows(parts: Parts) -> DataFrame:
     """Each window's first row of :func:`with_row_trends`, without building the others."""
     first = _leading_rows(parts).where("_position = 0")
-    return _in_report_order(first.select("*", *(f"_{name}.*" for name in DIMENSIONS)), parts)
+    return _report_columns(first.select("*", *(f"_{name}.*" for name in DIMENSIONS)), *parts.by)
 
 
-def _in_report_order(rows: DataFrame, parts: Parts) -> DataFrame:
+def _report_columns(rows: DataFrame, *leading: str) -> DataFrame:
     present = set(rows.columns)
-    return rows.select(*parts.by, *(name for name in schemas.TRENDED_REPORT.names if name in present))
+    return rows.select(*leading, *(name for name in schemas.TRENDED_REPORT.names if name in present))
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
@@ -154,26 +163,31 @@ def _profiles(parts: Parts, **shortlists: DataFrame) -> DataFrame:
     return with_window_end(profiles, parts.settings.window)
 
 
-def _fan_out(parts: Parts, profiles: DataFrame) -> DataFrame:
+def _fan_out(parts: Parts, profiles: DataFrame, filed_by: Partitioning) -> DataFrame:
     """Multiply window profiles by their paths, methods and classes.
 
     One window may have most of the paths. So the paths of a busy window are cut into slices, in
     proportion to its share of the requests, and each slice meets its own copy of the profile.
     """
-    tasks, key = task_count(profiles.sparkSession), [*parts.key, "_slice"]
+    tasks, key = task_count(profiles.sparkSession), [*filed_by, *parts.key, "_slice"]
     share = F.col("request_count") / parts.totals.agg(F.sum("request_count")).scalar()
     slices = F.ceil(share * max(_MIN_SLICES, 4 * tasks)).alias("_slices")
     # Fewer windows than there are slices can fill more than one, which bounds the broadcast.
     busy = F.broadcast(parts.totals.select(*parts.key, slices).where("_slices > 1"))
 
     def sliced(rows: DataFrame, choice: str) -> DataFrame:
-        return rows.join(busy, parts.key, "left").fillna({"_slices": 1}).selectExpr("*", f"{choice} AS _slice")
+        counted = rows.join(busy, parts.key, "left").withColumns({**filed_by, "_slices": F.expr("nvl(_slices, 1)")})
+        return counted.selectExpr("*", f"{choice} AS _slice")
 
     paths = sliced(parts.breakdowns["path"], "pmod(xxhash64(path), _slices)")
     methods = sliced(parts.breakdowns["method"], "explode(sequence(0L, _slices - 1))")
     # Left to itself, Spark would size the tasks by what they read, a small part of what they emit.
     copies = profiles.join(methods, parts.key).repartition(tasks, *key).select("*", F.inline("ip_class_list"))
-    return paths.join(copies.hint("merge"), key).select("*", F.inline("browser_type_list"))
+    browsers = F.inline("browser_type_list")
+    if filed_by:
+        # Expanding after the join is faster, but Spark would then forget the order of the join's rows.
+        return paths.join(copies.select("*", browsers).hint("merge"), key)
+    return paths.join(copies.hint("merge"), key).select("*", browsers)
 
 
 def _leading_rows(parts: Parts) -> DataFrame:

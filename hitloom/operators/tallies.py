@@ -83,7 +83,7 @@ def _totals_with_sizes(tallies: DataFrame) -> DataFrame:
     )
     return (
         histogram.withColumn("within", count.over(Window.partitionBy("window_start", "band").orderBy("bytes")))
-        .join(bands, ["window_start", "band"])
+        .join(bands, ["window_start", "band"], "left")
         .groupBy("window_start")
         .agg(*named(**measures.MERGED_TALLIES), *sizes)
     )

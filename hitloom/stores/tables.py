@@ -57,9 +57,9 @@ class ParquetTable:
         spark: The session to read with.
         path: The table's folder; it need not exist yet.
         schema: The columns that are written and read.
-        partition_by: Folder levels, as names with the expression that gives their value. A level
-            that isn't in ``schema`` is hidden from readers. Methods that take or return partitions
-            mean the values of the first level as text.
+        partition_by: Folder levels, as names with the expression that gives their value where
+            written rows have no such column. A level that isn't in ``schema`` is hidden from readers.
+            Methods that take or return partitions mean the values of the first level as text.
         sort_by: The order of rows within a file.
     """
 
@@ -73,7 +73,7 @@ class ParquetTable:
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._partition_by = dict(partition_by)
+        self.partition_by = dict(partition_by)
         self._sort_by = sort_by
         self._top_level = next(iter(partition_by))
 
@@ -83,7 +83,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows would be written to."""
-        values = rows.select(self._partition_by[self._top_level].alias("value")).distinct()
+        values = rows.select(self.partition_by[self._top_level].alias("value")).distinct()
         return [value for (value,) in values.selectExpr("string(value)").collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -115,11 +115,12 @@ class ParquetTable:
         return {unquote(name.removeprefix(prefix)): name for name in self.folder.names() if name.startswith(prefix)}
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = False) -> Written:
-        levels = list(self._partition_by)
+        levels = list(self.partition_by)
         stored_levels = {name.partition("=")[0] for name in self.folder.names() if "=" in name}
         if others := stored_levels - {self._top_level}:
             raise ValueError(f"{self.folder.path} is partitioned by {min(others)}, not by {self._top_level}")
-        filed = rows.withColumns(self._partition_by).select(*dict.fromkeys([*self.schema.names, *levels]))
+        missing = {name: value for name, value in self.partition_by.items() if name not in rows.columns}
+        filed = rows.withColumns(missing).select(*dict.fromkeys([*self.schema.names, *levels]))
         if regroup:
             filed = filed.hint("rebalance", *levels)
         seen = Observation()
@@ -207,12 +208,13 @@ class KeyedTable:
         The rows must have distinct keys, unless ``last_by`` names columns in which the greatest wins.
         A caller that knows all of the rows' ``partitions`` saves a pass over the rows by naming them.
         """
+        if not last_by and not self.files.partitions():
+            unranked = {field.name: F.lit(None).cast(field.dataType) for field in self._recency}
+            return self.files.replace_partitions(rows.withColumns(unranked))
+        touched = partitions or self.files.partitions_of(rows)
         incoming = rows.select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
-        has_rivals = bool(last_by or self.files.partitions())
-        touched = (partitions or self.files.partitions_of(rows)) if has_rivals else []
-        merged = incoming.unionByName(self.files.read(touched), allowMissingColumns=True)
-        if has_rivals:
-            merged = latest_per_key(merged, self._key, ["_is_new", *last_by, *self._recency.names])
+        rivals = incoming.unionByName(self.files.read(touched), allowMissingColumns=True)
+        merged = latest_per_key(rivals, self._key, ["_is_new", *last_by, *self._recency.names])
         is_scattered = len(touched) > MAX_PARTITIONS_PER_TASK
         return self.files.replace_partitions(self._stamped(merged, None), regroup=is_scattered)
 

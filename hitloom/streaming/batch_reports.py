@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitloom import schemas
-from hitloom.functions.columns import floor_div
+from hitloom.functions.columns import floor_div, or_zero
 from hitloom.operators import metrics, parsing, report
 from hitloom.operators.ledger import batch_ledger
 from hitloom.operators.ordering import latest_per_key
@@ -47,7 +47,9 @@ class Batching:
 
     def folders(self) -> dict[str, Column]:
         """The partitioning of tables with a ``batch_id``."""
-        return {f"batches_{self.per_folder}x{self.offsets}": floor_div(F.col("batch_id"), self.per_folder)}
+        # Joining on a column that may be null would add filters that keep Spark from sharing scans.
+        folder = or_zero(floor_div(F.col("batch_id"), self.per_folder))
+        return {f"batches_{self.per_folder}x{self.offsets}": folder}
 
 
 DEFAULT_BATCHING = Batching()
@@ -66,7 +68,7 @@ class BatchAnalysis:
 
     name: str
     schema: StructType
-    analyse: Callable[[DataFrame, Settings], DataFrame]
+    analyse: Callable[[DataFrame, Settings, Batching], DataFrame]
 
     def start(
         self,
@@ -85,7 +87,9 @@ class BatchAnalysis:
 
         def write(messages: DataFrame, micro_batch: int) -> Written:
             touched = filed.add(messages, micro_batch).partitions
-            return results.replace_partitions(self.analyse(filed.read(touched), settings)) if touched else Written(0)
+            if not touched:
+                return Written(0)
+            return results.replace_partitions(self.analyse(filed.read(touched), settings, batching))
 
         inspected = parsing.inspect_messages(open_topic(spark, topic).stream(pace.max_rows))
         stream = metrics.with_dimensions(inspected, settings).withColumn("batch_id", batching.batch_id())
@@ -103,14 +107,18 @@ def _report_parts(messages: DataFrame, settings: Settings) -> report.Parts:
     return report.parts_of(with_window(messages, settings.window), settings, by=["batch_id"])
 
 
-def _reports(messages: DataFrame, settings: Settings) -> DataFrame:
-    return report.with_row_trends(_report_parts(messages, settings))
+def _reports(messages: DataFrame, settings: Settings, batching: Batching) -> DataFrame:
+    return report.with_row_trends(_report_parts(messages, settings), batching.folders())
 
 
-def _first_report_rows(messages: DataFrame, settings: Settings) -> DataFrame:
+def _first_report_rows(messages: DataFrame, settings: Settings, _: Batching) -> DataFrame:
     return report.first_rows(_report_parts(messages, settings))
 
 
+def _ledger_rows(messages: DataFrame, settings: Settings, _: Batching) -> DataFrame:
+    return batch_ledger(messages, settings)
+
+
 # Each batch's wide report, with averages that slide over its rows and start afresh.
 REPORTS = BatchAnalysis("batch reports", schemas.BATCH_REPORT, _reports)
 
@@ -119,7 +127,7 @@ REPORTS = BatchAnalysis("batch reports", schemas.BATCH_REPORT, _reports)
 INDEX = BatchAnalysis("index documents", schemas.BATCH_REPORT, _first_report_rows)
 
 # One row per batch: messages read, records parsed and rejected, and report rows due.
-LEDGER = BatchAnalysis("ledger", schemas.LEDGER, batch_ledger)
+LEDGER = BatchAnalysis("ledger", schemas.LEDGER, _ledger_rows)
 
 
 def read_index(spark: SparkSession, store: str) -> DataFrame:
@@ -144,7 +152,8 @@ def start_search_feed(
 
     def write(batch: DataFrame, batch_id: int) -> Written:
         with persisted(batch.withColumn("batch_id", F.lit(batch_id))) as requests:
-            return target.write(_reports(requests, settings), ("batch_id", *report.REPORT_KEY))
+            rows = report.with_row_trends(_report_parts(requests, settings))
+            return target.write(rows, ("batch_id", *report.REPORT_KEY))
 
     stream = metrics.with_dimensions(stream_records(spark, topic, pace.max_rows), settings)
     return start_batches("search feed", stream.select(*schemas.CLASSIFIED_REQUEST.names), write, checkpoint, pace)

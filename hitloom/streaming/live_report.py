@@ -34,7 +34,7 @@ class LiveReport:
         if period % settings.window or DAY % period:
             raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
-        folders = by_period("timestamp", period)
+        folders = by_period("window_start", period)
         self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, folders, sort_by=["facet"])
         self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, folders)
 
@@ -49,7 +49,7 @@ class LiveReport:
         earlier = with_neighbours(stale, stored, before=reach) - stale
         parts = tallies.report_parts(self._tallies.read(stale), self._settings)
         history = tallies.window_totals(self._tallies.read(earlier)) if earlier else None
-        return self._report.replace_partitions(report.with_window_trends(parts, history))
+        return self._report.replace_partitions(report.with_window_trends(parts, history, self._report.partition_by))
 
     def read(self) -> DataFrame:
         """The report over all records so far."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hitloom.operators import metrics, report
 from hitloom.plans.catalog import QUERIES
+from hitloom.sources.dataset import read_records
+from hitloom.stores.metrics import by_window_day
 from tests.builders import values
 
 # For lazy queries, the most scans of the input that a run may need.
@@ -66,6 +68,13 @@ def test_report_reads_each_long_text_column_once(plan_of):
     assert [columns.count(f"{name}:") for name in ("url", "user_agent", "referrer")] == [1, 1, 0]
 
 
+def test_report_rows_need_neither_shuffle_nor_sort_to_be_filed_by_day(spark, awkward_dir, capsys):
+    parts = report.parts_of(metrics.classify(read_records(spark, awkward_dir)))
+    report.with_window_trends(parts, filed_by=by_window_day()).sortWithinPartitions("day_bucket").explain()
+    after_fan_out, fan_out, _ = capsys.readouterr().out.partition("SortMergeJoin [day_bucket")
+    assert fan_out and not re.search("Sort|Exchange", after_fan_out)
+
+
 def test_each_line_is_matched_once(plan_of):
     assert plan_of("parse_access_lines").count("regexp_replace(line") == 1
 
