@@ -1,9 +1,9 @@
 """Small general helpers for building expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,17 @@ def or_zero(number: Column | str) -> Column:
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity. Unlike ``floor(a / b)`` it is exact for all 64 bits."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where the body uses it for each element of an array."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
