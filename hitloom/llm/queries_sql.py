@@ -6,13 +6,16 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place + 1 : place + 3], ' ') FOR place IN range(greatest(len(words) - 2, sign(len(words))))
-    ]) AS shingles
-    FROM worded
+), numbered AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM numbered WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    FROM shingles JOIN sizes USING (doc_id)
 ), links AS (
     SELECT one.doc_id, other.doc_id AS partner
     FROM postings AS one JOIN postings AS other USING (shingle)
@@ -23,8 +26,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT partner, origin FROM reachable JOIN links USING (doc_id) WHERE origin < partner
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
-FROM sets JOIN reachable USING (doc_id)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reachable LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
 
