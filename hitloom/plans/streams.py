@@ -25,11 +25,6 @@ from hitloom.streaming import aggregates, alerts, application, batch_reports, li
 from hitloom.streaming.runtime import Pace
 from hitloom.workspace import fresh_path, working_folder
 
-# A state partition costs a store and checkpoint files of its own. It is worth that from the first
-# number of rows on, if a core is free for it, and it is needed from the second.
-_FEW_ROWS_PER_PARTITION = 50_000
-_MANY_ROWS_PER_PARTITION = 10_000_000
-
 # An instalment spans hours and many batches, so a replay files its results in coarse folders.
 _REPORT_PERIOD = timedelta(hours=6)
 _BATCH_FOLDERS = 12
@@ -42,11 +37,7 @@ def _replaying(
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
         replay = Replay(rows, order, folder, instalments)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(1 + replay.row_count // _FEW_ROWS_PER_PARTITION, cores)
-        partitions = max(worthwhile, replay.row_count // _MANY_ROWS_PER_PARTITION)
-        pace = Pace(interval=None, max_rows=None, state_partitions=partitions, period=period)
-        yield replay, f"{folder}/checkpoint", pace
+        yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, period=period)
 
 
 def _consume_topic(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str) -> None:

@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that Spark can't size: the shuffle partitions asked for, but one to four per core.
-
-    A cluster that grows on demand may have few cores yet, so they set no upper limit there.
-    """
-    cores, wanted = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return max(cores, wanted if can_grow else min(wanted, 4 * cores))
+    """Tasks for a stage that Spark can't size by what it reads: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

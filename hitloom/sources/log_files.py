@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from hitloom.functions.columns import named
 from hitloom.functions.text import decode_utf8
 
+# By default a stream silently skips a file that is a week older than the newest one it has seen, as
+# restored or copied logs often are. With an age that no file reaches, it remembers every name instead.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -26,12 +30,12 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The lines of files as they appear under a folder.
+    """The lines of files as they appear under a folder, however old they are.
 
     A file is read once, so point this at rotated logs, not at the file that a server is appending to.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return _as_lines(spark.readStream.options(**_OPTIONS, **limit).text(path))
+    return _as_lines(spark.readStream.options(**_OPTIONS, **ANY_FILE_AGE, **limit).text(path))
 
 
 def write_log_files(lines: DataFrame, path: str) -> None:

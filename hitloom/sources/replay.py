@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import first_match
-from hitloom.sources.topics import stream_folder
+from hitloom.sources.topics import ROWS_PER_FILE, stream_folder
 from hitloom.workspace import Folder
 
 # The table is cut at some of this many quantiles.
 _QUANTILES = 100
 
-# An instalment gets a file for each core, as long as the files keep this many rows.
-_MIN_ROWS_PER_FILE = 10_000
-
 
 def _cuts(quantiles: list[str], instalments: int) -> list[str]:
     """The last value of each instalment but the final one. No instalment is empty, even if most rows tie."""
@@ -47,13 +44,12 @@ class Replay:
 
         shares = ", ".join(f"{place} / {_QUANTILES}" for place in range(_QUANTILES + 1))
         as_text = F.percentile_approx(order, F.expr(f"array({shares})"), _QUANTILES).cast("array<string>")
-        self.row_count, quantiles = rows.agg(F.count("*"), as_text).first()
+        (quantiles,) = rows.agg(as_text).first()
         cuts, order_type = _cuts(quantiles or [], instalments), rows.select(order).schema[0].dataType
         cases = ((order <= F.lit(cut).cast(order_type), number) for number, cut in enumerate(cuts))
-        files = instalments * rows.sparkSession.sparkContext.defaultParallelism
         (
             rows.withColumn("instalment", first_match(cases, len(cuts)))
-            .write.option("maxRecordsPerFile", max(_MIN_ROWS_PER_FILE, self.row_count // files))
+            .write.option("maxRecordsPerFile", ROWS_PER_FILE)
             .parquet(f"{folder}/waiting", partitionBy="instalment")
         )
         names = (f"instalment={number}" for number in range(instalments))

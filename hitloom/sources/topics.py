@@ -10,11 +10,13 @@ from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.times import from_instant
 from hitloom.operators.parsing import parse_messages
+from hitloom.sources.log_files import ANY_FILE_AGE
 from hitloom.stores.connectors import send
 from hitloom.stores.tables import ParquetTable, Written
 
-# A file stream is capped by size, in whole files. Caps in rows assume this size of a compressed request.
-BYTES_PER_ROW = 40
+# A file stream is capped in whole files. So that a cap in rows holds, the files written for streams have
+# at most this many; several of them fit into a batch of the default size.
+ROWS_PER_FILE = 2_500
 
 # The low bits of ``monotonically_increasing_id`` that count the rows of one task.
 _ROW_BITS = 33
@@ -23,10 +25,13 @@ _ROW_BITS = 33
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType, max_rows: int | None = None, **options: str
 ) -> DataFrame:
-    """The rows of Parquet files as they appear anywhere under a folder, oldest file first."""
+    """The rows of Parquet files as they appear anywhere under a folder, oldest file first.
+
+    A batch takes as many files of ``ROWS_PER_FILE`` as ``max_rows`` allows, and at least one.
+    """
     if max_rows:
-        options["maxBytesPerTrigger"] = str(max_rows * BYTES_PER_ROW)
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+        options["maxFilesPerTrigger"] = str(max(1, max_rows // ROWS_PER_FILE))
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **ANY_FILE_AGE, **options).parquet(path)
 
 
 class KafkaTopic:
@@ -76,7 +81,8 @@ class FolderTopic:
     """A folder that stands in for the topic of the same name."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = ParquetTable(spark, path, schemas.PUBLISHED_MESSAGE, {"batch": F.col("batch")})
+        by_batch = {"batch": F.col("batch")}
+        self._table = ParquetTable(spark, path, schemas.PUBLISHED_MESSAGE, by_batch, rows_per_file=ROWS_PER_FILE)
         self.name = self._table.folder.path.rpartition("/")[2]
 
     def stream(self, max_rows: int | None = None) -> DataFrame:

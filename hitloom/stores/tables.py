@@ -61,6 +61,7 @@ class ParquetTable:
             written rows have no such column. A level that isn't in ``schema`` is hidden from readers.
             Methods that take or return partitions mean the values of the first level as text.
         sort_by: The order of rows within a file.
+        rows_per_file: The most rows in a file, if there is a limit.
     """
 
     def __init__(
@@ -70,11 +71,13 @@ class ParquetTable:
         schema: StructType,
         partition_by: Mapping[str, Column],
         sort_by: Sequence[Column | str] = (),
+        rows_per_file: int | None = None,
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = dict(partition_by)
         self._sort_by = sort_by
+        self._rows_per_file = rows_per_file
         self._top_level = next(iter(partition_by))
 
     def partitions(self) -> list[str]:
@@ -125,13 +128,10 @@ class ParquetTable:
             filed = filed.hint("rebalance", *levels)
         seen = Observation()
         summary = named(row_count="count(*)", partitions=f"CAST(collect_set({self._top_level}) AS array<string>)")
-        (
-            filed.observe(seen, *summary)
-            .sortWithinPartitions(*levels, *self._sort_by)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, partitionBy=levels)
-        )
+        writer = filed.observe(seen, *summary).sortWithinPartitions(*levels, *self._sort_by).write.mode(mode)
+        if self._rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, partitionBy=levels)
         observed = seen.get
         return Written(observed["row_count"], tuple(sorted(observed["partitions"])))
 

@@ -1,6 +1,8 @@
 """Streaming jobs: late records, stops, failures and batches that run twice."""
 
 import logging
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 
@@ -229,3 +231,37 @@ def test_shipper_publishes_each_line_of_each_new_file_once(spark, tmp_path):
     payloads = [b"one", b"one", b"three", b"two  words"]
     assert values(published, "topic", "msg_key", "payload") == [("web-logs", b"k", payload) for payload in payloads]
     assert len(set(values(published, "msg_partition", "msg_offset"))) == 4
+
+
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_old_log_file_that_appears_after_a_fresh_one_is_shipped_once(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    locations = [str(tmp_path / name) for name in ("logs", "topic", "checkpoint")]
+    for name, age in (("fresh", 0), ("restored", 30), ("latest", 0)):
+        (tmp_path / "logs" / name).write_text(name)
+        backdate(tmp_path / "logs" / name, age)
+        shipper.start_shipper(spark, *locations, ONCE).awaitTermination()
+    assert values(FolderTopic(spark, locations[1]).read(), "payload") == [b"fresh", b"latest", b"restored"]
+
+
+def test_old_topic_file_that_appears_after_a_fresh_one_is_consumed_once(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path, "archive")
+    consumer.consume(log_line())
+    consumer.publish(log_line())
+    backdate(consumer.source / "1.parquet", 30)
+    for _ in range(2):
+        consumer.consume()
+    assert consumer.stored("msg_offset") == [0, 1]
+
+
+def test_large_log_file_is_consumed_in_batches_within_the_default_cap(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path, "archive", pace=Pace(interval=None))
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "access.log").write_text(f"{log_line()}\n" * 25_000)
+    locations = map(str, (tmp_path / "logs", consumer.source, tmp_path / "shipped"))
+    shipper.start_shipper(spark, *locations, ONCE).awaitTermination()
+    assert [batch.numInputRows for batch in consumer.consume().recentProgress] == [10_000, 10_000, 5_000]
+    assert len(set(consumer.stored("msg_partition", "msg_offset"))) == 25_000
