@@ -10,11 +10,11 @@ from hitloom.functions.columns import or_zero
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# ISO 8601 with a full date; a space may replace the T. The groups are the date, the time of day,
-# and the offset's sign, hours and minutes.
+# ISO 8601 with a full date, with or without separators; a space may replace the T. The groups are
+# year, month, day, hour, minute, second and fraction, and the offset's sign, hours and minutes.
 ISO_TIME = (
-    r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:([T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?)"
+    r"\A(?=[0-9]{8}|....-..-)(?!0000)([0-9]{4})-?([0-9]{2})-?([0-9]{2})"
+    r"(?:[T ]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?"
     r"(?:Z|([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?)?\z"
 )
 # Its most common case, which needs one match and no arithmetic.
@@ -70,8 +70,8 @@ def parse_iso_time(text: Column) -> Column:
 
     A plain cast accepts too much: it reads ``2024`` as a year and can give a bare time today's date.
     """
-    local_time = F.regexp_replace(text, ISO_TIME, "$1$2").try_cast("timestamp_ntz")
-    hours = F.regexp_replace(text, ISO_TIME, r"$3\0$4").cast("int")
-    minutes = F.regexp_replace(text, ISO_TIME, r"$3\0$5").cast("int")
+    local_time = F.rtrim(F.regexp_replace(text, ISO_TIME, "$1-$2-$3 $4:$5:$6.$7"), F.lit(" :.")).try_cast("timestamp_ntz")
+    hours = F.regexp_replace(text, ISO_TIME, r"$8\0$9").cast("int")
+    minutes = F.regexp_replace(text, ISO_TIME, r"$8\0$10").cast("int")
     plain = F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz"))
     return plain.when(text.rlike(ISO_TIME), to_utc(local_time, hours * 60 + minutes))

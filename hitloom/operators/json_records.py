@@ -12,10 +12,13 @@ from hitloom.operators.windows import with_day_bucket
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The record schema with types that any JSON value fits, so that a bad field spoils only itself.
-_NUMBERS = ("status", "bytes")
-_LENIENT_RECORD = schemas.struct(
-    **{name: T.VariantType() if name in _NUMBERS else schemas.STRING for name in schemas.RECORD.names}
+# Any JSON value can be read as text, so that a bad field spoils only itself.
+_TEXT_RECORD = schemas.struct(**dict.fromkeys(schemas.RECORD.names, schemas.STRING))
+
+# From the end of the last match: all strings and punctuation up to the next number, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 
 
@@ -31,20 +34,26 @@ def from_json_bodies(bodies: DataFrame) -> DataFrame:
     A body counts if it is one complete JSON object with a readable time. A status or size that
     isn't a fitting JSON integer is null. No body can fail the job.
     """
-    # ``from_json`` stops reading after the first value. As the first of two array elements,
-    # the body must be read to its end, so text after the object is noticed.
-    listed = F.concat(F.lit("["), F.col("body"), F.lit(",null]"))
-    rows = with_computed(bodies, "_values", F.from_json(listed, T.ArrayType(_LENIENT_RECORD), _READ_OPTIONS))
+    # ``from_json`` rounds fractions to doubles, and stops reading after the first value. So numbers are
+    # quoted between marks, and the body becomes the first of two array elements, of which the second must
+    # come back with the mark. The mark is a digest of the body, which no body can contain.
+    mark = F.col("_mark")
+    rows = with_computed(bodies, "_mark", F.concat(F.lit("<"), F.md5("body"), F.lit(">")))
+    quoted = F.regexp_replace("body", F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+    listed = F.concat(F.lit("["), quoted, F.lit(',{"ip":"'), mark, F.lit('"}]'))
+    rows = with_computed(rows, "_values", F.from_json(listed, T.ArrayType(_TEXT_RECORD), _READ_OPTIONS))
     fields = F.get("_values", 0)
-    rows = with_computed(rows.where(F.size("_values") == 2), "_time", parse_iso_time(fields["timestamp"]))
+    rows = with_computed(rows.where(F.get("_values", 1)["ip"] == mark), "_time", parse_iso_time(fields["timestamp"]))
 
     def typed(field: T.StructField) -> Column:
         if field.name == "timestamp":
             return F.col("_time")
         value = fields[field.name]
-        if field.name in _NUMBERS:
-            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(field.dataType))
-        return value
+        number = F.when(value.startswith(mark), F.replace(value, mark))
+        if field.dataType != schemas.STRING:
+            return number.try_cast(field.dataType)
+        unquoted = F.replace(F.replace(value, F.concat(F.lit('"'), mark)), F.concat(mark, F.lit('"')))
+        return number.when(value.contains(mark), unquoted).otherwise(value)
 
     others = [name for name in bodies.columns if name != "body"]
     return with_day_bucket(rows.select(*others, *(typed(field).alias(field.name) for field in schemas.RECORD)))

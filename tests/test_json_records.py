@@ -24,6 +24,10 @@ READABLE = {
     '"ip": 7, "method": true, "url": {"a": [1, "b"]}': {"ip": "7", "method": "true", "url": '{"a":[1,"b"]}'},
     r'"url": "\/é😀\n"': {"url": "/é😀\n"},
     '"ip": "a", "ip": "b", "status": 200, "status": "x"': {"ip": "b"},
+    '"ip": 12345678901234567890.123456789': {"ip": "12345678901234567890.123456789"},
+    r'"url": [-0.10, {"2\", 3]": 1e400 }], "status": -7': {"url": r'[-0.10,{"2\", 3]":1e400}]', "status": -7},
+    f'"status": {{"a": {{"b": 1, "b": 2}}, "ip": "inner"}}, {TIME}': {},
+    '"timestamp": "20240101T001000Z"': {"timestamp": at("00:10")},
     '"timestamp": "2024-01-01T00:10:00+01:00"': {"timestamp": at("2023-12-31 23:10")},
 }
 UNREADABLE = [
@@ -34,6 +38,11 @@ UNREADABLE = [
     f"{{{TIME}",
     f"[{{{TIME}}}]",
     f"{{{TIME}}} junk",
+    f"{{{TIME}}},null] junk",
+    f'{{{TIME}}},{{"ip": "<0>"}}] junk',
+    f"{{{TIME}, 1: 2}}",
+    f'{{{TIME}, "status": 0200}}',
+    '{"timestamp": 20240101}',
     f"{{{TIME}}},{{{TIME}}}",
     f"{{{TIME}}}".replace('"', "'"),
     '{"timestamp": "08:05:09"}',

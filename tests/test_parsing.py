@@ -39,6 +39,8 @@ READABLE = {
     "ISO time": (LINE.replace(TIME, "2024-01-01T05:00:00+02:00"), {"timestamp": at("03:00")}),
     "ISO time behind UTC": (LINE.replace(TIME, "2024-01-01T05:00-0030"), {"timestamp": at("05:30")}),
     "ISO time with a fraction": (LINE.replace(TIME, "2024-01-01 05:00:00.25Z"), {"timestamp": at("05:00:00.25")}),
+    "ISO time without separators": (LINE.replace(TIME, "20240229T231206Z"), {"timestamp": at("2024-02-29 23:12:06")}),
+    "ISO time with a comma": (LINE.replace(TIME, "2024-01-01T23:12:06,5+03:30"), {"timestamp": at("19:42:06.5")}),
     "ISO date": (LINE.replace(TIME, "2024-01-01"), {"timestamp": at("00:00")}),
 }
 BAD_TIMES = [
