@@ -12,7 +12,9 @@ REQUESTS = "count(*)"
 ERRORS = f"count_if(status >= {FIRST_ERROR_STATUS})"
 SUCCESSES = f"count_if(status < {FIRST_REDIRECT_STATUS})"
 MEAN_BYTES = "avg(bytes)"
-TOTAL_BYTES = "sum(bytes)"
+# One line can claim any 64-bit size. A total beyond 64 bits is null; a sum that goes on is kept exact.
+TOTAL_BYTES = "try_sum(bytes)"
+EXACT_BYTES = "sum(CAST(bytes AS decimal(38, 0)))"
 EARLIEST_TIME = "min(timestamp)"
 LATEST_TIME = "max(timestamp)"
 # Exact. Spark shuffles by group and address for it, so a busy group is spread over all tasks.
@@ -30,6 +32,16 @@ def sums(*columns: str) -> dict[str, str]:
     return {name: f"sum({name})" for name in columns}
 
 
+def narrowed(total: str) -> str:
+    """An exact total as a 64-bit integer, or null if it doesn't fit."""
+    return f"try_cast({total} AS bigint)"
+
+
+def total_or_zero(size: str) -> str:
+    """The sum of a size: 0 without any, and null beyond 64 bits."""
+    return f"try_sum(coalesce({size}, 0))"
+
+
 # The metric families, by output column.
 LOAD = {"request_count": REQUESTS, "avg_bytes": MEAN_BYTES, "total_bytes": TOTAL_BYTES, "error_count": ERRORS}
 TRAFFIC = {**LOAD, "success_count": SUCCESSES, "unique_visitors": VISITORS, "timestamp": LATEST_TIME}
@@ -47,15 +59,16 @@ SIZES = {
 TALLIES = {
     "request_count": REQUESTS,
     "sized_count": "count(bytes)",
-    "total_bytes": TOTAL_BYTES,
+    "exact_bytes": EXACT_BYTES,
     "error_count": ERRORS,
     "success_count": SUCCESSES,
     "timestamp": LATEST_TIME,
 }
 MERGED_TALLIES = {
-    **sums("request_count", "sized_count", "total_bytes", "error_count", "success_count"),
+    **sums("request_count", "sized_count", "exact_bytes", "error_count", "success_count"),
+    "total_bytes": narrowed("sum(exact_bytes)"),
     "timestamp": LATEST_TIME,
-    "avg_bytes": "try_divide(sum(total_bytes), sum(sized_count))",
+    "avg_bytes": "try_divide(double(sum(exact_bytes)), sum(sized_count))",
 }
 
 # Not an aggregate: the share of failed requests in a row that is aggregated already.

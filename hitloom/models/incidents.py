@@ -17,7 +17,7 @@ _SIGNALS = {
     "requests_per_visitor": f"{measures.REQUESTS} / ({measures.VISITORS} + 1)",
     "errors": measures.ERRORS,
     "server_errors": "count_if(status BETWEEN 500 AND 599)",
-    "bytes_sent": "sum(greatest(bytes, 0))",
+    "bytes_sent": "double(sum(CAST(greatest(bytes, 0) AS decimal(38, 0))))",
     "large_responses": "count_if(bytes > 1000000)",
 }
 

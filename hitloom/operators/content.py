@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions import measures, requests
-from hitloom.functions.columns import named, or_zero
+from hitloom.functions.columns import named
 from hitloom.functions.measures import EARLIEST_TIME, ERRORS, LATEST_TIME, MEAN_BYTES, REQUESTS, VISITORS
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.windows import with_day_bucket
@@ -51,12 +51,13 @@ def crawler_load(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     is_bot = requests.browser_type(F.col("user_agent"), settings.browser_rules) == "Bot"
     totals = named(
         request_count=REQUESTS,
-        bot_requests=F.count_if(is_bot),
-        total_bytes=or_zero(F.sum("bytes")),
-        bot_bytes=or_zero(F.sum(F.when(is_bot, F.col("bytes")))),
+        bot_requests="count_if(is_bot)",
+        total_bytes=measures.total_or_zero("bytes"),
+        bot_bytes=measures.total_or_zero("if(is_bot, bytes, 0)"),
     )
     return (
         with_day_and_path(records)
+        .withColumn("is_bot", is_bot)
         .groupBy("day_bucket", F.substring_index("path", "/", 1).alias("site_section"))
         .agg(*totals)
         .withColumn("bot_share", F.try_divide("bot_requests", "request_count"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.functions.columns import named, or_zero
-from hitloom.functions.measures import ERRORS, REQUESTS, TOTAL_BYTES
+from hitloom.functions.columns import named
+from hitloom.functions.measures import ERRORS, EXACT_BYTES, REQUESTS, narrowed
 from hitloom.functions.requests import is_error
 from hitloom.operators.ordering import latest_per_key
 from hitloom.operators.windows import with_day_bucket
@@ -37,14 +37,14 @@ def key_collisions(records: DataFrame) -> DataFrame:
         .select(*RAW_KEY, *RECORD_ARRIVAL, "status", "bytes")
         .distinct()
         .groupBy(*RAW_KEY)
-        .agg(*named(records=REQUESTS, total_bytes=TOTAL_BYTES, errors=ERRORS, survivor=survivor))
+        .agg(*named(records=REQUESTS, exact_bytes=EXACT_BYTES, errors=ERRORS, survivor=survivor))
     )
     losses = named(
         record_count="sum(records)",
         key_count="count(*)",
         collided_keys="count_if(records > 1)",
         lost_records="sum(records - 1)",
-        lost_bytes=F.sum(or_zero("total_bytes") - or_zero("survivor.bytes")),
+        lost_bytes=narrowed("coalesce(sum(exact_bytes - coalesce(survivor.bytes, 0)), 0)"),
         lost_errors=F.sum("errors") - F.count_if(is_error(F.col("survivor.status"))),
     )
     return keys.groupBy("day_bucket").agg(*losses)

@@ -52,7 +52,8 @@ def _join_touching(runs: DataFrame, within: Column | None = None) -> DataFrame:
     joined = named(
         episode_start="min(episode_start)",
         episode_end="max(episode_end)",
-        **measures.sums("window_count", "request_count", "error_count", "total_bytes"),
+        **measures.sums("window_count", "request_count", "error_count"),
+        total_bytes="try_sum(total_bytes)",
         peak_requests="max(peak_requests)",
     )
     numbered = runs.withColumn("_episode", F.count_if(~continues).over(in_time))

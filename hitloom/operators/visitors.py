@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions import measures, requests
 from hitloom.functions.columns import holds, named, or_zero
-from hitloom.functions.measures import ERRORS, REQUESTS, TOTAL_BYTES
+from hitloom.functions.measures import ERRORS, EXACT_BYTES, REQUESTS
 from hitloom.functions.times import HOUR
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.raw_keys import with_full_key
@@ -27,7 +27,7 @@ def top_clients(records: DataFrame, settings: Settings = DEFAULTS, top: int = 20
     clients = (
         with_full_key(records)
         .groupBy("day_bucket", "ip")
-        .agg(*named(total_bytes=or_zero(F.sum("bytes")), request_count=REQUESTS, error_count=ERRORS))
+        .agg(*named(total_bytes=measures.total_or_zero("bytes"), request_count=REQUESTS, error_count=ERRORS))
     )
     network = requests.ip_class(F.col("ip"), settings.internal_prefixes).alias("ip_class")
     return top_per_group(clients, ["day_bucket"], [F.desc("total_bytes"), "ip"], top, "client_rank").select(
@@ -42,11 +42,11 @@ def sessions(records: DataFrame, silence: timedelta = timedelta(minutes=30)) ->
     first. Even the busiest address then has only 48 rows a day to be put in order.
     """
     request = F.struct("timestamp", "record_id", "url")
-    totals = {"request_count": REQUESTS, "error_count": ERRORS, "total_bytes": TOTAL_BYTES}
+    totals = {"request_count": REQUESTS, "error_count": ERRORS}
     slots = (
         with_window(with_full_key(records), silence, name="slot")
         .groupBy("ip", "slot")
-        .agg(*named(opening=F.min(request), closing=F.max(request), **totals))
+        .agg(*named(opening=F.min(request), closing=F.max(request), exact_bytes=EXACT_BYTES, **totals))
     )
     in_time = Window.partitionBy("ip").orderBy("slot")
     follows_silence = holds(F.col("opening.timestamp") - F.lag("closing.timestamp").over(in_time) > F.lit(silence))
@@ -54,6 +54,7 @@ def sessions(records: DataFrame, silence: timedelta = timedelta(minutes=30)) ->
         session_start="min(opening).timestamp",
         session_end="max(closing).timestamp",
         **measures.sums(*totals),
+        total_bytes=measures.MERGED_TALLIES["total_bytes"],
         entry_url="min(opening).url",
         exit_url="max(closing).url",
     )

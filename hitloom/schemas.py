@@ -12,6 +12,7 @@ BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 FLOAT = T.FloatType()
+HUGE = T.DecimalType(38, 0)
 INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
@@ -94,7 +95,7 @@ RESPONSE_SIZES = struct(_BOUNDS, _SIZES)
 METHOD_METRICS = struct(_BOUNDS, _METHOD)
 WINDOW_SUMMARY = struct(TRAFFIC, _SIZES)
 SUMS = struct(
-    request_count=LONG, sized_count=LONG, total_bytes=LONG, error_count=LONG, success_count=LONG, timestamp=TIME
+    request_count=LONG, sized_count=LONG, exact_bytes=HUGE, error_count=LONG, success_count=LONG, timestamp=TIME
 )
 TALLY = struct(struct(window_start=TIME, facet=STRING, text=STRING, size=LONG), SUMS)
 HOURLY_SKETCH = struct(hour_start=TIME, request_count=LONG, visitor_sketch=BINARY)
