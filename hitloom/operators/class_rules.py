@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from hitloom.functions import requests
 from hitloom.functions.columns import first_match, named
 from hitloom.functions.measures import REQUESTS, VISITORS
+from hitloom.operators.skew import join_lookup
 from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
+from hitloom.workspace import materialize
 
 # Up to this many rules become one expression in the scan. Beyond it, a join is the faster way.
 MAX_INLINE_RULES = 500
@@ -78,7 +80,9 @@ def _classify_by_join(records: DataFrame, rules: DataFrame, field: _RuledField)
         .groupBy(value)
         .agg(F.min("rule")["class_name"].alias(field.class_column))
     )
-    return records.join(classes, field.name, "left").fillna({field.class_column: field.default_class})
+    # One agent or address can have most of the rows.
+    classified = join_lookup(records, materialize(classes), [field.name], records.columns)
+    return classified.fillna({field.class_column: field.default_class})
 
 
 def by_custom_class(records: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ from hitloom.functions import measures, requests
 from hitloom.functions.columns import named
 from hitloom.functions.measures import EARLIEST_TIME, ERRORS, LATEST_TIME, MEAN_BYTES, REQUESTS, VISITORS
 from hitloom.operators.ordering import top_per_group
+from hitloom.operators.skew import join_lookup
 from hitloom.operators.windows import with_day_bucket
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.workspace import materialize
@@ -30,7 +31,7 @@ def top_paths(records: DataFrame, top: int = 20) -> DataFrame:
     paths = hits.groupBy(*key).agg(*named(path_hits=REQUESTS))
     winners = top_per_group(paths, ["day_bucket"], [F.desc("path_hits"), "path"], top, "path_rank")
     return (
-        hits.join(materialize(winners), key)
+        join_lookup(hits, materialize(winners), key, ["timestamp", "ip"], "inner")
         .groupBy("day_bucket", "path_rank", "path", "path_hits")
         .agg(*named(path_errors=ERRORS, path_avg_bytes=MEAN_BYTES, unique_visitors=VISITORS))
     )

@@ -8,6 +8,7 @@ from hitloom.functions.columns import holds, named
 from hitloom.functions.times import midnight
 from hitloom.operators import metrics, trends
 from hitloom.operators.ordering import top_per_group
+from hitloom.operators.skew import join_lookup
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.workspace import materialize
 
@@ -63,12 +64,12 @@ def _join_touching(runs: DataFrame, within: Column | None = None) -> DataFrame:
 def _spiking(records: DataFrame, kind: str, total: str, settings: Settings) -> DataFrame:
     """The classified records of windows with a spike, each with its window's ``total`` as ``_total``.
 
-    The few spike windows are written out first. The planner then sees their size, and normally
-    drops all other records in the scan instead of shuffling them.
+    The spike windows are written out and measured first. Unless they are very many, all other records
+    are then dropped in the scan instead of being shuffled.
     """
     windows = trends.flagged_windows(records, settings).where(f"is_{kind}_spike")
     totals = materialize(windows.select("window_start", F.col(total).alias("_total")))
-    return metrics.classify(records, settings).join(totals, "window_start")
+    return join_lookup(metrics.classify(records, settings), totals, ["window_start"], ["timestamp", "ip"], "inner")
 
 
 def clients_behind_traffic_spikes(records: DataFrame, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:

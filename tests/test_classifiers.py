@@ -1,11 +1,14 @@
 """What single requests are taken to be, by the built-in lists and by rule tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions import requests
-from hitloom.operators import class_rules
+from hitloom.operators import class_rules, skew
+from hitloom.session import session_options
 from hitloom.sources.dataset import read_records, read_table
 from tests.builders import table, values
 
@@ -59,3 +62,17 @@ def test_rules_too_many_to_inline_give_the_same_classes(spark, dataset):
     clients, rules = read_records(spark, dataset).select("ip", "user_agent"), read_table(spark, dataset, "class_rules")
     inlined, joined = class_rules.with_classes(clients, rules), class_rules.with_classes(clients, rules, 0)
     assert values(joined, *inlined.columns) == values(inlined)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_client_with_most_of_the_rows_is_classified_by_many_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    clients = spark.range(8000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 'busy', string(id)) AS ip")
+    rules = [{"rule_id": 1, "field_name": name, "needle": "bu", "class_name": "B"} for name in ("user_agent", "ip")]
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_options(spark, unaided):
+        rule_table = table(spark, schemas.CLASS_RULE, rules)
+        classified = class_rules.with_classes(clients.withColumn("user_agent", F.col("ip")), rule_table, 0)
+        rows = values(classified.select("user_agent_class", "ip_class", F.spark_partition_id().alias("task")))
+    assert Counter(row[:2] for row in rows) == {("B", "B"): 7200, ("Other", "External"): 800}
+    assert max(Counter(row[2] for row in rows).values()) < 2000
