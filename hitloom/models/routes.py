@@ -2,11 +2,12 @@
 
 A site has few routes but unboundedly many paths, so metrics by template stay few and readable.
 Segments are folded in two ways. Numbers and hashes are recognised by their look, which gives a
-path's shape. Names are recognised by their variety: if many different segments follow the same
-start in paths of the same depth, that position is a parameter. This is learned from the different
-shapes, not from the requests.
+path's shape. Names are recognised by how requests spread over the segments that follow the same start
+in paths of the same depth. Only shares count, so more of the same traffic gives the same templates.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,79 +15,98 @@ from hitloom.functions import measures
 from hitloom.functions.columns import named
 from hitloom.functions.text import ascii_lower
 from hitloom.operators import metrics
+from hitloom.operators.skew import join_lookup, with_group_values
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.workspace import materialize
+from hitloom.workspace import materialize, working_folder
 
 ID = "{id}"
 SLUG = "{slug}"
+REST = "{rest}"
+
+MAX_DEPTH = 6
+MAX_SPREAD = 9.0
+# A segment with no more than this share of its position's requests is a stray, and always folds.
+_STRAY_SHARE = 0.005
 
 # A whole segment that is a number, a UUID or a long hexadecimal hash, but for a file extension.
 _UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _HASH = "(?=[a-f]*[0-9])[0-9a-f]{12,}"
 _ID_SEGMENT = rf"(?<![^/])(?:[0-9]+|{_UUID}|{_HASH})(?=(?:\.[a-z0-9]+)?(?:/|\z))"
+# All but the first segment of a path that is too deep, or the rest from where a segment stands three times.
+_RUNAWAY = rf"(?s)\A([^/]*+)(?:/[^/]*+){{{MAX_DEPTH}}}.*|/([^/]++)/\2/\2(?:/.*|\z)"
 _EXTENSION = r"(?<=.)\.[a-z][a-z0-9]{0,4}\z"
 
 _TRAFFIC = ("path_count", "request_count", "error_count", "avg_bytes")
 
 
 def path_shape(path: Column) -> Column:
-    """A path in lower case, without slashes at its ends, and with its ids folded."""
-    return F.regexp_replace(F.btrim(ascii_lower(path), F.lit("/")), _ID_SEGMENT, ID)
+    """A path in lower case, without slashes at its ends, and with its ids and any runaway tail folded."""
+    bounded = F.regexp_replace(F.btrim(ascii_lower(path), F.lit("/")), _RUNAWAY, f"$1/{REST}")
+    return F.regexp_replace(bounded, _ID_SEGMENT, ID)
 
 
-def learn_templates(shapes: DataFrame, max_literals: int = 8) -> DataFrame:
-    """The ``template`` of each different ``shape`` in a table.
+def learn_templates(shapes: DataFrame, max_spread: float = MAX_SPREAD, path: str | None = None) -> DataFrame:
+    """The ``template`` of each different ``shape`` in a table with their ``request_count``, stored at ``path``.
 
-    A position stays literal while it has at most ``max_literals`` different segments. A folded
-    file name keeps its extension. Folding one position can reveal the variety of a deeper one, as in
-    ``users/{slug}/posts/{slug}``, so passes repeat until nothing is left to fold.
+    A position is a parameter if its requests are spread more widely than over ``max_spread`` equally busy
+    segments; even then a segment stays that is busier than one of those would be. Site sections, the first
+    segments, stay unless they are strays. A folded file name keeps its extension.
+
+    Positions are judged from the left, since folding one can reveal the variety of the next, as in
+    ``users/{slug}/posts/{slug}``.
     """
-    routes = shapes.select("shape").distinct().withColumn("segments", F.split("shape", "/"))
-    while True:
-        positions = _positions(routes)
-        variety = positions.groupBy("context").agg(F.count_distinct("segment").alias("variety"))
-        parameters = materialize(variety.where(F.col("variety") > max_literals).select("context"))
-        if parameters.isEmpty():
-            return routes.select("shape", F.array_join("segments", "/").alias("template"))
-        folds = positions.join(parameters, "context").groupBy("shape").agg(F.collect_list("index").alias("folded"))
-        folded = routes.join(folds, "shape", "left").select("shape", F.transform("segments", _fold).alias("segments"))
-        routes = materialize(folded)
-
-
-def _positions(routes: DataFrame) -> DataFrame:
-    """One row for each literal segment below a site section, with the ``context`` that it stands in."""
-    index, segments = F.col("index"), F.col("segments")
-    return (
-        routes.select("*", F.posexplode(segments).alias("index", "segment"))
-        .where((index > 0) & ~F.col("segment").startswith(ID) & ~F.col("segment").startswith(SLUG))
-        .withColumn("context", F.xxhash64(F.size(segments), F.array_join(F.slice(segments, 1, index), "/")))
-    )
+    with working_folder(shapes.sparkSession, "routes") as folder:
+        routes = shapes.groupBy("shape").agg(*named(requests="sum(request_count)", segments="split(shape, '/')"))
+        routes = materialize(routes, f"{folder}/shapes")
+        for index in range(routes.agg(F.max(F.size("segments"))).first()[0] or 0):
+            context = F.xxhash64(F.size("segments"), F.slice("segments", 1, index))
+            placed = routes.withColumns({"context": context, "segment": F.get("segments", index)})
+            literals = materialize(_literals(placed, max_spread if index else math.inf), f"{folder}/literals-{index}")
+            judged = join_lookup(placed, literals, ["context", "segment"], ["shape"])
+            folded = judged.select("shape", "requests", _with_folded(index).alias("segments"))
+            routes = materialize(folded, f"{folder}/routes-{index}")
+        return materialize(routes.select("shape", F.array_join("segments", "/").alias("template")), path)
+
+
+def _literals(placed: DataFrame, max_spread: float) -> DataFrame:
+    """The segments that stay in each context. The spread is the exponential of the shares' entropy."""
+    segments = placed.where("segment IS NOT NULL").groupBy("context", "segment").agg(*named(requests="sum(requests)"))
+    totals = named(total="sum(requests)", spread="sum(requests) / exp(sum(requests * ln(requests)) / sum(requests))")
+    least_share = F.when(F.col("spread") > max_spread, 1 / max_spread).otherwise(_STRAY_SHARE)
+    weighed = with_group_values(segments, ["context"], ["segment"], totals)
+    return weighed.where(F.expr("requests / total") > least_share).selectExpr("context", "segment", "true AS stays")
+
 
+def _with_folded(index: int) -> Column:
+    def fold(segment: Column, place: Column) -> Column:
+        stays = (place != index) | F.isnotnull("stays") | segment.startswith(ID) | segment.isin("", REST)
+        return F.when(stays, segment).otherwise(F.concat(F.lit(SLUG), F.regexp_extract(segment, _EXTENSION, 0)))
 
-def _fold(segment: Column, index: Column) -> Column:
-    slug = F.concat(F.lit(SLUG), F.regexp_extract(segment, _EXTENSION, 0))
-    return F.when(F.array_contains("folded", index), slug).otherwise(segment)
+    return F.transform("segments", fold)
 
 
-def template_summary(records: DataFrame, max_literals: int = 8) -> DataFrame:
+def template_summary(records: DataFrame, max_spread: float = MAX_SPREAD) -> DataFrame:
     """Each learned template with its number of paths, its traffic and its most requested path."""
-    templates = _template_traffic(records, DEFAULTS, max_literals)
+    templates = _template_traffic(records, DEFAULTS, max_spread)
     return templates.select("template", *_TRAFFIC, F.col("busiest.path").alias("example_path"))
 
 
-def by_template(records: DataFrame, settings: Settings = DEFAULTS, max_literals: int = 8) -> DataFrame:
+def by_template(records: DataFrame, settings: Settings = DEFAULTS, max_spread: float = MAX_SPREAD) -> DataFrame:
     """The traffic of each learned template in each window: the path metrics without their long tail."""
-    templates = _template_traffic(records, settings, max_literals, "window_start")
+    templates = _template_traffic(records, settings, max_spread, "window_start")
     return templates.select("window_start", "template", *_TRAFFIC)
 
 
-def _template_traffic(records: DataFrame, settings: Settings, max_literals: int, *by: str) -> DataFrame:
+def _template_traffic(records: DataFrame, settings: Settings, max_spread: float, *by: str) -> DataFrame:
     merged = named(**measures.MERGED_TALLIES, path_count="sum(path_count)", busiest="min(busiest)")
     paths = (
         metrics.classify(records.where(F.isnotnull("url")), settings, ["path"])
         .groupBy(*by, "path")
         .agg(*named(**measures.TALLIES, path_count="1", busiest=f"struct(-{measures.REQUESTS} AS rank, path)"))
     )
-    # A route with millions of ids is one shape, so nothing below meets a hot key.
-    shapes = materialize(paths.groupBy(*by, path_shape(F.col("path")).alias("shape")).agg(*merged))
-    return shapes.join(learn_templates(shapes, max_literals), "shape").groupBy(*by, "template").agg(*merged)
+    with working_folder(records.sparkSession, "templates") as folder:
+        # A route with millions of ids is one shape, with one row for each value of ``by``.
+        shapes = paths.groupBy(*by, path_shape(F.col("path")).alias("shape")).agg(*merged)
+        shapes = materialize(shapes, f"{folder}/shapes")
+        templates = learn_templates(shapes, max_spread, f"{folder}/templates")
+        return materialize(shapes.join(templates, "shape").groupBy(*by, "template").agg(*merged))

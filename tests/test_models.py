@@ -238,6 +238,16 @@ def test_templates_recover_the_routes_that_made_the_paths(spark):
     assert values(routes.template_summary(requests), "template", "path_count", "request_count") == expected
 
 
+def test_stray_endpoint_leaves_busy_ones_apart_while_slugs_and_runaway_paths_fold(spark):
+    endpoints = [f"api/v1/{name}" for name in "abcdefgh"]
+    paths = [*endpoints * 500, "api/v1/stray", *(f"my-post-number-{n}" for n in range(500)), *["about"] * 50]
+    paths += [f"tag/name-{n}" for n in range(40)] + ["tag/all"] * 20
+    paths += [f"category{'/x' * 3}", f"category{'/y' * 900}", "category/a/b/a/b/a/b"]
+    found = routes.template_summary(records(spark, [request(url=f"/{path}") for path in paths]))
+    others = {"api/v1/{slug}": 1, "{slug}": 500, "about": 50, "tag/{slug}": 40, "tag/all": 20, "category/{rest}": 3}
+    assert dict(values(found, "template", "request_count")) == dict.fromkeys(endpoints, 500) | others
+
+
 def test_templates_are_few_and_cover_every_request(spark, data_dir):
     templates = models.url_templates(spark, data_dir).collect()
     requests = read_records(spark, data_dir).dropna(subset=["timestamp", "url"]).count()
@@ -248,7 +258,7 @@ def test_templates_are_few_and_cover_every_request(spark, data_dir):
 def test_route_metrics_use_templates_learned_from_all_windows(spark):
     early = [request(url=f"/tag/{name}", bytes=size) for name, size in (("a", 10), ("a", 20), ("b", None))]
     late = [request("00:05", url="/tag/c", status=404), request("00:05", url=None), request(None, url="/tag/d")]
-    assert values(routes.by_template(records(spark, early + late), max_literals=2)) == [
+    assert values(routes.by_template(records(spark, early + late), max_spread=2)) == [
         (at("00:00"), "tag/{slug}", 2, 3, 0, 15),
         (at("00:05"), "tag/{slug}", 1, 1, 1, 100),
     ]
