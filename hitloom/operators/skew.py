@@ -48,7 +48,7 @@ def with_group_values(
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
 ) -> DataFrame:
-    """Join skewed rows with a table of one row per key: by broadcast if it is small, and salted if not.
+    """Join skewed rows with a table of few rows per key: by broadcast if it is small, and salted if not.
 
     The lookup is read twice, so it should be stored or cheap to compute.
     """

@@ -6,7 +6,8 @@ from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.measures import ERROR_RATE
 from hitloom.operators import metrics, report, spikes, trends
-from hitloom.sources.dataset import read_records
+from hitloom.operators.incident_review import review_incidents
+from hitloom.sources.dataset import read_records, read_table
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,8 @@ def traffic_spike_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_spike_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five paths that failed most in each error spike."""
     return spikes.paths_behind_error_spikes(read_records(spark, data_dir))
+
+
+def incident_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic and visitors that each logged incident hit, and how soon each spike flag caught it."""
+    return review_incidents(read_records(spark, data_dir), read_table(spark, data_dir, "incidents"))

@@ -57,3 +57,20 @@ SELECT window_start,
 FROM ({sql.per_window(sql.PATH_MEASURES)}) JOIN ({SPIKE_FLAGS}) USING (window_start)
 WHERE is_error_spike AND path_errors > 0
 QUALIFY path_rank <= 5"""
+
+_DELAYS = ", ".join(
+    f"date_diff('microsecond', started_at, min(window_end) FILTER (is_{kind}_spike)) // 1000000 AS {kind}_delay_seconds"
+    for kind in ("traffic", "error", "bandwidth")
+)
+
+INCIDENT_REVIEW = f"""
+WITH spans AS (SELECT *, coalesce(ended_at, 'infinity') AS stop FROM incidents)
+SELECT * FROM (
+    SELECT incident_id, kind, count(timestamp) AS request_count, {sql.ERRORS} AS error_count,
+        count(DISTINCT ip) FILTER (status >= 400) AS affected_visitors, try_cast(sum(bytes) AS BIGINT) AS total_bytes
+    FROM spans LEFT JOIN log_records ON timestamp >= started_at AND timestamp < stop
+    GROUP BY incident_id, kind)
+JOIN (
+    SELECT incident_id, {_DELAYS}
+    FROM spans LEFT JOIN ({_FLAGGED}) ON greatest(started_at, window_start) < least(stop, window_end)
+    GROUP BY incident_id, started_at) USING (incident_id)"""
