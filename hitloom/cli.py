@@ -16,15 +16,17 @@ from hitloom import schemas
 from hitloom.jobs import bulk_loads
 from hitloom.jobs.backfill import Backfill
 from hitloom.jobs.daily_load import DailyTraffic
-from hitloom.jobs.rebuild import rebuild_days
+from hitloom.jobs.rebuild import rebuild_from_store
+from hitloom.jobs.recovery import recover_lines
 from hitloom.plans.catalog import QUERIES
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.stores import connectors, raw
+from hitloom.stores import connectors, raw, search
 from hitloom.streaming import application, batch_reports, shipper
 from hitloom.streaming.catalog import STREAM_JOBS
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, await_all
+from hitloom.streaming.runtime import DEFAULT_PACE, Pace, await_end
+from hitloom.workspace import scratch_space
 
-_Choices = TypeVar("_Choices", Settings, Pace)
+_Choices = TypeVar("_Choices", Settings, Pace, search.IndexOptions)
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -60,32 +62,33 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _ship(args: Namespace) -> None:
     """Publish the lines of new log files to the topic."""
     pace, key = _chosen(shipper.SHIPPER_PACE, args), args.key or None
-    await_all([shipper.start_shipper(_session(args), args.logs, args.topic, args.checkpoint, pace, key=key)])
+    await_end(shipper.start_shipper(_session(args), args.logs, args.topic, args.checkpoint, pace, key=key))
 
 
 def _run(args: Namespace) -> None:
-    """Consume the topic into the console, an archive and a store of traffic per window."""
+    """Consume the topic into the console, an archive, traffic per window, the report and its search index."""
+    stores = {name: f"{args.store}/{name}" for name in args.keep}
+    sinks = application.Sinks(**stores, index=args.index, index_options=_chosen(search.DEFAULT_INDEX_OPTIONS, args))
     pace, settings = _chosen(DEFAULT_PACE, args), _chosen(DEFAULTS, args)
-    application.run_application(_session(args), args.topic, args.store, args.checkpoint, pace, settings)
+    application.run_application(_session(args), args.topic, sinks, args.checkpoint, pace, settings)
 
 
 def _stream(args: Namespace) -> None:
     """Keep one store current with the topic."""
     job = STREAM_JOBS[args.job]
     pace, settings = _chosen(job.pace, args), _chosen(DEFAULTS, args)
-    await_all([job.start(_session(args), args.topic, args.store, args.checkpoint, pace, settings)])
+    await_end(job.start(_session(args), args.topic, args.store, args.checkpoint, pace, settings))
 
 
 def _feed_search(args: Namespace) -> None:
     """Send each micro-batch's report to a search index."""
-    pace, settings = _chosen(DEFAULT_PACE, args), _chosen(DEFAULTS, args)
-    query = batch_reports.start_search_feed(_session(args), args.topic, args.index, args.checkpoint, pace, settings)
-    await_all([query])
+    choices = (_chosen(defaults, args) for defaults in (DEFAULT_PACE, DEFAULTS, batch_reports.FEED_OPTIONS))
+    await_end(batch_reports.start_search_feed(_session(args), args.topic, args.index, args.checkpoint, *choices))
 
 
 def _watch(args: Namespace) -> None:
     """Print the topic's records as they arrive, and store nothing."""
-    await_all([application.start_console(_session(args), args.topic, args.checkpoint, _chosen(DEFAULT_PACE, args))])
+    await_end(application.start_console(_session(args), args.topic, args.checkpoint, _chosen(DEFAULT_PACE, args)))
 
 
 def _read(args: Namespace) -> None:
@@ -104,8 +107,13 @@ def _merge(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Drop the replaced rows from a raw store whose stream is stopped."""
-    raw.raw_store(_session(args), args.store).compact()
+    """Drop replaced rows and merge small files in a raw store or archive whose stream is stopped."""
+    (raw.archive if args.archive else raw.raw_store)(_session(args), args.store).compact()
+
+
+def _recover(args: Namespace) -> None:
+    """Move the quarantined lines that are real requests to a store of records."""
+    recover_lines(_session(args), args.quarantine, args.store)
 
 
 def _documents(args: Namespace) -> None:
@@ -115,8 +123,8 @@ def _documents(args: Namespace) -> None:
 
 def _rebuild(args: Namespace) -> None:
     """Rebuild traffic and trends for a range of days from the raw store."""
-    stored = raw.raw_store(_session(args), args.raw_store).read()
-    rebuild_days(stored, args.store, args.first_day, args.last_day, _chosen(DEFAULTS, args))
+    days = args.first_day, args.last_day
+    rebuild_from_store(_session(args), args.raw_store, args.store, *days, _chosen(DEFAULTS, args))
 
 
 def _load_day(args: Namespace) -> None:
@@ -139,7 +147,9 @@ def _query(args: Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
     query = QUERIES[args.name]
     options = {"site": args.site} if "site" in args and "site" in signature(query).parameters else {}
-    _deliver(query(_session(args), args.dataset, **options), args)
+    spark = _session(args)
+    with scratch_space(spark):
+        _deliver(query(spark, args.dataset, **options), args)
 
 
 def _list(_: Namespace) -> None:
@@ -150,7 +160,7 @@ def _list(_: Namespace) -> None:
 
 def _index_mapping(_: Namespace) -> None:
     """Print the mapping to create the search index with."""
-    print(json.dumps(connectors.index_mapping(), indent=2))
+    print(json.dumps(search.index_mapping(), indent=2))
 
 
 def _table_definition(args: Namespace) -> None:
@@ -158,6 +168,8 @@ def _table_definition(args: Namespace) -> None:
     print(connectors.CassandraTable(args.table).definition())
 
 
+_KEPT = ("archive", "traffic", "report")
+
 _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS, "metavar": "job", "help": f"one of {', '.join(STREAM_JOBS)}"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query that the command 'list' shows"},
@@ -165,6 +177,7 @@ _ARGUMENTS = {
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "store": {"help": "folder of the store"},
     "raw_store": {"help": "folder of the raw store"},
+    "quarantine": {"help": "folder of the rejected lines"},
     "checkpoint": {"help": "shared folder for the job's progress; reuse it to resume"},
     "index": {"help": "elasticsearch://host:port/index"},
     "table": {"help": "cassandra://host:port/keyspace/table"},
@@ -176,10 +189,16 @@ _ARGUMENTS = {
     "--site": {"help": "scheme and host of the logged site, for the queries that rank pages"},
     "--key": {"default": shipper.DEFAULT_KEY, "help": "message key; an empty one spreads lines over partitions"},
     "--apply-offset": {"action": "store_true", "default": False, "help": "convert logged times to UTC"},
+    "--archive": {"action": "store_true", "default": False, "help": "the store is an archive, not a raw store"},
+    "--keep": {"nargs": "+", "choices": _KEPT, "default": _KEPT, "help": "the folders to keep in the store (default all)"},
+    "--index": {"default": None, "help": "also keep the report in elasticsearch://host:port/index, or in a folder"},
+    "--document-id": {"type": lambda text: tuple(text.split(",")), "help": "columns of a document's id, with commas"},
+    "--bulk-size": {"type": int, "help": "documents per request to the index (default 1000)"},
+    "--refresh": {"choices": ("true", "false", "wait_for"), "help": "refresh policy of the index (default wait_for)"},
     "--interval": {"type": _duration, "help": "time between micro-batches, such as 10s"},
     "--once": {"dest": "interval", "action": "store_const", "const": None, "help": "take what is there, then stop"},
     "--max-rows": {"type": int, "help": "most messages in a micro-batch; 0 for no limit"},
-    "--period": {"type": _duration, "help": "time per folder of report and drop-replays; fixed by the first write"},
+    "--period": {"type": _duration, "help": "time per folder that a batch replaces; fixed by the first write"},
     "--state-partitions": {"type": int, "help": "tasks that share the state; fixed by the first start"},
     "--window": {"type": _duration, "help": "length of a window (default 5m)"},
     "--frame": {"type": int, "help": "windows in a moving average (default 3)"},
@@ -194,17 +213,19 @@ _ARGUMENTS = {
 _PACING = "--interval --once --max-rows"
 _TRENDS = "--window --frame --traffic-factor --error-factor --bandwidth-factor"
 _STATE = "--state-partitions --horizon"
+_INDEXING = "--document-id --bulk-size --refresh"
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "ship": (_ship, "logs topic checkpoint --key --interval --once"),
-    "run": (_run, f"topic store checkpoint {_PACING} --window {_STATE}"),
+    "run": (_run, f"topic store checkpoint --keep --index {_INDEXING} {_PACING} {_TRENDS} --period"),
     "stream": (_stream, f"job topic store checkpoint {_PACING} {_TRENDS} {_STATE} --period --lateness --client-limit"),
-    "feed-search": (_feed_search, f"topic index checkpoint {_PACING} {_TRENDS}"),
+    "feed-search": (_feed_search, f"topic index checkpoint {_INDEXING} {_PACING} {_TRENDS}"),
     "watch": (_watch, f"topic checkpoint {_PACING}"),
     "read": (_read, "job store --output"),
     "backfill": (_backfill, f"logs store --apply-offset {_TRENDS}"),
     "merge": (_merge, "records store"),
-    "compact": (_compact, "store"),
+    "compact": (_compact, "store --archive"),
+    "recover": (_recover, "quarantine store"),
     "documents": (_documents, f"records store {_TRENDS}"),
     "rebuild": (_rebuild, f"raw_store store first_day last_day {_TRENDS}"),
     "load-day": (_load_day, "records store day --window"),

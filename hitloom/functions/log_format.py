@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitloom.functions.columns import named
+from hitloom.functions.columns import let, named
 from hitloom.functions.text import ascii_lower, capture_groups, rewrite_start
 from hitloom.functions.times import parse_iso_time
 
@@ -11,6 +11,11 @@ from hitloom.functions.times import parse_iso_time
 LINE_PATTERN = r'(\S+) - - \[(.*?)\] "(?:(\S+) (\S+) (\S+))?" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
 LINE_GROUPS = ("ip", "time", "method", "url", "protocol", "status", "bytes", "referrer", "user_agent")
 
+# The same with any identity and user, any request, and perhaps nothing after the size. Its groups are the
+# address, time, request, status, size, both headers together, referrer and agent.
+LENIENT_PATTERN = r'(\S+) \S+ \S+ \[(.*?)\] "(.*?)" ([0-9]{3}) ([0-9]+|-)( "(.*?)" "(.*?)"|(?![\s\S]))'
+REQUEST_PATTERN = r"(\S+) (\S+) (\S+)$"
+
 # The bracketed time, as in 29/Feb/2024:23:12:06 +0330. Padding is optional, and so is the offset,
 # which is at most 18 hours.
 CLOCK_PATTERN = r"\s*([0-9]{1,2})/([A-Za-z]{3})/(?!0000)([0-9]{4}):([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?!\S)"
@@ -30,6 +35,17 @@ def split_line(line: Column, *, strip: bool = True) -> Column:
     return capture_groups(line, rf"\s*{LINE_PATTERN}" if strip else LINE_PATTERN)
 
 
+def split_leniently(stripped_line: Column) -> Column:
+    """:func:`split_line` by ``LENIENT_PATTERN``. A request that isn't three words is empty, absent headers are null."""
+
+    def arrange(groups: Column) -> Column:
+        ip, time, request, status, size, headers, referrer, agent = (F.get(groups, place) for place in range(8))
+        present = (F.when(headers != "", header) for header in (referrer, agent))
+        return F.concat(F.array(ip, time), capture_groups(request, REQUEST_PATTERN), F.array(status, size, *present))
+
+    return let(capture_groups(stripped_line, LENIENT_PATTERN), arrange)
+
+
 def _part(parts: Column, name: str) -> Column:
     return F.get(parts, LINE_GROUPS.index(name))
 

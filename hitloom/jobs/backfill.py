@@ -49,13 +49,16 @@ class Backfill:
     def run(self, log_files: str, settings: Settings = DEFAULTS, *, apply_offset: bool = False) -> None:
         """Parse the files under ``log_files`` and fill all tables.
 
-        A run replaces the quarantine and every day that it has a record for, so give it all files
-        of the set again, not just the new ones.
+        A run replaces the whole content of every table, so give it all files of the set again.
         """
-        inspected = parsing.inspect_lines(read_log_files(self._spark, log_files), apply_offset=apply_offset)
+        self.load(read_log_files(self._spark, log_files), settings, apply_offset=apply_offset)
+
+    def load(self, lines: DataFrame, settings: Settings = DEFAULTS, *, apply_offset: bool = False) -> None:
+        """:meth:`run` for lines that are read already."""
+        inspected = parsing.inspect_lines(lines, apply_offset=apply_offset)
         outcome = F.col("outcome")
         rejected_text = F.when(outcome != parsing.PARSED, F.col("line"))
-        self._lines.replace_partitions(inspected.where(outcome != parsing.BLANK).withColumn("line", rejected_text))
+        self._lines.replace_all(inspected.where(outcome != parsing.BLANK).withColumn("line", rejected_text))
 
         # Each family reads only its own columns of the stored records.
         records = self.records()
@@ -63,7 +66,7 @@ class Backfill:
 
         traffic, sizes = self.families["traffic"].read(), self.families["response_sizes"].read()
         summary = traffic.join(sizes, ["window_start", "window_end"])
-        self.windows.replace_partitions(trends.with_trends(summary, settings))
+        self.windows.replace_all(trends.with_trends(summary, settings))
 
     def records(self) -> DataFrame:
         """The stored records."""
@@ -76,4 +79,4 @@ class Backfill:
 
     def _fill(self, name: str, records: DataFrame, settings: Settings) -> None:
         family, _ = METRIC_FAMILIES[name]
-        self.families[name].replace_partitions(family(records, settings))
+        self.families[name].replace_all(family(records, settings))

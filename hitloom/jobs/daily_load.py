@@ -17,7 +17,7 @@ from hitloom.stores.tables import ParquetTable, Written
 # Up to this many touched windows are sent to every task, which spares a shuffle by window.
 _MAX_BROADCAST_WINDOWS = 1_000_000
 
-_VISITS = schemas.struct(schemas.SUMS, window_start=schemas.TIME, ip=schemas.STRING, load_day=schemas.DATE)
+_VISITS = schemas.struct(schemas.VISITOR_SUMS, load_day=schemas.DATE)
 LOADED_TRAFFIC = schemas.struct(schemas.TRAFFIC, load_count=schemas.LONG, last_load=schemas.DATE)
 
 

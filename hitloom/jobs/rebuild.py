@@ -1,5 +1,6 @@
 """Rebuild stored traffic and trends from the raw store, some days at a time."""
 
+from bisect import bisect_left
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from hitloom.operators import metrics, trends
 from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.stores.metrics import window_table
+from hitloom.stores.raw import raw_store
 from hitloom.stores.tables import ParquetTable, Written
 
 
@@ -23,6 +25,8 @@ def rebuild_days(
 ) -> Written:
     """Replace the days from ``first_day`` to ``last_day`` in the metrics ``store``, and no others.
 
+    A day of the range that has no records is left empty.
+
     The first windows average with the last ones before the range. Those are taken from the
     ``stored`` records too, so ranges can be rebuilt in any order. Records are selected by
     ``day_bucket``, which must be the date of their time, so a partitioned store is pruned.
@@ -31,7 +35,19 @@ def rebuild_days(
     records = stored.where(F.col("day_bucket").between(start_day, last_day))
     series = trends.with_trends(metrics.traffic(records, settings), settings)
     in_range = series.where(F.col("window_start").cast("date") >= first_day)
-    return trended_traffic_table(stored.sparkSession, store).replace_partitions(in_range)
+    table = trended_traffic_table(stored.sparkSession, store)
+    return table.replace_all(in_range, within=lambda day: f"{first_day}" <= day <= f"{last_day}")
+
+
+def rebuild_from_store(
+    spark: SparkSession, source: str, store: str, first_day: date, last_day: date, settings: Settings = DEFAULTS
+) -> Written:
+    """:func:`rebuild_days` from the raw store at ``source``, of which only the days that matter are opened."""
+    records = raw_store(spark, source)
+    days = [day for day in records.files.partitions() if day <= f"{last_day}"]
+    # A stored day has at least one window, so this many earlier days hold a frame.
+    needed = days[max(bisect_left(days, f"{first_day}") - (settings.frame - 1), 0) :]
+    return rebuild_days(records.read(needed), store, first_day, last_day, settings)
 
 
 def _first_context_day(stored: DataFrame, first_day: date, settings: Settings) -> date:

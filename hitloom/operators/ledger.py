@@ -1,36 +1,53 @@
 """Bookkeeping for the batches of a topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.columns import named
-from hitloom.functions.measures import EARLIEST_TIME, LATEST_TIME
+from hitloom.functions.measures import EARLIEST_TIME, LATEST_TIME, sums
 from hitloom.operators.metrics import DIMENSIONS
 from hitloom.operators.windows import with_window
 from hitloom.settings import DEFAULTS, Settings
 
+_KEY = schemas.struct(batch_id=schemas.LONG, window_start=schemas.TIME, dimension=schemas.STRING, value=schemas.STRING)
+COUNTS = schemas.struct(
+    _KEY, message_count=schemas.LONG, record_count=schemas.LONG, first_time=schemas.TIME, last_time=schemas.TIME
+)
+_SPAN = {"first_time": "min(first_time)", "last_time": "max(last_time)"}
+_MERGED = {**sums("message_count", "record_count"), **_SPAN}
 
-def batch_ledger(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row for each ``batch_id`` of messages with their dimensions, among which rejects have no time.
+
+def count_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``COUNTS`` of messages with their dimensions, among which rejects have no time. Each counts once per dimension."""
+    # Rejects are filed under an arbitrary window, to which they add no record.
+    filed = messages.withColumn("filed_at", F.expr("coalesce(timestamp, TIMESTAMP_NTZ '1970-01-01')"))
+    counts = named(message_count="count(*)", record_count="count(timestamp)")
+    return (
+        with_window(filed, settings.window, time="filed_at")
+        .unpivot(["batch_id", "window_start", "timestamp"], list(DIMENSIONS), "dimension", "value")
+        .groupBy(*_KEY.names)
+        .agg(*counts, *named(first_time=EARLIEST_TIME, last_time=LATEST_TIME))
+    )
+
+
+def combine(counts: DataFrame) -> DataFrame:
+    """Add up the counts of several lots of messages."""
+    return counts.groupBy(*_KEY.names).agg(*named(**_MERGED))
+
+
+def batch_ledger(counts: DataFrame) -> DataFrame:
+    """One row for each ``batch_id`` of combined counts.
 
     The size of the wide report is the product of its dimensions' sizes; the report isn't built.
     """
-    counts = named(
-        message_count="count(*)",
-        record_count="count(timestamp)",
-        rejected_count="count_if(timestamp IS NULL)",
-        first_time=EARLIEST_TIME,
-        last_time=LATEST_TIME,
-    )
-    combinations = " * ".join(f"count_if(dimension = '{name}')" for name in DIMENSIONS)
-    reports = (
-        with_window(messages, settings.window)
-        .unpivot(["batch_id", "window_start"], list(DIMENSIONS), "dimension", "value")
-        .distinct()
-        .groupBy("batch_id", "window_start")
-        .agg(*named(combinations=combinations))
+    once = {name: f"sum({name}) FILTER (WHERE dimension = 'method')" for name in ("message_count", "record_count")}
+    combinations = " * ".join(f"count_if(dimension = '{name}' AND record_count > 0)" for name in DIMENSIONS)
+    sizes = named(window_count="count_if(combinations > 0)", report_rows="sum(combinations)")
+    return (
+        counts.groupBy("batch_id", "window_start")
+        .agg(*named(**once, **_SPAN, combinations=combinations))
         .groupBy("batch_id")
-        .agg(*named(window_count="count(*)", report_rows="sum(combinations)"))
+        .agg(*named(**_MERGED, rejected_count="sum(message_count - record_count)"), *sizes)
+        .select(*schemas.LEDGER.names)
     )
-    ledger = messages.groupBy("batch_id").agg(*counts).join(reports, "batch_id", "left")
-    return ledger.fillna(0, ["window_count", "report_rows"]).select(*schemas.LEDGER.names)

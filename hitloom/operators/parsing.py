@@ -33,8 +33,17 @@ def inspect_lines(lines: DataFrame, *, strip_lines: bool = True, apply_offset: b
     columns mean something only on parsed lines; ``timestamp`` is null on all others. It is the
     wall-clock time as logged, unless ``apply_offset`` turns it into UTC.
     """
+    return _inspect(lines, log_format.split_line(F.col("line"), strip=strip_lines), apply_offset)
+
+
+def inspect_leniently(lines: DataFrame, *, apply_offset: bool = False) -> DataFrame:
+    """:func:`inspect_lines` that also accepts a user name, any request, and a line that ends after the size."""
+    return _inspect(lines, log_format.split_leniently(strip(F.col("line"))), apply_offset)
+
+
+def _inspect(lines: DataFrame, split_line: Column, apply_offset: bool) -> DataFrame:
     line, parts, clock, time = F.col("line"), F.col("_parts"), F.col("_clock"), F.col("_time")
-    split = with_computed(lines, "_parts", log_format.split_line(line, strip=strip_lines))
+    split = with_computed(lines, "_parts", split_line)
     split = with_computed(split, "_clock", log_format.clock_text(parts))
     split = with_computed(split, "_time", log_format.logged_time(parts, clock))
     outcome = first_match(

@@ -87,6 +87,22 @@ def parts_of(
     return Parts(totals, {name: breakdown(name) for name in DIMENSIONS}, settings, by)
 
 
+def stacked(parts: Parts) -> DataFrame:
+    """All parts in one table that can be stored, in which ``part`` tells them apart."""
+    tables = {"totals": parts.totals, **parts.breakdowns}
+    columns = {name: [*parts.key, F.lit(name).alias("part"), *own.names] for name, own in schemas.REPORT_PARTS.items()}
+    return _stack(*(tables[name].select(*columns[name]) for name in columns))
+
+
+def unstacked(rows: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> Parts:
+    """The inverse of :func:`stacked`."""
+    tables = {
+        name: rows.where(F.col("part") == name).select(*by, "window_start", *own.names)
+        for name, own in schemas.REPORT_PARTS.items()
+    }
+    return Parts(tables.pop("totals"), tables, settings, by)
+
+
 def wide_report(parts: Parts) -> DataFrame:
     """The 26-column report."""
     return _report_columns(_fan_out(parts, _profiles(parts), {}), *parts.by)

@@ -5,6 +5,8 @@ A tally holds the sums of one window for one value of one facet: a path, a brows
 an address or a response size. Every request counts once in each facet.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,60 +22,63 @@ _SIZE_FACET = "bytes"
 # Sizes are ranked in bands of this many bytes.
 _BAND_WIDTH = 4096
 
-_REQUESTS = measures.MERGED_TALLIES["request_count"]
-_ERRORS = measures.MERGED_TALLIES["error_count"]
-_MEAN_BYTES = measures.MERGED_TALLIES["avg_bytes"]
+_MEAN_BYTES = "try_divide(double(exact_bytes), sized_count)"
 
 
-def tally(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tallies of the records, from one pass over them."""
+def tally(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The tallies of the rows of :func:`hitloom.operators.metrics.classify`, from one pass over them."""
     entries = [f"'{name}', {name}, NULL" for name in _TEXT_FACETS] + [f"'{_SIZE_FACET}', NULL, bytes"]
     facets = f"stack({len(entries)}, {', '.join(entries)}) AS (facet, text, size)"
     return (
-        metrics.classify(records, settings)
-        .selectExpr("window_start", "timestamp", "status", "bytes", facets)
-        .groupBy("window_start", "facet", "text", "size")
+        classified.selectExpr(*by, "window_start", "timestamp", "status", "bytes", facets)
+        .groupBy(*by, "window_start", "facet", "text", "size")
         .agg(*named(**measures.TALLIES))
     )
 
 
+def combine(sums: DataFrame) -> DataFrame:
+    """Add up the rows that agree in all columns but the sums."""
+    key = [name for name in sums.columns if name not in measures.TALLIES]
+    return sums.groupBy(*key).agg(*named(**{name: measures.MERGED_TALLIES[name] for name in measures.TALLIES}))
+
+
 def window_totals(tallies: DataFrame) -> DataFrame:
     """The traffic of each window without its visitors, from the facet that has the fewest values."""
     return _facet(tallies, "browser_type").groupBy("window_start").agg(*named(**measures.MERGED_TALLIES))
 
 
-def report_parts(tallies: DataFrame, settings: Settings = DEFAULTS) -> Parts:
-    """The parts of the report over all requests that went into the tallies."""
+def report_parts(tallies: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> Parts:
+    """The parts of the report over all requests that went into the tallies, which must be combined."""
+    key = [*by, "window_start"]
 
-    def breakdown(rows: DataFrame, dimension: str, **aggregates: str) -> tuple[str, DataFrame]:
-        return dimension, rows.groupBy("window_start", dimension).agg(*named(**aggregates))
+    def breakdown(name: str, **columns: str) -> DataFrame:
+        return _facet(tallies, name).select(*key, name, *named(**columns))
 
-    paths, browsers, methods, addresses = (_facet(tallies, name) for name in _TEXT_FACETS)
-    networks = metrics.with_dimensions(addresses, settings, ["ip_class"])
-    breakdowns = [
-        breakdown(paths, "path", path_hits=_REQUESTS, path_avg_bytes=_MEAN_BYTES, path_errors=_ERRORS),
-        breakdown(browsers, "browser_type", browser_requests=_REQUESTS, browser_avg_bytes=_MEAN_BYTES),
-        breakdown(networks, "ip_class", ip_requests=_REQUESTS, unique_ips=measures.VISITORS),
-        breakdown(methods, "method", method_count=_REQUESTS, method_avg_bytes=_MEAN_BYTES),
-    ]
-    return Parts(_totals_with_sizes(tallies), dict(breakdowns), settings)
+    networks = metrics.with_dimensions(_facet(tallies, "ip"), settings, ["ip_class"]).groupBy(*key, "ip_class")
+    breakdowns = {
+        "path": breakdown("path", path_hits="request_count", path_avg_bytes=_MEAN_BYTES, path_errors="error_count"),
+        "browser_type": breakdown("browser_type", browser_requests="request_count", browser_avg_bytes=_MEAN_BYTES),
+        "ip_class": networks.agg(*named(ip_requests="sum(request_count)", unique_ips="count(ip)")),
+        "method": breakdown("method", method_count="request_count", method_avg_bytes=_MEAN_BYTES),
+    }
+    return Parts(_totals_with_sizes(tallies, key), breakdowns, settings, by)
 
 
 def _facet(tallies: DataFrame, name: str) -> DataFrame:
     return tallies.where(f"facet = '{name}'").withColumnRenamed("size" if name == _SIZE_FACET else "text", name)
 
 
-def _totals_with_sizes(tallies: DataFrame) -> DataFrame:
+def _totals_with_sizes(tallies: DataFrame, key: list[str]) -> DataFrame:
     """Each window's totals with exact percentiles, read off its histogram of sizes.
 
     A size's rank is its rank within its band plus the counts of all lower bands, so no task has to
     sort the whole histogram of a busy window.
     """
     histogram = _facet(tallies, _SIZE_FACET).selectExpr("*", f"coalesce(bytes div {_BAND_WIDTH}, 0) AS band")
-    count, in_window = F.sum("sized_count"), Window.partitionBy("window_start")
+    count, in_window = F.sum("sized_count"), Window.partitionBy(*key)
     lower_bands = in_window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = named(below=or_zero(F.sum(count).over(lower_bands)), all_ranks=F.sum(count).over(in_window))
-    bands = histogram.groupBy("window_start", "band").agg(*offsets)
+    bands = histogram.groupBy(*key, "band").agg(*offsets)
     reaches = "(below + within) * 100 >= all_ranks * {}"
     sizes = named(
         p95_response_size=f"min(bytes) FILTER (WHERE {reaches.format(95)})",
@@ -82,8 +87,8 @@ def _totals_with_sizes(tallies: DataFrame) -> DataFrame:
         min_response_size="min(bytes)",
     )
     return (
-        histogram.withColumn("within", count.over(Window.partitionBy("window_start", "band").orderBy("bytes")))
-        .join(bands, ["window_start", "band"], "left")
-        .groupBy("window_start")
+        histogram.withColumn("within", count.over(Window.partitionBy(*key, "band").orderBy("bytes")))
+        .join(bands, [*key, "band"], "left")
+        .groupBy(*key)
         .agg(*named(**measures.MERGED_TALLIES), *sizes)
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.times import to_utc
+from hitloom.jobs import recovery
 from hitloom.jobs.bulk_loads import export_json_lines
 from hitloom.operators import feed_health, json_records, parsing
 from hitloom.sources.dataset import read_records, read_table
-from hitloom.stores.raw import quarantine
+from hitloom.stores.raw import line_records, quarantine
 from hitloom.workspace import fresh_path
 
 
@@ -30,6 +31,14 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the quarantine with a lenient grammar, and return the requests that move to the record store."""
+    rejects, store = fresh_path(spark, "quarantine"), fresh_path(spark, "line-records")
+    recovery.load_lines(read_table(spark, data_dir, "access_lines"), rejects, store)
+    recovery.recover_lines(spark, rejects, store)
+    return line_records(spark, store).read().where("is_recovered").drop("is_recovered")
+
+
 def parse_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable line's time as logged and in UTC, to put servers of all time zones on one clock."""
     time, offset = F.col("timestamp"), F.col("offset_minutes")

@@ -12,6 +12,26 @@ REJECTED_LINES = f"""
 SELECT line_id, file_name, line, if(is_well_formed, 'bad_time', 'no_match') AS reason
 FROM ({sql.inspected(sql.STRIPPED_LINES)}) WHERE text <> '' AND timestamp IS NULL"""
 
+_WORD = sql.WORD
+_LENIENT_LINE = rf'^({_WORD}) {_WORD} {_WORD} \[(.*?)\] "(.*?)" ([0-9]{{3}}) ([0-9]+|-)( "(.*?)" "(.*?)"|$)'
+
+RECOVER_REJECTED_LINES = f"""
+SELECT line_id, part.ip, timestamp, words[1] AS method, words[2] AS url, words[3] AS protocol,
+    try_cast(part.status AS INT) AS status, if(part.size = '-', 0, try_cast(part.size AS BIGINT)) AS bytes,
+    if(part.headers = '', NULL, part.referrer) AS referrer, if(part.headers = '', NULL, part.agent) AS user_agent,
+    timestamp::DATE AS day_bucket
+FROM (
+    SELECT line_id, part,
+        coalesce(try_strptime(regexp_extract(part.time, '{_WORD}'), '%d/%b/%Y:%H:%M:%S'), {sql.iso_time("part.time")})
+            AS timestamp,
+        string_split(if(regexp_full_match(part.request, '{_WORD} {_WORD} {_WORD}'), part.request, 'NULL NULL NULL'), ' ')
+            AS words
+    FROM (
+        SELECT line_id, regexp_extract(text, '{_LENIENT_LINE}',
+            ['ip', 'time', 'request', 'status', 'size', 'headers', 'referrer', 'agent']) AS part
+        FROM ({sql.inspected(sql.STRIPPED_LINES)}) WHERE timestamp IS NULL))
+WHERE timestamp IS NOT NULL"""
+
 PARSE_TIMES_TO_UTC = f"""
 SELECT line_id, timestamp AS logged_time, if(abs(minutes) <= 18 * 60, minutes, NULL) AS offset_minutes,
     timestamp - to_minutes(coalesce(offset_minutes, 0)) AS utc_time, utc_time::DATE AS day_bucket

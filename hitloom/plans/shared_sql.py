@@ -98,6 +98,16 @@ BROWSER_MEASURES = f"browser_type, count(*) AS browser_requests, {MEAN_BYTES} AS
 IP_CLASS_MEASURES = "ip_class, count(*) AS ip_requests, count(DISTINCT ip) AS unique_ips"
 METHOD_MEASURES = f"method, count(*) AS method_count, {MEAN_BYTES} AS method_avg_bytes"
 
+# The 32 columns of the report in the types of the search index.
+DOCUMENT_COLUMNS = """* REPLACE (
+    request_count::INT AS request_count, avg_bytes::FLOAT AS avg_bytes, error_count::INT AS error_count,
+    success_count::INT AS success_count, unique_visitors::INT AS unique_visitors, path_hits::INT AS path_hits,
+    path_avg_bytes::FLOAT AS path_avg_bytes, path_errors::INT AS path_errors,
+    browser_requests::INT AS browser_requests, browser_avg_bytes::FLOAT AS browser_avg_bytes,
+    ip_requests::INT AS ip_requests, unique_ips::INT AS unique_ips, method_count::INT AS method_count,
+    method_avg_bytes::FLOAT AS method_avg_bytes, avg_requests_ma3::FLOAT AS avg_requests_ma3,
+    avg_bytes_ma3::FLOAT AS avg_bytes_ma3, error_rate_ma3::FLOAT AS error_rate_ma3)"""
+
 
 def per_window(measures: str, requests: str = REQUESTS, key: str = "window_start, window_end") -> str:
     """Classified requests grouped by window and by the plain columns among the measures."""

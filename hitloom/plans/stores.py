@@ -10,7 +10,7 @@ from hitloom.jobs import backfill, bulk_loads, daily_load, rebuild
 from hitloom.operators import raw_keys
 from hitloom.operators.windows import with_day_bucket
 from hitloom.sources.dataset import read_records, read_table
-from hitloom.sources.log_files import write_log_files
+from hitloom.sources.log_files import restore_log_files
 from hitloom.stores import raw
 from hitloom.stores.metrics import document_store
 from hitloom.stores.tables import ParquetTable
@@ -59,8 +59,7 @@ def backfill_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lines to text files, backfill from those, and return the window overview."""
     job = backfill.Backfill(spark, fresh_path(spark, "backfill"))
     with working_folder(spark, "restored-logs") as folder:
-        write_log_files(read_table(spark, data_dir, "access_lines"), f"{folder}/logs")
-        job.run(f"{folder}/logs")
+        job.load(restore_log_files(read_table(spark, data_dir, "access_lines"), f"{folder}/logs"))
     return job.windows.read()
 
 

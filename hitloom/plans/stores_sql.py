@@ -36,14 +36,7 @@ SELECT {sql.FIELDS}, day_bucket, row_number() OVER (PARTITION BY day_bucket ORDE
 FROM raw_logs"""
 
 METRIC_DOCUMENTS = f"""
-SELECT * REPLACE (
-    request_count::INT AS request_count, avg_bytes::FLOAT AS avg_bytes, error_count::INT AS error_count,
-    success_count::INT AS success_count, unique_visitors::INT AS unique_visitors, path_hits::INT AS path_hits,
-    path_avg_bytes::FLOAT AS path_avg_bytes, path_errors::INT AS path_errors,
-    browser_requests::INT AS browser_requests, browser_avg_bytes::FLOAT AS browser_avg_bytes,
-    ip_requests::INT AS ip_requests, unique_ips::INT AS unique_ips, method_count::INT AS method_count,
-    method_avg_bytes::FLOAT AS method_avg_bytes, avg_requests_ma3::FLOAT AS avg_requests_ma3,
-    avg_bytes_ma3::FLOAT AS avg_bytes_ma3, error_rate_ma3::FLOAT AS error_rate_ma3)
+SELECT {sql.DOCUMENT_COLUMNS}
 FROM ({sql.wide_report()})
 JOIN (SELECT window_start, {sql.TRENDS} FROM ({sql.with_trends(sql.per_window(sql.TRAFFIC_MEASURES))}))
 USING (window_start)"""

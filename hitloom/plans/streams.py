@@ -1,7 +1,8 @@
 """The streaming jobs, run over a replay of a dataset's feed. Each returns the store that it leaves.
 
 The feed arrives in instalments. After each one the job is started, works off what is new and
-stops, so every query here also resumes from its checkpoint.
+stops, so every query here also resumes from its checkpoint. A replay is a backlog, so the cap on a
+batch, which protects a live job's latency, is off: at 10,000 rows a batch the cluster would stand idle.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,25 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.functions.columns import or_zero
 from hitloom.functions.text import decode_utf8
 from hitloom.functions.times import DAY
 from hitloom.sources.dataset import read_records, read_table
 from hitloom.sources.replay import Replay
 from hitloom.sources.topics import FolderTopic, stream_records
 from hitloom.stores import raw
+from hitloom.stores.tables import KeyedTable
 from hitloom.streaming import aggregates, alerts, application, batch_reports, live_report, raw_writers, shipper, traffic
 from hitloom.streaming.runtime import Pace
 from hitloom.workspace import fresh_path, working_folder
 
-# An instalment spans hours and many batches, so a replay files its results in coarse folders.
-_REPORT_PERIOD = timedelta(hours=6)
-_BATCH_FOLDERS = 12
-
 
 @contextmanager
 def _replaying(
-    rows: DataFrame, order: Column, instalments: int = 3, period: timedelta = DAY
+    rows: DataFrame, order: Column, instalments: int = 3, period: timedelta | None = None
 ) -> Iterator[tuple[Replay, str, Pace]]:
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
@@ -40,29 +37,35 @@ def _replaying(
         yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, period=period)
 
 
-def _consume_topic(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str) -> None:
-    messages = read_table(spark, data_dir, "log_messages")
-    with _replaying(messages, F.col("broker_time"), period=_REPORT_PERIOD) as (replay, checkpoint, pace):
+def _consume_topic(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str | application.Sinks
+) -> None:
+    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
         for _ in replay.deliveries():
             start(spark, replay.inbox, store, checkpoint, pace).awaitTermination()
 
 
-def _analyse_batches(spark: SparkSession, data_dir: str, analysis: batch_reports.BatchAnalysis) -> str:
+def _analyse_batches(spark: SparkSession, data_dir: str, analysis: batch_reports.BatchAnalysis) -> DataFrame:
     """One job analyses any number of batches side by side, so the topic is delivered in just two halves."""
     store, messages = fresh_path(spark, "batches"), read_table(spark, data_dir, "log_messages")
-    batch_id = batch_reports.DEFAULT_BATCHING.batch_id()
-    (span,) = messages.agg(or_zero(F.max(batch_id) - F.min(batch_id))).first()
-    batching = batch_reports.Batching(per_folder=1 + span // _BATCH_FOLDERS)
-    with _replaying(messages, batch_id, instalments=2) as (replay, checkpoint, pace):
+    with _replaying(messages, batch_reports.DEFAULT_BATCHING.batch_id(), instalments=2) as (replay, checkpoint, pace):
         for _ in replay.deliveries():
-            analysis.start(spark, replay.inbox, store, checkpoint, pace, batching=batching).awaitTermination()
+            analysis.start(spark, replay.inbox, store, checkpoint, pace).awaitTermination()
+    return analysis.read(spark, store)
+
+
+def _upserted_raw_store(spark: SparkSession, data_dir: str) -> KeyedTable:
+    path = fresh_path(spark, "raw-store")
+    store = raw.raw_store(spark, path)
+    store.merge(read_table(spark, data_dir, "raw_logs"))
+    _consume_topic(spark, data_dir, raw_writers.start_raw_upsert, path)
     return store
 
 
 def _consume_records(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *fields: str) -> str:
     store = fresh_path(spark, "stream")
     records = read_records(spark, data_dir).select("received_at", *fields)
-    with _replaying(records, F.col("received_at")) as (replay, checkpoint, pace):
+    with _replaying(records, F.col("received_at"), period=DAY) as (replay, checkpoint, pace):
         stream = replay.stream()
         for _ in replay.deliveries():
             start(stream, store, checkpoint, pace).awaitTermination()
@@ -81,17 +84,17 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report of each batch of 10,000 offsets on its own, with averages over its rows."""
-    return batch_reports.REPORTS.read(spark, _analyse_batches(spark, data_dir, batch_reports.REPORTS))
+    return _analyse_batches(spark, data_dir, batch_reports.REPORTS)
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that results when batch reports are written under their windows' latest event times."""
-    return batch_reports.read_index(spark, _analyse_batches(spark, data_dir, batch_reports.INDEX))
+    return _analyse_batches(spark, data_dir, batch_reports.INDEX)
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of 10,000 offsets: messages read, records parsed and rejected, and report rows."""
-    return batch_reports.LEDGER.read(spark, _analyse_batches(spark, data_dir, batch_reports.LEDGER))
+    return _analyse_batches(spark, data_dir, batch_reports.LEDGER)
 
 
 def stream_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +106,14 @@ def stream_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the raw store after the topic's records were written to it under its primary key."""
-    store = fresh_path(spark, "raw-store")
-    raw.raw_store(spark, store).merge(read_table(spark, data_dir, "raw_logs"))
-    _consume_topic(spark, data_dir, raw_writers.start_raw_upsert, store)
-    return raw.raw_store(spark, store).read()
+    return _upserted_raw_store(spark, data_dir).read()
+
+
+def compact_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the raw store after streamed upserts, and return every row that its files then hold."""
+    store = _upserted_raw_store(spark, data_dir)
+    store.compact()
+    return store.files.read().select(*store.schema.names)
 
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +125,18 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the console, the archive and the metrics together, and return the two stores' daily totals."""
-    store = fresh_path(spark, "application")
-    with _replaying(read_table(spark, data_dir, "log_messages"), F.col("broker_time")) as (replay, checkpoint, pace):
-        for _ in replay.deliveries():
-            application.run_application(spark, replay.inbox, store, checkpoint, pace)
-    return application.daily_agreement(spark, store)
+    sinks = application.Sinks(archive=fresh_path(spark, "archive"), traffic=fresh_path(spark, "traffic"))
+    _consume_topic(spark, data_dir, application.start_application, sinks)
+    return application.daily_agreement(spark, sinks)
+
+
+def stream_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the console, the live report and its search index, and return each document with its window's rows."""
+    sinks = application.Sinks(report=fresh_path(spark, "live-report"), index=fresh_path(spark, "index"))
+    _consume_topic(spark, data_dir, application.start_application, sinks)
+    live = live_report.LiveReport(spark, sinks.report, index=sinks.index)
+    sizes = live.read().groupBy("window_start").agg(F.count("*").alias("report_rows"))
+    return live.index.read().join(sizes, "window_start", "left").select(*schemas.DOCUMENT.names, "report_rows")
 
 
 def stream_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

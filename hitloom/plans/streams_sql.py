@@ -31,6 +31,12 @@ STREAM_METRICS_STORE = f"""
 SELECT * FROM ({sql.wide_report(sql.TOPIC_REQUESTS)})
 JOIN (SELECT window_start, {sql.TRENDS} FROM ({sql.with_trends(_TOPIC_TRAFFIC)})) USING (window_start)"""
 
+STREAM_APPLICATION = f"""
+SELECT {sql.DOCUMENT_COLUMNS}, count(*) OVER (PARTITION BY window_start) AS report_rows
+FROM ({STREAM_METRICS_STORE})
+QUALIFY row_number() OVER (
+    PARTITION BY window_start ORDER BY path NULLS FIRST, browser_type, ip_class, method NULLS FIRST) = 1"""
+
 STREAM_RAW_UPSERT = f"""
 SELECT {sql.FIELDS}, day_bucket
 FROM (SELECT * FROM raw_logs UNION ALL BY NAME SELECT * FROM ({sql.TOPIC_REQUESTS}))
@@ -38,6 +44,8 @@ QUALIFY row_number() OVER (
     PARTITION BY day_bucket, timestamp, ip
     ORDER BY broker_time DESC NULLS LAST, msg_partition DESC, msg_offset DESC) = 1"""
 
+COMPACT_RAW_STORE = STREAM_RAW_UPSERT
+
 STREAM_RAW_ARCHIVE = f"SELECT msg_partition, msg_offset, {sql.FIELDS}, day_bucket FROM ({sql.TOPIC_REQUESTS})"
 
 STREAM_ALL_SINKS = f"""

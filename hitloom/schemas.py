@@ -45,6 +45,7 @@ RECORD = struct(
 )
 RECEIVED_RECORD = struct(struct(record_id=LONG), RECORD, received_at=TIME)
 STORED_RECORD = struct(RECORD, day_bucket=DATE)
+LINE_RECORD = struct(struct(line_id=LONG), STORED_RECORD, is_recovered=BOOLEAN)
 ARCHIVED_RECORD = struct(struct(msg_partition=LONG, msg_offset=LONG), STORED_RECORD)
 # All that the report needs of a request, at a fraction of a record's size.
 CLASSIFIED_REQUEST = struct(
@@ -98,11 +99,22 @@ SUMS = struct(
     request_count=LONG, sized_count=LONG, exact_bytes=HUGE, error_count=LONG, success_count=LONG, timestamp=TIME
 )
 TALLY = struct(struct(window_start=TIME, facet=STRING, text=STRING, size=LONG), SUMS)
+VISITOR_SUMS = struct(struct(window_start=TIME, ip=STRING), SUMS)
 HOURLY_SKETCH = struct(hour_start=TIME, request_count=LONG, visitor_sketch=BINARY)
 
 REPORT = struct(struct(timestamp=TIME), _BOUNDS, _TRAFFIC, _PATH, _BROWSER, _IP_CLASS, _SIZES, _METHOD)
 TRENDED_REPORT = struct(REPORT, TRENDS)
 
+# The tables that a report is multiplied from, by name, and all of them stacked in one.
+REPORT_PARTS = {
+    "totals": struct(_LOAD, _SIZES, success_count=LONG, timestamp=TIME),
+    "path": _PATH,
+    "browser_type": _BROWSER,
+    "ip_class": _IP_CLASS,
+    "method": _METHOD,
+}
+STACKED_PARTS = struct(struct(window_start=TIME, part=STRING), *REPORT_PARTS.values())
+
 
 def _document_type(field: T.StructField) -> T.DataType:
     if field.name == "total_bytes" or field.name in _SIZES.names:

@@ -13,12 +13,12 @@ ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _as_lines(text: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
     # Splits of a file are read independently, so a line doesn't know its number.
     return text.select(
         *named(
             line_id=F.lit(None).cast("bigint"),
-            file_name=F.col("_metadata.file_path"),
+            file_name=F.col(file_name).cast("string"),
             line=decode_utf8(F.col("value")),
         )
     )
@@ -38,6 +38,8 @@ def stream_log_files(spark: SparkSession, path: str, max_files: int | None = Non
     return _as_lines(spark.readStream.options(**_OPTIONS, **ANY_FILE_AGE, **limit).text(path))
 
 
-def write_log_files(lines: DataFrame, path: str) -> None:
-    """Write the column ``line`` as plain-text files into a new folder."""
-    lines.select("line").write.text(path, lineSep="\n")
+def restore_log_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write lines as plain-text files into a new folder, and read them from there under their own ``file_name``."""
+    lines.select("line", "file_name").write.partitionBy("file_name").text(path, lineSep="\n")
+    text = lines.sparkSession.read.text(path, lineSep="\n")
+    return _as_lines(text, "file_name") if "file_name" in text.columns else _as_lines(text)

@@ -55,42 +55,3 @@ class CassandraTable:
     def write(self, records: DataFrame) -> Written:
         """Upsert records with distinct keys."""
         return send(records.select(*schemas.STORED_RECORD.names), "org.apache.spark.sql.cassandra", self._options)
-
-
-class SearchIndex:
-    """The document index at ``elasticsearch://host[:port]/index``."""
-
-    SCHEME = "elasticsearch://"
-
-    def __init__(self, location: str, bulk_size: int = 1000) -> None:
-        address = urlsplit(location)
-        self._options = {
-            "es.nodes": address.hostname,
-            "es.port": address.port or 9200,
-            "es.resource": address.path.strip("/"),
-            "es.batch.size.entries": bulk_size,
-        }
-
-    def write(self, report_rows: DataFrame, key: tuple[str, ...]) -> Written:
-        """Index report rows as documents; a later one replaces an earlier one with the same ``key``."""
-        # A digest, because paths can be longer than the longest id that the index accepts.
-        identity = F.sha2(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}), 256)
-        identified = schemas.struct(schemas.DOCUMENT, document_id=schemas.STRING)
-        documents = schemas.conform(report_rows.withColumn("document_id", identity), identified)
-        by_id = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id"}
-        return send(documents, "org.elasticsearch.spark.sql", {**self._options, **by_id})
-
-
-def index_mapping() -> dict:
-    """The mapping to create the document index with, derived from the document schema."""
-    field_types = {
-        schemas.TIME: "date",
-        schemas.INT: "integer",
-        schemas.LONG: "long",
-        schemas.FLOAT: "float",
-        schemas.STRING: "keyword",
-        schemas.BOOLEAN: "boolean",
-    }
-    properties = {field.name: {"type": field_types[field.dataType]} for field in schemas.DOCUMENT}
-    properties["path"]["fields"] = {"text": {"type": "text"}}
-    return {"mappings": {"properties": properties}}

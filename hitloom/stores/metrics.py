@@ -1,12 +1,16 @@
-"""The stores of per-window metrics, filed by the day that a window starts on."""
+"""The stores of per-window metrics, filed by the day or period that a window starts in."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom import schemas
+from hitloom.functions.times import DAY
 from hitloom.operators.metrics import DIMENSIONS
-from hitloom.stores.tables import KeyedTable, ParquetTable
+from hitloom.settings import Settings
+from hitloom.stores.tables import KeyedTable, ParquetTable, by_period
 
 
 def by_window_day() -> dict[str, Column]:
@@ -14,6 +18,14 @@ def by_window_day() -> dict[str, Column]:
     return {"day_bucket": F.to_date("window_start")}
 
 
+def by_window_period(settings: Settings, period: timedelta | None = None) -> dict[str, Column]:
+    """The partitioning of tables that are replaced window by window, or in longer periods of whole windows."""
+    period = period or settings.window
+    if period % settings.window or DAY % period:
+        raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
+    return by_period("window_start", period)
+
+
 def window_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
     """Window rows that are only ever replaced a whole day at a time."""
     return ParquetTable(spark, path, schema, by_window_day())

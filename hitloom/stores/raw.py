@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.operators.raw_keys import RAW_KEY
-from hitloom.stores.tables import BatchedTable, KeyedTable, ParquetTable, Written
+from hitloom.stores.tables import AppendedTable, KeyedTable, ParquetTable, Written
 from hitloom.workspace import materialize
 
 # Of two messages with one key, the one that reached the broker last wins.
@@ -32,9 +32,14 @@ def record_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.STORED_RECORD, _by_day(), newest_first())
 
 
-def archive(spark: SparkSession, path: str) -> BatchedTable:
+def line_records(spark: SparkSession, path: str) -> ParquetTable:
+    """The record of each numbered line, by day, marked if it was recovered from the quarantine."""
+    return ParquetTable(spark, path, schemas.LINE_RECORD, _by_day(), ["line_id"])
+
+
+def archive(spark: SparkSession, path: str) -> AppendedTable:
     """Every request from a topic, by day."""
-    return BatchedTable(spark, path, schemas.ARCHIVED_RECORD, _by_day())
+    return AppendedTable(spark, path, schemas.ARCHIVED_RECORD, _by_day(), ["msg_offset", "msg_partition"])
 
 
 def quarantine(spark: SparkSession, path: str) -> ParquetTable:

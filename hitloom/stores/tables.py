@@ -4,9 +4,10 @@ A table has one writer at a time. Files become visible only when a Spark job com
 executors and retried tasks leave no trace.
 """
 
+import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from urllib.parse import unquote
 
@@ -18,19 +19,31 @@ from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.times import period_start
 from hitloom.operators.ordering import latest_per_key
-from hitloom.workspace import Folder
+from hitloom.session import persisted
+from hitloom.workspace import Folder, new_folder
 
 # After a shuffle by key, every task writes a file into every partition. With more partitions than
 # this, a second shuffle is cheaper than all those small files.
 MAX_PARTITIONS_PER_TASK = 16
 
+# Several files that are smaller than this on average are worth merging.
+SMALL_FILE_BYTES = 4 << 20
+
+# In a table's folder: names the copy, if there is one, from which a rewrite still has to be finished.
+_PENDING = "_pending"
+
+# How Spark spells a partition value in a folder's name: the characters that it escapes, and null.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Written:
-    """What a write stored: the number of rows, and the top-level partitions that they went to."""
+    """What a write stored: the number of rows, their top-level partitions, and their innermost folders."""
 
     rows: int
     partitions: tuple[str, ...] = ()
+    folders: frozenset[str] = field(default=frozenset(), compare=False)
 
     def __str__(self) -> str:
         ends = dict.fromkeys(self.partitions[:1] + self.partitions[-1:])
@@ -50,6 +63,10 @@ def with_neighbours(partitions: Iterable[str], stored: list[str], *, before: int
     return wanted
 
 
+def _folder_name(level: str, value: str | None) -> str:
+    return f"{level}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', value or _NULL_VALUE)}"
+
+
 class ParquetTable:
     """A folder of Parquet files with a declared schema.
 
@@ -81,8 +98,16 @@ class ParquetTable:
         self._top_level = next(iter(partition_by))
 
     def partitions(self) -> list[str]:
-        """The stored partitions, sorted as text. No file is opened."""
-        return sorted(self._folder_names())
+        """The stored partitions, sorted as text. This lists the table's folder, but opens no file."""
+        prefix, copy = f"{self._top_level}=", self._pending_copy()
+        stored = {unquote(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)}
+        return sorted(stored.union(copy.partitions() if copy else ()))
+
+    def fragmented(self) -> list[str]:
+        """The partitions that consist of several small files."""
+        self._finish_rewrite()
+        sizes = {value: self.folder.size_of(self._entry([value])) for value in self.partitions()}
+        return [value for value, (files, size) in sizes.items() if files > 1 and size < files * SMALL_FILE_BYTES]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows would be written to."""
@@ -90,50 +115,110 @@ class ParquetTable:
         return [value for (value,) in values.selectExpr("string(value)").collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case the others' files aren't even listed."""
+        """All rows, or those of some partitions, which are then opened by path without listing the others."""
+        if copy := self._pending_copy():
+            wanted, copied = set(self.partitions() if partitions is None else partitions), set(copy.partitions())
+            return self.read_folders([value] for value in wanted - copied).unionByName(copy.read(wanted & copied))
+        return self.read_folders([[]] if partitions is None else ([value] for value in set(partitions)))
+
+    def read_folders(self, folders: Iterable[Sequence[str]]) -> DataFrame:
+        """The rows in some folders, each given by the values of its levels."""
         spark, root = self.folder.spark, self.folder.path
-        if partitions is None:
-            paths = [root] if self.folder.exists() else []
-        else:
-            wanted = set(partitions)
-            paths = [f"{root}/{name}" for value, name in self._folder_names().items() if value in wanted]
+        paths = [f"{root}/{entry}" for entry in sorted(map(self._entry, folders)) if self.folder.exists(entry)]
         if not paths:
-            nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema}
+            nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in self.schema}
             return spark.range(0).select(*named(**nulls)).limit(0)
         return spark.read.schema(self.schema).option("basePath", root).parquet(*paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
+        self._finish_rewrite()
         return self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, *, regroup: bool = False) -> Written:
         """Replace the innermost partitions that the rows fall in, and keep all others.
 
+        A crash can leave them half replaced, so the rows must not come from those partitions themselves.
         ``regroup`` shuffles the rows into few, large files. A large partition is still split over many tasks.
         """
+        self._finish_rewrite()
         return self._write(rows, "overwrite", regroup)
 
-    def _folder_names(self) -> dict[str, str]:
-        prefix = f"{self._top_level}="
-        return {unquote(name.removeprefix(prefix)): name for name in self.folder.names() if name.startswith(prefix)}
+    def rewrite_partitions(self, rows: DataFrame, *, regroup: bool = False) -> Written:
+        """:meth:`replace_partitions` for rows that are computed from the partitions which they replace.
+
+        They are first committed to a copy in the table's folder. If the replacement is then cut short,
+        readers take those partitions from the copy, and the next write finishes the work.
+        """
+        self._finish_rewrite()
+        with new_folder(self.folder.spark, f"{self.folder.path}/_copy", keep_on_error=True) as path:
+            name = path.rpartition("/")[2]
+            self._copy(name).replace_partitions(rows, regroup=regroup)
+            self.folder.create(f"{_PENDING}/{name}")
+            return self._finish_rewrite()
+
+    def replace_all(self, rows: DataFrame, within: Callable[[str], bool] = lambda _: True) -> Written:
+        """Make the rows the whole content of the table, or of the partitions ``within`` a range."""
+        return self.empty_all_but(self.replace_partitions(rows), within)
+
+    def empty_all_but(self, written: Written, within: Callable[[str], bool] = lambda _: True) -> Written:
+        """Replace the partitions in which a write put no row by empty ones."""
+        empty = self.read_folders([]).drop(*self.partition_by)
+        for value in filter(within, self.partitions()):
+            for entry in set(self._innermost(self._entry([value]))) - written.folders:
+                empty.write.parquet(f"{self.folder.path}/{entry}", mode="overwrite")
+        return written
+
+    def _entry(self, values: Sequence[str | None]) -> str:
+        return "/".join(map(_folder_name, self.partition_by, values))
+
+    def _innermost(self, entry: str) -> Iterator[str]:
+        deeper = list(self.partition_by)[entry.count("/") + 1 :]
+        if not deeper:
+            yield entry
+            return
+        for name in Folder(self.folder.spark, f"{self.folder.path}/{entry}").names():
+            if name.startswith(f"{deeper[0]}="):
+                yield from self._innermost(f"{entry}/{name}")
+
+    def _copy(self, name: str) -> "ParquetTable":
+        return ParquetTable(self.folder.spark, f"{self.folder.path}/{name}/rows", self.schema, self.partition_by)
+
+    def _pending_name(self) -> str | None:
+        if not self.folder.exists(_PENDING):
+            return None
+        return Folder(self.folder.spark, f"{self.folder.path}/{_PENDING}").first_name_with("_copy")
+
+    def _pending_copy(self) -> "ParquetTable | None":
+        name = self._pending_name()
+        return name and self._copy(name)
+
+    def _finish_rewrite(self) -> Written:
+        name = self._pending_name()
+        if name is None:
+            return Written(0)
+        written = self._write(self._copy(name).read(), "overwrite")
+        self.folder.rename(f"{_PENDING}/{name}", f"{name}/applied")
+        return written
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = False) -> Written:
         levels = list(self.partition_by)
-        stored_levels = {name.partition("=")[0] for name in self.folder.names() if "=" in name}
-        if others := stored_levels - {self._top_level}:
-            raise ValueError(f"{self.folder.path} is partitioned by {min(others)}, not by {self._top_level}")
+        stored_level = (self.folder.first_name_with("=") or self._top_level).partition("=")[0]
+        if stored_level != self._top_level:
+            raise ValueError(f"{self.folder.path} is partitioned by {stored_level}, not by {self._top_level}")
         missing = {name: value for name, value in self.partition_by.items() if name not in rows.columns}
         filed = rows.withColumns(missing).select(*dict.fromkeys([*self.schema.names, *levels]))
         if regroup:
             filed = filed.hint("rebalance", *levels)
         seen = Observation()
-        summary = named(row_count="count(*)", partitions=f"CAST(collect_set({self._top_level}) AS array<string>)")
+        as_text = f"array<struct<{', '.join(f'{level}: string' for level in levels)}>>"
+        summary = named(row_count="count(*)", folders=f"CAST(collect_set(struct({', '.join(levels)})) AS {as_text})")
         writer = filed.observe(seen, *summary).sortWithinPartitions(*levels, *self._sort_by).write.mode(mode)
         if self._rows_per_file:
             writer = writer.option("maxRecordsPerFile", self._rows_per_file)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, partitionBy=levels)
-        observed = seen.get
-        return Written(observed["row_count"], tuple(sorted(observed["partitions"])))
+        count, folders = seen.get["row_count"], seen.get["folders"]
+        return Written(count, tuple(sorted({values[0] for values in folders})), frozenset(map(self._entry, folders)))
 
 
 class BatchedTable(ParquetTable):
@@ -154,6 +239,95 @@ class BatchedTable(ParquetTable):
         return self.replace_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
 
 
+class AppendedTable:
+    """A table that a stream adds rows with distinct keys to, and whose small files can be merged later.
+
+    The arguments are those of :class:`KeyedTable`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Mapping[str, Column], key: Sequence[str]
+    ) -> None:
+        self.schema = schema
+        self._key = list(key)
+        self._next_batch = None
+        self.files = ParquetTable(spark, path, schemas.struct(schema, micro_batch=schemas.LONG), partition_by)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.files.read().select(*self.schema.names)
+
+    def add(self, rows: DataFrame, batch_id: int) -> Written:
+        """Append one micro-batch. The first after a start may have run before, so it adds only what is missing."""
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("micro_batch"))
+        may_repeat, self._next_batch = batch_id != self._next_batch and self.files.folder.exists(), batch_id + 1
+        if not may_repeat:
+            return self.files.append(stamped)
+        with persisted(stamped):
+            stored = self.files.read(self.files.partitions_of(stamped)).where(F.col("micro_batch") == batch_id)
+            return self.files.append(stamped.join(stored, self._key, "anti"))
+
+    def compact(self) -> Written:
+        """Merge the files of the partitions that have many small ones."""
+        fragmented = self.files.fragmented()
+        return self.files.rewrite_partitions(self.files.read(fragmented), regroup=True) if fragmented else Written(0)
+
+
+@dataclass(frozen=True)
+class Fold:
+    """The ``partitions`` that a micro-batch changed, with their rows ``before`` and ``after`` it."""
+
+    partitions: list[str]
+    before: DataFrame
+    after: DataFrame
+
+
+class FoldedTable:
+    """Running sums into which each micro-batch folds its own, so that they never grow by a file per batch.
+
+    A partition has two versions. A batch reads the later one from before its time and replaces the other,
+    so it never writes over what it reads, and finds the same input if it runs again. The arguments are
+    those of :class:`ParquetTable`, with one folder level.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Mapping[str, Column],
+        sort_by: Sequence[Column | str] = (),
+    ) -> None:
+        self.schema = schema
+        ((self._level, self._partition),) = partition_by.items()
+        versioned = schemas.struct(schema, as_of=schemas.LONG, version=schemas.INT)
+        self._files = ParquetTable(spark, path, versioned, {**partition_by, "version": F.col("version")}, sort_by)
+
+    def fold(self, sums: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> Fold:
+        """Add a micro-batch's sums. ``combine`` adds up the rows with equal keys."""
+        with persisted(sums):
+            return self.fold_into(self._files.partitions_of(sums), sums, batch_id, combine)
+
+    def fold_into(
+        self, partitions: list[str], sums: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> Fold:
+        """:meth:`fold` for a caller that knows which partitions the sums fall in."""
+        earlier = self._files.read(partitions).where(F.col("as_of") < batch_id)
+        versions = earlier.groupBy(self._partition.cast("string")).agg(F.max_by("version", "as_of"))
+        current = dict(versions.collect())
+        spare = {value: 1 - current.get(value, 1) for value in partitions}
+        before = self._read(current)
+        is_second = F.col(self._level).cast("string").isin([value for value in spare if spare[value]])
+        folded = combine(before.unionByName(sums)).withColumn(self._level, self._partition)
+        stamp = {"as_of": F.lit(batch_id).cast("bigint"), "version": is_second.cast("int")}
+        self._files.replace_partitions(folded.withColumns(stamp), regroup=True)
+        return Fold(sorted(partitions), before, self._read(spare))
+
+    def _read(self, versions: Mapping[str, int]) -> DataFrame:
+        folders = ([value, str(version)] for value, version in versions.items())
+        return self._files.read_folders(folders).select(*self.schema.names)
+
+
 class KeyedTable:
     """A table with one row per key, where a new row replaces the whole old one.
 
@@ -188,10 +362,11 @@ class KeyedTable:
         self._recency = schemas.struct(precedence or StructType(), **{self._BATCH: schemas.LONG})
         self.files = ParquetTable(spark, path, schemas.struct(schema, self._recency), partition_by, sort_by)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the partitions that await compaction are shuffled; the others are just scanned."""
-        pending = self._partitions_where(F.isnotnull(self._BATCH))
-        compacted = self.files.read(set(self.files.partitions()) - set(pending))
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. Only those that await compaction are shuffled."""
+        wanted = set(self.files.partitions() if partitions is None else partitions)
+        pending = self._partitions_where(F.isnotnull(self._BATCH), wanted)
+        compacted = self.files.read(wanted - set(pending))
         return compacted.unionByName(self._current(pending, None)).select(*self.schema.names)
 
     def read_partitions(self, partitions: Iterable[str], *, before_batch: int | None = None) -> DataFrame:
@@ -209,32 +384,32 @@ class KeyedTable:
         A caller that knows all of the rows' ``partitions`` saves a pass over the rows by naming them.
         """
         if not last_by and not self.files.partitions():
-            unranked = {field.name: F.lit(None).cast(field.dataType) for field in self._recency}
+            unranked = {column.name: F.lit(None).cast(column.dataType) for column in self._recency}
             return self.files.replace_partitions(rows.withColumns(unranked))
         touched = partitions or self.files.partitions_of(rows)
         incoming = rows.select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
         rivals = incoming.unionByName(self.files.read(touched), allowMissingColumns=True)
         merged = latest_per_key(rivals, self._key, ["_is_new", *last_by, *self._recency.names])
         is_scattered = len(touched) > MAX_PARTITIONS_PER_TASK
-        return self.files.replace_partitions(self._stamped(merged, None), regroup=is_scattered)
+        return self.files.rewrite_partitions(self._stamped(merged, None), regroup=is_scattered)
 
     def compact(self, *, before_batch: int | None = None) -> Written:
-        """Rewrite the partitions that hold upserts, dropping the rows that were replaced.
+        """Rewrite the partitions that hold upserts or many small files, dropping the rows that were replaced.
 
         With ``before_batch``, later upserts stay as they are, so that batch can still run again.
         """
         batch = F.col(self._BATCH)
         is_settled = batch.isNotNull() if before_batch is None else batch < before_batch
-        pending = self._partitions_where(is_settled)
+        pending = {*self.files.fragmented(), *self._partitions_where(is_settled)}
         if not pending:
             return Written(0)
         settled = self._stamped(self._current(pending, before_batch), None)
         recent = self.files.read(pending).where(batch.isNotNull() & ~is_settled)
-        return self.files.replace_partitions(settled.unionByName(recent))
+        return self.files.rewrite_partitions(settled.unionByName(recent), regroup=True)
 
-    def _partitions_where(self, condition: Column) -> list[str]:
+    def _partitions_where(self, condition: Column, among: Iterable[str] | None = None) -> list[str]:
         # Parquet's statistics rule out compacted files, so only their footers are read.
-        return self.files.partitions_of(self.files.read().where(condition))
+        return self.files.partitions_of(self.files.read(among).where(condition))
 
     def _stamped(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
         return rows.withColumn(self._BATCH, F.lit(batch_id).cast("bigint"))

@@ -1,4 +1,6 @@
-"""The whole consumer in one call: console, archive and traffic metrics from one parsed stream."""
+"""The whole consumer in one query: each message is parsed once, and its record goes to every sink."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -6,13 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.measures import REQUESTS, TOTAL_BYTES
+from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
 from hitloom.stores import raw
 from hitloom.stores.metrics import by_window_day
+from hitloom.stores.search import DEFAULT_INDEX_OPTIONS, IndexOptions
 from hitloom.stores.tables import Written
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, await_all, start, start_batches
-from hitloom.streaming.traffic import start_running_traffic, traffic_store
+from hitloom.streaming.live_report import LiveReport
+from hitloom.streaming.raw_writers import archive_writer
+from hitloom.streaming.runtime import DEFAULT_PACE, Pace, await_end, check_ownership, start, start_batches
+from hitloom.streaming.traffic import traffic_store, traffic_writer
+
+
+@dataclass(frozen=True)
+class Sinks:
+    """Where the application keeps what, besides the console. A sink without a location is left out.
+
+    Attributes:
+        archive: Every request, by day.
+        traffic: Traffic per window.
+        report: The wide report with averages and spike flags.
+        index: The report's documents, at an ``elasticsearch://`` location or in a folder.
+    """
+
+    archive: str | None = None
+    traffic: str | None = None
+    report: str | None = None
+    index: str | None = None
+    index_options: IndexOptions = DEFAULT_INDEX_OPTIONS
+
+    def __post_init__(self) -> None:
+        if self.index and not self.report:
+            raise ValueError("the index is fed from the report, which needs a location too")
 
 
 def start_console(spark: SparkSession, topic: str, checkpoint: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
@@ -25,53 +53,56 @@ def start_console(spark: SparkSession, topic: str, checkpoint: str, pace: Pace =
 def start_application(
     spark: SparkSession,
     topic: str,
-    store: str,
+    sinks: Sinks,
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
-) -> list[StreamingQuery]:
-    """Start all sinks: one query shows and archives the records, and one keeps the traffic's state.
-
-    Each query parses the topic for itself. A single query could not hold state beside the raw
-    rows, and would have to read all earlier visitors of its windows again in every batch.
-    """
-    records = stream_records(spark, topic, pace.max_rows).select(*schemas.ARCHIVED_RECORD.names)
-    archive = raw.archive(spark, f"{store}/raw")
+) -> StreamingQuery:
+    """Show each micro-batch's records and write them to all sinks. If one fails, the batch runs again for all."""
+    writers = {}
+    if sinks.archive:
+        writers[sinks.archive] = archive_writer(spark, sinks.archive, pace)
+    if sinks.traffic:
+        writers[sinks.traffic] = traffic_writer(spark, sinks.traffic, pace, settings)
+    if sinks.report:
+        live = LiveReport(spark, sinks.report, settings, pace.period, sinks.index, sinks.index_options)
+        writers[sinks.report] = live.add
+    for store in writers:
+        check_ownership(spark, store, checkpoint)
 
-    def show_and_archive(batch: DataFrame, batch_id: int) -> Written:
-        # Showing parses only the rows that it prints, so the batch needs no cache.
-        batch.show()
-        return archive.add(batch, batch_id)
+    def write_everywhere(batch: DataFrame, batch_id: int) -> Written:
+        with persisted(batch) as records:
+            count = records.count()
+            records.show()
+            for write in writers.values():
+                write(records, batch_id)
+        return Written(count)
 
-    rows = start_batches("archive", records, show_and_archive, f"{checkpoint}/raw", pace, own_store=f"{store}/raw")
-    try:
-        return [rows, start_running_traffic(records, f"{store}/traffic", f"{checkpoint}/traffic", pace, settings)]
-    except Exception:
-        rows.stop()
-        raise
+    stream = stream_records(spark, topic, pace.max_rows).select(*schemas.ARCHIVED_RECORD.names)
+    return start_batches("application", stream, write_everywhere, checkpoint, pace)
 
 
 def run_application(
     spark: SparkSession,
     topic: str,
-    store: str,
+    sinks: Sinks,
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Start all sinks and wait for them. If any fails, the others are stopped and its error is raised."""
-    await_all(start_application(spark, topic, store, checkpoint, pace, settings))
+    """Start the application and wait for its end. The error of any sink stops it and is raised."""
+    await_end(start_application(spark, topic, sinks, checkpoint, pace, settings))
 
 
-def daily_agreement(spark: SparkSession, store: str) -> DataFrame:
-    """Each day's totals in the archive and in the metrics; they agree once both have caught up."""
-    archived = raw.archive(spark, f"{store}/raw").read().groupBy("day_bucket")
-    measured = traffic_store(spark, f"{store}/traffic").read().groupBy(*named(**by_window_day()))
+def daily_agreement(spark: SparkSession, sinks: Sinks) -> DataFrame:
+    """Each day's totals in the archive and in the traffic store; they agree after every batch."""
+    archived = raw.archive(spark, sinks.archive).read().groupBy("day_bucket")
+    measured = traffic_store(spark, sinks.traffic).read().groupBy(*named(**by_window_day()))
     raw_totals = named(raw_rows=REQUESTS, raw_bytes=TOTAL_BYTES)
     metric_totals = named(
         window_count="count(*)",
         metric_requests="sum(request_count)",
-        metric_bytes="sum(total_bytes)",
+        metric_bytes="try_sum(total_bytes)",
         metric_errors="sum(error_count)",
     )
     return archived.agg(*raw_totals).join(measured.agg(*metric_totals), "day_bucket", "full")

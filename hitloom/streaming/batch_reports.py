@@ -2,30 +2,35 @@
 
 Here a batch is a fixed range of offsets, taken across all topic partitions. Unlike a micro-batch
 it doesn't depend on timing, so the results are the same on every run. Partitions advance at
-different speeds, so a batch's messages may arrive over several micro-batches. They are filed as
-they come, and each batch that gained some is analysed again in full.
+different speeds, so a batch's messages may arrive over several micro-batches. Each is read once and
+folded into its batch's running sums, and every batch that gained some is analysed again from those.
 """
 
-from collections.abc import Callable
+import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from hitloom import schemas
 from hitloom.functions.columns import floor_div, or_zero
-from hitloom.operators import metrics, parsing, report
-from hitloom.operators.ledger import batch_ledger
+from hitloom.operators import ledger, metrics, parsing, report, tallies
 from hitloom.operators.ordering import latest_per_key
 from hitloom.operators.windows import with_window
 from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import open_topic, stream_records
-from hitloom.stores.connectors import SearchIndex
-from hitloom.stores.tables import BatchedTable, ParquetTable, Written
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
+from hitloom.stores.metrics import window_store, window_table
+from hitloom.stores.search import IndexOptions, SearchIndex
+from hitloom.stores.tables import Fold, FoldedTable, ParquetTable, Written
+from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
+from hitloom.workspace import materialize, working_folder
+
+log = logging.getLogger(__name__)
+
+_BY_BATCH = ["batch_id"]
 
 
 @dataclass(frozen=True)
@@ -51,24 +56,30 @@ class Batching:
         folder = or_zero(floor_div(F.col("batch_id"), self.per_folder))
         return {f"batches_{self.per_folder}x{self.offsets}": folder}
 
+    def partitions_of(self, batch_ids: list[int]) -> list[str]:
+        """The folders that hold these batches."""
+        return sorted({str(batch_id // self.per_folder) for batch_id in batch_ids})
+
 
 DEFAULT_BATCHING = Batching()
 
 
 @dataclass(frozen=True)
-class BatchAnalysis:
-    """A job that keeps a result for each batch of the topic.
+class _Step:
+    """What one micro-batch of a job works with."""
 
-    Attributes:
-        name: What the job is called in the log.
-        schema: The columns of its results, ``batch_id`` among them.
-        analyse: Turns the messages of whole batches, with their dimensions, into results.
-            Messages that couldn't be parsed are there too, without a time.
-    """
+    spark: SparkSession
+    store: str
+    pace: Pace
+    settings: Settings
+    batching: Batching
+    micro_batch: int
+
+
+class BatchAnalysis(ABC):
+    """A job that keeps a result for each batch of the topic, and logs each batch's id, rows and outcome."""
 
     name: str
-    schema: StructType
-    analyse: Callable[[DataFrame, Settings, Batching], DataFrame]
 
     def start(
         self,
@@ -81,58 +92,125 @@ class BatchAnalysis:
         batching: Batching = DEFAULT_BATCHING,
     ) -> StreamingQuery:
         """Keep the results at ``store`` current with the topic."""
-        kept = schemas.struct(schemas.CLASSIFIED_REQUEST, batch_id=schemas.LONG)
-        filed = BatchedTable(spark, f"{store}/messages", kept, batching.folders())
-        results = self._results(spark, store, batching)
 
         def write(messages: DataFrame, micro_batch: int) -> Written:
-            touched = filed.add(messages, micro_batch).partitions
-            if not touched:
-                return Written(0)
-            return results.replace_partitions(self.analyse(filed.read(touched), settings, batching))
+            with persisted(messages):
+                return self._take(messages, _Step(spark, store, pace, settings, batching, micro_batch))
 
         inspected = parsing.inspect_messages(open_topic(spark, topic).stream(pace.max_rows))
-        stream = metrics.with_dimensions(inspected, settings).withColumn("batch_id", batching.batch_id())
-        return start_batches(self.name, stream.select(*kept.names), write, checkpoint, pace, own_store=store)
+        kept = (*schemas.CLASSIFIED_REQUEST.names, batching.batch_id().alias("batch_id"))
+        stream = metrics.with_dimensions(inspected, settings).select(*kept)
+        return start_batches(self.name, stream, write, checkpoint, pace, own_store=store, unit="micro-batch")
+
+    @abstractmethod
+    def read(self, spark: SparkSession, store: str) -> DataFrame:
+        """The results so far."""
+
+    @abstractmethod
+    def _publish(self, fold: Fold, step: _Step) -> dict[int, int]:
+        """Store the results of the batches whose sums changed, and return the number of rows of each."""
+
+    def _fold(self, messages: DataFrame, partitions: list[str], step: _Step) -> Fold:
+        """Add messages with their dimensions to their batches' sums. Rejects are there too, without a time."""
+        schema = schemas.struct(schemas.TALLY, batch_id=schemas.LONG)
+        table = FoldedTable(step.spark, f"{step.store}/tallies", schema, step.batching.folders(), sort_by=["facet"])
+        sums = tallies.tally(with_window(messages, step.settings.window), _BY_BATCH)
+        return table.fold_into(partitions, sums, step.micro_batch, tallies.combine)
+
+    def _take(self, messages: DataFrame, step: _Step) -> Written:
+        batch_ids = sorted(batch_id for (batch_id,) in messages.select("batch_id").distinct().collect())
+        try:
+            rows = self._publish(self._fold(messages, step.batching.partitions_of(batch_ids), step), step)
+        except Exception:
+            for batch_id in batch_ids:
+                log.error("%s: batch %d failed", self.name, batch_id)
+            raise
+        for batch_id in batch_ids:
+            log.info("%s: batch %d succeeded, %s", self.name, batch_id, Written(rows.get(batch_id, 0)))
+        return Written(sum(rows.values()))
+
+
+def _rows_per_batch(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("batch_id").count().collect())
+
+
+def _stored_parts(fold: Fold, settings: Settings, folder: str) -> report.Parts:
+    """The batches' report parts, computed once although a report reads them many times."""
+    parts = report.stacked(tallies.report_parts(fold.after, settings, _BY_BATCH))
+    return report.unstacked(materialize(parts, f"{folder}/parts"), settings, _BY_BATCH)
+
+
+class _Reports(BatchAnalysis):
+    """Each batch's wide report, with averages that slide over its rows and start afresh."""
+
+    name = "batch reports"
 
     def read(self, spark: SparkSession, store: str) -> DataFrame:
-        """The results of all batches so far."""
-        return self._results(spark, store, DEFAULT_BATCHING).read()
+        return self._table(spark, store, DEFAULT_BATCHING).read()
 
-    def _results(self, spark: SparkSession, store: str, batching: Batching) -> ParquetTable:
-        return ParquetTable(spark, f"{store}/results", self.schema, batching.folders())
+    def _table(self, spark: SparkSession, store: str, batching: Batching) -> ParquetTable:
+        return ParquetTable(spark, f"{store}/results", schemas.BATCH_REPORT, batching.folders())
 
+    def _publish(self, fold: Fold, step: _Step) -> dict[int, int]:
+        table = self._table(step.spark, step.store, step.batching)
+        with working_folder(step.spark, "batches") as folder:
+            parts = _stored_parts(fold, step.settings, folder)
+            table.replace_partitions(report.with_row_trends(parts, table.partition_by))
+        return _rows_per_batch(table.read(fold.partitions))
 
-def _report_parts(messages: DataFrame, settings: Settings) -> report.Parts:
-    return report.parts_of(with_window(messages, settings.window), settings, by=["batch_id"])
 
+class _Index(BatchAnalysis):
+    """Stands in for a search index whose document id is a window's latest event time within a batch.
 
-def _reports(messages: DataFrame, settings: Settings, batching: Batching) -> DataFrame:
-    return report.with_row_trends(_report_parts(messages, settings), batching.folders())
+    All report rows of a window share that id and only one can survive, so only the first is built. Each
+    batch's rows are kept as ``candidates``, because a batch that grows gives up ids, which then fall back to
+    lower batches. The table ``documents`` has one row per id, that of the highest batch.
+    """
 
+    name = "index documents"
 
-def _first_report_rows(messages: DataFrame, settings: Settings, _: Batching) -> DataFrame:
-    return report.first_rows(_report_parts(messages, settings))
+    def read(self, spark: SparkSession, store: str) -> DataFrame:
+        return self._documents(spark, store).read()
+
+    def _documents(self, spark: SparkSession, store: str) -> ParquetTable:
+        return window_table(spark, f"{store}/documents", schemas.TRENDED_REPORT)
+
+    def _publish(self, fold: Fold, step: _Step) -> dict[int, int]:
+        candidates = window_store(step.spark, f"{step.store}/candidates", schemas.BATCH_REPORT, "batch_id")
+        with working_folder(step.spark, "batches") as folder:
+            rows = materialize(report.first_rows(_stored_parts(fold, step.settings, folder)), f"{folder}/rows")
+            days = upsert_batch(candidates, rows, step.micro_batch, step.pace).partitions
+            winners = latest_per_key(candidates.read_partitions(days), ["timestamp"], _BY_BATCH)
+            self._documents(step.spark, step.store).replace_partitions(winners, regroup=True)
+            return _rows_per_batch(rows)
 
 
-def _ledger_rows(messages: DataFrame, settings: Settings, _: Batching) -> DataFrame:
-    return batch_ledger(messages, settings)
+class _Ledger(BatchAnalysis):
+    """One row per batch: messages read, records parsed and rejected, and report rows due."""
+
+    name = "ledger"
+
+    def read(self, spark: SparkSession, store: str) -> DataFrame:
+        return self._table(spark, store, DEFAULT_BATCHING).read()
 
+    def _table(self, spark: SparkSession, store: str, batching: Batching) -> ParquetTable:
+        return ParquetTable(spark, f"{store}/results", schemas.LEDGER, batching.folders())
 
-# Each batch's wide report, with averages that slide over its rows and start afresh.
-REPORTS = BatchAnalysis("batch reports", schemas.BATCH_REPORT, _reports)
+    def _fold(self, messages: DataFrame, partitions: list[str], step: _Step) -> Fold:
+        table = FoldedTable(step.spark, f"{step.store}/counts", ledger.COUNTS, step.batching.folders())
+        counts = ledger.count_messages(messages, step.settings)
+        return table.fold_into(partitions, counts, step.micro_batch, ledger.combine)
 
-# Stands in for a search index whose document id is a window's latest event time within a batch.
-# All report rows of a window share that id and only one can survive, so only the first is built.
-INDEX = BatchAnalysis("index documents", schemas.BATCH_REPORT, _first_report_rows)
+    def _publish(self, fold: Fold, step: _Step) -> dict[int, int]:
+        table = self._table(step.spark, step.store, step.batching)
+        table.replace_partitions(ledger.batch_ledger(fold.after))
+        return _rows_per_batch(table.read(fold.partitions))
 
-# One row per batch: messages read, records parsed and rejected, and report rows due.
-LEDGER = BatchAnalysis("ledger", schemas.LEDGER, _ledger_rows)
 
+REPORTS, INDEX, LEDGER = _Reports(), _Index(), _Ledger()
 
-def read_index(spark: SparkSession, store: str) -> DataFrame:
-    """The documents that ``INDEX`` has upserted: for each id, that of the highest batch."""
-    return latest_per_key(INDEX.read(spark, store), ["timestamp"], ["batch_id"]).drop("batch_id")
+# Every report row of every micro-batch is a document of its own.
+FEED_OPTIONS = IndexOptions(document_id=("batch_id", *report.REPORT_KEY))
 
 
 def start_search_feed(
@@ -142,18 +220,18 @@ def start_search_feed(
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     settings: Settings = DEFAULTS,
+    options: IndexOptions = FEED_OPTIONS,
 ) -> StreamingQuery:
     """Send each micro-batch's report to the search index at an ``elasticsearch://`` location.
 
-    A document can't be taken back there, so this job doesn't wait for ranges of offsets to fill:
-    its batches are the micro-batches themselves. Every report row is kept, under its own id.
+    This job keeps no store, so it doesn't wait for ranges of offsets to fill: its batches are the
+    micro-batches themselves.
     """
-    target = SearchIndex(index)
+    target = SearchIndex(index, options)
 
     def write(batch: DataFrame, batch_id: int) -> Written:
-        with persisted(batch.withColumn("batch_id", F.lit(batch_id))) as requests:
-            rows = report.with_row_trends(_report_parts(requests, settings))
-            return target.write(rows, ("batch_id", *report.REPORT_KEY))
+        with persisted(with_window(batch, settings.window).withColumn("batch_id", F.lit(batch_id))) as requests:
+            return target.write(report.with_row_trends(report.parts_of(requests, settings, _BY_BATCH)))
 
     stream = metrics.with_dimensions(stream_records(spark, topic, pace.max_rows), settings)
     return start_batches("search feed", stream.select(*schemas.CLASSIFIED_REQUEST.names), write, checkpoint, pace)

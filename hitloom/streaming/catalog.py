@@ -68,7 +68,7 @@ STREAM_JOBS = {
     "index": StreamJob(
         "one batch report row for each latest event time",
         batch_reports.INDEX.start,
-        batch_reports.read_index,
+        batch_reports.INDEX.read,
     ),
     "ledger": StreamJob(
         "messages, records and rejects of each range of 10,000 offsets",

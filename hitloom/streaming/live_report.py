@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
-from hitloom.functions.times import DAY
-from hitloom.operators import report, tallies
+from hitloom.operators import metrics, report, tallies
+from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
-from hitloom.stores.tables import BatchedTable, ParquetTable, Written, by_period, with_neighbours
+from hitloom.stores.metrics import by_window_period
+from hitloom.stores.search import DEFAULT_INDEX_OPTIONS, IndexOptions, open_index
+from hitloom.stores.tables import FoldedTable, ParquetTable, Written, with_neighbours
 from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches
 
 
@@ -18,38 +20,53 @@ class LiveReport:
     """A store of the 32-column report, with averages and flags taken over windows.
 
     One new record changes every report row of its window, and the trends on those of the next
-    windows. So beside the table ``report`` the store keeps each micro-batch's ``tallies``, from
-    which a window can be reported again without reading any record twice. Both tables are filed by
-    period, and a micro-batch reads and replaces only the periods that it affects. Readers of the
-    report need no merge: each key is stored once.
+    windows. So the store has three tables, all filed by period, and a micro-batch opens and replaces
+    only the periods that it affects:
+
+    * ``tallies``: one running set for each window, into which a batch folds its own.
+    * ``parts``: each window's finished totals and breakdowns, computed again only if it gained records.
+    * ``report``: the product of the parts, with trends. Each key is stored once, so readers need no merge.
 
     Args:
         period: The unit that is recomputed and replaced: one window by default, or a multiple of it.
+        index: The location of a search index to keep equal to the report, if any.
     """
 
     def __init__(
-        self, spark: SparkSession, store: str, settings: Settings = DEFAULTS, period: timedelta | None = None
+        self,
+        spark: SparkSession,
+        store: str,
+        settings: Settings = DEFAULTS,
+        period: timedelta | None = None,
+        index: str | None = None,
+        index_options: IndexOptions = DEFAULT_INDEX_OPTIONS,
     ) -> None:
-        period = period or settings.window
-        if period % settings.window or DAY % period:
-            raise ValueError(f"period must be a multiple of the window and divide a day, got {period}")
         self._settings = settings
-        folders = by_period("window_start", period)
-        self._tallies = BatchedTable(spark, f"{store}/tallies", schemas.TALLY, folders, sort_by=["facet"])
-        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, folders)
+        periods = by_window_period(settings, period)
+        self._tallies = FoldedTable(spark, f"{store}/tallies", schemas.TALLY, periods, sort_by=["facet"])
+        self._parts = ParquetTable(spark, f"{store}/parts", schemas.STACKED_PARTS, periods, sort_by=["part"])
+        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, periods)
+        self.index = index and open_index(spark, index, periods, index_options)
 
     def add(self, records: DataFrame, batch_id: int) -> Written:
-        """Take in a micro-batch of records. Both of its writes can be repeated."""
-        touched = self._tallies.add(tallies.tally(records, self._settings), batch_id).partitions
-        if not touched:
+        """Take in a micro-batch of records. All of its writes can be repeated."""
+        settings = self._settings
+        fold = self._tallies.fold(tallies.tally(metrics.classify(records, settings)), batch_id, tallies.combine)
+        if not fold.partitions:
             return Written(0)
+        self._parts.replace_partitions(report.stacked(tallies.report_parts(fold.after, settings)), regroup=True)
+
         # A stored period has at least one window, so this many periods hold a frame, however long the gaps.
-        reach, stored = self._settings.frame - 1, self._tallies.partitions()
-        stale = with_neighbours(touched, stored, after=reach)
-        earlier = with_neighbours(stale, stored, before=reach) - stale
-        parts = tallies.report_parts(self._tallies.read(stale), self._settings)
-        history = tallies.window_totals(self._tallies.read(earlier)) if earlier else None
-        return self._report.replace_partitions(report.with_window_trends(parts, history, self._report.partition_by))
+        reach, stored = settings.frame - 1, self._parts.partitions()
+        stale = with_neighbours(fold.partitions, stored, after=reach)
+        history = report.unstacked(self._parts.read(with_neighbours(stale, stored, before=reach) - stale)).totals
+        # The report reads its parts many times, and a cache spares it opening all their files each time.
+        with persisted(self._parts.read(stale)) as parts:
+            rows = report.with_window_trends(report.unstacked(parts, settings), history, self._report.partition_by)
+            written = self._report.replace_partitions(rows)
+        if self.index:
+            self.index.update(self._report.read(stale), tallies.window_totals(fold.before))
+        return written
 
     def read(self) -> DataFrame:
         """The report over all records so far."""

@@ -14,7 +14,7 @@ from hitloom.sources.topics import stream_records
 from hitloom.stores import raw
 from hitloom.stores.connectors import CassandraTable
 from hitloom.stores.tables import ParquetTable, Written, by_period
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
+from hitloom.streaming.runtime import DEFAULT_PACE, BatchWriter, Pace, start_batches, upsert_batch
 
 # Compacting the raw store rewrites whole days of requests, so it is done about once a day.
 RAW_STORE_PACE = Pace(interval=timedelta(seconds=30), compact_every=2880)
@@ -37,12 +37,25 @@ def start_raw_upsert(
     return start_batches("raw store", stream_records(spark, topic, pace.max_rows), write, checkpoint, pace)
 
 
+def archive_writer(spark: SparkSession, store: str, pace: Pace) -> BatchWriter:
+    """Appends micro-batches to the archive, and now and then merges their files."""
+    archive = raw.archive(spark, store)
+
+    def write(records: DataFrame, batch_id: int) -> Written:
+        written = archive.add(records, batch_id)
+        if pace.compacts_after(batch_id):
+            archive.compact()
+        return written
+
+    return write
+
+
 def start_raw_archive(
     spark: SparkSession, topic: str, store: str, checkpoint: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
     """Append every record of the topic, under its own day, to an archive that has no key to collide on."""
     records = stream_records(spark, topic, pace.max_rows)
-    return start_batches("archive", records, raw.archive(spark, store).add, checkpoint, pace, own_store=store)
+    return start_batches("archive", records, archive_writer(spark, store, pace), checkpoint, pace, own_store=store)
 
 
 def distinct_feed(spark: SparkSession, store: str, period: timedelta = HOUR) -> ParquetTable:

@@ -5,7 +5,7 @@ in the checkpoint, and a restart runs it again. Every write is therefore safe to
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -37,10 +37,10 @@ class Pace:
     Attributes:
         interval: Time between batches. With ``None`` the job takes what is there and then stops.
         max_rows: The most messages or records in a batch, or ``None`` for no limit. A folder is
-            read in whole files, so there the limit is only approximate.
+            read in whole files; the limit holds for those of at most 2,500 rows, as the shipper writes them.
         state_partitions: Tasks that share a job's state; by default the session's shuffle
             partitions. The first start fixes the number in the checkpoint.
-        compact_every: Batches between compactions of a store that is written by key.
+        compact_every: Batches between compactions of a store that grows by a file per batch.
         period: The span of time in one folder, for the jobs that read or replace whole folders in
             every batch; ``None`` leaves it to the job. A longer one gives fewer and larger files
             where batches span hours or traffic is light. The first write fixes it in the store.
@@ -52,6 +52,10 @@ class Pace:
     compact_every: int = 360
     period: timedelta | None = None
 
+    def compacts_after(self, batch_id: int) -> bool:
+        """Whether a store is due for compaction once this micro-batch is written."""
+        return batch_id > 0 and batch_id % self.compact_every == 0
+
     def trigger(self) -> dict[str, bool | str]:
         """The arguments for ``DataStreamWriter.trigger``."""
         return {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
@@ -70,6 +74,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
         return writer.option("checkpointLocation", str(checkpoint)).trigger(**pace.trigger()).start()
 
 
+def check_ownership(spark: SparkSession, store: str, checkpoint: str) -> None:
+    """Refuse a new checkpoint for a store that relies on batch ids, since they would start again from 0."""
+    if not Folder(spark, f"{checkpoint}/offsets").names() and Folder(spark, store).names():
+        raise ValueError(f"{store} was not written from {checkpoint}: use its own checkpoint or a new store")
+
+
 def start_batches(
     job: str,
     stream: DataFrame,
@@ -79,23 +89,23 @@ def start_batches(
     *,
     output_mode: str = "append",
     own_store: str | None = None,
+    unit: str = "batch",
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``, and logs its id, row count and outcome.
 
-    ``own_store`` names a store that files its rows by batch id. Ids start again from 0 with a new
-    checkpoint, which would mix old and new rows, so that combination is refused.
+    ``own_store`` names a store that must pass :func:`check_ownership`. ``unit`` is the log's word for a micro-batch.
     """
     spark = stream.sparkSession
-    if own_store and Folder(spark, own_store).names() and not Folder(spark, f"{checkpoint}/offsets").names():
-        raise ValueError(f"{own_store} was not written from {checkpoint}: use its own checkpoint or a new store")
+    if own_store:
+        check_ownership(spark, own_store, checkpoint)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         try:
             written = write(batch, batch_id)
         except Exception:
-            log.error("%s: batch %d failed", job, batch_id)
+            log.error("%s: %s %d failed", job, unit, batch_id)
             raise
-        log.info("%s: batch %d succeeded, %s", job, batch_id, written)
+        log.info("%s: %s %d succeeded, %s", job, unit, batch_id, written)
 
     writer = stream.writeStream.queryName(f"{job} at {checkpoint}").outputMode(output_mode).foreachBatch(run_batch)
     return start(spark, writer, checkpoint, pace)
@@ -104,7 +114,7 @@ def start_batches(
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int, pace: Pace) -> Written:
     """Upsert a micro-batch, and now and then compact what earlier batches wrote."""
     written = table.upsert(rows, batch_id)
-    if batch_id and batch_id % pace.compact_every == 0:
+    if pace.compacts_after(batch_id):
         table.compact(before_batch=batch_id)
     return written
 
@@ -122,12 +132,9 @@ def start_upserts(job: str, aggregate: DataFrame, table: KeyedTable, checkpoint:
     )
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the query has ended, and raise its error if it failed. An interrupt stops it."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

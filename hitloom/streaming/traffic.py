@@ -1,8 +1,8 @@
 """Traffic per window on a stream, with exact visitor counts.
 
 A streaming aggregate can't count distinct values, and a set of addresses per window would put a
-busy window into one task and one state value. Both jobs here keep one small state row per window
-and address instead, which spreads over all tasks.
+busy window into one task and one state value. The jobs here keep one small row per window and
+address instead, which spreads over all tasks.
 """
 
 from collections.abc import Callable
@@ -14,16 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from hitloom import schemas
 from hitloom.functions import measures
 from hitloom.functions.columns import named, or_zero
+from hitloom.operators import tallies
+from hitloom.operators.windows import with_window, with_window_end
 from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
-from hitloom.stores.metrics import by_window_day, window_store
-from hitloom.stores.tables import BatchedTable, KeyedTable, Written
+from hitloom.stores.metrics import by_window_day, by_window_period, window_store
+from hitloom.stores.tables import BatchedTable, FoldedTable, KeyedTable, Written
 from hitloom.streaming.aggregates import window_bounds, with_event_window
-from hitloom.streaming.runtime import DEFAULT_PACE, Pace, start_batches, upsert_batch
+from hitloom.streaming.runtime import DEFAULT_PACE, BatchWriter, Pace, start_batches, upsert_batch
 
 
 def traffic_store(spark: SparkSession, store: str) -> KeyedTable:
-    """The output of :func:`start_running_traffic`."""
+    """The output of :func:`start_running_traffic` and of :func:`traffic_writer`."""
     return window_store(spark, store, schemas.TRAFFIC)
 
 
@@ -77,6 +79,23 @@ def _changed_windows(changed: DataFrame) -> DataFrame:
     )
 
 
+def traffic_writer(spark: SparkSession, store: str, pace: Pace, settings: Settings) -> BatchWriter:
+    """Keeps every window's traffic current from plain micro-batches, for a query that has other sinks too.
+
+    In place of streaming state it folds each batch into a table of sums per window and address.
+    """
+    visitors = FoldedTable(spark, f"{store}/_visitors", schemas.VISITOR_SUMS, by_window_period(settings, pace.period))
+    table = traffic_store(spark, store)
+
+    def write(records: DataFrame, batch_id: int) -> Written:
+        sums = with_window(records, settings.window).groupBy("window_start", "ip").agg(*named(**measures.TALLIES))
+        changed = visitors.fold(sums, batch_id, tallies.combine).after
+        windows = changed.groupBy("window_start").agg(*named(**measures.MERGED_TALLIES, unique_visitors="count(ip)"))
+        return upsert_batch(table, with_window_end(windows, settings.window), batch_id, pace)
+
+    return write
+
+
 def closed_window_table(spark: SparkSession, store: str) -> BatchedTable:
     """The output of :func:`start_closed_windows`."""
     return BatchedTable(spark, store, schemas.TRAFFIC, by_window_day())

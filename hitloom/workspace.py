@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.session import session_options
+
+_SCRATCH_SETTING = "spark.hitloom.scratch.dir"
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -31,6 +35,19 @@ class Folder:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def first_name_with(self, text: str) -> str | None:
+        """The name of some entry that contains the text. Only as many pages of the listing are fetched as needed."""
+        entries = self._files.listStatusIterator(self._location) if self.exists() else None
+        while entries and entries.hasNext():
+            if text in (name := entries.next().getPath().getName()):
+                return name
+        return None
+
+    def size_of(self, entry: str) -> tuple[int, int]:
+        """The number of files under an entry, and their bytes."""
+        summary = self._files.getContentSummary(self._entry(entry))
+        return summary.getFileCount(), summary.getLength()
+
     def create(self, entry: str = "") -> None:
         """Make the folder, or the named folder in it, with any missing parents."""
         if not self._files.mkdirs(self._entry(entry)):
@@ -47,8 +64,8 @@ class Folder:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    named = spark.conf.get(_SCRATCH_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if root := named or context.getCheckpointDir():
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
@@ -56,20 +73,39 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _prefix(spark: SparkSession, label: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/hitloom-{label}"
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, for a table that a lazy result will read."""
-    return f"{_shared_root(spark).rstrip('/')}/hitloom-{label}-{uuid.uuid4().hex}"
+    return f"{_prefix(spark, label)}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """The path of a new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
-    folder = Folder(spark, fresh_path(spark, label))
+def new_folder(spark: SparkSession, prefix: str, *, keep_on_error: bool = False) -> Iterator[str]:
+    """Make a folder whose path starts with ``prefix`` and is otherwise random, and remove it when the block ends."""
+    folder = Folder(spark, f"{prefix}-{uuid.uuid4().hex}")
     folder.create()
+    is_needed = keep_on_error
     try:
         yield folder.path
+        is_needed = False
     finally:
-        folder._files.delete(folder._location, True)
+        if not is_needed:
+            folder._files.delete(folder._location, True)
+
+
+def working_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """The path of a new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
+    return new_folder(spark, _prefix(spark, label))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables that the session's queries leave for their results within the block, when it ends."""
+    with working_folder(spark, "scratch") as folder, session_options(spark, {_SCRATCH_SETTING: folder}):
+        yield
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

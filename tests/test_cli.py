@@ -42,8 +42,11 @@ def test_log_files_reach_the_stores_through_the_topic(run, stored):
     run("stream traffic @topic @traffic @streamed --once --window 10m --state-partitions 2")
     run("read traffic @traffic --output @export")
     assert stored("export", "window_end", "request_count") == [(at("00:10"), 2)]
-    run("run @topic @all @consumed --once --max-rows 0 --state-partitions 2")
-    assert stored("all/raw", "url") == ["/a", "/first"]
+    run("run @topic @all @consumed --once --max-rows 0 --index @index --document-id window_start,path")
+    run("compact @all/archive --archive")
+    assert stored("all/archive", "url") == ["/a", "/first"]
+    assert stored("all/traffic", "request_count") == [1, 1]
+    assert stored("index", "path", "is_traffic_spike") == [("a", False), ("first", False)]
 
 
 @pytest.mark.usefixtures("logs")

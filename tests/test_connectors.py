@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hitloom import schemas
 from hitloom.sources.topics import open_topic
-from hitloom.stores import connectors
+from hitloom.stores import connectors, search
+from hitloom.stores.search import IndexOptions, SearchIndex
 from hitloom.streaming import batch_reports, raw_writers, shipper
 from hitloom.streaming.runtime import Pace
-from tests.builders import at, deliver, lines, log_line, message, values
+from tests.builders import at, deliver, lines, log_line, message, table, values
 
 ONCE = Pace(interval=None)
 
@@ -90,8 +91,26 @@ def test_search_index_gets_every_report_row_under_its_own_id(spark, tmp_path, to
     assert len(set(values(rows, options["es.mapping.id"]))) == 2
 
 
+@pytest.mark.parametrize(("document_id", "count"), [(("timestamp",), 1), (("timestamp", "path"), 2)])
+def test_search_index_deletes_the_ids_that_a_window_had_before(spark, monkeypatch, document_id, count):
+    def report(latest):
+        times = {"00:00": latest, "00:05": "00:06"}
+        rows = [{"window_start": at(start), "timestamp": at(times[start]), "path": path} for start in times for path in "ab"]
+        return table(spark, schemas.TRENDED_REPORT, rows)
+
+    sent = []
+    monkeypatch.setattr(search, "send", lambda rows, _, options: sent.append((set(values(rows, "document_id")), options)))
+    index = SearchIndex("elasticsearch://search.example/logs?es.net.ssl=true", IndexOptions(document_id))
+    index.write(report("00:01"))
+    index.update(report("00:02"), report("00:01"))
+    (before, options), (after, _), (deleted, deletion) = sent
+    assert deleted == before - after and len(deleted) == count
+    assert options.items() >= {"es.batch.write.refresh": "wait_for", "es.batch.size.entries": 1000, "es.net.ssl": "true"}.items()
+    assert deletion == options | {"es.write.operation": "delete"}
+
+
 def test_definitions_cover_all_columns():
-    fields = connectors.index_mapping()["mappings"]["properties"]
+    fields = search.index_mapping()["mappings"]["properties"]
     assert list(fields) == schemas.DOCUMENT.names
     assert [fields[name]["type"] for name in ("path_hits", "total_bytes", "avg_bytes")] == ["integer", "long", "float"]
     definition = connectors.CassandraTable("cassandra://db.example/web/requests").definition()

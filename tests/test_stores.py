@@ -1,7 +1,9 @@
 """Tables that can be written twice, and the batch jobs that fill them."""
 
 import gzip
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,17 +11,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.jobs import bulk_loads, rebuild
+from hitloom.jobs import bulk_loads, rebuild, recovery
 from hitloom.jobs.backfill import Backfill
 from hitloom.jobs.daily_load import DailyTraffic
 from hitloom.operators import metrics, trends
 from hitloom.operators.windows import with_day_bucket
 from hitloom.session import session_options
 from hitloom.sources.dataset import read_table
+from hitloom.sources.log_files import restore_log_files
 from hitloom.stores import raw
 from hitloom.stores.metrics import document_store
-from hitloom.stores.tables import BatchedTable, KeyedTable, Written
-from tests.builders import at, log_line, records, request, table, values
+from hitloom.stores.tables import AppendedTable, BatchedTable, KeyedTable, ParquetTable, Written
+from tests.builders import at, lines, log_line, records, request, table, values
 
 SCHEMA = schemas.struct(shelf=schemas.LONG, name=schemas.STRING, amount=schemas.LONG)
 
@@ -152,3 +155,91 @@ def test_daily_loads_correct_old_windows_and_can_be_repeated(spark, tmp_path):
         (at("00:00"), 5, 3, 2, second),
         (at("09:00"), 1, 1, 1, first),
     ]
+
+
+@contextmanager
+def crash_in_the_swap(monkeypatch, stored, partition):
+    """Fail a write to the table where Spark's commit has removed a partition's files and not yet put the new ones."""
+    write = ParquetTable._write
+
+    def crash(target, *args, **options):
+        if target.folder.path != stored.folder.path:
+            return write(target, *args, **options)
+        for file in files_under(Path(stored.folder.path) / partition):
+            file.unlink()
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(ParquetTable, "_write", crash)
+        yield
+
+
+@pytest.mark.parametrize("rewrite", ["merge", "compact"])
+def test_crash_in_a_rewrite_loses_no_key_and_a_restart_finishes_it(spark, tmp_path, monkeypatch, keyed, rewrite):
+    keyed.merge(stock(spark, (1, "a", 1), (1, "only here", 1), (2, "a", 1), (3, "a", 1)))
+    change = stock(spark, (1, "a", 2), (2, "a", 2))
+    keyed.upsert(change, 0)
+    with crash_in_the_swap(monkeypatch, keyed.files, "shelf=1"):
+        keyed.merge(change) if rewrite == "merge" else keyed.compact()
+    current = [(1, "a", 2), (1, "only here", 1), (2, "a", 2), (3, "a", 1)]
+    assert values(keyed.read()) == current
+    keyed.compact()
+    assert values(spark.read.parquet(str(tmp_path / "table")), *SCHEMA.names) == current
+    keyed.upsert(stock(spark, (1, "a", 3)), 1)
+    assert values(keyed.read()) == [(1, "a", 3), *current[1:]]
+
+
+def test_appended_files_are_merged_and_a_repeated_batch_still_adds_nothing(spark, tmp_path):
+    def reopened():
+        return AppendedTable(spark, tmp_path / "table", SCHEMA, {"shelf": F.col("shelf")}, ["name"])
+
+    appended = reopened()
+    for batch_id in range(3):
+        appended.add(stock(spark, (1, f"from {batch_id}", 0)), batch_id)
+    appended.compact()
+    assert reopened().add(stock(spark, (1, "from 2", 0), (1, "missed", 0)), 2).rows == 1
+    assert len(files_under(tmp_path)) == 2
+    assert values(appended.read(), "name") == ["from 0", "from 1", "from 2", "missed"]
+
+
+def test_backfill_of_corrected_files_equals_a_fresh_one(spark, tmp_path):
+    def restored(name, *texts):
+        return restore_log_files(lines(spark, texts), str(tmp_path / name))
+
+    # Made-up lines; the second is broken on purpose.
+    job, broken = Backfill(spark, tmp_path / "out"), log_line().replace("01/Jan", "32/Jan")
+    job.load(restored("first", log_line("2023-12-30 10:00"), broken, log_line()))
+    assert values(job.rejects(), "file_name", "line") == [("a.log", broken)]
+    job.load(restored("corrected", *[log_line()] * 3))
+    assert values(job.rejects()) == [] and job.records().count() == 3
+    assert values(job.windows.read(), "window_start", "avg_requests_ma3") == [(at("00:00"), 3)]
+    assert all(values(family.read(), "window_start") == [at("00:00")] for family in job.families.values())
+
+
+def test_rebuild_empties_the_days_of_its_range_that_lost_their_records(spark, tmp_path):
+    stored = with_day_bucket(records(spark, [request(f"2024-01-0{day} 00:00") for day in (1, 2, 3)]))
+    rebuild.rebuild_days(stored, tmp_path, date(2024, 1, 1), date(2024, 1, 3))
+    rebuild.rebuild_days(stored.where("day_bucket = '2024-01-01'"), tmp_path, date(2024, 1, 1), date(2024, 1, 2))
+    remaining = rebuild.trended_traffic_table(spark, tmp_path).read()
+    assert values(remaining, "window_start") == [at("00:00"), at("2024-01-03 00:00")]
+
+
+def test_recovery_moves_each_real_request_once_even_after_a_crash(spark, tmp_path, monkeypatch):
+    # Made-up lines that the strict grammar refuses, all but the first.
+    named_user, good = log_line().replace("- -", "- kim"), log_line()
+    texts = [good, named_user, named_user, good.replace("GET /a HTTP/1.1", "-"), good.partition(' "-"')[0] + "\t"]
+    texts += [named_user.replace("01/Jan", "32/Jan"), good.partition(' "curl')[0], "junk"]
+    locations = str(tmp_path / "quarantine"), str(tmp_path / "records")
+    rejects, stored = raw.quarantine(spark, locations[0]), raw.line_records(spark, locations[1])
+    recovery.load_lines(lines(spark, [*texts, " "]), *locations)
+    with crash_in_the_swap(monkeypatch, rejects, "reason=no_match"):
+        recovery.recover_lines(spark, *locations)
+    assert recovery.recover_lines(spark, *locations).rows == 0
+    assert values(stored.read(), "line_id", "is_recovered", "method", "user_agent") == [
+        (0, False, "GET", "curl/8.5"),
+        (1, True, "GET", "curl/8.5"),
+        (2, True, "GET", "curl/8.5"),
+        (3, True, "NULL", "curl/8.5"),
+        (4, True, "GET", None),
+    ]
+    assert values(rejects.read(), "line_id", "line", "reason") == [(n, texts[n], "no_match") for n in (5, 6, 7)]

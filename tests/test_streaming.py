@@ -3,6 +3,7 @@
 import logging
 import os
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,10 +14,12 @@ from hitloom import DEFAULTS, Settings, schemas
 from hitloom.plans import shared_sql, streams
 from hitloom.sources.topics import FolderTopic
 from hitloom.stores import raw
+from hitloom.stores.tables import ParquetTable
 from hitloom.streaming import application, shipper
 from hitloom.streaming.catalog import STREAM_JOBS
 from hitloom.streaming.live_report import LiveReport
 from hitloom.streaming.runtime import Pace
+from hitloom.workspace import Folder
 from tests.builders import at, deliver, log_line, message, records, request, values
 from tests.comparison import connect
 
@@ -205,13 +208,14 @@ def test_failing_sink_stops_the_application_and_a_restart_catches_up(spark, tmp_
         raise OSError("disk full")
 
     deliver(tmp_path / "topic", schemas.MESSAGE, [message(0, log_line(url="/shown")), message(1, log_line(status=500))])
-    locations = [str(tmp_path / name) for name in ("topic", "store", "checkpoint")]
+    sinks = application.Sinks(archive=str(tmp_path / "archive"), traffic=str(tmp_path / "traffic"))
+    locations = [str(tmp_path / "topic"), sinks, str(tmp_path / "checkpoint")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(raw.BatchedTable, "add", refuse)
+        patch.setattr(raw.KeyedTable, "upsert", refuse)
         application.run_application(spark, *locations, replace(ONCE, interval=timedelta(seconds=1)))
-    assert spark.streams.active == [] and "archive: batch 0 failed" in caplog.messages
+    assert spark.streams.active == [] and "application: batch 0 failed" in caplog.messages
     application.run_application(spark, *locations, ONCE)
-    assert values(application.daily_agreement(spark, locations[1])) == [(at("00:00").date(), 2, 200, 1, 2, 200, 1)]
+    assert values(application.daily_agreement(spark, sinks)) == [(at("00:00").date(), 2, 200, 1, 2, 200, 1)]
     assert "/shown" in capsys.readouterr().out
 
 
@@ -265,3 +269,66 @@ def test_large_log_file_is_consumed_in_batches_within_the_default_cap(spark, tmp
     shipper.start_shipper(spark, *locations, ONCE).awaitTermination()
     assert [batch.numInputRows for batch in consumer.consume().recentProgress] == [10_000, 10_000, 5_000]
     assert len(set(consumer.stored("msg_partition", "msg_offset"))) == 25_000
+
+
+def test_cost_of_a_report_batch_does_not_grow_with_the_store(spark, tmp_path, monkeypatch):
+    files, listings, read_folders, names = Counter(), Counter(), ParquetTable.read_folders, Folder.names
+
+    def counting_read(stored, folders):
+        rows = read_folders(stored, folders)
+        files[batch_id] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ParquetTable, "read_folders", counting_read)
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.update([batch_id]) or names(folder))
+    session = spark.newSession()
+    # So few rows need neither many tasks nor generated code.
+    for key, value in {"shuffle.partitions": "1", "adaptive.enabled": "false", "codegen.wholeStage": "false"}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    live = LiveReport(session, str(tmp_path))
+    for batch_id in range(20):
+        live.add(records(session, [request(ip=f"late {batch_id}"), request(f"{batch_id + 1:02}:00")]), batch_id)
+    assert len({files[batch_id] for batch_id in range(6, 20)}) == 1 and set(listings.values()) == {1}
+    assert values(live.read(), "unique_visitors") == [1] * 20 + [20]
+
+
+@pytest.mark.parametrize(("job", "name", "rows"), [("batch-reports", "batch reports", 2), ("index", "index documents", 1)])
+def test_each_range_of_offsets_gets_its_own_log_line(spark, tmp_path, caplog, job, name, rows):
+    consumer = Consumer(spark, tmp_path, job)
+    payloads = {70_000: log_line(), 79_999: log_line(url="/b"), 80_000: "junk", 90_000: log_line()}
+    deliver(consumer.source, schemas.MESSAGE, [message(*entry) for entry in payloads.items()])
+    with caplog.at_level(logging.INFO, "hitloom"):
+        assert consumer.consume().lastProgress.numInputRows == len(payloads)
+    expected = [f"{name}: batch {batch} succeeded, {count} rows written" for batch, count in {7: rows, 8: 0, 9: 1}.items()]
+    assert caplog.messages[:-1] == expected
+
+
+def test_id_that_a_growing_batch_gives_up_falls_back_to_the_lower_batch(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path, "index")
+
+    def stored_after(*messages):
+        deliver(consumer.source, schemas.MESSAGE, messages)
+        consumer.consume()
+        return values(spark.read.parquet(str(consumer.store / "documents")), "timestamp", "path", "request_count")
+
+    assert stored_after(message(0, log_line(url="/low")), message(10_000, log_line())) == [(at("00:00"), "a", 1)]
+    assert stored_after(message(10_001, log_line("00:01"))) == [(at("00:00"), "low", 1), (at("00:01"), "a", 2)]
+
+
+def test_application_reads_each_message_once_and_removes_outdated_documents(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path, "report")
+    sinks = application.Sinks(**{name: str(tmp_path / name) for name in ("archive", "traffic", "report", "index")})
+
+    def messages_read():
+        query = application.start_application(spark, str(consumer.source), sinks, str(consumer.checkpoint), ONCE)
+        query.awaitTermination()
+        return query.lastProgress.numInputRows
+
+    for minute in ("00:01", "00:02"):
+        consumer.publish(log_line(minute, url="/b", bytes=2**63 - 1), log_line("00:00", url="/a"), "junk")
+        assert messages_read() == 3
+    consumer.lose_last_commit()
+    assert messages_read() == 3
+    documents = values(spark.read.parquet(sinks.index), "timestamp", "path", "request_count", "total_bytes")
+    assert documents == [(at("00:02"), "a", 4, None)]
+    assert values(application.daily_agreement(spark, sinks), "raw_rows", "metric_requests") == [(4, 4)]

@@ -31,6 +31,12 @@ def test_working_folder_removes_itself_and_nothing_else(spark, shared):
     assert [path.name for path in shared.iterdir()] == ["other"]
 
 
+def test_scratch_space_removes_the_tables_that_results_left(spark, shared):
+    with workspace.scratch_space(spark):
+        assert workspace.materialize(spark.range(3)).count() == 3
+    assert list(shared.iterdir()) == []
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
