@@ -8,13 +8,14 @@ A fingerprint is base64 text of five bytes per anchor: its distance from the one
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.functions.columns import unused_name
 from hitloom.llm.batches import limit_batches, text_or_empty
 
 K, S = 32, 8
@@ -33,14 +34,34 @@ def with_fingerprints(documents: DataFrame, k: int = K, s: int = S) -> DataFrame
     return documents.withColumn("fingerprint", fingerprint("text", k, s))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], k: int = K, s: int = S) -> DataFrame:
+    """:func:`with_fingerprints`, and for each other text column its ``<name>_fingerprint`` and ``near_<name>``.
+
+    The latter is its :func:`likeness` to ``text``. One Python worker does all of it, where nesting the column
+    functions would take two per task and send every fingerprint to Spark and back.
+    """
+    _check_lengths(k, s)
+    limit_batches(rows.sparkSession)
+    printed, compared = ["fingerprint", *(f"{name}_fingerprint" for name in others)], [f"near_{name}" for name in others]
+    fields = [f"`{name}`: string" for name in printed] + [f"`{name}`: double" for name in compared]
+
+    @F.arrow_udf(f"struct<{', '.join(fields)}>")
+    def syncmer_comparison(*columns: pa.Array) -> pa.Array:
+        own, *theirs = (_fingerprints(texts, k, s) for texts in columns)
+        return pa.StructArray.from_arrays([own, *theirs, *(_likenesses(own, other) for other in theirs)], printed + compared)
+
+    result = unused_name(rows, "comparison")
+    rows = rows.withColumn(result, syncmer_comparison(*map(text_or_empty, ["text", *others])))
+    return rows.withColumns({name: F.col(result)[name] for name in printed + compared}).drop(result)
+
+
 def fingerprint(text: Column | str, k: int = K, s: int = S) -> Column:
     """The fingerprint of a text, as described at :func:`with_fingerprints`."""
-    if not 0 < s < k <= s + 255:
-        raise ValueError("k must exceed s by 1 to 255, and s must be positive")
+    _check_lengths(k, s)
 
     @F.arrow_udf("string")
     def syncmer_fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([_encode(*closed_syncmers(value.as_py(), k, s)) for value in texts], pa.string())
+        return _fingerprints(texts, k, s)
 
     return syncmer_fingerprint(text_or_empty(text))
 
@@ -53,7 +74,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def syncmer_likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([_likeness(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.float64())
+        return _likenesses(ones, others)
 
     return syncmer_likeness(one, other)
 
@@ -94,6 +115,19 @@ def run_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return (hashes ^ hashes >> np.uint32(15)) * np.uint32(_BASE)
 
 
+def _check_lengths(k: int, s: int) -> None:
+    if not 0 < s < k <= s + 255:
+        raise ValueError("k must exceed s by 1 to 255, and s must be positive")
+
+
+def _fingerprints(texts: pa.Array, k: int, s: int) -> pa.Array:
+    return pa.array([_encode(*closed_syncmers(text.as_py(), k, s)) for text in texts], pa.string())
+
+
+def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([_likeness(one.as_py(), other.as_py()) for one, other in zip(ones, others)], pa.float64())
+
+
 def _over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Fold every run of ``width`` values, doubling the covered length with each step."""
     covered = 1

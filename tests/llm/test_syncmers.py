@@ -45,6 +45,8 @@ def test_likeness_is_the_share_of_text_in_common_wherever_it_stands(spark):
     pairs = frame(spark, "n long, one string, other string", [(n, *case[:2]) for n, case in enumerate(cases)])
     found = pairs.select("n", syncmers.likeness(syncmers.fingerprint("one"), syncmers.fingerprint("other")).alias("near"))
     assert [near for _, near in values(found)] == pytest.approx([case[2] for case in cases], abs=0.02)
+    compared = syncmers.compare_texts(pairs.withColumnRenamed("one", "text"), ["other"])
+    assert values(compared, "n", "near_other") == values(found)
 
 
 def test_shared_passage_is_located_in_both_texts(spark):
