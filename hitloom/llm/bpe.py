@@ -18,10 +18,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hitloom.functions.columns import unused_name
 from hitloom.llm.batches import binary_array, flat_bytes, limit_batches, offsets_of, text_or_empty
 from hitloom.llm.merge_tree import MergeRules
 
@@ -97,7 +99,22 @@ def with_decoded_text(rows: DataFrame, vocabulary: str) -> DataFrame:
     return rows.withColumn("decoded", bpe_decode(F.coalesce("ids", F.lit(b""))))
 
 
-def _share(rows: DataFrame, vocabulary: str):
+def with_round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded_text`, in one Python worker per task instead of two."""
+    source = _share(documents, vocabulary)
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(source.value)
+        for ids in map(Encoder(source.value).encode, batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = unused_name(documents, "round_trip")
+    rows = documents.withColumn(both, bpe_round_trip(text_or_empty("text")))
+    return rows.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+
+
+def _share(rows: DataFrame, vocabulary: str) -> Broadcast:
     limit_batches(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 

@@ -45,8 +45,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = bpe.vocabulary_path("word_bpe_49k.json")
-    encoded = bpe.with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.with_decoded_text(encoded.drop("text"), vocabulary).select(
+    return bpe.with_round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         *named(n_tokens=floor_div(F.length("ids"), bpe.ID_BYTES)),
         *named(ids_sha256=F.sha2("ids", 256), decoded_sha256=F.sha2("decoded", 256)),

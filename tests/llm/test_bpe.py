@@ -81,6 +81,7 @@ def test_odd_rows_and_very_long_words(spark, vocabulary):
     expected = by_library(Path(vocabulary).read_text(encoding="utf-8"), [text or "" for text in texts])
     assert rows.columns == corpus.columns
     assert [row[1:] for row in values(rows, "doc_id", "ids", "decoded")] == expected
+    assert values(bpe.with_round_trip(corpus.where("doc_id < 5"), vocabulary)) == values(rows)[:5]
     assert values(bpe.with_token_ids(documents(spark, []), vocabulary)) == []
 
 
