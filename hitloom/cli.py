@@ -190,7 +190,7 @@ _ARGUMENTS = {
     "--key": {"default": shipper.DEFAULT_KEY, "help": "message key; an empty one spreads lines over partitions"},
     "--apply-offset": {"action": "store_true", "default": False, "help": "convert logged times to UTC"},
     "--archive": {"action": "store_true", "default": False, "help": "the store is an archive, not a raw store"},
-    "--keep": {"nargs": "+", "choices": _KEPT, "default": _KEPT, "help": "the folders to keep in the store (default all)"},
+    "--keep": {"nargs": "+", "choices": _KEPT, "default": _KEPT, "help": "what to keep in the store (default all)"},
     "--index": {"default": None, "help": "also keep the report in elasticsearch://host:port/index, or in a folder"},
     "--document-id": {"type": lambda text: tuple(text.split(",")), "help": "columns of a document's id, with commas"},
     "--bulk-size": {"type": int, "help": "documents per request to the index (default 1000)"},

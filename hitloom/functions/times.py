@@ -70,7 +70,8 @@ def parse_iso_time(text: Column) -> Column:
 
     A plain cast accepts too much: it reads ``2024`` as a year and can give a bare time today's date.
     """
-    local_time = F.rtrim(F.regexp_replace(text, ISO_TIME, "$1-$2-$3 $4:$5:$6.$7"), F.lit(" :.")).try_cast("timestamp_ntz")
+    separated = F.regexp_replace(text, ISO_TIME, "$1-$2-$3 $4:$5:$6.$7")
+    local_time = F.rtrim(separated, F.lit(" :.")).try_cast("timestamp_ntz")
     hours = F.regexp_replace(text, ISO_TIME, r"$8\0$9").cast("int")
     minutes = F.regexp_replace(text, ISO_TIME, r"$8\0$10").cast("int")
     plain = F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz"))

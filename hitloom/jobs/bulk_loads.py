@@ -24,7 +24,8 @@ def merge_records(records: DataFrame, store: str) -> Written:
 def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULTS) -> Written:
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
     classified, documents = metrics.classify(records, settings), document_store(records.sparkSession, store)
-    rows = report.with_window_trends(report.parts_of(classified, settings), filed_by=documents.files.partition_by)
+    parts = report.with_stored_totals(report.parts_of(classified, settings))
+    rows = report.with_window_trends(parts, filed_by=documents.files.partition_by)
     # The requests tell far more cheaply than their report which stored days have to be rewritten.
     days = documents.files.partitions_of(classified) if documents.files.partitions() else []
     return documents.merge(schemas.conform(rows, _FILED_DOCUMENT), partitions=days)

@@ -16,6 +16,7 @@ from hitloom.operators import metrics, parsing
 from hitloom.operators.ordering import with_lookback, with_running_max
 from hitloom.operators.windows import with_hour, with_window
 from hitloom.settings import DEFAULTS, Settings
+from hitloom.workspace import materialize, working_folder
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
@@ -95,7 +96,6 @@ def lateness_audit(records: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     time, high_mark, allowance = F.col("timestamp"), F.col("high_mark"), F.lit(settings.lateness)
     arrivals = records.where(time.isNotNull()).select("received_at", "record_id", time)
-    marked = with_running_max(arrivals, "timestamp", ["received_at", "record_id"], "high_mark")
     closes_at = F.col("window_start") + F.lit(settings.window) + allowance
     counts = named(
         request_count=measures.REQUESTS,
@@ -104,7 +104,9 @@ def lateness_audit(records: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         after_close_count=F.count_if(high_mark >= closes_at),
         max_lateness_seconds=F.max(steps_between(time, high_mark, timedelta(seconds=1))),
     )
-    return with_window(marked, settings.window).groupBy("window_start").agg(*counts)
+    with working_folder(records.sparkSession, "lateness") as folder:
+        marked = with_running_max(arrivals, "timestamp", ["received_at", "record_id"], "high_mark", f"{folder}/ranges")
+        return materialize(with_window(marked, settings.window).groupBy("window_start").agg(*counts))
 
 
 def ingest_lag(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _MERGED = {**sums("message_count", "record_count"), **_SPAN}
 
 
 def count_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``COUNTS`` of messages with their dimensions, among which rejects have no time. Each counts once per dimension."""
+    """``COUNTS`` of messages with their dimensions; each counts once per dimension. Rejects have no time."""
     # Rejects are filed under an arbitrary window, to which they add no record.
     filed = messages.withColumn("filed_at", F.expr("coalesce(timestamp, TIMESTAMP_NTZ '1970-01-01')"))
     counts = named(message_count="count(*)", record_count="count(timestamp)")

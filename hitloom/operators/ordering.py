@@ -65,18 +65,20 @@ def with_lookback(
     return inner.unionByName(openers).drop(opens)
 
 
-def with_running_max(rows: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
+def with_running_max(
+    rows: DataFrame, value: str, order: Sequence[str], name: str, path: str | None = None
+) -> DataFrame:
     """Add the greatest ``value`` among each row and all rows before it in ``order``.
 
     The rows are cut into ranges of equal size. Each range is scanned on its own, starting from the
     maximum of the ranges before it. Rows that tie in ``order`` must be copies; they may then be
-    cut apart, which keeps a heap of them from filling one range.
+    cut apart, which keeps a heap of them from filling one range. The ranges are stored at ``path``.
     """
     # Sorting first makes a retried task number its rows in the same way.
     numbered = rows.sortWithinPartitions(*order).withColumn("_copy", F.monotonically_increasing_id())
     ranged = numbered.repartitionByRange(*order, "_copy")
     # Range bounds come from a sample, so they are fixed on disk before two plans rely on them.
-    ranged = materialize(ranged.select(*rows.columns, F.spark_partition_id().alias("_range")))
+    ranged = materialize(ranged.select(*rows.columns, F.spark_partition_id().alias("_range")), path)
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition, whatever the size of the data.
     carried = (

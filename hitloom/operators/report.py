@@ -12,7 +12,7 @@ report has those columns too, and each task emits its rows in their order.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +27,7 @@ from hitloom.operators.trends import with_trends
 from hitloom.operators.windows import with_window_end
 from hitloom.session import task_count
 from hitloom.settings import DEFAULTS, Settings
+from hitloom.workspace import materialize
 
 Partitioning = Mapping[str, Column]
 
@@ -87,6 +88,11 @@ def parts_of(
     return Parts(totals, {name: breakdown(name) for name in DIMENSIONS}, settings, by)
 
 
+def with_stored_totals(parts: Parts) -> Parts:
+    """The parts with their totals in a small table, as the report needs those both to be laid out and to be filled."""
+    return replace(parts, totals=materialize(parts.totals))
+
+
 def stacked(parts: Parts) -> DataFrame:
     """All parts in one table that can be stored, in which ``part`` tells them apart."""
     tables = {"totals": parts.totals, **parts.breakdowns}

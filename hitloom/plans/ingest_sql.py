@@ -24,8 +24,8 @@ FROM (
     SELECT line_id, part,
         coalesce(try_strptime(regexp_extract(part.time, '{_WORD}'), '%d/%b/%Y:%H:%M:%S'), {sql.iso_time("part.time")})
             AS timestamp,
-        string_split(if(regexp_full_match(part.request, '{_WORD} {_WORD} {_WORD}'), part.request, 'NULL NULL NULL'), ' ')
-            AS words
+        regexp_full_match(part.request, '{_WORD} {_WORD} {_WORD}') AS has_three_words,
+        string_split(if(has_three_words, part.request, 'NULL NULL NULL'), ' ') AS words
     FROM (
         SELECT line_id, regexp_extract(text, '{_LENIENT_LINE}',
             ['ip', 'time', 'request', 'status', 'size', 'headers', 'referrer', 'agent']) AS part

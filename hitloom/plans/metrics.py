@@ -54,7 +54,8 @@ def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26-column report with all six metric families side by side."""
-    return report.wide_report(report.parts_of(metrics.classify(read_records(spark, data_dir))))
+    parts = report.parts_of(metrics.classify(read_records(spark, data_dir)))
+    return report.wide_report(report.with_stored_totals(parts))
 
 
 def joint_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

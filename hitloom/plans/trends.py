@@ -31,7 +31,7 @@ def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_row_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages and flags that slide over the wide report's rows instead of over windows."""
     parts = report.parts_of(metrics.classify(read_records(spark, data_dir)), trends_only=True)
-    return report.with_row_trends(parts).select(*report.REPORT_KEY, *schemas.TRENDS.names)
+    return report.with_row_trends(report.with_stored_totals(parts)).select(*report.REPORT_KEY, *schemas.TRENDS.names)
 
 
 def bandwidth_spikes_vs_previous(spark: SparkSession, data_dir: str) -> DataFrame:

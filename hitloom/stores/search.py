@@ -48,7 +48,7 @@ DEFAULT_INDEX_OPTIONS = IndexOptions()
 
 
 class SearchIndex:
-    """The index at ``elasticsearch://host[:port]/index``. A query adds connector options, as in ``?es.net.ssl=true``."""
+    """The index at ``elasticsearch://host[:port]/index``. A query adds options, as in ``?es.net.ssl=true``."""
 
     SCHEME = "elasticsearch://"
     _CONNECTOR = "org.elasticsearch.spark.sql"

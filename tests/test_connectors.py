@@ -94,18 +94,22 @@ def test_search_index_gets_every_report_row_under_its_own_id(spark, tmp_path, to
 @pytest.mark.parametrize(("document_id", "count"), [(("timestamp",), 1), (("timestamp", "path"), 2)])
 def test_search_index_deletes_the_ids_that_a_window_had_before(spark, monkeypatch, document_id, count):
     def report(latest):
-        times = {"00:00": latest, "00:05": "00:06"}
-        rows = [{"window_start": at(start), "timestamp": at(times[start]), "path": path} for start in times for path in "ab"]
+        times = {at("00:00"): at(latest), at("00:05"): at("00:06")}
+        rows = [{"window_start": start, "timestamp": times[start], "path": path} for start in times for path in "ab"]
         return table(spark, schemas.TRENDED_REPORT, rows)
 
+    def send(rows, _, options):
+        sent.append((set(values(rows, "document_id")), options))
+
     sent = []
-    monkeypatch.setattr(search, "send", lambda rows, _, options: sent.append((set(values(rows, "document_id")), options)))
+    monkeypatch.setattr(search, "send", send)
     index = SearchIndex("elasticsearch://search.example/logs?es.net.ssl=true", IndexOptions(document_id))
     index.write(report("00:01"))
     index.update(report("00:02"), report("00:01"))
     (before, options), (after, _), (deleted, deletion) = sent
     assert deleted == before - after and len(deleted) == count
-    assert options.items() >= {"es.batch.write.refresh": "wait_for", "es.batch.size.entries": 1000, "es.net.ssl": "true"}.items()
+    chosen = {"es.batch.write.refresh": "wait_for", "es.batch.size.entries": 1000, "es.net.ssl": "true"}
+    assert options.items() >= chosen.items()
     assert deletion == options | {"es.write.operation": "delete"}
 
 

@@ -55,15 +55,16 @@ def test_row_trends_equal_a_slide_over_all_rows(spark, frame):
 
 def test_tallies_of_any_batches_combine_to_the_same_report(spark, awkward_dir):
     requests = read_records(spark, awkward_dir)
-    first, second = (tallies.tally(requests.where(f"pmod(record_id, 2) = {rest}")) for rest in (0, 1))
-    from_tallies = report.wide_report(tallies.report_parts(first.unionByName(second)))
+    first, second = (tallies.tally(metrics.classify(requests).where(f"pmod(record_id, 2) = {n}")) for n in (0, 1))
+    from_tallies = report.wide_report(tallies.report_parts(tallies.combine(first.unionByName(second))))
     assert values(from_tallies) == values(report.wide_report(parts(requests)))
 
 
 def test_percentiles_from_tallies_are_exact_across_bands_and_batches(spark):
     sizes = [None, -5000, -1, 0, 4095, 4096] * 5 + [n * n for n in range(270)]
-    batches = [tallies.tally(records(spark, [request(bytes=size) for size in sizes[n::2]])) for n in (0, 1)]
-    totals = tallies.report_parts(batches[0].unionByName(batches[1])).totals
+    batches = (records(spark, [request(bytes=size) for size in sizes[n::2]]) for n in (0, 1))
+    first, second = (tallies.tally(metrics.classify(batch)) for batch in batches)
+    totals = tallies.report_parts(tallies.combine(first.unionByName(second))).totals
     ranked = sorted(size for size in sizes if size is not None)
     expected = (len(sizes), *(ranked[ceil(share * len(ranked)) - 1] for share in (0.95, 0.99)))
     assert values(totals, "request_count", "p95_response_size", "p99_response_size") == [expected]

@@ -292,15 +292,15 @@ def test_cost_of_a_report_batch_does_not_grow_with_the_store(spark, tmp_path, mo
     assert values(live.read(), "unique_visitors") == [1] * 20 + [20]
 
 
-@pytest.mark.parametrize(("job", "name", "rows"), [("batch-reports", "batch reports", 2), ("index", "index documents", 1)])
+@pytest.mark.parametrize("job, name, rows", [("batch-reports", "batch reports", 2), ("index", "index documents", 1)])
 def test_each_range_of_offsets_gets_its_own_log_line(spark, tmp_path, caplog, job, name, rows):
     consumer = Consumer(spark, tmp_path, job)
     payloads = {70_000: log_line(), 79_999: log_line(url="/b"), 80_000: "junk", 90_000: log_line()}
     deliver(consumer.source, schemas.MESSAGE, [message(*entry) for entry in payloads.items()])
     with caplog.at_level(logging.INFO, "hitloom"):
         assert consumer.consume().lastProgress.numInputRows == len(payloads)
-    expected = [f"{name}: batch {batch} succeeded, {count} rows written" for batch, count in {7: rows, 8: 0, 9: 1}.items()]
-    assert caplog.messages[:-1] == expected
+    counts = {7: rows, 8: 0, 9: 1}
+    assert caplog.messages[:-1] == [f"{name}: batch {n} succeeded, {counts[n]} rows written" for n in counts]
 
 
 def test_id_that_a_growing_batch_gives_up_falls_back_to_the_lower_batch(spark, tmp_path):

@@ -62,11 +62,13 @@ def test_terms_count_each_path_once(site):
 
 def test_referring_hosts_and_their_broken_links(site):
     assert (DAY, "blog.example", 2, 2, 1) in values(content.by_referrer_host(site))
-    assert values(content.broken_links(site)) == [("https://Blog.example/post", "shop/red-hat", 1, 1, *[at("00:05")] * 2)]
+    seen = at("00:05")
+    assert values(content.broken_links(site)) == [("https://Blog.example/post", "shop/red-hat", 1, 1, seen, seen)]
 
 
 def test_rollup_counts_visitors_afresh_at_each_grain(site):
-    assert values(dashboards.rollup(site), "grain", "period_start", "request_count", "total_bytes", "unique_visitors") == [
+    totals = dashboards.rollup(site)
+    assert values(totals, "grain", "period_start", "request_count", "total_bytes", "unique_visitors") == [
         ("all", None, 6, 52, 3),
         ("day", at("00:00"), 5, 45, 2),
         ("day", at(MIDNIGHT), 1, 7, 1),
@@ -139,7 +141,8 @@ def test_ingest_lag_by_hour_of_arrival(spark):
 def test_visitor_of_two_feeds_counts_once(spark):
     feeds = {"file": [request(ip="a"), request("00:05", ip="a")], "json": [request(ip="a"), request(ip=None)]}
     combined = feed_health.combined_traffic({name: records(spark, rows) for name, rows in feeds.items()})
-    assert values(combined, "request_count", "unique_visitors", "file_requests", "json_requests") == [(1, 1, 1, 0), (3, 1, 1, 2)]
+    counts = values(combined, "request_count", "unique_visitors", "file_requests", "json_requests")
+    assert counts == [(1, 1, 1, 0), (3, 1, 1, 2)]
 
 
 def test_key_collisions_count_replayed_copies_once(spark):
@@ -149,7 +152,8 @@ def test_key_collisions_count_replayed_copies_once(spark):
 
 
 def test_reconciliation_takes_nulls_as_equal(spark):
-    fed = [request(ip="same", url="/replaced"), request(ip="same", url=None, record_id=1), request(ip="differs"), request(ip="new")]
+    fed = [request(ip="same", url="/replaced"), request(ip="same", url=None, record_id=1)]
+    fed += [request(ip="differs"), request(ip="new")]
     kept = [request(ip="same", url=None), request(ip="differs", bytes=None), request(MIDNIGHT, ip="new")]
     audit = raw_keys.reconcile(records(spark, fed), with_day_bucket(records(spark, kept)))
     assert values(audit) == [(DAY, 1, 0, 1, 1), (NEXT_DAY, 0, 1, 0, 0)]
@@ -176,7 +180,8 @@ def test_bandwidth_must_exceed_three_times_the_earlier_windows(spark):
 
 def test_spikes_are_explained_by_their_clients_and_paths(flood):
     start = at("00:10")
-    assert values(spikes.clients_behind_traffic_spikes(flood, top=2)) == [(start, 1, "a", 3, 0.3), (start, 2, "b", 3, 0.3)]
+    clients = spikes.clients_behind_traffic_spikes(flood, top=2)
+    assert values(clients) == [(start, 1, "a", 3, 0.3), (start, 2, "b", 3, 0.3)]
     assert values(spikes.paths_behind_error_spikes(flood)) == [
         (start, 1, None, 3, 3, 1 / 3),
         (start, 2, "x", 3, 3, 1 / 3),
@@ -186,7 +191,7 @@ def test_spikes_are_explained_by_their_clients_and_paths(flood):
 
 def test_incident_covers_its_start_but_not_its_end(spark, flood):
     spans = [("00:04:59", "00:10"), ("00:09:59.5", None), ("00:11", "00:12"), ("00:11", "00:11"), (MIDNIGHT, None)]
-    rows = [{"incident_id": n, "started_at": at(start), "ended_at": end and at(end)} for n, (start, end) in enumerate(spans)]
+    rows = [{"incident_id": n, "started_at": at(a), "ended_at": b and at(b)} for n, (a, b) in enumerate(spans)]
     assert [row[2:] for row in values(review_incidents(flood, table(spark, schemas.INCIDENT, rows)))] == [
         (2, 0, 0, 200, None, None, None),
         (10, 9, 2, 1000, 300, 300, 300),
@@ -212,4 +217,5 @@ def test_route_metrics_and_failing_pages_of_a_small_site(spark, tmp_path):
         (at("00:00"), "item/{id}", 1, 2, 1, 100),
         (at("00:05"), "item/{id}", 1, 1, 1, 100),
     ]
-    assert values(models.failing_page_impact(spark, str(tmp_path)), "path", "impact") == [("item/1", pytest.approx(0.25))]
+    failing = models.failing_page_impact(spark, str(tmp_path))
+    assert values(failing, "path", "impact") == [("item/1", pytest.approx(0.25))]
