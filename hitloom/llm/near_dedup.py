@@ -3,68 +3,33 @@
 Documents with equal sets are folded into one before anything is compared. The others meet in buckets,
 one for each band of registers, and are compared in two passes:
 
-1. Each member of a bucket meets the bucket's leader. That is linear, and joins most copies.
-2. Where a bucket's members still lie in several components, those outside the largest meet all others.
+1. Each member of a bucket meets its leader, the member whose buckets are fullest and which therefore lies
+   nearest the middle of its copies. That is linear, and joins nearly all of them.
+2. Where a bucket's members still lie in several components, those outside the largest meet all others. If
+   they are many, as when a passage fills the bucket, an exact bound first rules out most of them.
 
-So the components are those that all pairs of all buckets would give, yet no pair is ever shuffled.
+So the components are those that all pairs of all buckets would give, yet no bucket's pairs are shuffled.
 Both passes work on tiles of bounded size. A task first screens a tile by its sketches; only documents
 that may have a link there get their text sent, and only links that join two components come back.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import named
 from hitloom.llm import hyperminhash
-from hitloom.llm.batches import flat_bytes, limit_batches
+from hitloom.llm.batches import limit_batches
 from hitloom.llm.components import connected_components
+from hitloom.llm.tile_matching import ANY_BAND, Similarity, TileMatcher
 from hitloom.operators.skew import broadcast_if_small, with_group_values
 from hitloom.workspace import materialize, working_folder
 
 # A document weighs its shingles plus this much, so that a block of short documents is bounded too.
 _BASE_WEIGHT = 1000
-# The band of a tile whose pairs may have met in any band.
-_ANY_BAND = -1
+_MEMBER = ("bucket", "band", "doc_id", "weight", "component")
 _TILE = ("bucket", "band", "row_block", "column_block")
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked.
-
-    Attributes:
-        shingle_words: Words per shingle.
-        threshold: The least Jaccard similarity of two sets of shingles, compared without rounding.
-        miss_rate: The accepted chance that banding misses a pair right on the threshold.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-5
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-
-    @property
-    def band_width(self) -> int:
-        """Registers per band."""
-        return hyperminhash.band_width(self.threshold, self.miss_rate)
-
-    @property
-    def least_estimate(self) -> float:
-        """Pairs estimated below this, five standard errors under the threshold, aren't verified."""
-        return self.threshold - 5 * math.sqrt(self.threshold * (1 - self.threshold) / hyperminhash.BUCKETS)
-
-
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 500_000
 ) -> DataFrame:
@@ -79,26 +44,8 @@ def near_duplicate_classes(
     """
     limit_batches(documents.sparkSession)
     texts = documents.select(*named(doc_id="bigint(doc_id)", text="binary(coalesce(text, ''))"))
-    texts = texts.where("doc_id IS NOT NULL")
-    matcher = _TileMatcher(similarity)
     with working_folder(documents.sparkSession, "near-dedup") as folder:
-        sketches = texts.mapInArrow(matcher.sketch, "doc_id long, n_shingles long, digest binary, registers binary")
-        sketches = materialize(sketches, f"{folder}/sketches")
-        worded = sketches.where("n_shingles > 0")
-        members = materialize(_bucket_members(worded, similarity.band_width), f"{folder}/members")
-
-        def links(tiles: DataFrame, name: str) -> DataFrame:
-            tiles = materialize(tiles, f"{folder}/{name}-tiles")
-            sketched = worded.drop("digest").join(broadcast_if_small(tiles), "doc_id")
-            suspects = sketched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
-            suspects = materialize(suspects, f"{folder}/{name}-suspects")
-            with_texts = texts.join(broadcast_if_small(suspects), "doc_id").groupBy(*_TILE)
-            return with_texts.applyInArrow(lambda tile: matcher.confirm(tile), "node long, component long")
-
-        first = connected_components(links(_leader_tiles(members, block_weight), "leader"), f"{folder}/first")
-        more = links(_remaining_tiles(members, first, block_weight), "remaining")
-        components = connected_components(first.unionByName(more), f"{folder}/components")
-        return materialize(_classes(sketches, components))
+        return materialize(_Search(texts.where("doc_id IS NOT NULL"), similarity, block_weight, folder).classes())
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -117,8 +64,62 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return staying.to(documents.schema.toNullable())
 
 
+class _Search:
+    """One run over a table of texts, which keeps its intermediate tables in ``folder``."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity, block_weight: int, folder: str) -> None:
+        self._texts, self._block_weight, self._folder = texts, block_weight, folder
+        self._matcher = TileMatcher(similarity)
+        columns = "doc_id long, n_shingles long, digest binary, registers binary"
+        self._sketches = self._store(texts.mapInArrow(self._matcher.sketch, columns), "sketches")
+        self._worded = self._sketches.where("n_shingles > 0")
+
+    def classes(self) -> DataFrame:
+        """Run both passes."""
+        members = self._store(_bucket_members(self._worded, self._matcher.band_width), "members")
+        followers = self._store(_followers(members), "followers")
+        links = self._links(_leader_tiles(followers, self._block_weight), "leader")
+        components = connected_components(links, f"{self._folder}/first-components")
+        mixed = self._store(_mixed_buckets(_labelled(followers, components), self._block_weight), "mixed")
+        if not mixed.isEmpty():
+            links = self._links(_remaining_tiles(self._without_loners(mixed)), "remaining")
+            components = connected_components(components.unionByName(links), f"{self._folder}/components")
+        return _classes(self._sketches, components)
+
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows, f"{self._folder}/{name}")
+
+    def _links(self, tiles: DataFrame, name: str) -> DataFrame:
+        matcher, tiles = self._matcher, self._store(tiles, f"{name}-tiles")
+        sketched = self._worded.drop("digest").join(broadcast_if_small(tiles), "doc_id").groupBy(*_TILE)
+        suspects = self._store(sketched.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema), name)
+        with_texts = self._texts.join(broadcast_if_small(suspects), "doc_id").groupBy(*_TILE)
+        return with_texts.applyInArrow(lambda tile: matcher.confirm(tile), "node long, component long")
+
+    def _without_loners(self, mixed: DataFrame) -> DataFrame:
+        """In buckets whose tiles would grow quadratically, keep only the members that can still have a link.
+
+        A private shingle, which no other such document holds, is in no intersection. And a partner adds to the
+        union at least its own private shingles, and at least as many as it has beyond the intersection.
+        """
+        crowded = mixed.where("other_blocks > 1")
+        if crowded.isEmpty():
+            return mixed
+        texts = self._texts.join(broadcast_if_small(crowded.select("doc_id").distinct()), "doc_id", "semi")
+        holders = texts.mapInArrow(self._matcher.postings, "doc_id long, shingle long").groupBy("shingle")
+        private = holders.agg(*named(doc_id="min(doc_id)", last="max(doc_id)")).where("doc_id = last")
+        counted = crowded.join(private.groupBy("doc_id").agg(*named(private="count(*)")), "doc_id", "left")
+        counted = self._store(counted.fillna(0, ["private"]), "private")
+        size = F.col("weight") - _BASE_WEIGHT
+        bounded = with_group_values(counted, ["bucket"], ["doc_id"], named(fewest="min(private)", smallest=F.min(size)))
+        shared = size - F.col("private")
+        hopeful = bounded.where(self._matcher.reaches(shared, size + F.greatest("fewest", F.col("smallest") - shared)))
+        thinned = _mixed_buckets(self._store(hopeful.select(*_MEMBER), "hopeful"), self._block_weight)
+        return mixed.where("other_blocks = 1").unionByName(thinned)
+
+
 def _bucket_members(sketches: DataFrame, width: int) -> DataFrame:
-    """The distinct sets in each bucket, except the one with the smallest id, which is their ``leader``."""
+    """The distinct sets in each bucket that has several. A set goes by the smallest id of its documents."""
     distinct = sketches.groupBy("digest").agg(
         *named(doc_id=F.min("doc_id"), weight=F.first("n_shingles") + _BASE_WEIGHT, registers=F.first("registers"))
     )
@@ -126,34 +127,41 @@ def _bucket_members(sketches: DataFrame, width: int) -> DataFrame:
     bands = range(hyperminhash.BUCKETS // width)
     buckets = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", 1 + band * size, size)) for band in bands))
     entries = distinct.select("doc_id", "weight", F.posexplode(buckets).alias("band", "bucket"))
-    totals = named(leader=F.min("doc_id"), bucket_size=F.count("*"), bucket_weight=F.sum("weight"))
-    members = with_group_values(entries, ["bucket"], ["doc_id"], totals, lambda groups: groups.where("bucket_size > 1"))
-    return members.where("doc_id != leader")
+    totals = named(bucket_size=F.count("*"), bucket_weight=F.sum("weight"))
+    return with_group_values(entries, ["bucket"], ["doc_id"], totals, lambda groups: groups.where("bucket_size > 1"))
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """The members of each bucket but for its ``leader``, the one with the most company in all its buckets."""
+    weighed = members.withColumn("company", F.sum("bucket_size").over(Window.partitionBy("doc_id")))
+    leader = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
+    return with_group_values(weighed, ["bucket"], ["doc_id"], named(leader=leader)).where("doc_id != leader")
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+def _leader_tiles(followers: DataFrame, block_weight: int) -> DataFrame:
     """Tiles of a leader against a block of its members. A pair meets once, in the largest bucket it shares."""
-    pairs = members.groupBy("leader", "doc_id").agg(F.max(F.struct("bucket_weight", "bucket")).alias("largest"))
+    pairs = followers.groupBy("leader", "doc_id").agg(F.max(F.struct("bucket_weight", "bucket")).alias("largest"))
     block = _block(F.ceil(F.col("largest.bucket_weight") / block_weight))
     tiles = pairs.select(
-        *named(bucket="largest.bucket", band=F.lit(_ANY_BAND), row_block="0L", column_block=block),
+        *named(bucket="largest.bucket", band=F.lit(ANY_BAND), row_block="0L", column_block=block),
         F.expr("stack(2, leader, true, false, doc_id, false, true) AS (doc_id, is_row, is_column)"),
     )
     return tiles.distinct().withColumn("component", F.col("doc_id"))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles for all pairs of a bucket's members, but for those within the bucket's heaviest component.
-
-    The other members fill the first blocks. Each of those blocks meets itself and every later one.
-    """
+def _labelled(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The followers that have another one to meet, with their ``component`` so far."""
     labels = broadcast_if_small(components.withColumnRenamed("node", "doc_id"))
-    labelled = members.where("bucket_size > 2").join(labels, "doc_id", "left")
-    labelled = labelled.select("bucket", "band", "doc_id", "weight", *named(component="coalesce(component, doc_id)"))
+    labelled = followers.where("bucket_size > 2").join(labels, "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "doc_id")).select(*_MEMBER)
+
+
+def _mixed_buckets(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The members of buckets with several components, and how many blocks the heaviest and the others fill."""
     parts = labelled.groupBy("bucket", "component").agg(*named(weight=F.sum("weight")))
     layouts = parts.groupBy("bucket").agg(
         *named(
@@ -163,13 +171,19 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: in
         )
     )
     mixed = layouts.where("other_blocks > 0")
-    placed = with_group_values(labelled, ["bucket"], ["doc_id"], refine=lambda groups: groups.join(mixed, "bucket"))
+    return with_group_values(labelled, ["bucket"], ["doc_id"], refine=lambda groups: groups.join(mixed, "bucket"))
 
+
+def _remaining_tiles(mixed: DataFrame) -> DataFrame:
+    """Tiles for all pairs of a bucket's members, but for those within the bucket's heaviest component.
+
+    The other members fill the first blocks. Each of those blocks meets itself and every later one.
+    """
     others, mains = F.col("other_blocks"), F.col("main_blocks")
     in_main = F.col("component") == F.col("main")
     block = F.when(in_main, others + _block(mains)).otherwise(_block(others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
-    return placed.select("*", *named(block=block, partner=F.explode(partners))).select(
+    return mixed.select("*", *named(block=block, partner=F.explode(partners))).select(
         "bucket",
         "band",
         "doc_id",
@@ -190,77 +204,3 @@ def _classes(sketches: DataFrame, components: DataFrame) -> DataFrame:
     ).selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id")
     wordless = sketches.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
     return worded.unionByName(wordless).withColumn("kept", F.col("doc_id") == F.col("component_id"))
-
-
-class _TileMatcher:
-    """The steps that run inside tasks. In a tile, each document that ``is_row`` meets each that ``is_column``."""
-
-    def __init__(self, similarity: Similarity) -> None:
-        self.shingle_words = similarity.shingle_words
-        self.band_width = similarity.band_width
-        self.least_estimate = similarity.least_estimate
-        self.numerator, self.denominator = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
-
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The size, a 128-bit digest and the registers of each document's set."""
-        for batch in batches:
-            sizes, digests, registers = [], [], []
-            for hashes in self._sets(batch):
-                sizes.append(len(hashes))
-                digests.append(xxhash.xxh3_128_digest(hashes))
-                registers.append(hyperminhash.sketch(hashes).tobytes() if len(hashes) else b"")
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())]
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "registers"])
-
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The tile's documents that have a likely partner in it."""
-        registers = flat_bytes(tile["registers"].combine_chunks())[0].view("<u2").reshape(-1, hyperminhash.BUCKETS)
-        suspect = np.zeros(len(tile), bool)
-        sizes, components = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
-        for one, others in self._likely_pairs(tile, registers, sizes, components):
-            suspect[one] = suspect[others] = True
-        return tile.drop_columns(["n_shingles", "registers"]).filter(suspect)
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Link each component in the tile to the smallest one that verified pairs connect it with."""
-        sets = list(self._sets(tile))
-        tile, sets = tile.filter([len(hashes) > 0 for hashes in sets]), [hashes for hashes in sets if len(hashes)]
-        registers, sizes = np.array([hyperminhash.sketch(hashes) for hashes in sets]), np.array(list(map(len, sets)))
-        before = tile["component"].to_numpy()
-        components = before.copy()
-        for one, others in self._likely_pairs(tile, registers, sizes, components):
-            for other in others:
-                low, high = sorted((components[one], components[other]))
-                if low != high and self._are_linked(sets[one], sets[other]):
-                    components[components == high] = low
-        moved = components != before
-        return pa.table({"node": before[moved], "component": components[moved]})
-
-    def _sets(self, rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (hyperminhash.shingle_hashes(text.as_py(), self.shingle_words) for text in rows["text"])
-
-    def _likely_pairs(
-        self, tile: pa.Table, registers: np.ndarray, sizes: np.ndarray, components: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each document with its likely partners in other components. Those may merge between two steps."""
-        band, ids = tile["band"][0].as_py(), tile["doc_id"].to_numpy()
-        is_row, is_column = tile["is_row"].to_numpy(), tile["is_column"].to_numpy()
-        for one in is_row.nonzero()[0]:
-            unmet = is_column & (~is_row | (ids > ids[one])) & (components != components[one])
-            others = (unmet & self._reaches(np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one]))).nonzero()[0]
-            if len(others) and band != _ANY_BAND:
-                # A pair that shares several buckets is examined in the first of them only.
-                first = hyperminhash.first_shared_band(registers[one], registers[others], self.band_width)
-                others = others[first == band]
-            if len(others):
-                estimates = hyperminhash.estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
-                others = others[estimates >= self.least_estimate]
-            if len(others):
-                yield one, others
-
-    def _are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return self._reaches(shared, len(one) + len(other) - shared)
-
-    def _reaches(self, part: np.ndarray | int, whole: np.ndarray | int) -> np.ndarray | bool:
-        return part * self.denominator >= whole * self.numerator

@@ -38,7 +38,7 @@ def test_estimate_is_unbiased_for_small_and_large_sets(size, shared):
 
 def test_expected_collisions_are_those_of_disjoint_sets():
     chance = np.random.default_rng(0)
-    small, large = ([sketch_of(chance.integers(0, 2**64, size, np.uint64)) for _ in range(200)] for size in (3000, 9000))
+    small, large = (list(map(sketch_of, chance.integers(0, 2**64, (200, size), np.uint64))) for size in (3000, 9000))
     observed = np.mean([(np.array(large) == registers).sum(axis=1) for registers in small])
     assert hyperminhash.expected_collisions(3000, np.array([9000]))[0] == pytest.approx(observed, rel=0.1)
 
@@ -56,7 +56,9 @@ def test_hard_groups_match_all_pairs_in_tiny_tiles_without_broadcasts(spark, mon
     variants = []
     for number in range(150):
         edited = chance.sample(range(0, 100, 7), chance.randint(2, 5))
-        variants.append(" ".join(f"x{place}{number % 2}" if place in edited else word for place, word in enumerate(base)))
+        variants.append(" ".join(f"x{at}{number % 2}" if at in edited else word for at, word in enumerate(base)))
+    # Texts that share most of their words, with ends of their own that decide whether they link.
+    variants += [f"{prose(80, 7)} {prose(chance.randint(5, 25), 100 + number)}" for number in range(120)]
     chain = [" ".join(long_run[start : start + 100]) for start in range(0, 120, 6)]
     on_threshold = [" ".join(edge), " ".join(edge[:19]), " ".join(edge[4:])]
     odd = [None, "", " \t\n", "One", "one", "one two", "ONE\ttwo", "É a", "é a", "a a a", "a a a a", "a a", "a\xa0a"]
