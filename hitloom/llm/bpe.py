@@ -163,7 +163,8 @@ class Encoder:
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         """For each place between two bytes, whether a word surely ends there. Added tokens are never cut."""
-        kind_of = dict.fromkeys(string.punctuation + string.digits, _MARK) | {"'": _APOSTROPHE, " ": _SPACE, "\n": _NEWLINE}
+        kind_of = dict.fromkeys(string.punctuation + string.digits, _MARK)
+        kind_of |= {"'": _APOSTROPHE, " ": _SPACE, "\n": _NEWLINE}
         kind_of |= dict.fromkeys("".join(self._added), _OTHER) | dict.fromkeys(string.ascii_letters, _LETTER)
         kinds = _translate(data, [kind_of.get(chr(byte), _OTHER) for byte in range(256)])
         is_letter = np.zeros((256, 256), bool)

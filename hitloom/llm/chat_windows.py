@@ -101,9 +101,8 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     The system turn is paid for once per window, so it takes no room in these sums.
     """
     system = F.when(F.col("role") == "system", F.struct("text", "tokens", _piece().alias("piece")))
-    blocks = turns.groupBy("conv_id", "block").agg(
-        *named(turns=F.count("*"), tokens=F.sum("tokens"), opening=F.min(F.struct("turn", "role", system.alias("system"))))
-    )
+    opening = F.min(F.struct("turn", "role", system.alias("system")))
+    blocks = turns.groupBy("conv_id", "block").agg(*named(turns="count(*)", tokens="sum(tokens)", opening=opening))
     ordered = Window.partitionBy("conv_id").orderBy("block")
     blocks = blocks.select(
         "conv_id",
@@ -154,7 +153,8 @@ def _spans(cells: DataFrame) -> DataFrame:
     def spans(new: Column) -> Column:
         first, last = F.get(new, 0), F.try_element_at(new, F.lit(-1))
         overruns = (last["end"] - first["start"] > F.col("room")) & (last["start"] > first["start"])
-        return F.when(overruns, F.array(F.slice(new, 1, F.size(new) - 1), F.array(last))).when(F.size(new) > 0, F.array(new))
+        apart = F.array(F.slice(new, 1, F.size(new) - 1), F.array(last))
+        return F.when(overruns, apart).when(F.size(new) > 0, F.array(new))
 
     return cells.withColumn("span", F.explode(let(F.filter("turns", lambda turn: turn["is_new"]), spans)))
 

@@ -54,7 +54,8 @@ def drop_boilerplate(
 
     lines = F.split("text", "\n")
     filtered = join_lookup(pages, lists, [site], ["doc_id"]).withColumn(kept, F.filter(lines, stays))
-    counts = {"n_lines": or_zero(F.array_size(lines)), "n_dropped_lines": or_zero(F.array_size(lines) - F.array_size(kept))}
+    n_lines = or_zero(F.array_size(lines))
+    counts = {"n_lines": n_lines, "n_dropped_lines": n_lines - or_zero(F.array_size(kept))}
     cleaned = filtered.withColumns({**counts, "text": F.array_join(kept, "\n")})
     return cleaned.to(pages.withColumns(dict.fromkeys(counts, F.lit(0).cast("long"))).schema.toNullable())
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.columns import floor_div, named
 from hitloom.llm.bpe import ID_BYTES
-from hitloom.workspace import materialize
 
 _SHARD_SHIFT = 32
 
@@ -38,16 +37,21 @@ def cut_into_pieces(documents: DataFrame, capacity: int, end_id: int) -> DataFra
     return documents.select("doc_id", ids.alias("ids")).select("doc_id", F.inline(F.transform(ends, piece)))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 8192) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, expected_pieces: int | None = None, shard_pieces: int = 8192
+) -> DataFrame:
     """The pieces with the ``sequence_id`` and ``offset`` of their place, replacing columns of those names.
 
     Pieces are dealt by a hash of ``doc_id`` and ``piece`` into shards of about ``shard_pieces``, which are
     packed independently. Equal lengths are placed in the order of those two columns, and repeated rows
     each get a place. Other columns pass through, and no rows give no rows. A piece whose ``length`` is
     null or not from 1 to ``capacity`` can't be placed, and gets nulls.
+
+    The pieces of a sequence leave one task together and in order. A rough ``expected_pieces`` spares the
+    pass that counts them.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    shards = max(1, -(-pieces.count() // shard_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    shards = (pieces.count() if expected_pieces is None else expected_pieces) // shard_pieces + 1
     first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)), _SHARD_SHIFT)
     dealt = pieces.withColumns({"sequence_id": first_id, "offset": F.lit(None).cast("long")})
 
@@ -60,7 +64,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 8192) -> D
         sequences += shard["sequence_id"].to_numpy()
         placed = shard.drop_columns(["sequence_id", "offset"])
         placed = placed.append_column("sequence_id", pa.array(sequences, mask=~fits))
-        return placed.append_column("offset", pa.array(offsets, mask=~fits))
+        return placed.append_column("offset", pa.array(offsets, mask=~fits)).take(np.lexsort((offsets, sequences)))
 
     return dealt.groupBy("sequence_id").applyInArrow(pack_shard, dealt.schema.toNullable())
 

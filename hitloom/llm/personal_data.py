@@ -88,11 +88,13 @@ def _phone(match: re.Match, cipher: Feistel) -> str | None:
 
 def _ipv4(match: re.Match, cipher: Feistel) -> str | None:
     """Each octet keeps its number of digits."""
-    octets = [(int(octet), _OCTETS[len(octet)]) for octet in match["value"].split(".")]
-    if not all(octet in values for octet, values in octets):
+    octets = match["value"].split(".")
+    ranges = [_OCTETS[len(octet)] for octet in octets]
+    if not all(int(octet) in values for octet, values in zip(octets, ranges)):
         return None
-    places = cipher.digits([values.index(octet) for octet, values in octets], [len(values) for _, values in octets], "ip")
-    return ".".join(str(values[place]) for place, (_, values) in zip(places, octets))
+    places = [values.index(int(octet)) for octet, values in zip(octets, ranges)]
+    places = cipher.digits(places, list(map(len, ranges)), "ip")
+    return ".".join(str(values[place]) for place, values in zip(places, ranges))
 
 
 def _ipv6(match: re.Match, cipher: Feistel) -> str | None:
@@ -147,7 +149,8 @@ _YEAR, _DAY, _MONTH_NUMBER = r"(?P<year>\d{4})", r"(?P<day>\d\d?)", r"(?P<month>
 # How access keys and tokens of some large services begin.
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]{0,8}[:=][ \t]{0,8}["']?"""
-_EMAIL = rf"(?<![{_NAME}_%+-])(?P<value>[{_NAME}_%+-][{_NAME}._%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}})[A-Za-z]{{2}}"
+_MAILBOX = f"(?<![{_NAME}_%+-])[{_NAME}_%+-][{_NAME}._%+-]{{0,63}}"
+_EMAIL = rf"(?P<value>{_MAILBOX}@(?:[{_NAME}-]{{1,63}}\.){{1,8}})[A-Za-z]{{2}}"
 _CARD = r"[2-6]\d{12,18}|[2-6]\d{3}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
 
 # Where candidates overlap, the earlier kind wins.

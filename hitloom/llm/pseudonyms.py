@@ -18,6 +18,8 @@ from hitloom.llm.batches import limit_batches
 from hitloom.llm.feistel import Feistel
 from hitloom.llm.personal_data import KINDS, Kind
 
+Span = tuple[int, int, str]
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("kind", pa.string())]))
 _ANY_HINT = "|".join(dict.fromkeys(kind.hint for kind in KINDS))
 
@@ -48,7 +50,7 @@ def pseudonymize(documents: DataFrame, key: bytes, inverse: bool = False) -> Dat
     return replaced.withColumns({"text": F.col(result)["text"], "pseudonyms": F.col(result)["spans"]}).drop(result)
 
 
-def replace_in_text(text: str, cipher: Feistel, kinds: Iterable[Kind] = KINDS) -> tuple[str, list[tuple[int, int, str]]]:
+def replace_in_text(text: str, cipher: Feistel, kinds: Iterable[Kind] = KINDS) -> tuple[str, list[Span]]:
     """One text with its values permuted, and the start, length and kind of each."""
     found, unclaimed = [], text
     for kind in kinds:
@@ -63,7 +65,7 @@ def replace_in_text(text: str, cipher: Feistel, kinds: Iterable[Kind] = KINDS) -
     return _splice(text, sorted(found))
 
 
-def _splice(text: str, replacements: list[tuple[int, int, str, str]]) -> tuple[str, list[tuple[int, int, str]]]:
+def _splice(text: str, replacements: list[tuple[int, int, str, str]]) -> tuple[str, list[Span]]:
     parts, spans, position, shift = [], [], 0, 0
     for start, end, replacement, name in replacements:
         parts += [text[position:start], replacement]

@@ -25,7 +25,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its own label was held out."""
-    scored = quality.with_quality_score(read_table(spark, data_dir, "documents"), recipes.quality_model(spark, data_dir))
+    model = recipes.quality_model(spark, data_dir)
+    scored = quality.with_quality_score(read_table(spark, data_dir, "documents"), model)
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
     return scored.select("doc_id", *named(held_out=recipes.is_held_out(), score="score", predicted=predicted))
 
@@ -60,11 +61,10 @@ def pseudonymous_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
-    return recipes.packing_plan(read_table(spark, data_dir, "documents"))
+    return recipes.packed_documents(read_table(spark, data_dir, "documents"), keep_ids=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by ``URL_RULES`` and by its redirects and canonical links."""
-    rules = [F.struct(*named(host=F.lit(host), path=F.lit(path), verdict=F.lit(verdict))) for host, path, verdict in URL_RULES]
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*rules)))
+    rules = spark.sql(f"VALUES {', '.join(map(repr, URL_RULES))} AS rules(host, path, verdict)")
     return url_filter.judge_pages(read_table(spark, data_dir, "pages"), rules)

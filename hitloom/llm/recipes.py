@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 KEY_SETTING = "spark.hitloom.pseudonyms.secret"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+# Typical of prose. It only sizes the shards that are packed side by side.
+_BYTES_PER_TOKEN = 4
 
 
 def is_held_out() -> Column:
@@ -36,12 +38,13 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return b"public key for trials"
 
 
-def token_pieces(documents: DataFrame) -> DataFrame:
-    """The documents' byte-level tokens in pieces that fit a sequence, each with a checksum of its ids."""
-    encoded = bpe.with_token_ids(documents.select("doc_id", "text"), bpe.vocabulary_path("byte_bpe_50k.json"))
-    return packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
-
+def packed_documents(documents: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """The documents' byte-level tokens in pieces, each with a checksum and its place in a sequence.
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The sequence and offset of each piece. Only checksums stand for the ids, so no token is shuffled."""
-    return packing.pack_pieces(token_pieces(documents).drop("ids"), SEQUENCE_TOKENS)
+    Without ``keep_ids`` only the checksum stands for a piece's tokens, so none of them is shuffled.
+    """
+    encoded = bpe.with_token_ids(documents.select("doc_id", "text"), bpe.vocabulary_path("byte_bpe_50k.json"))
+    pieces = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    rows, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    expected = rows + (size or 0) // (_BYTES_PER_TOKEN * SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS, expected)

@@ -42,13 +42,15 @@ def compare_texts(rows: DataFrame, others: Sequence[str], k: int = K, s: int = S
     """
     _check_lengths(k, s)
     limit_batches(rows.sparkSession)
-    printed, compared = ["fingerprint", *(f"{name}_fingerprint" for name in others)], [f"near_{name}" for name in others]
+    printed = ["fingerprint", *(f"{name}_fingerprint" for name in others)]
+    compared = [f"near_{name}" for name in others]
     fields = [f"`{name}`: string" for name in printed] + [f"`{name}`: double" for name in compared]
 
     @F.arrow_udf(f"struct<{', '.join(fields)}>")
     def syncmer_comparison(*columns: pa.Array) -> pa.Array:
         own, *theirs = (_fingerprints(texts, k, s) for texts in columns)
-        return pa.StructArray.from_arrays([own, *theirs, *(_likenesses(own, other) for other in theirs)], printed + compared)
+        likenesses = [_likenesses(own, other) for other in theirs]
+        return pa.StructArray.from_arrays([own, *theirs, *likenesses], printed + compared)
 
     result = unused_name(rows, "comparison")
     rows = rows.withColumn(result, syncmer_comparison(*map(text_or_empty, ["text", *others])))

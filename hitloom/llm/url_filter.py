@@ -39,8 +39,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 def alias_edges(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Pairs of addresses, ``source`` and ``target``, that name the same page."""
-    declared = pages.select("url", F.explode(declared_aliases("html")).alias("reference"))
-    links = declared.select(*named(source="url", target=resolve(F.col("reference"), F.col("url"))))
+    declared = pages.select("url", F.explode(declared_aliases("html")).alias("href"))
+    links = declared.select(*named(source="url", target=resolve(F.col("href"), F.col("url"))))
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
     return links.select(*named(source=url_address("source"), target=url_address("target")))
@@ -85,5 +85,7 @@ def _blocked_aliases(edges: DataFrame, book: _RuleBook) -> DataFrame:
         url = F.concat(F.lit("://"), "address")
         blocked = book.with_rule(members.withColumns({"host": url_host(url), "path": url_path(url)}))
         causes = blocked.where("verdict = 'block'").groupBy("component").agg(*named(blocked_by=F.min("address")))
-        told = with_group_values(members, ["component"], ["address"], refine=lambda rows: rows.join(causes, "component"))
+        told = with_group_values(
+            members, ["component"], ["address"], refine=lambda classes: classes.join(causes, "component")
+        )
         return materialize(told.select("address", "blocked_by"))

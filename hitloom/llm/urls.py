@@ -1,18 +1,17 @@
 """Column expressions for the parts of a URL, and for the URLs that a page declares to be its aliases."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitloom.functions.columns import first_match, let
+from hitloom.functions.text import ascii_lower
 
 _INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea)\b.*?(?:</\1|\z)"
 
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty without one."""
-    return F.translate(_after_scheme(url, "([^/?#]*)"), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(_after_scheme(url, "([^/?#]*)"))
 
 
 def url_path(url: Column | str) -> Column:
@@ -26,19 +25,19 @@ def url_address(url: Column | str) -> Column:
     return let(url_host(url), lambda host: F.when(host != "", F.concat(host, F.lit("/"), rest)))
 
 
-def resolve(reference: Column, base: Column) -> Column:
-    """The absolute URL of a reference on the page ``base``. Null for schemes without a host, such as mailto."""
+def resolve(href: Column, base: Column) -> Column:
+    """The absolute URL of an href on the page ``base``. Null for schemes without a host, such as mailto."""
     origin = F.regexp_extract(base, "^[^/]*://[^/?#]*", 0)
     folder = F.regexp_extract(url_path(base), "(?s)^/(.*/)", 1)
     prefixes = [
-        (reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), ""),
-        (reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None),
-        (reference.startswith("//"), F.substring_index(base, "//", 1)),
-        (reference.startswith("/"), origin),
-        (reference.startswith("?"), F.concat(origin, url_path(base))),
-        (reference.startswith("#") | (reference == ""), F.substring_index(base, "#", 1)),
+        (href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), ""),
+        (href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None),
+        (href.startswith("//"), F.substring_index(base, "//", 1)),
+        (href.startswith("/"), origin),
+        (href.startswith("?"), F.concat(origin, url_path(base))),
+        (href.startswith("#") | (href == ""), F.substring_index(base, "#", 1)),
     ]
-    return let(F.concat(first_match(prefixes, F.concat(origin, F.lit("/"), folder)), reference), _without_dot_segments)
+    return let(F.concat(first_match(prefixes, F.concat(origin, F.lit("/"), folder)), href), _without_dot_segments)
 
 
 def declared_aliases(html: Column | str) -> Column:

@@ -41,7 +41,7 @@ def test_random_conversations_are_read_back_exactly_and_fit_the_budget(spark):
         return role, "".join(chance.choices(bits, k=chance.choice([0, 1, 2, 3, 5, 8, 40])))
 
     conversations = {number: [turn() for _ in range(chance.randint(1, 25) if number else 700)] for number in range(80)}
-    rows = [(number, 3 * place - 20, *said) for number, turns in conversations.items() for place, said in enumerate(turns)]
+    rows = [(n, 3 * place - 20, *said) for n, turns in conversations.items() for place, said in enumerate(turns)]
     chance.shuffle(rows)
     windows = read_back(format_windows(frame(spark, TURNS, rows), 120, 40, F.length("text"), block_turns=16))
 

@@ -1,9 +1,15 @@
 """The stages of the corpus pipeline, each on what its predecessor kept."""
 
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hitloom.llm import bpe
 from hitloom.llm.dataset import read_table
 from hitloom.workspace import materialize
 from tests.builders import values
@@ -25,16 +31,23 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_
     assert len(set(distinct.values())) == len(distinct) > 0.8 * len(cleaned)
     assert 0 < sum(text != distinct[doc_id] for doc_id, text in private.items()) < len(private) / 4
 
+    library = Tokenizer.from_file(bpe.vocabulary_path("byte_bpe_50k.json"))
+    for doc_id, own in groupby(sorted(pieces, key=itemgetter("doc_id", "piece")), itemgetter("doc_id")):
+        *ids, end = np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist()
+        assert (library.decode(ids, skip_special_tokens=False), end) == (private[doc_id], 2)
+
 
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, data_dir):
     good = {row["doc_id"] for row in stored_rows(data_dir, "labels") if row["quality"] == 1}
     texts = [row["text"] for row in stored_rows(data_dir, "documents") if row["doc_id"] in good]
-    rows = [(1, None, None, None), (2, "", "a", 0), (3, "\n".join(texts), None, None), *[(4, max(texts, key=len), "a", 1)] * 2]
+    rows = [(1, None, None, None), (2, "", "a", 0), (3, "\n".join(texts), None, None)]
+    rows += [(4, max(texts, key=len), "a", 1)] * 2
     clashing = dict.fromkeys(["score", "rest", "n_dropped_lines", "kept", "pseudonyms", "ids", "offset"], F.lit("mine"))
     docs = frame(spark, "doc_id long, text string, source string, n_chars long", [*rows, (None, "No id.", "a", 6)])
     docs = materialize(docs.withColumns(clashing))
     results = [stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES]
-    assert all(result.dtypes == docs.dtypes and set(values(result, *clashing)) == {("mine",) * 7} for result in results[:-1])
+    for result in results[:-1]:
+        assert result.dtypes == docs.dtypes and set(values(result, *clashing)) == {("mine",) * len(clashing)}
     assert values(results[0], "doc_id")[-3:] == [3, 4, 4]
     assert values(results[1], "doc_id") == values(results[3], "doc_id") == [None, 1, 2, 3, 4, 4]
     assert values(results[2], "doc_id") == [None, 1, 2, 3, 4]

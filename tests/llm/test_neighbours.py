@@ -37,7 +37,8 @@ def test_fast_transform_is_the_hadamard_matrix():
 
 @pytest.mark.parametrize("dimension", [1, 5, 16])
 def test_probes_start_at_home_and_reach_every_bucket_once(dimension):
-    hashing, points = CrossPolytopeHash(dimension, bits=7, tables=3), np.random.default_rng(0).normal(size=(50, dimension))
+    hashing = CrossPolytopeHash(dimension, bits=7, tables=3)
+    points = np.random.default_rng(0).normal(size=(50, dimension))
     everything = hashing.probes(points, 128)
     assert np.array_equal(everything[:, :, :1], hashing.probes(points * 2.0**600, 1))
     assert all(sorted(row.ravel()) == list(range(3 * 128)) for row in everything)

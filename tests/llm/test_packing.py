@@ -56,7 +56,8 @@ def test_dataset_is_packed_whole_and_almost_without_waste(spark, data_dir):
 
 
 def test_sequences_of_several_shards_hold_every_token_of_odd_rows(spark):
-    rows = [(number, packed(range(10, 10 + number))) for number in range(40)] + [(5, packed(range(10, 15))), (None, None)]
+    rows = [(number, packed(range(10, 10 + number))) for number in range(40)]
+    rows += [(5, packed(range(10, 15))), (None, None)]
     clashing = dict.fromkeys(["sequence_id", "offset"], F.lit("mine"))
     pieces = packing.cut_into_pieces(frame(spark, ENCODED, rows).withColumn("length", F.lit(0)), 8, 2)
     placed = packing.pack_pieces(pieces.withColumns(clashing), 8, shard_pieces=30)

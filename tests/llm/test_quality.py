@@ -36,7 +36,8 @@ def test_gradients_agree_with_finite_differences():
     gradients = byte_cnn.ByteCnn(**weights).gradients(byte_cnn.chunks_of(text)[None], np.array([1]))
     for name, shape in shapes.items():
         step = chance.normal(0, 1e-7, shape)
-        losses = [-np.log(byte_cnn.ByteCnn(**weights | {name: weights[name] + side}).probability(text)) for side in (step, -step)]
+        moved = [byte_cnn.ByteCnn(**weights | {name: weights[name] + side}) for side in (step, -step)]
+        losses = [-np.log(network.probability(text)) for network in moved]
         assert (gradients[name] * step).sum() == pytest.approx((losses[0] - losses[1]) / 2, rel=1e-3)
 
 
@@ -65,7 +66,8 @@ def test_whole_texts_and_odd_rows_are_scored(spark, data_dir, model):
     corpus = documents(spark, [None, "", clean, clean, spoiled]).withColumn("score", F.lit("mine"))
     scores = [score for _, score in values(quality.with_quality_score(corpus, model), "doc_id", "score")]
     assert 0 <= scores[0] == scores[1] <= 1 and scores[4] < 0.7 <= scores[2] == scores[3]
-    assert values(quality.drop_low_quality(corpus.where("doc_id > 1"), model), "doc_id", "score") == [(2, "mine"), (3, "mine")]
+    kept = quality.drop_low_quality(corpus.where("doc_id > 1"), model)
+    assert values(kept, "doc_id", "score") == [(2, "mine"), (3, "mine")]
     assert values(quality.with_quality_score(documents(spark, []), model)) == []
 
 

@@ -43,7 +43,7 @@ def test_likeness_is_the_share_of_text_in_common_wherever_it_stands(spark):
         ("", first, 0),
     ]
     pairs = frame(spark, "n long, one string, other string", [(n, *case[:2]) for n, case in enumerate(cases)])
-    found = pairs.select("n", syncmers.likeness(syncmers.fingerprint("one"), syncmers.fingerprint("other")).alias("near"))
+    found = pairs.select("n", syncmers.likeness(syncmers.fingerprint("one"), syncmers.fingerprint("other")))
     assert [near for _, near in values(found)] == pytest.approx([case[2] for case in cases], abs=0.02)
     compared = syncmers.compare_texts(pairs.withColumnRenamed("one", "text"), ["other"])
     assert values(compared, "n", "near_other") == values(found)
@@ -51,7 +51,8 @@ def test_likeness_is_the_share_of_text_in_common_wherever_it_stands(spark):
 
 def test_shared_passage_is_located_in_both_texts(spark):
     passage = prose(100, 0)
-    pair = frame(spark, "one string, other string", [("é" + prose(80, 1)[:299] + passage, prose(20, 2)[:70] + passage + "!")])
+    texts = "é" + prose(80, 1)[:299] + passage, prose(20, 2)[:70] + passage + "!"
+    pair = frame(spark, "one string, other string", [texts])
     found = pair.select(syncmers.shared_passages(syncmers.fingerprint("one"), syncmers.fingerprint("other")))
     ((start, other_start, last, _),) = found.first()[0]
     assert start - other_start == 230

@@ -37,20 +37,23 @@ def test_dataset_is_judged_as_by_trying_every_rule(spark, data_dir):
 
 
 def test_odd_urls_rules_and_rows(spark):
-    rules = [*queries.URL_RULES, ("a.net", "/", "block"), ("net", "/xy", "allow"), ("b.net", "", "block"), ("org", "/", "block")]
-    addresses = [None, "", "example.org/es/", "HTTP://WWW.Example.ORG/es/1?x#y", "x://example.org", "x://example.org/ES/"]
-    addresses += ["x://notexample.org/es/", "x://a.com?u=x://b.com/de/", "x://É.com/de/\n", "x://a.net/xy", "x://a.net/x"]
+    rules = [*queries.URL_RULES, ("a.net", "/", "block"), ("net", "/xy", "allow")]
+    rules += [("b.net", "", "block"), ("org", "/", "block")]
+    addresses = [None, "", "example.org/es/", "HTTP://WWW.Example.ORG/es/1?x#y", "x://example.org"]
+    addresses += ["x://example.org/ES/", "x://notexample.org/es/", "x://a.com?u=x://b.com/de/", "x://É.com/de/\n"]
+    addresses += ["x://a.net/xy", "x://a.net/x"]
     addresses += ["x://b.net", "://", f"x://{'a.' * 50_000}com/de/{'b' * 500_000}"]
     pages = frame(spark, PAGES, [(number, url, None) for number, url in enumerate(addresses)] * 2)
     table = frame(spark, RULES, [*rules, (None, "/", "block"), ("com", "/", None), ("B.NET", None, "block")])
     judged = judge_pages(pages.withColumns(dict.fromkeys(["host", "rule", "suffix"], F.lit("mine"))), table)
-    assert values(judged.drop("blocked_by")) == [(number, *by_rules(url, rules)) for number, url in enumerate(addresses)]
+    assert values(judged.drop("blocked_by")) == [(n, *by_rules(url, rules)) for n, url in enumerate(addresses)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     bad, long = "bad.test/page", "<p>text</p>" * 100_000
+    inert = f"<!-- {canonical('//' + bad)} --><script>{canonical('//' + bad)}</script>"
     cases = [
         ("https://mirror.test/a#top", long + canonical("http://BAD.test/page"), "block", bad),
         ("https://mirror.test/x/b", "<META content='0; URL=../a' HTTP-EQUIV=Refresh>", "block", bad),
@@ -60,24 +63,24 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark, monkeypatc
         ("https://bad.test/own", canonical("https://target.test/"), "block", None),
         ("https://target.test/", "", "block", "bad.test/own"),
         ("https://mirror.test/a?other", canonical("/clean"), "allow", None),
-        ("https://quiet.test/", f"<!-- {canonical('//' + bad)} --><script>{canonical('//' + bad)}</script>", "allow", None),
+        ("https://quiet.test/", inert, "allow", None),
         (None, canonical("https://bad.test/page"), "allow", None),
     ]
     pages = frame(spark, PAGES, [(number, *case[:2]) for number, case in enumerate(cases)])
     rules = frame(spark, RULES, [("bad.test", "/", "block"), ("good.test", "/", "allow")])
-    hops = [("http://short.test/", "http://uncrawled.test/"), ("http://uncrawled.test/", "http://mirror.test/x/b"), (None, None)]
-    judged = judge_pages(pages, rules, frame(spark, "source string, target string", hops))
-    assert values(judged, "page_id", "verdict", "blocked_by") == [(number, *case[2:]) for number, case in enumerate(cases)]
+    hops = [("http://short.test/", "http://uncrawled.test/"), ("http://uncrawled.test/", "http://mirror.test/x/b")]
+    judged = judge_pages(pages, rules, frame(spark, "source string, target string", [*hops, (None, None)]))
+    assert values(judged, "page_id", "verdict", "blocked_by") == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
-def test_references_resolve_as_rfc_3986_says(spark):
-    references = ["g", "./g/", "/g", "//other.test/g", "?y", "#s", "..", "../g?a=../b", "../../../g", "g/."]
+def test_hrefs_resolve_as_rfc_3986_says(spark):
+    hrefs = ["g", "./g/", "/g", "//other.test/g", "?y", "#s", "..", "../g?a=../b", "../../../g", "g/."]
     bases = ("http://site.test/b/c/d?q#f", "https://site.test")
-    cases = [(base, reference, urljoin(base, reference)) for base in bases for reference in references]
-    # The standard library departs from the RFC here: it keeps the dots of a reference to another host.
+    cases = [(base, href, urljoin(base, href)) for base in bases for href in hrefs]
+    # The standard library departs from the RFC here: it keeps the dots of an href to another host.
     cases += [(bases[0], "http://x.test/a/../b", "http://x.test/b"), (bases[0], "mailto:a@x.test", None)]
-    table = frame(spark, "base string, reference string, url string", cases)
-    assert values(table.withColumn("url", urls.resolve(F.col("reference"), F.col("base")))) == sorted(cases)
+    table = frame(spark, "base string, href string, url string", cases)
+    assert values(table.withColumn("url", urls.resolve(F.col("href"), F.col("base")))) == sorted(cases)
 
 
 def test_no_pages_and_no_rules_give_no_rows(spark):
