@@ -5,12 +5,14 @@ last return the columns they were given, extra ones included, with ``n_chars`` f
 cuts a long text short, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.llm import line_dedup, near_dedup, pseudonyms, quality, recipes
 from hitloom.llm.dataset import read_table
-from hitloom.workspace import materialize, working_folder
+from hitloom.workspace import fresh_path, materialize, working_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row a place in a sequence. A null or empty text is just an end-of-document token."""
-    return recipes.packing_plan(docs)
+    """The tokens of every row in pieces, stored sequence by sequence. A null or empty text is just an end token."""
+    return recipes.packed_documents(docs)
 
 
 STAGES = [
@@ -61,14 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     repeats an earlier stage. Only the last table outlives the run; :func:`run_into` keeps them all.
     """
     with working_folder(spark, "corpus") as folder:
-        return materialize(run_into(spark, sf_dir, folder))
+        interim = [f"{folder}/{name}" for name, _ in STAGES[:-1]]
+        return _run(spark, sf_dir, [*interim, fresh_path(spark, "sequences")])
 
 
 def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     """As :func:`run`, with each stage's result kept as a new table ``<folder>/<stage>``."""
+    return _run(spark, sf_dir, [f"{folder}/{name}" for name, _ in STAGES])
+
+
+def _run(spark: SparkSession, sf_dir: str, paths: list[str]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    for (_, stage), path in zip(STAGES, paths):
+        docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -80,3 +87,17 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` again, with the new text and its length."""
     return rows.select("rest.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
+
+
+def main() -> None:
+    """Run the pipeline from the command line. Cluster settings come from ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder that gets a table for each stage")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("hitloom corpus").config("spark.ui.enabled", "false").getOrCreate()
+    run_into(spark, args.dataset, args.output)
+
+
+if __name__ == "__main__":
+    main()
