@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         # A zone with an offset and daylight saving, since no result may depend on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Small inputs spend most of their time compiling, so all tests and streams share their generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
