@@ -4,6 +4,8 @@ Only 64-bit hashes of lines are counted and shuffled. A site has at most its mea
 divided by the ratio as boilerplate, however many pages it has, so each page can be handed its site's list.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,42 +13,53 @@ from hitloom.functions.columns import holds, let, named, or_zero, unused_name
 from hitloom.operators.skew import join_lookup
 from hitloom.workspace import materialize, working_folder
 
-MAX_RATIO = 0.02
-MIN_PAGES = 3
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def boilerplate_lines(
-    pages: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+@dataclass(frozen=True)
+class BoilerplateRule:
+    """When a line is boilerplate on a site.
+
+    Attributes:
+        max_ratio: It is on more than this share of the site's pages.
+        min_pages: It is on at least this many, or a small site would lose everything.
+        count_copies: Whether pages with the same lines each count. Turn it off for a corpus that isn't
+            deduplicated yet, or a much copied text becomes boilerplate and no copy of it remains.
+    """
+
+    max_ratio: float = 0.02
+    min_pages: int = 3
+    count_copies: bool = True
+
+
+def boilerplate_lines(pages: DataFrame, site: str = "source", rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
     """``site``, ``line_hash``, ``pages`` and ``ratio`` of the lines that :func:`drop_boilerplate` removes."""
-    sited = pages.select(F.col(site).alias("site"), "text").where("site IS NOT NULL")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    counts = sited.select("site", F.explode(hashes).alias("line_hash")).where("line_hash IS NOT NULL")
-    repeated = counts.groupBy("site", "line_hash").agg(*named(pages=F.count("*"))).where(F.col("pages") >= min_pages)
+    hashed = pages.select(*named(site=F.col(site), hashes=hashes)).where("site IS NOT NULL")
     with working_folder(pages.sparkSession, "boilerplate") as folder:
-        totals = materialize(sited.groupBy("site").agg(*named(site_pages=F.count("*"))), f"{folder}/totals")
-        shares = join_lookup(repeated, totals, ["site"], ["line_hash"], "inner")
+        if not rule.count_copies:
+            hashed = materialize(hashed.distinct(), f"{folder}/pages")
+        totals = materialize(hashed.groupBy("site").agg(*named(site_pages="count(*)")), f"{folder}/totals")
+        lines = hashed.select("site", F.explode_outer("hashes").alias("line_hash")).where("line_hash IS NOT NULL")
+        counts = lines.groupBy("site", "line_hash").agg(*named(pages="count(*)"))
+        shares = join_lookup(counts.where(F.col("pages") >= rule.min_pages), totals, ["site"], ["line_hash"], "inner")
         shares = shares.select("site", "line_hash", "pages", *named(ratio="pages / site_pages"))
-        return materialize(shares.where(F.col("ratio") > max_ratio))
+        return materialize(shares.where(F.col("ratio") > rule.max_ratio))
 
 
-def drop_boilerplate(
-    pages: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """The pages without the lines that are on more than ``max_ratio`` of their site's pages.
+def drop_boilerplate(pages: DataFrame, site: str = "source", rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
+    """The pages without the lines that are boilerplate on their site.
 
-    ``pages`` has ``doc_id``, ``text`` and the column ``site``, such as a host. A line must also be on
-    ``min_pages`` pages, or a small site would lose everything. Lines end at line feeds and are compared
-    without surrounding ASCII white space; those that stay are unchanged. ``n_lines`` and
+    ``pages`` has ``doc_id``, ``text`` and the column ``site``, such as a host. Lines end at line feeds and
+    are compared without surrounding ASCII white space; those that stay are unchanged. ``n_lines`` and
     ``n_dropped_lines`` are added, replacing columns of those names, and other columns pass through.
 
-    Every row is a page, repeated or not, and counts once for a line that it holds several times. A line
-    exactly on the ratio stays, and so do blank lines. A null text stays null and has no lines; a page
+    By default every row is a page, repeated or not, and counts once for a line that it holds several times.
+    A line exactly on the ratio stays, and so do blank lines. A null text stays null and has no lines; a page
     without a site is left as it is. Texts of any length are read whole, and no rows give no rows.
     """
     listed, kept = unused_name(pages, "boilerplate"), unused_name(pages, "kept")
-    lists = boilerplate_lines(pages, site, max_ratio, min_pages).groupBy(F.col("site").alias(site))
+    lists = boilerplate_lines(pages, site, rule).groupBy(F.col("site").alias(site))
     lists = lists.agg(F.sort_array(F.collect_list("line_hash")).alias(listed))
 
     def stays(line: Column) -> Column:

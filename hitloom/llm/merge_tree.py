@@ -46,7 +46,8 @@ class MergeRules:
                 if len(group) >= _FEWEST_IN_LOCKSTEP:
                     self._merge_in_lockstep(rows.ravel(), depth)
                 else:
-                    rows = np.array([self._merge_alone(row, depth) for row in rows])
+                    for row in rows:
+                        self._merge_alone(row, depth)
                 symbols[places] = rows[inside]
         kept = (symbols != _GAP).nonzero()[0]
         return symbols[kept], np.diff(kept.searchsorted(offsets))
@@ -87,15 +88,15 @@ class MergeRules:
                 nodes >>= 1
             roots[nodes] = keys
 
-    def _merge_alone(self, row: np.ndarray, depth: int) -> list[int]:
+    def _merge_alone(self, row: np.ndarray, depth: int) -> None:
         tree, before, after = self._build(row, depth)
-        *levels, root = (level.tolist() for level in tree)
-        symbols, before, after = row.tolist(), before.tolist(), after.tolist()
+        # Views give plain integers, which are much faster one at a time than numpy's.
+        symbols, before, after, results, *levels, root = map(memoryview, [row, before, after, self._results, *tree])
         while (rank := root[0] >> 32) < self._no_rank:
             left = root[0] & 0xFFFFFFFF
             right = after[left]
             following = after[right]
-            symbols[left], symbols[right] = int(self._results[rank]), _GAP
+            symbols[left], symbols[right] = results[rank], _GAP
             after[left], before[following] = following, left
             for node, partner in ((before[left], left), (left, following), (right, following)):
                 key = self._rank_of.get(_pair(symbols[node], symbols[partner]), self._no_rank) << 32 | node
@@ -105,7 +106,6 @@ class MergeRules:
                         key = level[node ^ 1]
                     node >>= 1
                 root[0] = key
-        return symbols
 
 
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:

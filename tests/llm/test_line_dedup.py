@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm import queries, queries_sql
 from hitloom.llm.dataset import read_table
-from hitloom.llm.line_dedup import drop_boilerplate
+from hitloom.llm.line_dedup import BoilerplateRule, drop_boilerplate
 from hitloom.operators import skew
 from tests.builders import values
 from tests.llm.builders import frame, sql_rows
@@ -35,7 +35,7 @@ def test_lines_are_dropped_by_their_share_of_the_site(spark, monkeypatch, broadc
     ]
     pages = frame(spark, PAGES, [(number, *case[:2]) for number, case in enumerate(cases)])
     clashing = dict.fromkeys(["site", "_kept", "_boilerplate", "_salt", "n_lines"], F.lit("mine"))
-    cleaned = drop_boilerplate(pages.withColumns(clashing), max_ratio=0.5)
+    cleaned = drop_boilerplate(pages.withColumns(clashing), rule=BoilerplateRule(max_ratio=0.5))
     assert cleaned.columns == [*pages.columns, *clashing, "n_dropped_lines"]
     assert values(cleaned, "doc_id", "text", "_kept") == [(n, case[2], "mine") for n, case in enumerate(cases)]
     counts = [row[1:] for row in values(cleaned, "doc_id", "n_lines", "n_dropped_lines")]
@@ -48,5 +48,12 @@ def test_repeated_rows_are_pages_and_long_ones_are_read_whole(spark):
     assert values(cleaned, "text", "n_dropped_lines") == [("", 50_000), ("", 50_000), ("end", 50_000)]
 
 
+def test_much_copied_text_survives_if_copies_count_once(spark):
+    texts = ["menu\ncopied"] * 50 + ["menu\none", "menu\ntwo"]
+    pages = frame(spark, PAGES, [(number, "a", text) for number, text in enumerate(texts)])
+    cleaned = drop_boilerplate(pages, rule=BoilerplateRule(count_copies=False))
+    assert values(cleaned, "text") == ["copied"] * 50 + ["one", "two"]
+
+
 def test_no_pages_give_no_rows(spark):
     assert values(drop_boilerplate(frame(spark, PAGES, []))) == []
