@@ -23,9 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and the documents that had nothing else.
 
-    Null and empty texts and documents without a source pass unchanged. Repeated rows count as pages.
+    Null and empty texts and documents without a source pass unchanged. Copies count as one page, since it is
+    the next stage's task to keep one of them.
     """
-    cleaned = line_dedup.drop_boilerplate(_set_aside(docs, "doc_id", "source"))
+    rule = line_dedup.BoilerplateRule(count_copies=False)
+    cleaned = line_dedup.drop_boilerplate(_set_aside(docs, "doc_id", "source"), "source", rule)
     return _restore(cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
