@@ -7,7 +7,6 @@ batch, which protects a live job's latency, is off: at 10,000 rows a batch the c
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +27,12 @@ from hitloom.workspace import fresh_path, working_folder
 
 
 @contextmanager
-def _replaying(
-    rows: DataFrame, order: Column, instalments: int = 3, period: timedelta | None = None
-) -> Iterator[tuple[Replay, str, Pace]]:
+def _replaying(rows: DataFrame, order: Column, instalments: int = 3) -> Iterator[tuple[Replay, str, Pace]]:
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
         replay = Replay(rows, order, folder, instalments)
-        yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, period=period)
+        # An instalment spans hours, so the jobs file their running sums by day.
+        yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, period=DAY)
 
 
 def _consume_topic(
@@ -65,7 +63,7 @@ def _upserted_raw_store(spark: SparkSession, data_dir: str) -> KeyedTable:
 def _consume_records(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *fields: str) -> str:
     store = fresh_path(spark, "stream")
     records = read_records(spark, data_dir).select("received_at", *fields)
-    with _replaying(records, F.col("received_at"), period=DAY) as (replay, checkpoint, pace):
+    with _replaying(records, F.col("received_at")) as (replay, checkpoint, pace):
         stream = replay.stream()
         for _ in replay.deliveries():
             start(stream, store, checkpoint, pace).awaitTermination()

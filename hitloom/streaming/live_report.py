@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
@@ -20,15 +21,16 @@ class LiveReport:
     """A store of the 32-column report, with averages and flags taken over windows.
 
     One new record changes every report row of its window, and the trends on those of the next
-    windows. So the store has three tables, all filed by period, and a micro-batch opens and replaces
-    only the periods that it affects:
+    windows. So the store has three tables, of which a micro-batch opens only what it affects:
 
     * ``tallies``: one running set for each window, into which a batch folds its own.
-    * ``parts``: each window's finished totals and breakdowns, computed again only if it gained records.
-    * ``report``: the product of the parts, with trends. Each key is stored once, so readers need no merge.
+    * ``parts``: each window's finished totals and breakdowns. The windows that only follow a changed one
+      keep theirs, and just get new trends.
+    * ``report``: the product of the parts, replaced window by window. Each key is stored once.
 
     Args:
-        period: The unit that is recomputed and replaced: one window by default, or a multiple of it.
+        period: The span in which tallies and parts are filed and replaced: one window by default, or a
+            multiple of it where a batch spans many.
         index: The location of a search index to keep equal to the report, if any.
     """
 
@@ -42,36 +44,41 @@ class LiveReport:
         index_options: IndexOptions = DEFAULT_INDEX_OPTIONS,
     ) -> None:
         self._settings = settings
-        periods = by_window_period(settings, period)
+        periods, windows = by_window_period(settings, period), by_window_period(settings)
         self._tallies = FoldedTable(spark, f"{store}/tallies", schemas.TALLY, periods, sort_by=["facet"])
         self._parts = ParquetTable(spark, f"{store}/parts", schemas.STACKED_PARTS, periods, sort_by=["part"])
-        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, periods)
-        self.index = index and open_index(spark, index, periods, index_options)
+        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, windows)
+        self.index = index and open_index(spark, index, windows, index_options)
 
     def add(self, records: DataFrame, batch_id: int) -> Written:
         """Take in a micro-batch of records. All of its writes can be repeated."""
-        settings = self._settings
-        fold = self._tallies.fold(tallies.tally(metrics.classify(records, settings)), batch_id, tallies.combine)
-        if not fold.partitions:
-            return Written(0)
-        self._parts.replace_partitions(report.stacked(tallies.report_parts(fold.after, settings)), regroup=True)
-
-        # A stored period has at least one window, so this many periods hold a frame, however long the gaps.
-        reach, stored = settings.frame - 1, self._parts.partitions()
-        stale = with_neighbours(fold.partitions, stored, after=reach)
-        history = report.unstacked(self._parts.read(with_neighbours(stale, stored, before=reach) - stale)).totals
-        # The report reads its parts many times, and a cache spares it opening all their files each time.
-        with persisted(self._parts.read(stale)) as parts:
-            rows = report.with_window_trends(report.unstacked(parts, settings), history, self._report.partition_by)
-            written = self._report.replace_partitions(rows)
+        with persisted(tallies.tally(metrics.classify(records, self._settings))) as sums:
+            changed = self._report.partitions_of(sums)
+            if not changed:
+                return Written(0)
+            fold = self._tallies.fold_into(self._parts.partitions_of(sums), sums, batch_id, tallies.combine)
+        self._parts.replace_partitions(report.stacked(tallies.report_parts(fold.after, self._settings)), regroup=True)
+        written = self._report_again(changed, fold.partitions)
         if self.index:
-            self.index.update(self._report.read(stale), tallies.window_totals(fold.before))
+            self.index.update(self._report.read(written.partitions), tallies.window_totals(fold.before))
         return written
 
     def read(self) -> DataFrame:
         """The report over all records so far."""
         return self._report.read()
 
+    def _report_again(self, windows: list[str], periods: list[str]) -> Written:
+        """Replace the rows of some windows, which lie in ``periods``, and of those whose averages they enter."""
+        # A stored period has at least one window, so this many periods hold a frame, however long the gaps.
+        reach = self._settings.frame - 1
+        nearby = with_neighbours(periods, self._parts.partitions(), before=reach, after=reach)
+        with persisted(self._parts.read(nearby)) as parts:
+            stale = with_neighbours(windows, sorted(self._report.partitions_of(parts)), after=reach)
+            is_stale = F.col("window_start").cast("string").isin(stale)
+            own, others = (report.unstacked(parts.where(side), self._settings) for side in (is_stale, ~is_stale))
+            rows = report.with_window_trends(own, others.totals, self._report.partition_by)
+            return self._report.replace_partitions(rows)
+
 
 def start_live_report(
     spark: SparkSession,

@@ -282,9 +282,11 @@ def test_cost_of_a_report_batch_does_not_grow_with_the_store(spark, tmp_path, mo
     monkeypatch.setattr(ParquetTable, "read_folders", counting_read)
     monkeypatch.setattr(Folder, "names", lambda folder: listings.update([batch_id]) or names(folder))
     session = spark.newSession()
-    # So few rows need neither many tasks nor generated code.
-    for key, value in {"shuffle.partitions": "1", "adaptive.enabled": "false", "codegen.wholeStage": "false"}.items():
-        session.conf.set(f"spark.sql.{key}", value)
+    # So few rows need neither many tasks nor elaborate plans.
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    for feature in ("adaptive.enabled", "codegen.wholeStage", "constraintPropagation.enabled"):
+        session.conf.set(f"spark.sql.{feature}", "false")
     live = LiveReport(session, str(tmp_path))
     for batch_id in range(20):
         live.add(records(session, [request(ip=f"late {batch_id}"), request(f"{batch_id + 1:02}:00")]), batch_id)
