@@ -20,6 +20,7 @@ from hitloom.functions.columns import named
 from hitloom.llm import hyperminhash
 from hitloom.llm.batches import limit_batches
 from hitloom.llm.components import connected_components
+from hitloom.llm.selective_join import join_selected
 from hitloom.llm.tile_matching import ANY_BAND, Similarity, TileMatcher
 from hitloom.operators.skew import broadcast_if_small, with_group_values
 from hitloom.workspace import materialize, working_folder
@@ -54,12 +55,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of several rows with one id and text, one stays. Rows without an id or without words all stay.
     """
     classes = near_duplicate_classes(documents, similarity)
-    verdicts = classes.groupBy("doc_id").agg(*named(kept=F.bool_or("kept"), copies=F.count("*")))
+    doc_id = F.col("doc_id").cast(documents.select("doc_id").schema[0].dataType)
+    verdicts = classes.groupBy(*named(doc_id=doc_id)).agg(*named(kept=F.bool_or("kept"), copies=F.count("*")))
     exceptions = materialize(verdicts.where("NOT kept OR copies > 1"))
-    staying = documents.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "anti")
+    staying = join_selected(documents, exceptions.select("doc_id"), "anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        copies = documents.join(broadcast_if_small(repeated), "doc_id", "semi")
+        copies = join_selected(documents, repeated, "semi")
         staying = staying.unionByName(copies.dropDuplicates(["doc_id", "text"]))
     return staying.to(documents.schema.toNullable())
 
@@ -91,9 +93,9 @@ class _Search:
 
     def _links(self, tiles: DataFrame, name: str) -> DataFrame:
         matcher, tiles = self._matcher, self._store(tiles, f"{name}-tiles")
-        sketched = self._worded.drop("digest").join(broadcast_if_small(tiles), "doc_id").groupBy(*_TILE)
+        sketched = join_selected(self._worded.drop("digest"), tiles).groupBy(*_TILE)
         suspects = self._store(sketched.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema), name)
-        with_texts = self._texts.join(broadcast_if_small(suspects), "doc_id").groupBy(*_TILE)
+        with_texts = join_selected(self._texts, suspects).groupBy(*_TILE)
         return with_texts.applyInArrow(lambda tile: matcher.confirm(tile), "node long, component long")
 
     def _without_loners(self, mixed: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ class _Search:
         crowded = mixed.where("other_blocks > 1")
         if crowded.isEmpty():
             return mixed
-        texts = self._texts.join(broadcast_if_small(crowded.select("doc_id").distinct()), "doc_id", "semi")
+        texts = join_selected(self._texts, crowded.select("doc_id").distinct(), "semi")
         holders = texts.mapInArrow(self._matcher.postings, "doc_id long, shingle long").groupBy("shingle")
         private = holders.agg(*named(doc_id="min(doc_id)", last="max(doc_id)")).where("doc_id = last")
         counted = crowded.join(private.groupBy("doc_id").agg(*named(private="count(*)")), "doc_id", "left")

@@ -70,11 +70,14 @@ def test_hard_groups_match_all_pairs_in_tiny_tiles_without_broadcasts(spark, mon
     assert values(found) == sql_rows(queries_sql.NEAR_DUPLICATE_CLASSES, corpus)
 
 
-def test_one_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes, id_type", [(skew.BROADCAST_BYTES, "long"), (0, "int")])
+def test_one_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_bytes, id_type):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     text, other = prose(200, 0), prose(200, 1)
     rows = [(5, text), (3, f"{text} more"), (9, other), (9, other), (1, None), (2, None), (4, ""), (None, text)]
     clashing = dict.fromkeys(["kept", "component", "bucket", "digest", "_salt"], F.lit("mine"))
-    corpus = frame(spark, "doc_id long, text string", rows).withColumns(clashing).select(*clashing, "text", "doc_id")
+    corpus = frame(spark, f"doc_id {id_type}, text string", rows).withColumns(clashing)
+    corpus = corpus.select(*clashing, "text", "doc_id")
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     assert values(kept, "doc_id", "kept") == [(number, "mine") for number in (None, 1, 2, 3, 4, 9)]
