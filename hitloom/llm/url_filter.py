@@ -24,13 +24,18 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     aliases by linking to an allowed page. ``redirects`` adds a crawler's ``source`` and ``target`` URLs.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Null HTML declares no
-    alias, and HTML of any length is read whole. Repeated pages get one row. Rules without a host or a known
+    alias, and HTML of any length is read whole. Repeated pages each get a row. Rules without a host or a known
     verdict are ignored, and a null path fits all. Other columns are ignored, and no pages give no rows.
     """
     book = _RuleBook(rules)
-    located = pages.select("page_id", *named(host=url_host("url"), path=url_path("url"), address=url_address("url")))
     blocked = _blocked_aliases(alias_edges(pages, redirects), book)
-    judged = join_lookup(book.with_rule(located), blocked, ["address"], ["page_id"])
+
+    def judge(distinct: DataFrame) -> DataFrame:
+        located = distinct.select("*", *named(host=url_host("url"), path=url_path("url"), address=url_address("url")))
+        return join_lookup(book.with_rule(located), blocked, ["address"], ["url"])
+
+    listed = pages.select("page_id", *named(url="coalesce(url, '')"))
+    judged = with_group_values(listed, ["url"], ["page_id"], refine=judge)
     verdict = "coalesce(verdict, if(blocked_by IS NULL, 'allow', 'block'))"
     return judged.select(
         "page_id", "host", "path", "rule", *named(verdict=verdict, blocked_by="if(rule IS NULL, blocked_by, NULL)")

@@ -46,7 +46,8 @@ def test_odd_urls_rules_and_rows(spark):
     pages = frame(spark, PAGES, [(number, url, None) for number, url in enumerate(addresses)] * 2)
     table = frame(spark, RULES, [*rules, (None, "/", "block"), ("com", "/", None), ("B.NET", None, "block")])
     judged = judge_pages(pages.withColumns(dict.fromkeys(["host", "rule", "suffix"], F.lit("mine"))), table)
-    assert values(judged.drop("blocked_by")) == [(n, *by_rules(url, rules)) for n, url in enumerate(addresses)]
+    expected = [(number, *by_rules(url, rules)) for number, url in enumerate(addresses) for _ in range(2)]
+    assert values(judged.drop("blocked_by")) == expected
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
