@@ -71,5 +71,9 @@ MERGED_TALLIES = {
     "avg_bytes": "try_divide(double(sum(exact_bytes)), sum(sized_count))",
 }
 
+# Not an aggregate: a window's total in a form that can be summed further. One that has sizes but was too large
+# for 64 bits counts as 2 ** 64, so that no sum which holds it can be narrowed either.
+WIDE_TOTAL_BYTES = f"coalesce(CAST(total_bytes AS decimal(38, 0)), if(avg_bytes IS NULL, NULL, {2**64}))"
+
 # Not an aggregate: the share of failed requests in a row that is aggregated already.
 ERROR_RATE = "try_divide(error_count, request_count)"

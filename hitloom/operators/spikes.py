@@ -28,6 +28,7 @@ def episodes(flagged: DataFrame) -> DataFrame:
     """For each kind of spike, the longest runs of flagged windows that follow each other directly.
 
     Runs are found day by day; only those that touch midnight are then joined across days.
+    ``total_bytes`` is null without any size, and beyond 64 bits.
     """
     kinds = F.array(*(F.when(F.col(f"is_{kind}_spike"), kind) for kind in trends.SPIKE_KINDS))
     single_windows = flagged.select(
@@ -35,13 +36,13 @@ def episodes(flagged: DataFrame) -> DataFrame:
         *named(episode_start=F.col("window_start"), episode_end=F.col("window_end"), window_count=F.lit(1)),
         "request_count",
         "error_count",
-        "total_bytes",
-        F.col("request_count").alias("peak_requests"),
+        *named(total_bytes=measures.WIDE_TOTAL_BYTES, peak_requests="request_count"),
     )
     start, end = F.col("episode_start"), F.col("episode_end")
     within_days = _join_touching(single_windows, midnight(start))
     at_midnight = (start == midnight(start)) | (end == midnight(end))
-    return within_days.where(~at_midnight).unionByName(_join_touching(within_days.where(at_midnight)))
+    runs = within_days.where(~at_midnight).unionByName(_join_touching(within_days.where(at_midnight)))
+    return runs.withColumn("total_bytes", F.expr(measures.narrowed("total_bytes")))
 
 
 def _join_touching(runs: DataFrame, within: Column | None = None) -> DataFrame:
@@ -53,8 +54,7 @@ def _join_touching(runs: DataFrame, within: Column | None = None) -> DataFrame:
     joined = named(
         episode_start="min(episode_start)",
         episode_end="max(episode_end)",
-        **measures.sums("window_count", "request_count", "error_count"),
-        total_bytes="try_sum(total_bytes)",
+        **measures.sums("window_count", "request_count", "error_count", "total_bytes"),
         peak_requests="max(peak_requests)",
     )
     numbered = runs.withColumn("_episode", F.count_if(~continues).over(in_time))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitloom import schemas
 from hitloom.functions.columns import named
-from hitloom.functions.measures import REQUESTS, TOTAL_BYTES
+from hitloom.functions.measures import REQUESTS, TOTAL_BYTES, WIDE_TOTAL_BYTES, narrowed
 from hitloom.session import persisted
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.topics import stream_records
@@ -102,7 +102,7 @@ def daily_agreement(spark: SparkSession, sinks: Sinks) -> DataFrame:
     metric_totals = named(
         window_count="count(*)",
         metric_requests="sum(request_count)",
-        metric_bytes="try_sum(total_bytes)",
+        metric_bytes=narrowed(f"sum({WIDE_TOTAL_BYTES})"),
         metric_errors="sum(error_count)",
     )
     return archived.agg(*raw_totals).join(measured.agg(*metric_totals), "day_bucket", "full")

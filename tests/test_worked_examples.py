@@ -208,6 +208,13 @@ def test_total_beyond_64_bits_is_null_and_stops_nothing(spark):
     assert values(raw_keys.key_collisions(feed), "lost_bytes") == [None]
 
 
+@pytest.mark.parametrize("size, total", [(2**63 - 1, None), (None, 7), (1, 9)])
+def test_episode_has_no_total_if_one_of_its_windows_is_beyond_64_bits(spark, size, total):
+    feed = records(spark, [*[request("23:59", status=500, bytes=size)] * 2, request(MIDNIGHT, status=500, bytes=7)])
+    found = spikes.episodes(trends.with_trends(metrics.traffic(feed))).where("kind = 'error'")
+    assert values(found, "window_count", "total_bytes") == [(2, total)]
+
+
 def test_route_metrics_and_failing_pages_of_a_small_site(spark, tmp_path):
     moves = [request(url=url, referrer=f"{models.SITE}{page}") for page, url in [("/", "/item/1"), ("/item/1", "/")]]
     failures = [request("00:04:59", url="/item/1", status=500, bytes=None), request("00:05", url="/item/2", status=404)]
