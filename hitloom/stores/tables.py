@@ -103,10 +103,11 @@ class ParquetTable:
         stored = {unquote(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)}
         return sorted(stored.union(copy.partitions() if copy else ()))
 
-    def fragmented(self) -> list[str]:
-        """The partitions that consist of several small files."""
+    def fragmented(self, among: Iterable[str] | None = None) -> list[str]:
+        """Those of all or of some stored partitions that consist of several small files."""
         self._finish_rewrite()
-        sizes = {value: self.folder.size_of(self._entry([value])) for value in self.partitions()}
+        examined = self.partitions() if among is None else among
+        sizes = {value: self.folder.size_of(self._entry([value])) for value in examined}
         return [value for value, (files, size) in sizes.items() if files > 1 and size < files * SMALL_FILE_BYTES]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -361,6 +362,9 @@ class KeyedTable:
         self._key = list(key)
         self._recency = schemas.struct(precedence or StructType(), **{self._BATCH: schemas.LONG})
         self.files = ParquetTable(spark, path, schemas.struct(schema, self._recency), partition_by, sort_by)
+        # The latest batch of each partition that this writer has upserted and not yet compacted.
+        self._upserted: dict[str, int] = {}
+        self._knows_all_upserts = False
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all or some partitions. Only those that await compaction are shuffled."""
@@ -375,7 +379,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> Written:
         """Write one micro-batch. Ids must not fall, and running a batch again changes nothing."""
-        return self.files.append(self._stamped(rows, batch_id))
+        written = self.files.append(self._stamped(rows, batch_id))
+        self._upserted |= {value or _NULL_VALUE: batch_id for value in written.partitions}
+        return written
 
     def merge(self, rows: DataFrame, *, last_by: Sequence[str] = (), partitions: Sequence[str] = ()) -> Written:
         """Write rows by rewriting their partitions, and leave those compacted.
@@ -398,9 +404,22 @@ class KeyedTable:
 
         With ``before_batch``, later upserts stay as they are, so that batch can still run again.
         """
+        return self._compact(before_batch, None)
+
+    def compact_upserts(self, before_batch: int) -> Written:
+        """:meth:`compact` for the stream that writes the table, at a cost that follows its batches.
+
+        Only the first call after a start examines the whole table; later ones open just what was upserted since.
+        """
+        written = self._compact(before_batch, list(self._upserted) if self._knows_all_upserts else None)
+        self._upserted = {value: batch for value, batch in self._upserted.items() if batch >= before_batch}
+        self._knows_all_upserts = True
+        return written
+
+    def _compact(self, before_batch: int | None, among: Sequence[str] | None) -> Written:
         batch = F.col(self._BATCH)
         is_settled = batch.isNotNull() if before_batch is None else batch < before_batch
-        pending = {*self.files.fragmented(), *self._partitions_where(is_settled)}
+        pending = {*self.files.fragmented(among), *self._partitions_where(is_settled, among)}
         if not pending:
             return Written(0)
         settled = self._stamped(self._current(pending, before_batch), None)

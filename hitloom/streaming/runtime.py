@@ -115,7 +115,7 @@ def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int, pace: Pace)
     """Upsert a micro-batch, and now and then compact what earlier batches wrote."""
     written = table.upsert(rows, batch_id)
     if pace.compacts_after(batch_id):
-        table.compact(before_batch=batch_id)
+        table.compact_upserts(before_batch=batch_id)
     return written
 
 

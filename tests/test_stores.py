@@ -40,6 +40,19 @@ def keyed(spark, tmp_path):
     return KeyedTable(spark, tmp_path / "table", SCHEMA, {"shelf": F.col("shelf")}, ["shelf", "name"])
 
 
+def test_stream_compacts_only_the_partitions_that_it_upserted_since(spark, keyed, tmp_path):
+    keyed.upsert(stock(spark, (1, "a", 1), (2, "b", 1)), 0)
+    keyed.upsert(stock(spark, (2, "b", 2)), 1)
+    keyed.compact_upserts(before_batch=1)
+    # Damaged for this test, so that opening the settled partition would fail.
+    (tmp_path / "table/shelf=1/damaged.parquet").write_text("no footer")
+    keyed.upsert(stock(spark, (3, "c", 1)), 2)
+    keyed.upsert(stock(spark, (3, "c", 2)), 3)
+    assert keyed.compact_upserts(before_batch=4) == Written(2, ("2", "3"))
+    assert values(keyed.files.read(["2", "3"])) == [(2, "b", 2, None), (3, "c", 2, None)]
+    assert keyed.compact_upserts(before_batch=5) == Written(0)
+
+
 def test_repeated_micro_batch_replaces_only_its_own_rows(spark, tmp_path):
     batched = BatchedTable(spark, tmp_path / "table", SCHEMA, {"shelf": F.col("shelf")})
     assert values(batched.read()) == []
