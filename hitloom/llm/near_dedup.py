@@ -66,15 +66,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return staying.to(documents.schema.toNullable())
 
 
+def _once_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct rows. Only those with a ``repeated`` id are shuffled for that."""
+    return join_selected(rows, repeated, "anti").unionByName(join_selected(rows, repeated, "semi").distinct())
+
+
 class _Search:
     """One run over a table of texts, which keeps its intermediate tables in ``folder``."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity, block_weight: int, folder: str) -> None:
-        self._texts, self._block_weight, self._folder = texts, block_weight, folder
+        self._block_weight, self._folder = block_weight, folder
         self._matcher = TileMatcher(similarity)
         columns = "doc_id long, n_shingles long, digest binary, registers binary"
         self._sketches = self._store(texts.mapInArrow(self._matcher.sketch, columns), "sketches")
-        self._worded = self._sketches.where("n_shingles > 0")
+        self._texts, self._worded = texts, self._sketches.where("n_shingles > 0")
+        # Tiles are sized by their ids, so a row that is repeated must enter them only once.
+        repeated = self._store(self._sketches.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+        if not repeated.isEmpty():
+            self._texts, self._worded = (_once_each(rows, repeated) for rows in (self._texts, self._worded))
 
     def classes(self) -> DataFrame:
         """Run both passes."""

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitloom.llm import hyperminhash, queries, queries_sql
+from hitloom.llm import hyperminhash, near_dedup, queries, queries_sql
 from hitloom.llm.dataset import read_table
 from hitloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from hitloom.llm.tile_matching import TileMatcher
 from hitloom.operators import skew
 from tests.builders import values
 from tests.llm.builders import documents, frame, prose, sql_rows, words
@@ -83,5 +84,19 @@ def test_one_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadc
     assert values(kept, "doc_id", "kept") == [(number, "mine") for number in (None, 1, 2, 3, 4, 9)]
 
 
+def test_much_repeated_row_enters_a_tile_once(spark, monkeypatch):
+    likely_pairs = TileMatcher._likely_pairs
+
+    def in_small_tile(matcher, tile, *arrays):
+        if len(tile) > 2:
+            raise MemoryError(f"a tile has {len(tile)} rows")
+        return likely_pairs(matcher, tile, *arrays)
+
+    monkeypatch.setattr(near_dedup, "TileMatcher", type("Strict", (TileMatcher,), {"_likely_pairs": in_small_tile}))
+    text = prose(200, 0)
+    corpus = frame(spark, "doc_id long, text string", [(1, f"{text} more"), *[(2, text)] * 500])
+    assert values(near_duplicate_classes(corpus), "doc_id", "component_id") == [(1, 1), *[(2, 1)] * 500]
+
+
 def test_no_documents_give_no_classes(spark):
     assert values(near_duplicate_classes(documents(spark, []))) == []
