@@ -5,6 +5,8 @@ counts becomes smallest, which favours exact fits and keeps gaps of many sizes a
 Because all pieces are known, they are placed longest first, and a sequence is opened only if none has room.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,12 +40,16 @@ def cut_into_pieces(documents: DataFrame, capacity: int, end_id: int) -> DataFra
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, expected_pieces: int | None = None, shard_pieces: int = 8192
+    pieces: DataFrame,
+    capacity: int,
+    expected_pieces: int | None = None,
+    shard_pieces: int = 8192,
+    identity: Sequence[str] = ("doc_id", "piece"),
 ) -> DataFrame:
     """The pieces with the ``sequence_id`` and ``offset`` of their place, replacing columns of those names.
 
-    Pieces are dealt by a hash of ``doc_id`` and ``piece`` into shards of about ``shard_pieces``, which are
-    packed independently. Equal lengths are placed in the order of those two columns, and repeated rows
+    Pieces are dealt by a hash of their ``identity`` into shards of about ``shard_pieces``, which are
+    packed independently. Equal lengths are placed in the order of those columns, and repeated rows
     each get a place. Other columns pass through, and no rows give no rows. A piece whose ``length`` is
     null or not from 1 to ``capacity`` can't be placed, and gets nulls.
 
@@ -52,11 +58,11 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     shards = (pieces.count() if expected_pieces is None else expected_pieces) // shard_pieces + 1
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)), _SHARD_SHIFT)
+    first_id = F.shiftleft(F.pmod(F.xxhash64(*identity), F.lit(shards)), _SHARD_SHIFT)
     dealt = pieces.withColumns({"sequence_id": first_id, "offset": F.lit(None).cast("long")})
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in identity)])
         lengths = shard["length"].fill_null(0).to_numpy()
         fits = (lengths > 0) & (lengths <= capacity)
         sequences, offsets = np.zeros((2, len(shard)), np.int64)

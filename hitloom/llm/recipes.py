@@ -47,4 +47,6 @@ def packed_documents(documents: DataFrame, keep_ids: bool = True) -> DataFrame:
     pieces = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
     rows, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     expected = rows + (size or 0) // (_BYTES_PER_TOKEN * SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS, expected)
+    # With the checksum, documents that lack an id or share one are spread over the shards too.
+    identity = ("doc_id", "piece", "ids_crc32")
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS, expected, identity=identity)

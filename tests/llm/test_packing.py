@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hitloom.llm import bpe, packing, queries
+from hitloom.llm import bpe, packing, queries, recipes
 from tests.builders import values
 from tests.llm.builders import frame, stored_rows
 
@@ -68,6 +68,13 @@ def test_sequences_of_several_shards_hold_every_token_of_odd_rows(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed.collect())
 
 
+def test_documents_without_ids_are_spread_over_the_shards(spark):
+    nameless = spark.range(20_000).selectExpr("bigint(NULL) AS doc_id", "concat('number ', id) AS text")
+    placed = recipes.packed_documents(nameless, keep_ids=False)
+    shards = Counter(sequence >> 32 for sequence in values(placed, "sequence_id"))
+    assert shards.total() == 20_000 and max(shards.values()) < 8192
+
+
 def test_very_long_document_is_cut_to_its_end(spark):
     pieces = packing.cut_into_pieces(frame(spark, ENCODED, [(0, packed(range(1_000_000)))]), 1024, 2)
     assert b"".join(ids for _, ids in values(pieces, "piece", "ids")) == packed([*range(1_000_000), 2])
