@@ -33,8 +33,8 @@ Partitioning = Mapping[str, Column]
 
 REPORT_KEY = ("window_start", *DIMENSIONS)
 
-# The fan-out is cut into at least about this many slices of equal traffic.
-_MIN_SLICES = 1024
+# A slice of the fan-out has at most this fraction of a task's traffic. Thinner ones would only make more files.
+_SLICE_OF_TASK = 1 / 8
 
 _TOTALS = {**measures.LOAD, "success_count": measures.SUCCESSES, "timestamp": measures.LATEST_TIME, **measures.SIZES}
 _BREAKDOWNS = {
@@ -193,7 +193,7 @@ def _fan_out(parts: Parts, profiles: DataFrame, filed_by: Partitioning) -> DataF
     """
     tasks, key = task_count(profiles.sparkSession), [*filed_by, *parts.key, "_slice"]
     share = F.col("request_count") / parts.totals.agg(F.sum("request_count")).scalar()
-    slices = F.ceil(share * max(_MIN_SLICES, 4 * tasks)).alias("_slices")
+    slices = F.ceil(share * (tasks / _SLICE_OF_TASK)).alias("_slices")
     # Fewer windows than there are slices can fill more than one, which bounds the broadcast.
     busy = F.broadcast(parts.totals.select(*parts.key, slices).where("_slices > 1"))
 
