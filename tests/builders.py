@@ -1,6 +1,7 @@
 """Small inputs for tests. All requests, clients and log lines here are made up."""
 
 from datetime import datetime
+from time import sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -79,6 +80,8 @@ def write_parquet(path, schema, rows):
 
 def deliver(folder, schema, rows):
     """Let one more file appear in a folder that a stream reads."""
+    # Spark takes files in the order of their times in milliseconds, so two deliveries must not share one.
+    sleep(0.02)
     write_parquet(folder / f"{len(list(folder.glob('*.parquet')))}.parquet", schema, rows)
 
 
