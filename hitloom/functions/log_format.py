@@ -8,7 +8,7 @@ from hitloom.functions.text import ascii_lower, capture_groups, rewrite_start
 from hitloom.functions.times import parse_iso_time
 
 # The start of a log line, and the names of its groups. Anything after the agent is ignored.
-LINE_PATTERN = r'(\S+) - - \[(.*?)\] "(?:(\S+) (\S+) (\S+))?" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
+LINE_PATTERN = r'(\S+) - - \[(.*?)\] "(?:(\S+) (\S+) (\S+))?" ([0-9]{3}) ([0-9]+|-) "(.*?)" "([^"\n]*)"'
 LINE_GROUPS = ("ip", "time", "method", "url", "protocol", "status", "bytes", "referrer", "user_agent")
 
 # The same with any identity and user, any request, and perhaps nothing after the size. Its groups are the

@@ -9,6 +9,9 @@ parts, and they are multiplied in the last stage, so report rows are never shuff
 
 Nor need they be sorted for a partitioned write. Given a table's partitioning as ``filed_by``, a
 report has those columns too, and each task emits its rows in their order.
+
+Writing costs time for every value, and most values of a row repeat those of its neighbours. So a
+report for a store can come in bundles of rows that differ only in their ``PATH_COLUMNS``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions import measures
 from hitloom.functions.columns import first_match, named
+from hitloom.operators.bundles import BUNDLE, bundled
 from hitloom.operators.metrics import DIMENSIONS
 from hitloom.operators.ordering import top_per_group
 from hitloom.operators.trends import with_trends
@@ -32,6 +36,7 @@ from hitloom.workspace import materialize
 Partitioning = Mapping[str, Column]
 
 REPORT_KEY = ("window_start", *DIMENSIONS)
+PATH_COLUMNS = tuple(schemas.REPORT_PARTS["path"].names)
 
 # A slice of the fan-out has at most this fraction of a task's traffic. Thinner ones would only make more files.
 _SLICE_OF_TASK = 1 / 8
@@ -115,14 +120,15 @@ def wide_report(parts: Parts) -> DataFrame:
 
 
 def with_window_trends(
-    parts: Parts, history: DataFrame | None = None, filed_by: Partitioning | None = None
+    parts: Parts, history: DataFrame | None = None, filed_by: Partitioning | None = None, *, in_bundles: bool = False
 ) -> DataFrame:
     """The 32-column report, in which all rows of a window share its averages and flags.
 
     ``history`` holds the totals of other windows, which count in the averages but get no rows.
+    With ``in_bundles``, the same rows come nested as in :mod:`hitloom.operators.bundles`.
     """
     series = _profiles(parts) if history is None else _stack(_profiles(parts), history)
-    rows = _fan_out(parts, with_trends(series, parts.settings, parts.by), filed_by or {})
+    rows = _fan_out(parts, with_trends(series, parts.settings, parts.by), filed_by or {}, in_bundles)
     return _report_columns(rows, *(filed_by or {}), *parts.by)
 
 
@@ -157,7 +163,7 @@ def first_rows(parts: Parts) -> DataFrame:
 
 def _report_columns(rows: DataFrame, *leading: str) -> DataFrame:
     present = set(rows.columns)
-    return rows.select(*leading, *(name for name in schemas.TRENDED_REPORT.names if name in present))
+    return rows.select(*leading, *(name for name in (*schemas.TRENDED_REPORT.names, BUNDLE) if name in present))
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
@@ -185,7 +191,7 @@ def _profiles(parts: Parts, **shortlists: DataFrame) -> DataFrame:
     return with_window_end(profiles, parts.settings.window)
 
 
-def _fan_out(parts: Parts, profiles: DataFrame, filed_by: Partitioning) -> DataFrame:
+def _fan_out(parts: Parts, profiles: DataFrame, filed_by: Partitioning, in_bundles: bool = False) -> DataFrame:
     """Multiply window profiles by their paths, methods and classes.
 
     One window may have most of the paths. So the paths of a busy window are cut into slices, in
@@ -202,6 +208,8 @@ def _fan_out(parts: Parts, profiles: DataFrame, filed_by: Partitioning) -> DataF
         return counted.selectExpr("*", f"{choice} AS _slice")
 
     paths = sliced(parts.breakdowns["path"], "pmod(xxhash64(path), _slices)")
+    if in_bundles:
+        paths = bundled(paths.repartition(tasks, *key), PATH_COLUMNS)
     methods = sliced(parts.breakdowns["method"], "explode(sequence(0L, _slices - 1))")
     # Left to itself, Spark would size the tasks by what they read, a small part of what they emit.
     copies = profiles.join(methods, parts.key).repartition(tasks, *key).select("*", F.inline("ip_class_list"))

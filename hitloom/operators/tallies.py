@@ -2,7 +2,8 @@
 
 Means, visitor counts and percentiles don't add up, but sums, addresses and a histogram of sizes do.
 A tally holds the sums of one window for one value of one facet: a path, a browser class, a method,
-an address or a response size. Every request counts once in each facet.
+an address or a response size. Every request counts once in each facet. Addresses and sizes make most
+of the tallies, and the report only counts their requests, so their other sums are left empty.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from hitloom.operators import metrics
 from hitloom.operators.report import Parts
 from hitloom.settings import DEFAULTS, Settings
 
-_TEXT_FACETS = ("path", "browser_type", "method", "ip")
+_MEASURED_FACETS = ("path", "browser_type", "method")
 _SIZE_FACET = "bytes"
 
 # Sizes are ranked in bands of this many bytes.
@@ -24,15 +25,23 @@ _BAND_WIDTH = 4096
 
 _MEAN_BYTES = "try_divide(double(exact_bytes), sized_count)"
 
+# The same as ``measures.EXACT_BYTES``, summed in three runs of bits, so that no request needs decimal arithmetic.
+_EXACT_BYTES = f"""CAST(
+    CAST(sum(shiftright(bytes, 42)) AS decimal(19, 0)) * {2**42}
+    + CAST(sum(shiftright(bytes, 21) & {2**21 - 1}) AS decimal(19, 0)) * {2**21}
+    + sum(bytes & {2**21 - 1})
+AS decimal(38, 0))"""
+
 
 def tally(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The tallies of the rows of :func:`hitloom.operators.metrics.classify`, from one pass over them."""
-    entries = [f"'{name}', {name}, NULL" for name in _TEXT_FACETS] + [f"'{_SIZE_FACET}', NULL, bytes"]
-    facets = f"stack({len(entries)}, {', '.join(entries)}) AS (facet, text, size)"
+    entries = [f"'{name}', {name}, NULL, timestamp, status, bytes" for name in _MEASURED_FACETS]
+    entries += ["'ip', ip, NULL, NULL, NULL, NULL", f"'{_SIZE_FACET}', NULL, bytes, NULL, NULL, NULL"]
+    facets = f"stack({len(entries)}, {', '.join(entries)}) AS (facet, text, size, timestamp, status, bytes)"
     return (
-        classified.selectExpr(*by, "window_start", "timestamp", "status", "bytes", facets)
+        classified.selectExpr(*by, "window_start", facets)
         .groupBy(*by, "window_start", "facet", "text", "size")
-        .agg(*named(**measures.TALLIES))
+        .agg(*named(**{**measures.TALLIES, "exact_bytes": _EXACT_BYTES}))
     )
 
 
@@ -74,8 +83,9 @@ def _totals_with_sizes(tallies: DataFrame, key: list[str]) -> DataFrame:
     A size's rank is its rank within its band plus the counts of all lower bands, so no task has to
     sort the whole histogram of a busy window.
     """
-    histogram = _facet(tallies, _SIZE_FACET).selectExpr("*", f"coalesce(bytes div {_BAND_WIDTH}, 0) AS band")
-    count, in_window = F.sum("sized_count"), Window.partitionBy(*key)
+    sized = _facet(tallies, _SIZE_FACET).where("bytes IS NOT NULL")
+    histogram = sized.selectExpr(*key, "bytes", "request_count AS hits", f"nvl(bytes div {_BAND_WIDTH}, 0) AS band")
+    count, in_window = F.sum("hits"), Window.partitionBy(*key)
     lower_bands = in_window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = named(below=or_zero(F.sum(count).over(lower_bands)), all_ranks=F.sum(count).over(in_window))
     bands = histogram.groupBy(*key, "band").agg(*offsets)
@@ -89,6 +99,7 @@ def _totals_with_sizes(tallies: DataFrame, key: list[str]) -> DataFrame:
     return (
         histogram.withColumn("within", count.over(Window.partitionBy(*key, "band").orderBy("bytes")))
         .join(bands, [*key, "band"], "left")
+        .unionByName(_facet(tallies, "browser_type"), allowMissingColumns=True)
         .groupBy(*key)
         .agg(*named(**measures.MERGED_TALLIES), *sizes)
     )

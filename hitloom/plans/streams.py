@@ -25,12 +25,15 @@ from hitloom.streaming import aggregates, alerts, application, batch_reports, li
 from hitloom.streaming.runtime import Pace
 from hitloom.workspace import fresh_path, working_folder
 
+# Without a cap on a batch, files need only be small enough to spread an instalment over the tasks.
+_ROWS_PER_FILE = 25_000
+
 
 @contextmanager
 def _replaying(rows: DataFrame, order: Column, instalments: int = 3) -> Iterator[tuple[Replay, str, Pace]]:
     """A replay of the rows, a checkpoint that lasts as long, and the pace of one batch per instalment."""
     with working_folder(rows.sparkSession, "replay") as folder:
-        replay = Replay(rows, order, folder, instalments)
+        replay = Replay(rows, order, folder, instalments, _ROWS_PER_FILE)
         # An instalment spans hours, so the jobs file their running sums by day.
         yield replay, f"{folder}/checkpoint", Pace(interval=None, max_rows=None, period=DAY)
 

@@ -34,9 +34,12 @@ class Replay:
         order: A number or time that is never null.
         folder: An empty folder to work in.
         instalments: How many to make; there are fewer if ``order`` has too few different values.
+        rows_per_file: The most rows in a file. A reader that caps its batches needs the default.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, folder: str, instalments: int = 3) -> None:
+    def __init__(
+        self, rows: DataFrame, order: Column, folder: str, instalments: int = 3, rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
         self._schema = rows.schema
         self._folder = Folder(rows.sparkSession, folder)
         self._folder.create("inbox")
@@ -49,7 +52,9 @@ class Replay:
         cases = ((order <= F.lit(cut).cast(order_type), number) for number, cut in enumerate(cuts))
         (
             rows.withColumn("instalment", first_match(cases, len(cuts)))
-            .write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            .write.option("maxRecordsPerFile", rows_per_file)
+            # These files are read once, so dictionaries would cost more time than they save.
+            .option("parquet.enable.dictionary", "false")
             .parquet(f"{folder}/waiting", partitionBy="instalment")
         )
         names = (f"instalment={number}" for number in range(instalments))

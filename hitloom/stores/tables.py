@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from hitloom import schemas
 from hitloom.functions.columns import named
 from hitloom.functions.times import period_start
+from hitloom.operators.bundles import BUNDLE, bundle_schema, unbundled
 from hitloom.operators.ordering import latest_per_key
 from hitloom.session import persisted
 from hitloom.workspace import Folder, new_folder
@@ -79,6 +80,8 @@ class ParquetTable:
             Methods that take or return partitions mean the values of the first level as text.
         sort_by: The order of rows within a file.
         rows_per_file: The most rows in a file, if there is a limit.
+        bundled: If the table also takes rows in bundles, the columns in which the rows of a bundle differ.
+            Bundles are stored as they come, and read as plain rows.
     """
 
     def __init__(
@@ -89,12 +92,14 @@ class ParquetTable:
         partition_by: Mapping[str, Column],
         sort_by: Sequence[Column | str] = (),
         rows_per_file: int | None = None,
+        bundled: Sequence[str] = (),
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = dict(partition_by)
         self._sort_by = sort_by
         self._rows_per_file = rows_per_file
+        self._bundled = bundled
         self._top_level = next(iter(partition_by))
 
     def partitions(self) -> list[str]:
@@ -129,7 +134,9 @@ class ParquetTable:
         if not paths:
             nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in self.schema}
             return spark.range(0).select(*named(**nulls)).limit(0)
-        return spark.read.schema(self.schema).option("basePath", root).parquet(*paths).select(*self.schema.names)
+        nested = [bundle_schema(self.schema, self._bundled)[BUNDLE]] if self._bundled else []
+        stored = spark.read.schema(StructType([*self.schema, *nested])).option("basePath", root).parquet(*paths)
+        return (unbundled(stored) if nested else stored).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -183,7 +190,8 @@ class ParquetTable:
                 yield from self._innermost(f"{entry}/{name}")
 
     def _copy(self, name: str) -> "ParquetTable":
-        return ParquetTable(self.folder.spark, f"{self.folder.path}/{name}/rows", self.schema, self.partition_by)
+        path = f"{self.folder.path}/{name}/rows"
+        return ParquetTable(self.folder.spark, path, self.schema, self.partition_by, bundled=self._bundled)
 
     def _pending_name(self) -> str | None:
         if not self.folder.exists(_PENDING):
@@ -208,12 +216,15 @@ class ParquetTable:
         if stored_level != self._top_level:
             raise ValueError(f"{self.folder.path} is partitioned by {stored_level}, not by {self._top_level}")
         missing = {name: value for name, value in self.partition_by.items() if name not in rows.columns}
-        filed = rows.withColumns(missing).select(*dict.fromkeys([*self.schema.names, *levels]))
+        schema, row_count = self.schema, "count(*)"
+        if self._bundled and BUNDLE in rows.columns:
+            schema, row_count = bundle_schema(self.schema, self._bundled), f"coalesce(sum(size({BUNDLE})), 0)"
+        filed = rows.withColumns(missing).select(*dict.fromkeys([*schema.names, *levels]))
         if regroup:
             filed = filed.hint("rebalance", *levels)
         seen = Observation()
         as_text = f"array<struct<{', '.join(f'{level}: string' for level in levels)}>>"
-        summary = named(row_count="count(*)", folders=f"CAST(collect_set(struct({', '.join(levels)})) AS {as_text})")
+        summary = named(row_count=row_count, folders=f"CAST(collect_set(struct({', '.join(levels)})) AS {as_text})")
         writer = filed.observe(seen, *summary).sortWithinPartitions(*levels, *self._sort_by).write.mode(mode)
         if self._rows_per_file:
             writer = writer.option("maxRecordsPerFile", self._rows_per_file)
@@ -321,7 +332,7 @@ class FoldedTable:
         is_second = F.col(self._level).cast("string").isin([value for value in spare if spare[value]])
         folded = combine(before.unionByName(sums)).withColumn(self._level, self._partition)
         stamp = {"as_of": F.lit(batch_id).cast("bigint"), "version": is_second.cast("int")}
-        self._files.replace_partitions(folded.withColumns(stamp), regroup=True)
+        self._files.replace_partitions(folded.withColumns(stamp), regroup=len(partitions) > MAX_PARTITIONS_PER_TASK)
         return Fold(sorted(partitions), before, self._read(spare))
 
     def _read(self, versions: Mapping[str, int]) -> DataFrame:

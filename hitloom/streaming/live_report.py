@@ -26,7 +26,8 @@ class LiveReport:
     * ``tallies``: one running set for each window, into which a batch folds its own.
     * ``parts``: each window's finished totals and breakdowns. The windows that only follow a changed one
       keep theirs, and just get new trends.
-    * ``report``: the product of the parts, replaced window by window. Each key is stored once.
+    * ``report``: the product of the parts, replaced window by window. Each key is stored once, in a
+      bundle with rows that differ from it only in their path's columns.
 
     Args:
         period: The span in which tallies and parts are filed and replaced: one window by default, or a
@@ -47,7 +48,9 @@ class LiveReport:
         periods, windows = by_window_period(settings, period), by_window_period(settings)
         self._tallies = FoldedTable(spark, f"{store}/tallies", schemas.TALLY, periods, sort_by=["facet"])
         self._parts = ParquetTable(spark, f"{store}/parts", schemas.STACKED_PARTS, periods, sort_by=["part"])
-        self._report = ParquetTable(spark, f"{store}/report", schemas.TRENDED_REPORT, windows)
+        self._report = ParquetTable(
+            spark, f"{store}/report", schemas.TRENDED_REPORT, windows, bundled=report.PATH_COLUMNS
+        )
         self.index = index and open_index(spark, index, windows, index_options)
 
     def add(self, records: DataFrame, batch_id: int) -> Written:
@@ -76,7 +79,7 @@ class LiveReport:
             stale = with_neighbours(windows, sorted(self._report.partitions_of(parts)), after=reach)
             is_stale = F.col("window_start").cast("string").isin(stale)
             own, others = (report.unstacked(parts.where(side), self._settings) for side in (is_stale, ~is_stale))
-            rows = report.with_window_trends(own, others.totals, self._report.partition_by)
+            rows = report.with_window_trends(own, others.totals, self._report.partition_by, in_bundles=True)
             return self._report.replace_partitions(rows)
 
 

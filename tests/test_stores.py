@@ -21,7 +21,7 @@ from hitloom.sources.dataset import read_table
 from hitloom.sources.log_files import restore_log_files
 from hitloom.stores import raw
 from hitloom.stores.metrics import document_store
-from hitloom.stores.tables import AppendedTable, BatchedTable, KeyedTable, ParquetTable, Written
+from hitloom.stores.tables import AppendedTable, BatchedTable, FoldedTable, KeyedTable, ParquetTable, Written
 from tests.builders import at, lines, log_line, records, request, table, values
 
 SCHEMA = schemas.struct(shelf=schemas.LONG, name=schemas.STRING, amount=schemas.LONG)
@@ -123,6 +123,18 @@ def test_bulk_load_refuses_partial_keys_and_can_be_repeated(spark, tmp_path):
     assert pq.ParquetFile(file).read()["url"].to_pylist() == ["/a", "/kept"]
 
 
+def test_sums_of_one_partition_are_written_by_the_tasks_that_combine_them(spark, tmp_path):
+    def combine(rows):
+        return rows.groupBy("shelf", "name").agg(F.sum("amount").alias("amount"))
+
+    sums = stock(spark, *((1, str(number), 1) for number in range(100)))
+    folded = FoldedTable(spark, tmp_path, SCHEMA, {"aisle": F.col("shelf")})
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for batch_id in range(2):
+            after = folded.fold(sums, batch_id, combine).after
+    assert values(after, "amount") == [2] * 100 and len(after.inputFiles()) > 1
+
+
 def test_documents_written_twice_are_stored_once(spark, tmp_path):
     requests = records(spark, [request(url=None), request(method=None)])
     for _ in range(2):
