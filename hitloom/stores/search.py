@@ -99,7 +99,7 @@ class FolderIndex:
         self._options = options
 
     def update(self, report_rows: DataFrame, former_windows: DataFrame) -> Written:
-        """Replace the documents of the periods whose complete report rows are given."""
+        """Replace the documents of some periods, from report rows that include the first of each id."""
         return self._table.replace_partitions(schemas.conform(self._options.documents(report_rows), schemas.DOCUMENT))
 
     def read(self) -> DataFrame:

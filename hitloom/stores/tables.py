@@ -129,14 +129,13 @@ class ParquetTable:
 
     def read_folders(self, folders: Iterable[Sequence[str]]) -> DataFrame:
         """The rows in some folders, each given by the values of its levels."""
-        spark, root = self.folder.spark, self.folder.path
-        paths = [f"{root}/{entry}" for entry in sorted(map(self._entry, folders)) if self.folder.exists(entry)]
-        if not paths:
-            nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in self.schema}
-            return spark.range(0).select(*named(**nulls)).limit(0)
-        nested = [bundle_schema(self.schema, self._bundled)[BUNDLE]] if self._bundled else []
-        stored = spark.read.schema(StructType([*self.schema, *nested])).option("basePath", root).parquet(*paths)
-        return (unbundled(stored) if nested else stored).select(*self.schema.names)
+        return self._plain(self._stored(folders))
+
+    def read_leading(self, partitions: Iterable[str]) -> DataFrame:
+        """Of some partitions, the least row of each bundle, and all rows that are in none."""
+        self._finish_rewrite()
+        stored = self._stored([value] for value in set(partitions))
+        return self._plain(stored.withColumn(BUNDLE, F.slice(BUNDLE, 1, 1)) if self._has_bundles(stored) else stored)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -177,6 +176,21 @@ class ParquetTable:
                 empty.write.parquet(f"{self.folder.path}/{entry}", mode="overwrite")
         return written
 
+    def _has_bundles(self, rows: DataFrame) -> bool:
+        return bool(self._bundled) and BUNDLE in rows.columns
+
+    def _plain(self, stored: DataFrame) -> DataFrame:
+        return (unbundled(stored) if self._has_bundles(stored) else stored).select(*self.schema.names)
+
+    def _stored(self, folders: Iterable[Sequence[str]]) -> DataFrame:
+        spark, root = self.folder.spark, self.folder.path
+        paths = [f"{root}/{entry}" for entry in sorted(map(self._entry, folders)) if self.folder.exists(entry)]
+        if not paths:
+            nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in self.schema}
+            return spark.range(0).select(*named(**nulls)).limit(0)
+        nested = [bundle_schema(self.schema, self._bundled)[BUNDLE]] if self._bundled else []
+        return spark.read.schema(StructType([*self.schema, *nested])).option("basePath", root).parquet(*paths)
+
     def _entry(self, values: Sequence[str | None]) -> str:
         return "/".join(map(_folder_name, self.partition_by, values))
 
@@ -217,7 +231,7 @@ class ParquetTable:
             raise ValueError(f"{self.folder.path} is partitioned by {stored_level}, not by {self._top_level}")
         missing = {name: value for name, value in self.partition_by.items() if name not in rows.columns}
         schema, row_count = self.schema, "count(*)"
-        if self._bundled and BUNDLE in rows.columns:
+        if self._has_bundles(rows):
             schema, row_count = bundle_schema(self.schema, self._bundled), f"coalesce(sum(size({BUNDLE})), 0)"
         filed = rows.withColumns(missing).select(*dict.fromkeys([*schema.names, *levels]))
         if regroup:

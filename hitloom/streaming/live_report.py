@@ -52,6 +52,7 @@ class LiveReport:
             spark, f"{store}/report", schemas.TRENDED_REPORT, windows, bundled=report.PATH_COLUMNS
         )
         self.index = index and open_index(spark, index, windows, index_options)
+        self._document_id = index_options.document_id
 
     def add(self, records: DataFrame, batch_id: int) -> Written:
         """Take in a micro-batch of records. All of its writes can be repeated."""
@@ -63,13 +64,20 @@ class LiveReport:
         self._parts.replace_partitions(report.stacked(tallies.report_parts(fold.after, self._settings)), regroup=True)
         written = self._report_again(changed, fold.partitions)
         if self.index:
-            self.index.update(self._report.read(written.partitions), tallies.window_totals(fold.before))
+            self.index.update(self._index_rows(written.partitions), tallies.window_totals(fold.before))
         return written
 
     def read(self) -> DataFrame:
         """The report over all records so far."""
         return self._report.read()
 
+    def _index_rows(self, windows: tuple[str, ...]) -> DataFrame:
+        """Those stored rows of some windows that can become documents.
+
+        Unless the path is part of the id, all rows of a bundle share their id, and the index keeps only the first.
+        """
+        return self._report.read(windows) if "path" in self._document_id else self._report.read_leading(windows)
+
     def _report_again(self, windows: list[str], periods: list[str]) -> Written:
         """Replace the rows of some windows, which lie in ``periods``, and of those whose averages they enter."""
         # A stored period has at least one window, so this many periods hold a frame, however long the gaps.

@@ -1,11 +1,13 @@
 """Stores that hold wide rows in bundles, and give back the same rows."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators import metrics, report
 from hitloom.operators.bundles import BUNDLE, BUNDLE_ROWS, bundled, unbundled
+from hitloom.stores.search import FolderIndex, IndexOptions
 from hitloom.stores.tables import ParquetTable
 from hitloom.streaming.live_report import LiveReport
 from tests.builders import records, request, table, values
@@ -53,3 +55,19 @@ def test_live_report_stores_every_row_without_repeating_its_shared_columns(spark
     written, expected = live.add(requests, 0), values(plain_report(requests))
     assert values(live.read()) == expected and written.rows == len(expected)
     assert len(report.PATH_COLUMNS) < values_per_row(tmp_path / "report", written.rows) < 6
+
+
+@pytest.mark.parametrize("document_id", [("timestamp",), ("window_start", "method"), ("timestamp", "path")])
+def test_index_ranks_only_the_rows_that_can_become_documents(spark, tmp_path, monkeypatch, document_id):
+    ranked, update = [], FolderIndex.update
+
+    def counting_update(index, rows, former_windows):
+        ranked.append(rows.count())
+        return update(index, rows, former_windows)
+
+    monkeypatch.setattr(FolderIndex, "update", counting_update)
+    options = IndexOptions(document_id)
+    live = LiveReport(spark, str(tmp_path / "store"), index=str(tmp_path / "index"), index_options=options)
+    written = live.add(records(spark, varied_requests()), 0)
+    assert values(live.index.read()) == values(schemas.conform(options.documents(live.read()), schemas.DOCUMENT))
+    assert sum(ranked) <= written.rows / (1 if "path" in document_id else 10)
