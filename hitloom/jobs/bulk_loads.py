@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators import metrics, raw_keys, report
+from hitloom.operators.bundles import bundle_schema
 from hitloom.operators.json_records import from_json_bodies, to_json_bodies
 from hitloom.settings import DEFAULTS, Settings
 from hitloom.sources.log_files import read_log_files
@@ -12,7 +13,7 @@ from hitloom.stores.metrics import document_store
 from hitloom.stores.raw import raw_store, record_table
 from hitloom.stores.tables import Written
 
-_FILED_DOCUMENT = schemas.struct(schemas.DOCUMENT, day_bucket=schemas.DATE)
+_FILED_DOCUMENTS = schemas.struct(bundle_schema(schemas.DOCUMENT, report.PATH_COLUMNS), day_bucket=schemas.DATE)
 
 
 def merge_records(records: DataFrame, store: str) -> Written:
@@ -25,10 +26,10 @@ def merge_documents(records: DataFrame, store: str, settings: Settings = DEFAULT
     """Upsert the records' 32-column report into the document store. Flags are set before narrowing."""
     classified, documents = metrics.classify(records, settings), document_store(records.sparkSession, store)
     parts = report.with_stored_totals(report.parts_of(classified, settings))
-    rows = report.with_window_trends(parts, filed_by=documents.files.partition_by)
+    rows = report.with_window_trends(parts, filed_by=documents.files.partition_by, in_bundles=True)
     # The requests tell far more cheaply than their report which stored days have to be rewritten.
     days = documents.files.partitions_of(classified) if documents.files.partitions() else []
-    return documents.merge(schemas.conform(rows, _FILED_DOCUMENT), partitions=days)
+    return documents.merge(schemas.conform(rows, _FILED_DOCUMENTS), partitions=days)
 
 
 def export_json_lines(records: DataFrame, folder: str) -> None:

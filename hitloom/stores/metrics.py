@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from hitloom import schemas
 from hitloom.functions.times import DAY
-from hitloom.operators.metrics import DIMENSIONS
+from hitloom.operators.report import PATH_COLUMNS, REPORT_KEY
 from hitloom.settings import Settings
 from hitloom.stores.tables import KeyedTable, ParquetTable, by_period
 
@@ -38,7 +38,7 @@ def window_store(spark: SparkSession, path: str, schema: StructType, *dimensions
 
 def document_store(spark: SparkSession, path: str) -> KeyedTable:
     """Report rows in the types of the search index."""
-    return window_store(spark, path, schemas.DOCUMENT, *DIMENSIONS)
+    return KeyedTable(spark, path, schemas.DOCUMENT, by_window_day(), REPORT_KEY, bundled=PATH_COLUMNS)
 
 
 def sketch_table(spark: SparkSession, path: str) -> ParquetTable:

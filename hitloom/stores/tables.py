@@ -129,13 +129,18 @@ class ParquetTable:
 
     def read_folders(self, folders: Iterable[Sequence[str]]) -> DataFrame:
         """The rows in some folders, each given by the values of its levels."""
-        return self._plain(self._stored(folders))
+        return self.plain(self._stored(folders)).select(*self.schema.names)
 
     def read_leading(self, partitions: Iterable[str]) -> DataFrame:
         """Of some partitions, the least row of each bundle, and all rows that are in none."""
         self._finish_rewrite()
         stored = self._stored([value] for value in set(partitions))
-        return self._plain(stored.withColumn(BUNDLE, F.slice(BUNDLE, 1, 1)) if self._has_bundles(stored) else stored)
+        leading = stored.withColumn(BUNDLE, F.slice(BUNDLE, 1, 1)) if self._has_bundles(stored) else stored
+        return self.plain(leading).select(*self.schema.names)
+
+    def plain(self, rows: DataFrame) -> DataFrame:
+        """Rows for or from this table, taken out of their bundles if they are in any."""
+        return unbundled(rows) if self._has_bundles(rows) else rows
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -179,9 +184,6 @@ class ParquetTable:
     def _has_bundles(self, rows: DataFrame) -> bool:
         return bool(self._bundled) and BUNDLE in rows.columns
 
-    def _plain(self, stored: DataFrame) -> DataFrame:
-        return (unbundled(stored) if self._has_bundles(stored) else stored).select(*self.schema.names)
-
     def _stored(self, folders: Iterable[Sequence[str]]) -> DataFrame:
         spark, root = self.folder.spark, self.folder.path
         paths = [f"{root}/{entry}" for entry in sorted(map(self._entry, folders)) if self.folder.exists(entry)]
@@ -382,11 +384,13 @@ class KeyedTable:
         key: Sequence[str],
         precedence: StructType | None = None,
         sort_by: Sequence[Column | str] = (),
+        bundled: Sequence[str] = (),
     ) -> None:
         self.schema = schema
         self._key = list(key)
         self._recency = schemas.struct(precedence or StructType(), **{self._BATCH: schemas.LONG})
-        self.files = ParquetTable(spark, path, schemas.struct(schema, self._recency), partition_by, sort_by)
+        ranked = schemas.struct(schema, self._recency)
+        self.files = ParquetTable(spark, path, ranked, partition_by, sort_by, bundled=bundled)
         # The latest batch of each partition that this writer has upserted and not yet compacted.
         self._upserted: dict[str, int] = {}
         self._knows_all_upserts = False
@@ -413,12 +417,13 @@ class KeyedTable:
 
         The rows must have distinct keys, unless ``last_by`` names columns in which the greatest wins.
         A caller that knows all of the rows' ``partitions`` saves a pass over the rows by naming them.
+        Bundles go into an empty table as they are; where they meet stored rows, the outcome is stored plain.
         """
         if not last_by and not self.files.partitions():
             unranked = {column.name: F.lit(None).cast(column.dataType) for column in self._recency}
             return self.files.replace_partitions(rows.withColumns(unranked))
         touched = partitions or self.files.partitions_of(rows)
-        incoming = rows.select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
+        incoming = self.files.plain(rows).select(*self.schema.names, *last_by, F.lit(True).alias("_is_new"))
         rivals = incoming.unionByName(self.files.read(touched), allowMissingColumns=True)
         merged = latest_per_key(rivals, self._key, ["_is_new", *last_by, *self._recency.names])
         is_scattered = len(touched) > MAX_PARTITIONS_PER_TASK

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom import schemas
+from hitloom.jobs import bulk_loads
 from hitloom.operators import metrics, report
-from hitloom.operators.bundles import BUNDLE, BUNDLE_ROWS, bundled, unbundled
+from hitloom.operators.bundles import BUNDLE, BUNDLE_ROWS, bundle_schema, bundled, unbundled
+from hitloom.stores.metrics import document_store
 from hitloom.stores.search import FolderIndex, IndexOptions
 from hitloom.stores.tables import ParquetTable
 from hitloom.streaming.live_report import LiveReport
@@ -71,3 +73,25 @@ def test_index_ranks_only_the_rows_that_can_become_documents(spark, tmp_path, mo
     written = live.add(records(spark, varied_requests()), 0)
     assert values(live.index.read()) == values(schemas.conform(options.documents(live.read()), schemas.DOCUMENT))
     assert sum(ranked) <= written.rows / (1 if "path" in document_id else 10)
+
+
+def test_documents_are_loaded_in_bundles_and_replaced_one_by_one(spark, tmp_path):
+    def documents(requests):
+        return schemas.conform(plain_report(requests), schemas.DOCUMENT)
+
+    first, second = records(spark, varied_requests()), records(spark, [request(url="/7", bytes=1)])
+    written, expected = bulk_loads.merge_documents(first, tmp_path), values(documents(first))
+    stored = document_store(spark, tmp_path).read()
+    assert values(stored) == expected and written.rows == len(expected)
+    assert len(report.PATH_COLUMNS) < values_per_row(tmp_path, written.rows) < 6
+    kept = stored.where("NOT (path <=> '7' AND method <=> 'GET' AND ip_class = 'External')")
+    expected = values(kept.unionByName(documents(second)))
+    bulk_loads.merge_documents(second, tmp_path)
+    assert values(document_store(spark, tmp_path).read()) == expected
+
+
+def test_value_that_cannot_be_narrowed_spares_the_rest_of_its_bundle(spark):
+    narrow = schemas.struct(shelf=schemas.INT, name=schemas.STRING, amount=schemas.INT)
+    bundles = bundled(stock(spark, (1, "bolt", 2**31), (1, "nail", 2)), OWN)
+    conformed = schemas.conform(bundles, bundle_schema(narrow, OWN))
+    assert values(unbundled(conformed)) == [(1, "bolt", None), (1, "nail", 2)]
