raw_key_collisions: drop copies and rank keys in one shuffle

Symptom: Nearly every record was shuffled twice, once to drop replayed copies and once more to group by key.
Evidence: On 2 million records (0.04 GB) the two shuffles wrote 73 MB and 92 MB, and the second still carried 1,891,150 rows.
Fix: One window by time and address now drops the copies and finds the survivor. A count over the two key columns first finds the keys that would crowd a task, and those keep the two spreading shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 200 -> 184 s, shuffle 1.73 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 716 -> 365 s, shuffle 10.66 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.27 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 503 -> 269 MB; with hot keys, at 1 GB of input CPU 202 -> 137 s, shuffle 1.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -4,20 +4,27 @@ The store keeps one row per day, time and address, so requests that a client sen
 second overwrite each other. These operators apply that rule, measure its cost and audit its result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.functions.columns import named
-from hitloom.functions.measures import ERRORS, EXACT_BYTES, REQUESTS, narrowed
+from hitloom.functions.columns import holds, named
+from hitloom.functions.measures import ERRORS, EXACT_BYTES, REQUESTS, narrowed, sums
 from hitloom.functions.requests import is_error
 from hitloom.operators.ordering import latest_per_key
 from hitloom.operators.windows import with_day_bucket
+from hitloom.session import task_count
 
 # The time comes first because Spark's sort settles most comparisons on the first column alone.
 RAW_KEY = ("timestamp", "ip", "day_bucket")
 RECORD_ARRIVAL = ("received_at", "record_id")
 
+# A record's day follows from its time, so it need not be shuffled.
+_TIME_AND_ADDRESS = ("timestamp", "ip")
+_ARRIVAL_AND_OUTCOME = (*RECORD_ARRIVAL, "status", "bytes")
+# A task is crowded with more than this many times the mean number of rows.
+_MAX_LOAD_FACTOR = 1.5
+
 
 def with_full_key(records: DataFrame) -> DataFrame:
     """The records that have both a time and an address, with their ``day_bucket``."""
@@ -29,25 +36,66 @@ def last_arrivals(records: DataFrame) -> DataFrame:
     return latest_per_key(with_full_key(records), RAW_KEY, RECORD_ARRIVAL)
 
 
-def key_collisions(records: DataFrame) -> DataFrame:
-    """For each day, the records, bytes and errors that the key overwrites. Replayed copies count once."""
-    survivor = F.max(F.struct(*RECORD_ARRIVAL, "status", "bytes"))
+def in_crowded_task(records: DataFrame) -> Column:
+    """Whether a shuffle by key would put a record in a task with far more than its share. This reads the keys once."""
+    tasks = task_count(records.sparkSession)
+    task = F.pmod(F.hash(*_TIME_AND_ADDRESS), F.lit(tasks))
+    loads = dict(records.groupBy(task).count().collect())
+    limit = _MAX_LOAD_FACTOR * sum(loads.values()) / tasks
+    return task.isin([number for number, load in loads.items() if load > limit])
+
+
+def _losses_by_ranking(records: DataFrame) -> DataFrame:
+    """What each record adds to its day's figures, from one shuffle that brings a key's records into one task."""
+    last_first = Window.partitionBy(*_TIME_AND_ADDRESS).orderBy(*map(F.desc, _ARRIVAL_AND_OUTCOME))
+    places = named(
+        recency=F.dense_rank().over(last_first),
+        # Copies tie, so only the first of them has its rank for a row number.
+        is_first_copy=F.row_number().over(last_first) == F.rank().over(last_first),
+    )
+    losses = named(
+        record_count="1",
+        key_count="int(recency = 1)",
+        collided_keys="int(recency = 2)",
+        lost_bytes="if(recency > 1, bytes, NULL)",
+        lost_errors=holds((F.col("recency") > 1) & is_error(F.col("status"))).cast("int"),
+    )
+    return records.select("*", *places).where("is_first_copy").select("timestamp", *losses)
+
+
+def _losses_by_summing(records: DataFrame) -> DataFrame:
+    """What each key adds to its day's figures, from two shuffles that spread a key of any size over all tasks."""
+    survivor = F.max(F.struct(*_ARRIVAL_AND_OUTCOME))
     keys = (
-        with_full_key(records)
-        .select(*RAW_KEY, *RECORD_ARRIVAL, "status", "bytes")
-        .distinct()
-        .groupBy(*RAW_KEY)
+        records.distinct()
+        .groupBy(*_TIME_AND_ADDRESS)
         .agg(*named(records=REQUESTS, exact_bytes=EXACT_BYTES, errors=ERRORS, survivor=survivor))
     )
     losses = named(
-        record_count="sum(records)",
-        key_count="count(*)",
-        collided_keys="count_if(records > 1)",
-        lost_records="sum(records - 1)",
-        lost_bytes=narrowed("coalesce(sum(exact_bytes - coalesce(survivor.bytes, 0)), 0)"),
-        lost_errors=F.sum("errors") - F.count_if(is_error(F.col("survivor.status"))),
+        record_count="records",
+        key_count="1",
+        collided_keys="int(records > 1)",
+        lost_bytes="exact_bytes - coalesce(survivor.bytes, 0)",
+        lost_errors=F.col("errors") - holds(is_error(F.col("survivor.status"))).cast("int"),
+    )
+    return keys.select("timestamp", *losses)
+
+
+def key_collisions(records: DataFrame) -> DataFrame:
+    """For each day, the records, bytes and errors that the key overwrites. Replayed copies count once.
+
+    The keys are measured first, so that only the records which would crowd a task pay for a second shuffle.
+    """
+    keyed = with_full_key(records).select(*_TIME_AND_ADDRESS, *_ARRIVAL_AND_OUTCOME)
+    is_crowded = in_crowded_task(keyed)
+    losses = _losses_by_ranking(keyed.where(~is_crowded)).unionByName(_losses_by_summing(keyed.where(is_crowded)))
+    totals = named(
+        **sums("record_count", "key_count", "collided_keys"),
+        lost_records="sum(record_count - key_count)",
+        lost_bytes=narrowed("coalesce(sum(lost_bytes), 0)"),
+        lost_errors="sum(lost_errors)",
     )
-    return keys.groupBy("day_bucket").agg(*losses)
+    return with_day_bucket(losses).groupBy("day_bucket").agg(*totals)
 
 
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:

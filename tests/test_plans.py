@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hitloom.operators import metrics, report
+from hitloom.operators import metrics, raw_keys, report
 from hitloom.plans.catalog import QUERIES
 from hitloom.sources.dataset import read_records
 from hitloom.stores.metrics import by_window_day
@@ -93,3 +93,24 @@ def test_window_with_most_of_the_paths_is_fanned_out_by_all_tasks(spark):
     rows = report.wide_report(report.parts_of(metrics.classify(requests)))
     per_task = values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     assert sum(per_task) == 20_100 and max(per_task) < 5_000
+
+
+def made_up_feed(spark, second):
+    """8,000 records of one client, each delivered twice, at the ``second`` that an expression gives their id."""
+    return spark.range(16_000).selectExpr(
+        "id % 8000 AS record_id",
+        f"timestamp_ntz'2024-01-01' + ({second}) * INTERVAL 1 SECOND AS timestamp",
+        *("timestamp_ntz'2024-01-02' AS received_at", "'a' AS ip", "500 AS status", "10L AS bytes"),
+    )
+
+
+def test_key_collisions_shuffle_ordinary_records_once(spark, capsys):
+    raw_keys.key_collisions(made_up_feed(spark, "record_id div 2")).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["day_bucket", "timestamp"]
+
+
+def test_key_with_a_fifth_of_the_records_is_not_ranked_in_one_task(spark):
+    feed = made_up_feed(spark, "if(record_id < 1600, 0, record_id)")
+    crowded = feed.where(raw_keys.in_crowded_task(feed))
+    assert crowded.where("record_id < 1600").count() == 3_200 and crowded.count() < 8_000
+    assert values(raw_keys.key_collisions(feed).drop("day_bucket")) == [(8_000, 6_401, 1, 1_599, 15_990, 1_599)]

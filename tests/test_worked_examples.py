@@ -151,6 +151,24 @@ def test_key_collisions_count_replayed_copies_once(spark):
     assert values(raw_keys.key_collisions(records(spark, feed))) == [(DAY, 4, 2, 1, 2, 40, 1)]
 
 
+@pytest.mark.parametrize("other_keys", [0, 4000], ids=["crowded", "among many"])
+@pytest.mark.parametrize(
+    "rivals, losses",
+    [
+        ([{"bytes": None, "status": None}] * 2, (1, 1, 0, 0, 0, 0)),
+        ([{"record_id": None, "bytes": 7, "status": 500}] * 2 + [{}], (2, 1, 1, 1, 7, 1)),
+        ([{"record_id": 9, "received_at": None, "bytes": 7, "status": None}, {"bytes": None}], (2, 1, 1, 1, 7, 0)),
+        ([{"status": 404, "bytes": 1}, {"status": 404, "bytes": 2}, {"status": None}], (3, 1, 1, 2, 101, 1)),
+        ([{"record_id": number, "bytes": 2**63 - 1} for number in range(3)], (3, 1, 1, 2, None, 0)),
+    ],
+    ids=["copies", "no id", "no arrival", "reused id", "overflow"],
+)
+def test_key_collisions_of_odd_records(spark, rivals, losses, other_keys):
+    feed = [request(**fields) for fields in rivals] + [request(None), request(ip=None)]
+    feed += [request(MIDNIGHT, ip=str(number)) for number in range(other_keys)]
+    assert values(raw_keys.key_collisions(records(spark, feed)))[0] == (DAY, *losses)
+
+
 def test_reconciliation_takes_nulls_as_equal(spark):
     fed = [request(ip="same", url="/replaced"), request(ip="same", url=None, record_id=1)]
     fed += [request(ip="differs"), request(ip="new")]
