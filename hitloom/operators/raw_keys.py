reconcile_raw_logs: shuffle a digest of the compared fields

Symptom: URLs, referrers and user agents of both tables were sorted and shuffled only to be tested for equality.
Evidence: On 2.3 million rows (0.05 GB) the query shuffled 181 MB, 151 MB of it for 1,491,016 rows of the feed.
Fix: Both sides reduce the seven compared fields and their lengths to one SHA-256 right after the scan. Nulls, empty texts and invalid bytes stay distinct, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 231 -> 186 s, shuffle 1.86 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 805 -> 676 s, shuffle 11.09 -> 7.17 GB, spill 6.79 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 187 -> 224 s, shuffle 1.84 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -98,9 +98,20 @@ def key_collisions(records: DataFrame) -> DataFrame:
     return with_day_bucket(losses).groupBy("day_bucket").agg(*totals)
 
 
+def _values_digest() -> Column:
+    """The SHA-256 of a record's fields outside the key; never null."""
+    texts = [F.col(name).cast("string") for name in schemas.RECORD.names if name not in RAW_KEY]
+    # The lengths say where each text ends and which are null, so different records never spell the same bytes.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each day, the keys that only the feed or only the store has, and those that agree or differ."""
-    values = F.struct(*(name for name in schemas.RECORD.names if name not in RAW_KEY))
+    """For each day, the keys that only the feed or only the store has, and those that agree or differ.
+
+    Rows are compared by a digest, which keeps their long texts out of the sorts and shuffles. Clients choose
+    those texts, so it is a full SHA-256, for which nobody knows how to make a collision.
+    """
     verdicts = named(
         only_in_feed="count_if(kept IS NULL)",
         only_in_store="count_if(fed IS NULL)",
@@ -108,9 +119,9 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
         different_rows="count_if(fed != kept)",
     )
     return (
-        last_arrivals(records)
-        .select(*RAW_KEY, values.alias("fed"))
-        .join(stored.select(*RAW_KEY, values.alias("kept")), list(RAW_KEY), "full")
+        last_arrivals(records.withColumn("fed", _values_digest()))
+        .select(*RAW_KEY, "fed")
+        .join(stored.select(*RAW_KEY, _values_digest().alias("kept")), list(RAW_KEY), "full")
         .groupBy("day_bucket")
         .agg(*verdicts)
     )

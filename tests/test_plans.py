@@ -114,3 +114,11 @@ def test_key_with_a_fifth_of_the_records_is_not_ranked_in_one_task(spark):
     crowded = feed.where(raw_keys.in_crowded_task(feed))
     assert crowded.where("record_id < 1600").count() == 3_200 and crowded.count() < 8_000
     assert values(raw_keys.key_collisions(feed).drop("day_bucket")) == [(8_000, 6_401, 1, 1_599, 15_990, 1_599)]
+
+
+def test_reconciliation_shuffles_no_long_text_and_cuts_a_hot_key_down_first(spark, awkward_dir, capsys):
+    QUERIES["reconcile_raw_logs"](spark, awkward_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) == 3 and not re.search("url|referrer|user_agent", " ".join(shuffled))
+    assert "row_number(), 1, Partial" in plan

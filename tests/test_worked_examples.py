@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators import content, dashboards, feed_health, metrics, raw_keys, spikes, trends, visitors
@@ -177,6 +178,36 @@ def test_reconciliation_takes_nulls_as_equal(spark):
     assert values(audit) == [(DAY, 1, 0, 1, 1), (NEXT_DAY, 0, 1, 0, 0)]
 
 
+def test_reconciliation_tells_apart_values_that_look_alike(spark):
+    texts = ("method", "url", "protocol", "referrer", "user_agent")
+    pairs = [
+        *(({name: None}, {name: text}) for name in texts for text in ("", "null", "-1")),
+        *(({name: None}, {name: number}) for name in ("status", "bytes") for number in (0, -1)),
+        ({"referrer": None, "user_agent": "a"}, {"referrer": "a", "user_agent": None}),
+        ({"referrer": "a,b", "user_agent": "c"}, {"referrer": "a", "user_agent": "b,c"}),
+        ({"status": 20, "bytes": 11}, {"status": 201, "bytes": 1}),
+        *(({"url": "/\u00e9"}, {"url": url}) for url in ("/e\u0301", "/\u00c9", "/\u00e9 ", "/\u00e9\0")),
+    ]
+    fed, kept = (records(spark, [request(ip=str(n), **row) for n, row in enumerate(side)]) for side in zip(*pairs))
+    assert values(raw_keys.reconcile(fed, with_day_bucket(kept))) == [(DAY, 0, 0, 0, len(pairs))]
+    assert values(raw_keys.reconcile(fed, with_day_bucket(fed))) == [(DAY, 0, 0, len(pairs), 0)]
+
+
+def test_reconciliation_compares_invalid_text_byte_for_byte(spark):
+    # Both corrupted URLs are made up; they would decode to the same replacement character.
+    fed, kept = (records(spark, [request()]).withColumn("url", F.lit(url).cast("string")) for url in (b"\xfe", b"\xff"))
+    assert values(raw_keys.reconcile(fed, with_day_bucket(kept))) == [(DAY, 0, 0, 0, 1)]
+
+
+def test_reconciliation_of_blank_repeated_and_misfiled_rows(spark):
+    blank = {"ip": "blank", "timestamp": at("00:00")}
+    fed = [blank, blank, request(ip="misfiled"), request(ip=None), request(None)]
+    kept = [{**blank, "day_bucket": DAY}] * 2 + [request(ip="misfiled", day_bucket=NEXT_DAY)]
+    kept += [request(ip=None, day_bucket=DAY), {}]
+    audit = raw_keys.reconcile(records(spark, fed), table(spark, schemas.STORED_RECORD, kept))
+    assert values(audit) == [(None, 0, 1, 0, 0), (DAY, 1, 1, 2, 0), (NEXT_DAY, 0, 1, 0, 0)]
+
+
 def test_each_path_is_judged_against_its_own_hits(spark):
     hits = {"/at": (1, 1, 4), None: (1, 1, 5)}
     starts = ("00:04:59", "00:05", MIDNIGHT)
